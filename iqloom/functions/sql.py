@@ -1,5 +1,6 @@
 """Writing Python values into SQL expressions."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -10,7 +11,8 @@ ColumnLike = Column | str
 def literal(value: str | int | float | list | tuple | None) -> str:
     """The value as an SQL literal of the same type, exact for floats."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Braces are escaped too, or Spark would substitute a variable for `${name}`.
+        return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
     if isinstance(value, float):
         return f"double('{float(value)!r}')"
     if isinstance(value, list | tuple):

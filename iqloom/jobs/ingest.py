@@ -5,18 +5,20 @@ from pyspark.sql import functions as F
 
 from iqloom.catalogue import Catalogue
 from iqloom.constants import LABEL
-from iqloom.operators.audit import INCOMPLETE, accepted_captures, audit_folder, judge_signals, rejected_files
+from iqloom.operators.audit import (
+    CAPTURE_COLUMNS,
+    INCOMPLETE,
+    accepted_captures,
+    audit_folder,
+    judge_signals,
+    rejected_files,
+)
 from iqloom.operators.captures import once_each, sidecar_fields
 from iqloom.operators.chunks import chunks_as_captures
 from iqloom.operators.samples import unusable
 from iqloom.sources.capture_files import CaptureFolder
 from iqloom.sources.table import Table
 
-STORED_COLUMNS = ("capture_id", "captured_at", LABEL, "snr_db", "i", "q", "truth")
-
-# The first and last millisecond of the years 1 to 9999, which is what a timestamp can hold.
-TIMESTAMP_RANGE_MS = (-62_135_596_800_000, 253_402_300_799_999)
-
 
 class MissingFileError(FileNotFoundError):
     """In strict mode: a signal lacks its sidecar or its truth file."""
@@ -47,7 +49,8 @@ def ingest_folder(files: CaptureFolder, catalogue: Catalogue, output: str, stric
 
 def store_captures(captures: DataFrame, output: str) -> DataFrame:
     """Publish `captures` as the starting point for merges: every capture once, sound or not."""
-    return Table(captures.sparkSession, f"{output}/captures").replace(once_each(captures.select(*STORED_COLUMNS)))
+    stored = once_each(captures).withColumns({"epoch_ms": F.unix_millis("captured_at"), "n_samples": F.array_size("i")})
+    return Table(captures.sparkSession, f"{output}/captures").replace(stored.select(*CAPTURE_COLUMNS))
 
 
 def merge_folder(files: CaptureFolder, catalogue: Catalogue, output: str) -> DataFrame:
@@ -57,14 +60,13 @@ def merge_folder(files: CaptureFolder, catalogue: Catalogue, output: str) -> Dat
     `inserted`, `updated` or `kept`.
     """
     accepted = screen_folder(files, catalogue, output)
-    captured_at = F.when(F.col("epoch_ms").between(*TIMESTAMP_RANGE_MS), F.timestamp_millis("epoch_ms"))
     table = Table(accepted.sparkSession, f"{output}/captures")
     before = (table.read() if table.exists() else accepted.limit(0)).select("capture_id", F.lit(True).alias("known"))
-    written = table.upsert(accepted.withColumn("captured_at", captured_at).select(*STORED_COLUMNS), ["capture_id"])
+    written = table.upsert(accepted, ["capture_id"])
     outcomes = written.join(before, "capture_id", "left").select(
         "capture_id", F.when(F.col("known"), "updated").otherwise("inserted").alias("outcome")
     )
-    sizes = table.read().withColumns({"n_samples": F.array_size("i"), "n_symbols": F.array_size("truth")})
+    sizes = table.read().withColumn("n_symbols", F.array_size("truth"))
     return sizes.join(outcomes, "capture_id", "left").select(
         "capture_id", F.coalesce("outcome", F.lit("kept")).alias("outcome"), LABEL, "snr_db", "n_samples", "n_symbols"
     )

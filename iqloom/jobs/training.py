@@ -1,11 +1,13 @@
 """From a feature table to a saved ensemble and the evidence of how good it is."""
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from iqloom.constants import SCHEME_NAMES
+from iqloom import __version__
+from iqloom.constants import IQ_PROFILE, ROW_KEY, SCHEME_NAMES
 from iqloom.ml.dataset import in_split, with_split
 from iqloom.ml.ensemble import PREDICTION, Ensemble
 from iqloom.ml.learners import DEFAULT_LEARNERS, Learner
@@ -14,7 +16,9 @@ from iqloom.ml.store import ModelStore
 from iqloom.ml.validation import N_FOLDS, cross_validate
 from iqloom.operators.evaluation import classification_report
 from iqloom.operators.sampling import draw_example
+from iqloom.sources.inputs import Inputs
 from iqloom.sources.table import Table
+from iqloom.sources.workspace import shared_folder
 
 
 @dataclass(frozen=True)
@@ -35,6 +39,21 @@ def train_and_save(
     return ensemble
 
 
+def saved_ensemble(inputs: Inputs) -> Ensemble:
+    """The ensemble of a folder's `feature_rows`, trained and saved the first time it is asked for.
+
+    Its store lies in the shared folder, named after the table's files and the model settings, so a change
+    in either trains anew.
+    """
+
+    def train() -> Ensemble:
+        return Ensemble.fit(in_split(with_split(inputs.read("feature_rows"), ROW_KEY), "train"), ROW_KEY, IQ_PROFILE)
+
+    identity = repr((inputs.fingerprint("feature_rows"), DEFAULT_LEARNERS, __version__))
+    path = f"{shared_folder(inputs.spark)}/iqloom/models-{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+    return ModelStore(inputs.spark, path).load_or_train(train)
+
+
 def train_and_evaluate(
     features: DataFrame, key: Sequence[str], profile: str, output: str, training: Training = Training()
 ) -> DataFrame:

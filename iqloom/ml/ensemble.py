@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,7 @@ class Ensemble:
 
     members: list[Member]
     profile: str
+    any_profile: bool = False
 
     @classmethod
     def fit(
@@ -42,18 +43,21 @@ class Ensemble:
         """The name of each member and the column that it votes in."""
         return {member.name: member.column for member in self.members}
 
+    def for_any_profile(self) -> Ensemble:
+        """The same models, willing to score features of a profile that they weren't trained on."""
+        return replace(self, any_profile=True)
+
     def require_profile(self, profile: str) -> None:
         """Both profiles have the same column names, so only this check stops them from being mixed up."""
-        if profile != self.profile:
+        if profile != self.profile and not self.any_profile:
             raise ProfileMismatchError(f"models trained on {self.profile!r} features can't score {profile!r} features")
 
-    def score(self, rows: DataFrame, profile: str, allow_mismatch: bool = False, result: str = PREDICTION) -> DataFrame:
+    def score(self, rows: DataFrame, profile: str, result: str = PREDICTION) -> DataFrame:
         """Add each member's label and their majority to rows with features of the given profile.
 
         All are null where an input isn't finite. This is a projection, so it also applies to a stream.
         """
-        if not allow_mismatch:
-            self.require_profile(profile)
+        self.require_profile(profile)
         return with_votes(rows, self.members).withColumn(result, majority(list(self.columns.values())))
 
 

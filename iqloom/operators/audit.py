@@ -18,7 +18,11 @@ ORPHAN = "orphan"
 # A signal with one of these statuses may still be accepted when another file lands.
 INCOMPLETE = ("no_sidecar", "no_truth")
 
-CAPTURE_COLUMNS = ("capture_id", LABEL, "snr_db", "epoch_ms", "n_samples", "i", "q", "truth")
+# The columns of a stored capture table. `epoch_ms` is the time as the sidecar gives it.
+CAPTURE_COLUMNS = ("capture_id", "captured_at", LABEL, "snr_db", "epoch_ms", "n_samples", "i", "q", "truth")
+
+# The first and last millisecond of the years 1 to 9999, which is what a timestamp can hold.
+TIMESTAMP_RANGE_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def attach_labels(signals: DataFrame, sidecars: DataFrame, truths: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -59,7 +63,8 @@ def judge_signals(folder: CaptureFolder, catalogue: Catalogue) -> DataFrame:
 def accepted_captures(judged: DataFrame, *keep: str) -> DataFrame:
     """Decode the signals whose status is `ok`."""
     accepted = judged.where(F.col("status") == ACCEPTED).withColumn("decoded", decode_samples("file_bytes"))
-    return accepted.select("*", "decoded.*").select(*CAPTURE_COLUMNS, *keep)
+    captured_at = F.when(F.col("epoch_ms").between(*TIMESTAMP_RANGE_MS), F.timestamp_millis("epoch_ms"))
+    return accepted.select("*", "decoded.*", captured_at.alias("captured_at")).select(*CAPTURE_COLUMNS, *keep)
 
 
 def audit_folder(folder: CaptureFolder, catalogue: Catalogue) -> DataFrame:

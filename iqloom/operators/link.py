@@ -2,6 +2,7 @@
 
 A recording is demodulated once under each scheme. The outcome stays in its row as `sweep`, an array with
 one entry per scheme, so picking, comparing and reporting need no further join or demodulation.
+Votes are joined before that step, while the chunks are still partitioned by their key.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from iqloom.operators.votes import SELECTION, selected_schemes
 LINK_METRICS = ("ber", "raw_ber", "throughput")
 
 
-def with_sweep(chunks: DataFrame, catalogue: Catalogue, packing: Packing) -> DataFrame:
+def with_sweep(chunks: DataFrame, catalogue: Catalogue, packing: Packing = SYMBOL_SAMPLES) -> DataFrame:
     """Add `sweep` to packed chunks with their truth and label: `scheme` and `LINK_METRICS`, in catalogue order."""
     sweep = Receiver(catalogue).sweep("i", "q", "truth", LABEL, "positions")
     return packing.with_positions(chunks).withColumn("sweep", sweep).drop("positions", "truth")
@@ -47,31 +48,33 @@ def sweep_captures(captures: DataFrame, catalogue: Catalogue) -> DataFrame:
     return once_each(intact(captures).select("capture_id", sweep.alias("sweep")))
 
 
-def sweep_chunks(samples: DataFrame, transmissions: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """The `sweep` of each chunk that has a usable sample, with its true scheme and SNR."""
-    chunks = attach_transmissions(SYMBOL_SAMPLES.pack(in_chunks(samples)), transmissions)
-    swept = with_sweep(chunks, catalogue, SYMBOL_SAMPLES)
-    return swept.select(*CHUNK_KEY, LABEL, "snr_db", "sweep")
+def symbol_chunks(samples: DataFrame, transmissions: DataFrame) -> DataFrame:
+    """The symbol samples of each chunk that has a usable sample, with what the senders logged about it."""
+    return attach_transmissions(SYMBOL_SAMPLES.pack(in_chunks(samples)), transmissions)
 
 
-def verify_selected(swept: DataFrame, votes: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """The swept chunks whose current votes select a scheme, with these votes and that `selected` entry."""
-    return swept.join(selected_schemes(votes, catalogue), list(CHUNK_KEY)).withColumn("selected", selected_entry())
+def sweep_chunks(chunks: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """The `sweep` of each of the `symbol_chunks`, with its true scheme and SNR."""
+    return with_sweep(chunks, catalogue).select(*CHUNK_KEY, LABEL, "snr_db", "sweep")
+
+
+def verify_selected(chunks: DataFrame, votes: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """The `symbol_chunks` whose current votes select a scheme, with the votes, `sweep` and its `selected` entry."""
+    voted = chunks.join(selected_schemes(votes, catalogue), list(CHUNK_KEY))
+    return with_sweep(voted, catalogue).withColumn("selected", selected_entry())
 
 
 def better_schemes(verified: DataFrame) -> DataFrame:
     """The verified chunks on which another scheme makes fewer bit errors; the earliest such scheme on a tie."""
-    return (
-        verified.withColumn("best", F.expr("get(sweep, int(array_position(sweep.ber, array_min(sweep.ber))) - 1)"))
-        .where("best.ber < selected.ber")
-        .selectExpr(
-            *CHUNK_KEY,
-            SELECTION,
-            "selected.ber AS selected_ber",
-            "best.scheme AS best_scheme",
-            "best.ber AS best_ber",
-            "best.throughput - selected.throughput AS throughput_change",
-        )
+    # Unfolding a list of one entry or none, where a filter would be pushed down and demodulate a second time.
+    best = "slice(filter(sweep, entry -> entry.ber = array_min(sweep.ber) AND entry.ber < selected.ber), 1, 1)"
+    return verified.selectExpr("*", f"explode({best}) AS best").selectExpr(
+        *CHUNK_KEY,
+        SELECTION,
+        "selected.ber AS selected_ber",
+        "best.scheme AS best_scheme",
+        "best.ber AS best_ber",
+        "best.throughput - selected.throughput AS throughput_change",
     )
 
 

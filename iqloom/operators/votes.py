@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from iqloom.catalogue import Catalogue
 from iqloom.constants import CHUNK_KEY, CHUNK_SECONDS, LABEL, VOTE_COLUMNS
 from iqloom.functions.voting import majority, votes_cast, votes_for
+from iqloom.operators.chunks import once_per_chunk
 from iqloom.operators.ordering import with_previous
 
 SELECTION = "selected_scheme"
@@ -43,9 +44,9 @@ def majority_vote(votes: DataFrame) -> DataFrame:
     )
 
 
-def judged_chunks(votes: DataFrame, transmissions: DataFrame, catalogue: Catalogue, *keep: str) -> DataFrame:
-    """The current votes of the chunks whose true scheme is known, with it and the logged columns in `keep`."""
-    known = transmissions.where(catalogue.contains(LABEL)).select(*CHUNK_KEY, LABEL, *keep).distinct()
+def judged_chunks(votes: DataFrame, transmissions: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """The current votes of the chunks whose true scheme is known, with what the senders logged about them."""
+    known = once_per_chunk(transmissions.where(catalogue.contains(LABEL)))
     return current_votes(votes).join(known, list(CHUNK_KEY))
 
 

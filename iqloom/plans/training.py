@@ -6,7 +6,7 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iqloom.constants import BIT_PROFILE, IQ_PROFILE, LABEL, SCHEME_NAMES, VOTE_COLUMNS
+from iqloom.constants import BIT_PROFILE, CAPTURE_KEY, IQ_PROFILE, LABEL, ROW_KEY, SCHEME_NAMES, VOTE_COLUMNS
 from iqloom.jobs import features
 from iqloom.jobs.training import train_and_evaluate, train_and_save
 from iqloom.ml import dataset, validation
@@ -21,9 +21,6 @@ from iqloom.sources.feature_csv import LINE_KEY
 from iqloom.sources.inputs import Inputs
 from iqloom.sources.workspace import materialize, new_run_folder
 
-ROW_KEY = ("row_id",)
-CAPTURE_KEY = ("capture_id",)
-
 
 def feature_profile_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Each model input described per scheme, to see which separate the schemes and which have holes."""
@@ -125,10 +122,11 @@ def train_on_bit_features(spark: SparkSession, folder: str, serve_raw: bool = Tr
     ensemble = train_and_save(rows, CAPTURE_KEY, BIT_PROFILE, new_run_folder(spark, "train-bits"))
     served = {BIT_PROFILE: rows}
     if serve_raw:
+        ensemble = ensemble.for_any_profile()
         splits = rows.select(*CAPTURE_KEY, LABEL, "split")
         served[IQ_PROFILE] = iq_features(inputs.read("captures")).join(splits, list(CAPTURE_KEY))
     scored = (
-        ensemble.score(table, profile, allow_mismatch=serve_raw).select(
+        ensemble.score(table, profile).select(
             *CAPTURE_KEY, F.lit(profile).alias("served_profile"), LABEL, "split", *VOTE_COLUMNS, PREDICTION
         )
         for profile, table in served.items()

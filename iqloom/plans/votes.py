@@ -42,7 +42,7 @@ def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def accuracy_by_snr(spark: SparkSession, folder: str) -> DataFrame:
     """The majority's accuracy per true scheme and 5 dB band of true SNR."""
-    return evaluation.accuracy_by_snr(_judged(Inputs(spark, folder), "snr_db"), SELECTION, "n_chunks")
+    return evaluation.accuracy_by_snr(_judged(Inputs(spark, folder)), SELECTION, "n_chunks")
 
 
 def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,5 +68,5 @@ def live_accuracy_windows(spark: SparkSession, folder: str) -> DataFrame:
     return job.table("windows").read()
 
 
-def _judged(inputs: Inputs, *logged: str) -> DataFrame:
-    return votes.judged_chunks(inputs.read("chunk_votes"), inputs.read("transmissions"), inputs.catalogue, *logged)
+def _judged(inputs: Inputs) -> DataFrame:
+    return votes.judged_chunks(inputs.read("chunk_votes"), inputs.read("transmissions"), inputs.catalogue)

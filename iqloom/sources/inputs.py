@@ -4,17 +4,20 @@ from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from iqloom.catalogue import Catalogue
 from iqloom.sources import filesystem
 from iqloom.sources.capture_files import FILE_PLACES, CaptureFolder, list_files
 from iqloom.sources.schemas import INPUT_TABLES
+from iqloom.sources.table import Table
 
 
 class Inputs:
     """Each table is `folder/NAME.parquet`, a single file or a folder of them. Jobs open only what they read.
 
-    In place of the three file tables, the folder may hold the capture files themselves.
+    In place of the three file tables, the folder may hold the capture files themselves. A table that a job
+    has published in the folder is read too, so the output of an ingest is the input of the next job.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -28,8 +31,11 @@ class Inputs:
         return filesystem.exists(self.spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
-        if table in FILE_PLACES and not self.has(table):
-            return list_files(self.spark.read, self.folder, table)
+        if not self.has(table):
+            if table in FILE_PLACES:
+                return list_files(self.spark.read, self.folder, table)
+            if (published := Table(self.spark, f"{self.folder}/{table}")).exists():
+                return published.read().select(*StructType.fromDDL(INPUT_TABLES[table]).names)
         return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.path(table))
 
     def stream(self, table: str, options: Mapping[str, str]) -> DataFrame:

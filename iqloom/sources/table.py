@@ -105,6 +105,8 @@ class Table:
         else:
             earlier = self.versions.record(version - 1) if version else {}
             record = _describe(rows, earlier.get("format", "parquet"), key, properties or earlier.get("properties"))
+            if earlier and _columns(earlier) != _columns(record):
+                raise ValueError(f"{self.versions.path} has the columns {_columns(earlier)}, not {_columns(record)}")
             record["added"] = self._write(rows, version, record["format"])
             record["folders"] = self._compacted(record, [*earlier.get("folders", ()), (record["added"], 0)], version)
             self.versions.publish(version, record)
@@ -147,6 +149,10 @@ def _describe(rows: DataFrame, file_format: str, key: Sequence[str], properties:
     }
 
 
+def _columns(record: dict) -> list[str]:
+    return [field.simpleString() for field in StructType.fromJson(record["schema"])]
+
+
 def _newest(stacked: DataFrame, key: Sequence[str]) -> DataFrame:
     if key:
         recency = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_layer")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from iqloom.constants import CHUNK_KEY, LABEL, VOTE_COLUMNS
 from iqloom.functions.names import scheme_column
 from iqloom.operators.evaluation import is_correct
-from iqloom.operators.link import LINK_METRICS, selected_entry, sweep_chunks, with_history
+from iqloom.operators.link import LINK_METRICS, selected_entry, sweep_chunks, symbol_chunks, with_history
 from iqloom.operators.reports import REPORT_COLUMNS, with_report
 from iqloom.operators.votes import SELECTION, current_votes, newest_vote, with_selection
 from iqloom.sources.inputs import Inputs
@@ -149,5 +149,6 @@ def fold_votes_and_log(batch: Batch, rows: DataFrame) -> Change:
 def _publish_sweeps(inputs: Inputs, output: str) -> Table:
     """Demodulate the samples at rest once, so that no batch of votes has to scan them."""
     sweeps = Table(inputs.spark, f"{output}/sweeps")
-    sweeps.replace(sweep_chunks(inputs.read("stream_samples"), inputs.read("transmissions"), inputs.catalogue))
+    chunks = symbol_chunks(inputs.read("stream_samples"), inputs.read("transmissions"))
+    sweeps.replace(sweep_chunks(chunks, inputs.catalogue))
     return sweeps

@@ -5,8 +5,8 @@ import pytest
 
 from iqloom.catalogue import Catalogue
 from iqloom.session import build_session
-from tests import awkward
-from tests.support import write_table
+from tests import awkward, learnable
+from tests.support import write_folder
 
 
 @pytest.fixture(scope="session")
@@ -36,7 +36,9 @@ def recorded_folder():
 
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    for name, rows in awkward.tables().items():
-        write_table(folder / f"{name}.parquet", name, rows)
-    return str(folder)
+    return write_folder(tmp_path_factory.mktemp("awkward"), awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def learnable_folder(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("learnable"), learnable.tables())

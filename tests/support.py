@@ -42,6 +42,12 @@ def write_table(path: Path, name: str, rows: list[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist(records, pa.schema(COLUMNS[name])), path)
 
 
+def write_folder(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    for name, rows in tables.items():
+        write_table(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
 def modulate(scheme: str, symbols) -> np.ndarray:
     """The noiseless samples of some symbols, each held for four samples."""
     used = Catalogue.standard()[scheme]
