@@ -105,6 +105,4 @@ class Catalogue:
     def accepts(self, label: str, symbols: str) -> Column:
         """Whether the array `symbols` is non-empty and holds nothing but symbols of the labelled scheme."""
         alphabet = case_of(label, {scheme.name: 1 << scheme.bits_per_symbol for scheme in self})
-        in_range = f"array_min({symbols}) >= 0 AND array_max({symbols}) < {alphabet}"
-        # A search that finds nothing gives null, not false, if the array has a null element.
-        return F.expr(f"coalesce({in_range} AND NOT array_contains({symbols}, -1), false)")
+        return F.expr(f"(array_max({symbols}) < {alphabet} AND forall({symbols}, symbol -> symbol >= 0)) IS TRUE")

@@ -10,12 +10,8 @@ from iqloom.functions.sql import case_of
 
 
 def wholly_finite(values: str) -> Column:
-    """True if the array is non-empty and has no null, NaN or infinite element; else false or null.
-
-    Unlike `forall`, these two functions compile to tight loops. NaN sorts above infinity, and a search
-    that finds nothing gives null if the array has a null element.
-    """
-    return F.expr(f"array_max({values}) < float('inf') AND NOT array_contains({values}, float('-inf'))")
+    """True if the array is non-empty and has no null, NaN or infinite element; else false or null."""
+    return F.expr(f"array_size({values}) > 0 AND forall({values}, x -> abs(x) < float('inf'))")
 
 
 def head(values: str, length: int) -> Column:

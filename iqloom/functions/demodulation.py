@@ -1,5 +1,6 @@
 """Nearest-point decisions on synchronised samples, and the errors that they make."""
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,11 +11,9 @@ from pyspark.sql import functions as F
 from iqloom.catalogue import Catalogue, Scheme
 from iqloom.constants import SAMPLES_PER_SYMBOL
 from iqloom.functions.arrow import array_udf, as_complex
+from iqloom.functions.filters import filter_ahead
 from iqloom.functions.sql import ColumnLike
 
-# The filter matched to a symbol that is simply held for its whole duration.
-MATCHED_TAPS = (1 / SAMPLES_PER_SYMBOL,) * SAMPLES_PER_SYMBOL
-
 
 class Errors(NamedTuple):
     """How a reception, cut or zero-padded to what was sent, differs from that.
@@ -36,7 +35,8 @@ class Receiver:
 
     Symbol k is read at sample `samples_per_symbol * k + offset`. With `taps`, it is the weighted sum of
     the samples from there on, and samples past the end count as zero. With `normalize`, a row's symbols
-    are scaled to unit mean power, so gain plays no role. Scheme columns must name catalogue schemes.
+    are scaled to unit mean power, so gain plays no role. A `differential` receiver reads the step from the
+    previous point instead of the point itself. Scheme columns must name catalogue schemes.
     """
 
     catalogue: Catalogue
@@ -44,32 +44,25 @@ class Receiver:
     offset: int = 0
     taps: tuple[float, ...] = ()
     normalize: bool = True
+    differential: bool = False
 
     def decisions(self, i: ColumnLike, q: ColumnLike, scheme: ColumnLike) -> Column:
         """A struct of the decided `point_idxs` and the `symbols` that they stand for."""
 
         @array_udf("struct<point_idxs:array<int>, symbols:array<int>>")
         def decide(i, q, name):
-            chosen = nearest_points(self.symbol_samples(i, q), self.catalogue[name].points)
+            chosen = self._decide(self.symbol_samples(i, q), self.catalogue[name])
             return chosen.astype(np.int32), self.catalogue[name].symbols[chosen]
 
         return decide(i, q, scheme)
 
-    def bits(
-        self, i: ColumnLike, q: ColumnLike, scheme: ColumnLike, differential: bool = False, length: int | None = None
-    ) -> Column:
-        """The decided symbols as bits, most significant first, cut or zero-padded to `length` if given.
-
-        Differential decoding reads the step from the previous point instead of the point itself.
-        """
+    def bits(self, i: ColumnLike, q: ColumnLike, scheme: ColumnLike, length: int | None = None) -> Column:
+        """The decided symbols as bits, most significant first, cut or zero-padded to `length` if given."""
 
         @array_udf("array<int>")
         def decide_bits(i, q, name):
             used = self.catalogue[name]
-            chosen = nearest_points(self.symbol_samples(i, q), used.points)
-            if differential:
-                chosen = np.diff(chosen, prepend=0) % len(used.points)
-            bits = _unpack(used.symbols[chosen], used)
+            bits = _unpack(used.symbols[self._decide(self.symbol_samples(i, q), used)], used)
             return bits if length is None else _resized(bits, length)
 
         return decide_bits(i, q, scheme)
@@ -79,10 +72,7 @@ class Receiver:
 
         @array_udf("struct<n_bits:int, bit_errors:int, ber:double, ser:double, raw_ber:double>")
         def count_errors(i, q, sent, name):
-            if sent is None:
-                return None
-            samples, used = self.symbol_samples(i, q), self.catalogue[name]
-            return _compare(sent, used, np.arange(len(samples)), samples, used)
+            return None if sent is None else self._compare(sent, name, *self._numbered_symbols(i, q, None), name)
 
         return count_errors(i, q, self._valid(truth, scheme), scheme)
 
@@ -101,7 +91,7 @@ class Receiver:
             if sent is None:
                 return [(tried.name, None, None, catalogue.throughput(tried.name)) for tried in catalogue]
             numbers, samples = self._numbered_symbols(i, q, places)
-            outcomes = {tried.name: _compare(sent, catalogue[name], numbers, samples, tried) for tried in catalogue}
+            outcomes = {tried: self._compare(sent, name, numbers, samples, tried) for tried in catalogue.names}
             return [(tried, made.ber, made.raw_ber, catalogue.throughput(tried)) for tried, made in outcomes.items()]
 
         return try_schemes(i, q, self._valid(truth, scheme), scheme, *([positions] if positions else []))
@@ -124,6 +114,22 @@ class Receiver:
         on_time = (phases == 0) & (numbers >= 0)
         return numbers[on_time], self._scaled(i[on_time], q[on_time])
 
+    def _decide(self, samples: np.ndarray, scheme: Scheme) -> np.ndarray:
+        chosen = nearest_points(samples, scheme.points)
+        return np.diff(chosen, prepend=0) % len(scheme.points) if self.differential else chosen
+
+    def _compare(self, sent: np.ndarray, sent_as: str, numbers: np.ndarray, samples: np.ndarray, name: str) -> Errors:
+        """Decide only the symbols that the sent sequence reaches. `numbers` holds each sample's place, ascending."""
+        sent_bits, tried = _unpack(sent, self.catalogue[sent_as]), self.catalogue[name]
+        n_bits = len(sent_bits)
+        symbols = np.zeros(max(len(sent), math.ceil(n_bits / tried.bits_per_symbol)), np.int32)
+        reached = np.searchsorted(numbers, len(symbols))
+        symbols[numbers[:reached]] = tried.symbols[self._decide(samples[:reached], tried)]
+        bits = _unpack(symbols, tried)
+        pairs = ((sent_bits, bits), (sent, symbols), (sent, bits))
+        wrong_bits, wrong_symbols, wrong_raw = (np.count_nonzero(a != b[: len(a)]) for a, b in pairs)
+        return Errors(n_bits, wrong_bits, wrong_bits / n_bits, wrong_symbols / len(sent), wrong_raw / len(sent))
+
     def _scaled(self, i: np.ndarray, q: np.ndarray) -> np.ndarray:
         i, q = i.astype(np.float64), q.astype(np.float64)
         energy = (i * i + q * q).sum() if self.normalize else 0.0
@@ -141,25 +147,6 @@ def nearest_points(samples: np.ndarray, points: np.ndarray) -> np.ndarray:
     return squared_distances(samples, points).argmin(axis=0)
 
 
-def filter_ahead(values: np.ndarray, taps: tuple[float, ...]) -> np.ndarray:
-    """Task side: the weighted sum of each value and those after it, with zeros past the end."""
-    return np.correlate(np.concatenate([values, np.zeros(len(taps) - 1)]), taps)
-
-
-def _compare(sent: np.ndarray, sent_under: Scheme, numbers: np.ndarray, samples: np.ndarray, tried: Scheme) -> Errors:
-    """Decide only the symbols that the sent sequence reaches. `numbers` holds each sample's place, ascending."""
-    sent_bits = _unpack(sent, sent_under)
-    symbols = np.zeros(max(len(sent), -(-len(sent_bits) // tried.bits_per_symbol)), np.int32)
-    reached = np.searchsorted(numbers, len(symbols))
-    symbols[numbers[:reached]] = tried.symbols[nearest_points(samples[:reached], tried.points)]
-    bits = _unpack(symbols, tried)
-    pairs = ((sent_bits, bits), (sent, symbols), (sent, bits))
-    wrong_bits, wrong_symbols, wrong_raw = (np.count_nonzero(a != b[: len(a)]) for a, b in pairs)
-    return Errors(
-        len(sent_bits), wrong_bits, wrong_bits / len(sent_bits), wrong_symbols / len(sent), wrong_raw / len(sent)
-    )
-
-
 def _unpack(symbols: np.ndarray, scheme: Scheme) -> np.ndarray:
     return scheme.symbol_bits.take(symbols, axis=0).ravel()
 

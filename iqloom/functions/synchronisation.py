@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from iqloom.catalogue import Catalogue
 from iqloom.constants import SAMPLES_PER_SYMBOL
 from iqloom.functions.arrow import array_udf, as_complex
-from iqloom.functions.demodulation import MATCHED_TAPS, Receiver, filter_ahead, nearest_points, squared_distances
+from iqloom.functions.demodulation import Receiver, nearest_points, squared_distances
+from iqloom.functions.filters import MATCHED_TAPS, filter_ahead
 from iqloom.functions.sql import ColumnLike
 
 # How many symbols each estimate averages over. Anything that drifts more slowly is followed.
@@ -67,27 +68,29 @@ def recover_timing(i: ColumnLike, q: ColumnLike, taps: tuple[float, ...] = MATCH
     return follow_symbol_clock(i, q)
 
 
-def recover_carrier(i: ColumnLike, q: ColumnLike, scheme: ColumnLike, catalogue: Catalogue) -> Column:
-    """Unit-power symbols (`i`, `q`) with the carrier taken out, assuming that they belong to `scheme`.
+def recover_carrier(i: ColumnLike, q: ColumnLike, label: ColumnLike, catalogue: Catalogue) -> Column:
+    """Unit-power symbols (`i`, `q`) with the carrier taken out, its mean `frequency_hz` and first `phase_rad`.
 
-    Also gives the mean `frequency_hz`, the first `phase_rad` and a `misfit` that is comparable between
-    schemes. Ever more flexible phase tracks are tried, and flexibility has to pay for itself in fit
-    (Schwarz's criterion), so noise isn't mistaken for drift. A constellation looks the same after a half
-    or quarter turn; of those alternatives, the one that starts nearest to zero phase is taken.
+    The `scheme` is the label or, if that is none, the one that fits best. Ever more flexible phase tracks
+    are tried, and flexibility has to pay for itself in fit (Schwarz's criterion), so noise isn't mistaken
+    for drift. A constellation looks the same after a half or quarter turn; of those alternatives, the one
+    that starts nearest to zero phase is taken.
     """
 
-    @array_udf("struct<misfit:double, frequency_hz:double, phase_rad:double, i:array<double>, q:array<double>>")
+    @array_udf("struct<scheme:string, frequency_hz:double, phase_rad:double, i:array<double>, q:array<double>>")
     def follow_carrier(i, q, name):
-        symbols, points = as_complex(i, q), catalogue[name].points
-        fits = []
-        for freedom, track in _phase_tracks(symbols, points):
-            turned = symbols * np.exp(-1j * track)
-            fits.append((_misfit(turned, points) + freedom * np.log(len(i) + 1) / len(i), track, turned))
-        misfit, track, turned = min(fits, key=lambda fit: fit[0])
+        symbols, price = as_complex(i, q), np.log(len(i) + 1) / len(i)
+        fits = (
+            (_misfit(symbols * np.exp(-1j * track), scheme.points) + freedom * price, scheme.name, track)
+            for scheme in ([catalogue[name]] if name in catalogue.names else catalogue)
+            for freedom, track in _phase_tracks(symbols, scheme.points)
+        )
+        _, name, track = min(fits, key=lambda fit: fit[0])
+        turned = symbols * np.exp(-1j * track)
         frequency = (track[-1] - track[0]) / max(1, len(i) - 1) * catalogue.symbol_rate / (2 * np.pi)
-        return misfit, frequency, track[0], turned.real.copy(), turned.imag.copy()
+        return name, frequency, track[0], turned.real.copy(), turned.imag.copy()
 
-    return follow_carrier(i, q, scheme)
+    return follow_carrier(i, q, label)
 
 
 def _phase_tracks(symbols: np.ndarray, points: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:

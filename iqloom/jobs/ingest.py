@@ -26,7 +26,8 @@ class MissingFileError(FileNotFoundError):
 
 def validate_folder(files: CaptureFolder, catalogue: Catalogue, output: str) -> DataFrame:
     """Publish `audit`, the status of every file."""
-    return Table(files.signal_files.sparkSession, f"{output}/audit").replace(audit_folder(files, catalogue))
+    audit = audit_folder(files, judge_signals(files, catalogue))
+    return Table(audit.sparkSession, f"{output}/audit").replace(audit)
 
 
 def screen_folder(files: CaptureFolder, catalogue: Catalogue, output: str, strict: bool = False) -> DataFrame:
@@ -34,11 +35,12 @@ def screen_folder(files: CaptureFolder, catalogue: Catalogue, output: str, stric
 
     Bad files stop nothing, unless `strict` is set and a sound signal lacks one of its two companions.
     """
-    quarantine = Table(files.signal_files.sparkSession, f"{output}/quarantine")
-    rejected = quarantine.replace(rejected_files(audit_folder(files, catalogue)))
+    judged = judge_signals(files, catalogue)
+    quarantine = Table(judged.sparkSession, f"{output}/quarantine")
+    rejected = quarantine.replace(rejected_files(audit_folder(files, judged)))
     if strict and (incomplete := rejected.where(F.col("reason").isin(*INCOMPLETE)).first()):
         raise MissingFileError(f"{incomplete.file_path}: {incomplete.reason}; see {quarantine.folders()[0]} for all")
-    return accepted_captures(judge_signals(files, catalogue))
+    return accepted_captures(judged)
 
 
 def ingest_folder(files: CaptureFolder, catalogue: Catalogue, output: str, strict: bool = False) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from iqloom.constants import LABEL
+from iqloom.constants import CAPTURE_KEY, LABEL
 from iqloom.jobs.features import build_iq_features
 from iqloom.jobs.ingest import merge_folder, store_captures
 from iqloom.jobs.scoring import classify_and_verify
@@ -86,7 +86,7 @@ class Stages:
 
     def _train(self) -> None:
         features = self._table("features")
-        train_and_evaluate(features.read(), ["capture_id"], features.properties()["profile"], self.output, self.training)
+        train_and_evaluate(features.read(), CAPTURE_KEY, features.properties()["profile"], self.output, self.training)
 
     def _verify(self) -> None:
         samples, transmissions = self.inputs.read("stream_samples"), self.inputs.read("transmissions")

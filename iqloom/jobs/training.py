@@ -70,8 +70,8 @@ def train_and_evaluate(
 
     def validate() -> None:
         if training.n_folds:
-            train = in_split(rows, "train")
-            publish("cross_validation", cross_validate(train, key, training.learners, training.n_folds, training.labels))
+            folds = cross_validate(in_split(rows, "train"), key, training.learners, training.n_folds, training.labels)
+            publish("cross_validation", folds)
 
     def train_and_test() -> DataFrame:
         ensemble = train_and_save(rows, key, profile, output, training.learners)

@@ -14,8 +14,11 @@ from iqloom.functions.numeric import is_finite
 from iqloom.operators.sampling import split_train_test
 from iqloom.sources.workspace import cached, materialize
 
-# A fit makes hundreds of passes. Smaller tasks would spend them on overhead, larger ones outgrow memory.
-MIN_TASK_ROWS = 5_000
+# A fit makes hundreds of passes. In each, a task costs about as much as this many rows, so a pass is
+# quickest with the square root of the rows over it as the number of tasks.
+TASK_COST_ROWS = 6_000
+
+# In kernel space a row takes 4 kB, and a task's rows have to fit in memory.
 MAX_TASK_ROWS = 100_000
 
 
@@ -52,6 +55,13 @@ def assemble_features(features: DataFrame, key: Sequence[str], catalogue: Catalo
     )
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks a pass over these training rows should have."""
+    n_rows, n_cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    quickest = min(math.ceil(math.sqrt(n_rows / TASK_COST_ROWS)), n_cores)
+    return max(1, quickest, math.ceil(n_rows / MAX_TASK_ROWS))
+
+
 @contextmanager
 def laid_out(rows: DataFrame, key: Sequence[str], *keep: str) -> Iterator[DataFrame]:
     """The inputs and label of training rows, spread evenly by key, checkpointed and cached.
@@ -59,9 +69,6 @@ def laid_out(rows: DataFrame, key: Sequence[str], *keep: str) -> Iterator[DataFr
     Bagging and binning draw per partition, so a layout that follows from the keys makes a fit
     independent of the order and the files that its rows came in.
     """
-    n_rows = rows.count()
-    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_TASK_ROWS))
-    n_tasks = max(1, busy_cores, math.ceil(n_rows / MAX_TASK_ROWS))
-    ordered = rows.repartition(n_tasks, *key).sortWithinPartitions(*key)
+    ordered = rows.repartition(task_count(rows), *key).sortWithinPartitions(*key)
     with cached(materialize(ordered.select(*MODEL_INPUTS, LABEL, *keep))) as ready:
         yield ready

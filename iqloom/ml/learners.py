@@ -150,11 +150,12 @@ class KernelSvm(Learner):
     binary = True
 
     cost: float = 0.5
+    tolerance: float = 1e-3
     kernel_size: int = KERNEL_SIZE
     seed: int = SEED
 
     def classifier(self, n_rows: int) -> Classifier:
-        return LinearSVC(regParam=1 / (self.cost * n_rows), standardization=False)
+        return LinearSVC(regParam=1 / (self.cost * n_rows), tol=self.tolerance, standardization=False)
 
     def kernel(self, rows: DataFrame) -> KernelMap:
         return KernelMap.fit(rows, self.kernel_size, seed=self.seed)

@@ -68,7 +68,8 @@ class KernelMap:
         frequencies = np.array(self.frequencies) / np.where(deviations > 0, deviations, np.inf)[:, None]
 
         def fourier_features(batch):
-            angles = (as_matrix(batch) - means) @ frequencies
+            # Unlike a BLAS product, this sums in one order for all rows, so equal inputs give equal vectors.
+            angles = np.einsum("ri,if->rf", as_matrix(batch) - means, frequencies)
             return as_list_array(np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1]))
 
         return F.arrow_udf(fourier_features, "array<double>")(inputs)

@@ -16,7 +16,7 @@ from iqloom.functions.arrays import place_among
 from iqloom.functions.arrow import as_list_array, as_matrix
 from iqloom.functions.draws import with_gaussian_noise
 from iqloom.functions.names import scheme_column
-from iqloom.ml.dataset import in_split, laid_out
+from iqloom.ml.dataset import in_split, laid_out, task_count
 from iqloom.ml.ensemble import PREDICTION, Ensemble, fit_members, with_votes
 from iqloom.ml.learners import DEFAULT_LEARNERS, VECTOR, GradientBoosting, Learner, input_vector
 from iqloom.ml.parallel import side_by_side
@@ -53,7 +53,7 @@ def cross_validate(
 
     with laid_out(assign_folds(train, key, labels, n_folds), key, "fold") as rows:
         # Each running fold caches its own copies of the rows, so only as many run as fill the cluster.
-        at_once = max(1, 2 * spark.sparkContext.defaultParallelism // max(1, rows.rdd.getNumPartitions()))
+        at_once = max(1, 2 * spark.sparkContext.defaultParallelism // task_count(rows))
         folds = side_by_side(spark, (partial(score_fold, rows, fold) for fold in range(n_folds)), at_once)
     of_model = Window.partitionBy("model")
     return reduce(DataFrame.union, folds).withColumns(

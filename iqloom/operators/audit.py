@@ -67,8 +67,8 @@ def accepted_captures(judged: DataFrame, *keep: str) -> DataFrame:
     return accepted.select("*", "decoded.*", captured_at.alias("captured_at")).select(*CAPTURE_COLUMNS, *keep)
 
 
-def audit_folder(folder: CaptureFolder, catalogue: Catalogue) -> DataFrame:
-    """The `kind` and `status` of every file.
+def audit_folder(folder: CaptureFolder, judged: DataFrame) -> DataFrame:
+    """The `kind` and `status` of every file, given the folder's `judge_signals`.
 
     A sidecar is `linked` if a signal has its stem, and a truth file if a linked sidecar names it; otherwise
     they are `orphan`. Signals and sidecars whose names don't fit the folder's layout are `ignored`.
@@ -86,7 +86,7 @@ def audit_folder(folder: CaptureFolder, catalogue: Catalogue) -> DataFrame:
     linked = read_sidecars(folder.sidecar_files).join(stems, "capture_id", "left_semi")
     stray_sidecar = F.when(SIDECAR_FILE.stem_of("file_path").isNull(), IGNORED).otherwise(ORPHAN)
     parts = (
-        entries("signal", judge_signals(folder, catalogue), F.col("status")),
+        entries("signal", judged, F.col("status")),
         entries("signal", folder.signal_files.where(signal_stem.isNull()), F.lit(IGNORED)),
         companions("sidecar", folder.sidecar_files, stems.select(SIDECAR_FILE.path_of("capture_id")), stray_sidecar),
         companions("truth", folder.symbol_files, linked.select("bits_file").distinct(), F.lit(ORPHAN)),

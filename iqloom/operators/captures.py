@@ -16,8 +16,9 @@ from iqloom.functions.numeric import finite_or
 def once_each(rows: DataFrame) -> DataFrame:
     """One row per capture, where rows of the same `capture_id` are copies.
 
-    Operators call this wherever their rows are narrowest, which is mostly after the samples have been
-    reduced to a few numbers. Copies collapse in each task before the shuffle, however many there are.
+    Copies collapse in each task before the shuffle, however many there are. Most operators call this after
+    they have reduced the samples to a few numbers, so that no samples are shuffled. Those that work longer
+    on a capture than it takes to shuffle it call this first, so that a heap of copies can't hold up a task.
     """
     return rows.dropDuplicates(["capture_id"])
 

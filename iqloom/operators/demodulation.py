@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from iqloom.catalogue import Catalogue
 from iqloom.constants import LABEL
-from iqloom.functions.demodulation import MATCHED_TAPS, Receiver
+from iqloom.functions.demodulation import Receiver
+from iqloom.functions.filters import MATCHED_TAPS
 from iqloom.functions.numeric import is_finite, snr_band
 from iqloom.functions.synchronisation import recover_carrier, recover_timing, refine_phase
 from iqloom.operators.captures import intact, labelled, once_each, verifiable
@@ -24,8 +25,8 @@ def symbols_to_bits(captures: DataFrame, receiver: Receiver) -> DataFrame:
     """The bit stream of each labelled capture, both plain and differentially decoded."""
     streams = labelled(captures, receiver.catalogue).select(
         "capture_id",
-        receiver.bits("i", "q", LABEL).alias("bits"),
-        receiver.bits("i", "q", LABEL, differential=True).alias("differential_bits"),
+        replace(receiver, differential=False).bits("i", "q", LABEL).alias("bits"),
+        replace(receiver, differential=True).bits("i", "q", LABEL).alias("differential_bits"),
     )
     return once_each(streams).select("capture_id", F.size("bits").alias("n_bits"), "bits", "differential_bits")
 
@@ -89,43 +90,41 @@ def symbol_confusion(captures: DataFrame, receiver: Receiver) -> DataFrame:
 
 def refine_carrier_phase(captures: DataFrame, receiver: Receiver, iterations: int = 10) -> DataFrame:
     """Each labelled capture's constant phase error, and its bit error rate before and after correction."""
-    fitted = labelled(captures, receiver.catalogue).withColumns(
+    fitted = once_each(labelled(captures, receiver.catalogue)).withColumns(
         {"before": _own_errors(receiver), "fit": refine_phase("i", "q", LABEL, receiver, iterations)}
     )
-    corrected = fitted.withColumn("after", _symbol_receiver(receiver.catalogue).errors("fit.i", "fit.q", "truth", LABEL))
-    rates = ("before.ber AS ber_before", "after.ber AS ber_after")
-    return once_each(corrected.selectExpr("capture_id", "fit.phase_rad", *rates))
+    after = _on_symbols(receiver).errors("fit.i", "fit.q", "truth", LABEL)
+    corrected = fitted.withColumn("after", after)
+    return corrected.selectExpr("capture_id", "fit.phase_rad", "before.ber AS ber_before", "after.ber AS ber_after")
 
 
 def demodulate_unsynchronised(
-    captures: DataFrame, catalogue: Catalogue, taps: tuple[float, ...] = MATCHED_TAPS
+    captures: DataFrame, catalogue: Catalogue, taps: tuple[float, ...] = MATCHED_TAPS, differential: bool = False
 ) -> DataFrame:
     """The bits of every intact capture, with gain, timing, phase and frequency recovered from its samples.
 
     A capture without a usable label is tried under every scheme, and the best fit is kept. `ber` scores the
-    result where the transmitted symbols are known; they play no part in getting it.
+    result where the transmitted symbols are known; they play no part in getting it. Only `differential` coding
+    survives a starting phase so large that the constellation looks turned the other way.
     """
     has_label = F.coalesce(catalogue.contains(LABEL), F.lit(False))
-    candidates = F.when(has_label, F.array(LABEL)).otherwise(F.lit(list(catalogue.names)))
-    timed = intact(captures).select("capture_id", LABEL, "truth", recover_timing("i", "q", taps).alias("timed"))
-    tried = timed.withColumn("scheme", F.explode(candidates)).withColumn(
-        "fit", recover_carrier("timed.i", "timed.q", "scheme", catalogue)
+    recovered = (
+        once_each(intact(captures))
+        .withColumn("timed", recover_timing("i", "q", taps))
+        .withColumn("fit", recover_carrier("timed.i", "timed.q", LABEL, catalogue))
     )
-    trial = F.struct(LABEL, "truth", "scheme", "timed.sample_offset", "fit")
-    rank = F.struct("fit.misfit", catalogue.index_of("scheme"))
-    best = tried.groupBy("capture_id").agg(F.min_by(trial, rank).alias("best")).select("capture_id", "best.*")
-    receiver = _symbol_receiver(catalogue)
-    decided = best.withColumns(
+    receiver = _on_symbols(Receiver(catalogue, differential=differential))
+    decided = recovered.withColumns(
         {
-            "bits": receiver.bits("fit.i", "fit.q", "scheme"),
+            "bits": receiver.bits("fit.i", "fit.q", "fit.scheme"),
             "errors": receiver.errors("fit.i", "fit.q", "truth", LABEL),
         }
     )
     return decided.select(
         "capture_id",
-        "scheme",
+        "fit.scheme",
         has_label.alias("scheme_from_label"),
-        "sample_offset",
+        "timed.sample_offset",
         "fit.frequency_hz",
         "fit.phase_rad",
         F.size("bits").alias("n_bits"),
@@ -138,6 +137,6 @@ def _own_errors(receiver: Receiver) -> Column:
     return receiver.errors("i", "q", "truth", LABEL)
 
 
-def _symbol_receiver(catalogue: Catalogue) -> Receiver:
-    """A receiver for arrays that already hold one scaled value per symbol."""
-    return Receiver(catalogue, samples_per_symbol=1, normalize=False)
+def _on_symbols(receiver: Receiver) -> Receiver:
+    """The same receiver for arrays that already hold one scaled value per symbol."""
+    return replace(receiver, samples_per_symbol=1, offset=0, taps=(), normalize=False)

@@ -26,9 +26,9 @@ def with_sweep(chunks: DataFrame, catalogue: Catalogue, packing: Packing = SYMBO
     return packing.with_positions(chunks).withColumn("sweep", sweep).drop("positions", "truth")
 
 
-def selected_entry() -> Column:
-    """The entry of `sweep` for the row's selected scheme; null if there is none."""
-    return F.expr(f"get(sweep, int(array_position(sweep.scheme, {SELECTION})) - 1)")
+def sweep_entry(scheme: str = SELECTION) -> Column:
+    """The entry of `sweep` for the scheme in a column, by default the selected one; null if there is none."""
+    return F.expr(f"get(sweep, int(array_position(sweep.scheme, {scheme})) - 1)")
 
 
 def sweep_rows(swept: DataFrame, *keep: str) -> DataFrame:
@@ -61,7 +61,7 @@ def sweep_chunks(chunks: DataFrame, catalogue: Catalogue) -> DataFrame:
 def verify_selected(chunks: DataFrame, votes: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The `symbol_chunks` whose current votes select a scheme, with the votes, `sweep` and its `selected` entry."""
     voted = chunks.join(selected_schemes(votes, catalogue), list(CHUNK_KEY))
-    return with_sweep(voted, catalogue).withColumn("selected", selected_entry())
+    return with_sweep(voted, catalogue).withColumn("selected", sweep_entry())
 
 
 def better_schemes(verified: DataFrame) -> DataFrame:
@@ -87,8 +87,8 @@ def with_history(chunks: DataFrame, catalogue: Catalogue) -> DataFrame:
         {
             "time_s": F.col("chunk_no") * CHUNK_SECONDS,
             "scheme_idx": catalogue.index_of(SELECTION),
-            "ber": selected_entry()["ber"],
-            "raw_ber": selected_entry()["raw_ber"],
+            "ber": sweep_entry()["ber"],
+            "raw_ber": sweep_entry()["raw_ber"],
             "throughput": catalogue.throughput_of(SELECTION),
         }
     )

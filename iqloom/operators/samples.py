@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from iqloom.constants import CHUNK_KEY, CHUNK_SAMPLES
-from iqloom.functions.demodulation import MATCHED_TAPS
+from iqloom.functions.filters import MATCHED_TAPS
 from iqloom.functions.numeric import floor_div, is_finite
 from iqloom.functions.sql import literal
 from iqloom.operators.ordering import with_previous

@@ -43,6 +43,13 @@ def parse_capture_names(spark: SparkSession, folder: str) -> DataFrame:
     return audit.parse_capture_names(inputs.read("signal_files"), inputs.read("sidecar_files"), inputs.catalogue)
 
 
+def attach_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every signal file, sound or not, with the label, SNR and truth that its companions give it."""
+    inputs = Inputs(spark, folder)
+    judged = audit.judge_signals(inputs.capture_folder(), inputs.catalogue)
+    return judged.select("capture_id", "status", LABEL, "snr_db", "n_samples", "truth")
+
+
 def validate_capture_folder(spark: SparkSession, folder: str) -> DataFrame:
     """For every file of the capture folder, whether it is usable, broken, incomplete or an orphan."""
     inputs = Inputs(spark, folder)
@@ -52,7 +59,8 @@ def validate_capture_folder(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_capture_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The sound captures of the folder as one stored table, with the bad files set aside."""
     inputs = Inputs(spark, folder)
-    return ingest.ingest_folder(inputs.capture_folder(), inputs.catalogue, new_run_folder(spark, "ingest"))
+    stored = ingest.ingest_folder(inputs.capture_folder(), inputs.catalogue, new_run_folder(spark, "ingest"))
+    return stored.drop("captured_at")
 
 
 def watch_capture_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,6 +70,11 @@ def watch_capture_folder(spark: SparkSession, folder: str) -> DataFrame:
     return job.table("captures").read().select("capture_id", LABEL, "snr_db", "n_samples", n_symbols, "ready_at")
 
 
+def write_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every capture once, with its samples, truth and metadata, as read back from a stored table."""
+    return ingest.store_captures(Inputs(spark, folder).read("captures"), new_run_folder(spark, "store-captures"))
+
+
 def merge_new_captures(spark: SparkSession, folder: str) -> DataFrame:
     """A stored copy of the captures after upserting the folder's files, and what happened to each."""
     inputs, output = Inputs(spark, folder), new_run_folder(spark, "merge")
@@ -87,6 +100,12 @@ def extract_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return features.extract_bit_features(inputs.capture_folder(), inputs.catalogue, new_run_folder(spark, "extract"))
 
 
+def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The training table of the stored captures in the I/Q profile, as read back from CSV."""
+    inputs, output = Inputs(spark, folder), new_run_folder(spark, "features")
+    return features.build_iq_features(inputs.read("captures"), inputs.catalogue, output, "csv")
+
+
 def refresh_feature_table(spark: SparkSession, folder: str, backfill_end: datetime = BACKFILL_END) -> DataFrame:
     """An I/Q-profile feature table built in two runs: a backfill of older captures, then whatever it lacks."""
     inputs, output = Inputs(spark, folder), new_run_folder(spark, "refresh")

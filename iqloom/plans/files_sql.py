@@ -158,6 +158,11 @@ SELECT signal_files.file_path, name_scheme IS NOT NULL AS well_formed, name_sche
 FROM signal_files LEFT JOIN names USING (file_path) LEFT JOIN sidecars USING (capture_id)
 """
 
+ATTACH_LABELS = f"""
+WITH {_JUDGED}
+SELECT capture_id, status, modulation_type, snr_db, n_samples, try_cast(truth AS INTEGER[]) AS truth FROM judged
+"""
+
 VALIDATE_CAPTURE_FOLDER = f"""
 WITH {_JUDGED}, linked AS (SELECT * FROM sidecars WHERE capture_id IN (SELECT capture_id FROM signals))
 SELECT 'signal' AS kind, file_path, coalesce(status, 'ignored') AS status
@@ -183,6 +188,12 @@ WITH {_JUDGED}
 SELECT capture_id, modulation_type, snr_db, n_samples, len(truth)::INTEGER AS n_symbols, ready_at FROM accepted
 """
 
+WRITE_CAPTURES = """
+SELECT DISTINCT capture_id, captured_at, modulation_type, snr_db,
+    floor(epoch_us(captured_at) / 1000)::BIGINT AS epoch_ms, len(i)::INTEGER AS n_samples, i, q, truth
+FROM captures
+"""
+
 MERGE_NEW_CAPTURES = f"""
 WITH {_JUDGED}
 SELECT capture_id, if(capture_id IN (SELECT capture_id FROM captures), 'updated', 'inserted') AS outcome,
@@ -234,3 +245,5 @@ SELECT described.*, intact.modulation_type, ber, 8000::DOUBLE * bits_per_symbol
 FROM ({IQ_FEATURES}) AS described JOIN intact USING (capture_id) LEFT JOIN ({ERROR_RATES}) USING (capture_id)
 LEFT JOIN schemes ON scheme = intact.modulation_type
 """
+
+BUILD_FEATURE_TABLE = f"SELECT * EXCLUDE (run_no) FROM ({REFRESH_FEATURE_TABLE})"

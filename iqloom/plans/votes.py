@@ -46,7 +46,7 @@ def accuracy_by_snr(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each pair of deployed models agrees and fails together, to judge whether voting helps."""
+    """How often each pair of deployed models agrees and fails together, to see whether voting helps."""
     return evaluation.model_agreement(_judged(Inputs(spark, folder)), MODEL_COLUMNS, "n_chunks")
 
 

@@ -12,8 +12,12 @@ from iqloom.sources.versions import Versions
 
 # With these options any text survives CSV: padding, quotes, line breaks, and empty as opposed to null.
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
-WRITE_OPTIONS = {"csv": {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}}
 READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\0"}}
+WRITE_OPTIONS = {
+    "csv": {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+    # A row can hold megabytes, and by default the writer buffers a hundred before it looks at their size.
+    "parquet": {"parquet.page.size.row.check.min": 8},
+}
 
 # So many folders of one tier are rewritten as one of the next. A table of n batches is then read from
 # O(log n) folders, and each row is rewritten O(log n) times.
@@ -87,14 +91,16 @@ class Table:
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows that match a row of `keys`. In a table with a key, `keys` holds key columns only.
 
-        A first pass reads just these columns to find the files with a match, so wide rows are read
-        from those files alone. Their names are a part of the listing that Spark holds anyway.
+        If rows are wide, a first pass reads just these columns to find the files with a match, and only
+        those are read in full. Their names are a part of the listing that Spark holds anyway.
         """
         record = self.versions.record(version)
         stored = self._stack(record, [name for name, _ in record["folders"]])
         matching = stored.join(broadcast_if_few(keys), keys.columns, "left_semi")
-        files = [row["_file"] for row in matching.select("_file").distinct().collect()]
-        return _present(_newest(matching.where(F.col("_file").isin(files)), record["key"]))
+        if any("array" in kind or kind == "binary" for _, kind in stored.dtypes):
+            files = [row["_file"] for row in matching.select("_file").distinct().collect()]
+            matching = matching.where(F.col("_file").isin(files))
+        return _present(_newest(matching, record["key"]))
 
     def _extend(
         self, rows: DataFrame, key: Sequence[str], version: int | None, properties: Mapping | None

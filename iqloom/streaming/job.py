@@ -57,10 +57,10 @@ class Batch:
     thus computes the same rows again and skips the tables that it had already written.
     """
 
-    def __init__(self, rows: DataFrame, number: int, table: Callable[[str], Table], cleanup: ExitStack):
+    def __init__(self, rows: DataFrame, number: int, output: str, cleanup: ExitStack):
         self.rows = rows
         self.number = number
-        self._table = table
+        self._output = output
         self._cleanup = cleanup
 
     def feed(self, name: str) -> DataFrame:
@@ -110,6 +110,9 @@ class Batch:
         after = self.upsert(table, combine(rows), key)
         return Change(after.limit(0) if before is None else before, after)
 
+    def _table(self, name: str) -> Table:
+        return Table(self.rows.sparkSession, f"{self._output}/{name}")
+
 
 class StreamJob:
     """A running stream. Its checkpoint lies beside its tables, so starting it on the same folder resumes it."""
@@ -143,8 +146,10 @@ class StreamJob:
             return
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
+        # A stream has a session of its own. In it, cached rows may be coalesced like any other small result.
+        rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
         with self._busy, ExitStack() as cleanup:
-            self._update(Batch(rows, number, self.table, cleanup))
+            self._update(Batch(rows, number, self.output, cleanup))
 
 
 def merge_feeds(**feeds: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from iqloom.constants import CHUNK_KEY, LABEL, VOTE_COLUMNS
 from iqloom.functions.names import scheme_column
+from iqloom.functions.sql import literal
 from iqloom.operators.evaluation import is_correct
-from iqloom.operators.link import LINK_METRICS, selected_entry, sweep_chunks, symbol_chunks, with_history
+from iqloom.operators.link import LINK_METRICS, sweep_chunks, sweep_entry, symbol_chunks, with_history
 from iqloom.operators.reports import REPORT_COLUMNS, with_report
 from iqloom.operators.votes import SELECTION, current_votes, newest_vote, with_selection
 from iqloom.sources.inputs import Inputs
@@ -36,7 +37,7 @@ def start_status_board(inputs: Inputs, output: str, pace: Pace = Pace()) -> Stre
     """
     catalogue = inputs.catalogue
     counts = {scheme_column("n", name): name for name in catalogue.names}
-    last = {"last_chunk_no": "chunk_no", "last_voted_at": "voted_at", "last_vote_id": "vote_id", "last_scheme": SELECTION}
+    last = {f"last_{name}": name for name in ("chunk_no", "voted_at", "vote_id")} | {"last_scheme": SELECTION}
 
     def combine(parts: DataFrame) -> DataFrame:
         totals = (F.sum(column).alias(column) for column in ("n_chunks", *counts))
@@ -120,8 +121,8 @@ def start_vote_reports(inputs: Inputs, output: str, pace: Pace = Pace()) -> Stre
             "snr_db",
             *VOTE_COLUMNS,
             SELECTION,
-            *(F.col("sweep")[place].ber.alias(scheme_column("ber", name)) for place, name in enumerate(catalogue.names)),
-            *(selected_entry()[metric].alias(f"selected_{metric}") for metric in LINK_METRICS),
+            *(sweep_entry(literal(name))["ber"].alias(scheme_column("ber", name)) for name in catalogue.names),
+            *(sweep_entry()[metric].alias(f"selected_{metric}") for metric in LINK_METRICS),
         )
         batch.append("reports", reports)
 

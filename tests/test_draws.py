@@ -55,7 +55,8 @@ def test_every_intact_capture_gets_noise_once_at_full_length(spark, awkward_fold
 @pytest.mark.parametrize("n_rows, n_test", [(0, 0), (1, 1), (3, 1), (1000, 333), (1500, 500), (200_001, 66_601)])
 def test_splits_have_exact_sizes(spark, n_rows, n_test):
     split = sampling.split_train_test(spark.range(-9, n_rows), ["id"], F.col("id") >= 0)
-    assert Counter(dict(split.groupBy("split").count().collect())) == Counter(test=n_test, train=n_rows - n_test, none=9)
+    sizes = Counter(dict(split.groupBy("split").count().collect()))
+    assert sizes == Counter(test=n_test, train=n_rows - n_test, none=9)
 
 
 def test_a_split_is_even_and_ignores_layout(spark):
@@ -72,7 +73,8 @@ def test_a_split_is_even_and_ignores_layout(spark):
 
 def test_the_split_covers_exactly_the_usable_rows(spark, awkward_folder):
     split = training.split_train_test(spark, awkward_folder)
-    usable = run_sql(awkward_folder, f"SELECT row_id, {LABEL} FROM ({training_sql.ASSEMBLE_FEATURES}) WHERE label_idx >= 0")
+    labelled = f"SELECT row_id, {LABEL} FROM ({training_sql.ASSEMBLE_FEATURES}) WHERE label_idx IS NOT NULL"
+    usable = run_sql(awkward_folder, labelled)
     assert_same_rows(split.drop("split").toArrow(), usable)
     assert split.where("split = 'test'").count() == math.ceil(0.333 * usable.num_rows)
 

@@ -1,6 +1,7 @@
 """Column functions against hand-computed values and mathematical identities."""
 
 import time
+from dataclasses import replace
 from datetime import datetime, timezone
 from itertools import product
 
@@ -65,7 +66,7 @@ def test_qpsk_decisions_bits_and_errors(spark, catalogue):
         .select(
             receiver.decisions("i", "q", "scheme"),
             receiver.bits("i", "q", "scheme"),
-            receiver.bits("i", "q", "scheme", differential=True),
+            replace(receiver, differential=True).bits("i", "q", "scheme"),
             receiver.errors("i", "q", "truth", "scheme"),
         )
         .first()

@@ -73,10 +73,11 @@ def test_merging_replaces_whole_captures_and_a_second_merge_changes_nothing(spar
     assert_same_rows(Table(spark, tmp_path / "captures").read().toArrow(), merged.toArrow())
 
 
-def test_one_job_s_output_folder_is_the_next_one_s_input(spark, inputs, catalogue, tmp_path):
+def test_the_output_folder_of_one_job_is_the_input_of_the_next(spark, inputs, catalogue, tmp_path):
     n_captures = ingest.ingest_folder(inputs.capture_folder(), catalogue, tmp_path).count()
     assert ingest.merge_folder(inputs.capture_folder(), catalogue, tmp_path).count() == n_captures
-    assert features.refresh_iq_features(Inputs(spark, tmp_path).read("captures"), catalogue, tmp_path).count() == n_captures
+    stored = Inputs(spark, tmp_path).read("captures")
+    assert features.refresh_iq_features(stored, catalogue, tmp_path).count() == n_captures
 
 
 def test_a_refresh_with_nothing_new_adds_nothing(spark, inputs, catalogue, tmp_path):

@@ -50,7 +50,8 @@ def trained(rows, tmp_path_factory):
 @pytest.mark.parametrize("tables", ["awkward_folder", "learnable_folder"])
 def test_mapped_rows_approximate_the_gaussian_kernel(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    standard, mapped = (sorted(query(spark, folder).collect()) for query in (training.normalize_features, training.kernel_feature_map))
+    standard = sorted(training.normalize_features(spark, folder).collect())
+    mapped = sorted(training.kernel_feature_map(spark, folder).collect())
     assert [row.row_id for row in mapped] == [row.row_id for row in standard]
     x, z = np.array([row[1:10] for row in standard]), np.array([row.mapped for row in mapped])
     exact = np.exp(-np.square(x[:, None] - x).sum(axis=2) / 9)
@@ -73,7 +74,8 @@ def test_the_training_job_publishes_its_evidence(spark, trained):
         return Table(spark, trained / name).read()
 
     assert published("predictions").columns == [*KEY, *FEATURE_TABLE_COLUMNS, "split", *VOTE_COLUMNS, PREDICTION]
-    assert {row.model for row in published("cross_validation").where("mean_accuracy > 0.9").collect()} == set(MODEL_COLUMNS)
+    good_folds = published("cross_validation").where("mean_accuracy > 0.9")
+    assert {row.model for row in good_folds.collect()} == set(MODEL_COLUMNS)
     overall = published("test_report").where("row_label = 'accuracy'").first()
     assert overall.support == 100 and overall.f1 >= 0.95
     [example] = published("example").collect()
@@ -99,7 +101,8 @@ def test_a_fit_ignores_layout_test_labels_and_link_metrics(mislabelled):
     def votes(table):
         return Ensemble.fit(in_split(table, "train"), KEY, "iq", TREES).score(mislabelled, "iq").toArrow()
 
-    changes = {LABEL: F.expr(f"if(split = 'test', 'BPSK', {LABEL})"), "ber": F.length(LABEL), "throughput": F.hash(LABEL)}
+    other_test_labels = F.expr(f"if(split = 'test', 'BPSK', {LABEL})")
+    changes = {LABEL: other_test_labels, "ber": F.length(LABEL), "throughput": F.hash(LABEL)}
     assert_same_rows(votes(mislabelled.withColumns(changes).repartition(5)), votes(mislabelled))
 
 
@@ -116,7 +119,8 @@ def test_every_point_of_the_stage_curve_is_the_model_of_that_length(mislabelled)
 
 @pytest.mark.parametrize("labels", [["QPSK"], ["16-QAM", "QPSK"]])
 def test_models_predict_only_labels_that_they_have_seen(rows, labels):
-    scored = Ensemble.fit(rows.where(is_usable(labels)), KEY, "iq", SMALL_LEARNERS).score(rows.where(has_inputs()), "iq")
+    ensemble = Ensemble.fit(rows.where(is_usable(labels)), KEY, "iq", SMALL_LEARNERS)
+    scored = ensemble.score(rows.where(has_inputs()), "iq")
     assert {vote for row in scored.select(*VOTE_COLUMNS).collect() for vote in row} == set(labels)
 
 
@@ -139,5 +143,6 @@ def test_any_mllib_classifier_can_vote(spark, rows, tmp_path):
             return LogisticRegression(maxIter=10)
 
     usable = rows.where(is_usable())
-    ensemble = ModelStore(spark, tmp_path).load_or_train(lambda: Ensemble.fit(usable, KEY, "iq", [Logistic(), RandomForest(5)]))
+    learners = [Logistic(), RandomForest(n_trees=5)]
+    ensemble = ModelStore(spark, tmp_path).load_or_train(lambda: Ensemble.fit(usable, KEY, "iq", learners))
     assert ensemble.score(usable, "iq").agg(*accuracy_columns("logistic_pred")).first().accuracy >= 0.95

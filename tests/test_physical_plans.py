@@ -74,7 +74,8 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 
 
 def test_the_previous_row_is_found_across_every_level_of_ranges(spark):
-    positions = sorted({sign * 2**bits + step for sign in (-1, 1) for bits in (3, 21, 22, 42, 50) for step in (-1, 0, 5)})
+    borders = [sign * 2**bits for sign in (-1, 1) for bits in (3, 21, 22, 42, 50)]
+    positions = sorted(border + step for border in borders for step in (-1, 0, 5))
     rows = spark.createDataFrame([(key, at) for key in "ab" for at in positions], "key string, at bigint")
     linked = with_previous(rows, ["key"], "at", ["at"]).select("key", "at", F.col("previous.at"))
     assert sorted(linked.collect()) == [(key, *pair) for key in "ab" for pair in zip(positions, [None, *positions])]

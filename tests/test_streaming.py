@@ -34,7 +34,7 @@ SAMPLES, VOTES, LOG = "stream_samples", "chunk_votes", "transmissions"
         ]
     ],
 )
-def test_shuffled_batches_a_restart_and_a_crash_change_nothing(spark, awkward_folder, tmp_path, start, feeds, table, sql):
+def test_order_restarts_and_crashes_change_nothing(spark, awkward_folder, tmp_path, start, feeds, table, sql):
     job = run_in_pieces(spark, start, awkward.tables(), feeds, tmp_path, crash_before=table)
     expected = run_sql(awkward_folder, sql)
     assert_same_rows(job.table(table).read().select(*expected.column_names).toArrow(), expected)
@@ -44,7 +44,8 @@ def test_captures_are_completed_in_any_order_and_each_signal_ends_up_in_one_plac
     feeds = ["signal_files", "sidecar_files", "symbol_files"]
     job = run_in_pieces(spark, folder.start_folder_watch, awkward.tables(), feeds, tmp_path, crash_before="quarantine")
     expected = partial(run_sql, awkward_folder)
-    for sql in (files_sql.INGEST_CAPTURE_FOLDER, f"SELECT capture_id, ready_at FROM ({files_sql.WATCH_CAPTURE_FOLDER})"):
+    times = f"SELECT capture_id, ready_at FROM ({files_sql.WATCH_CAPTURE_FOLDER})"
+    for sql in (files_sql.INGEST_CAPTURE_FOLDER, times):
         assert_same_rows(job.table("captures").read().select(*expected(sql).column_names).toArrow(), expected(sql))
     signals = f"FROM ({files_sql.VALIDATE_CAPTURE_FOLDER}) WHERE kind = 'signal' AND status SIMILAR TO"
     quarantined = expected(f"SELECT file_path, status AS reason {signals} '(bad|unknown)_.*'")

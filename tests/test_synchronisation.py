@@ -3,12 +3,14 @@
 import numpy as np
 import pytest
 
+from iqloom.functions.filters import root_raised_cosine
 from iqloom.operators.demodulation import demodulate_unsynchronised
 from iqloom.plans import captures_sql, demodulation
 from iqloom.sources.inputs import Inputs
 from tests.awkward import ALPHABETS
 from tests.support import modulate, noise, run_sql
 
+SCHEMA = "capture_id string, modulation_type string, i array<float>, q array<float>, truth array<int>"
 N_SYMBOLS = 3000
 CHANNELS = {
     "clean": {},
@@ -37,9 +39,9 @@ def test_bits_survive_every_channel_with_and_without_a_label(spark, catalogue, s
     rows = []
     for name, channel in CHANNELS.items():
         received = through_channel(modulate(scheme, truth), **channel)
-        rows += [(f"{name}/{label}", label, received.real.tolist(), received.imag.tolist(), None) for label in (scheme, None)]
-    schema = "capture_id string, modulation_type string, i array<float>, q array<float>, truth array<int>"
-    found = demodulate_unsynchronised(spark.createDataFrame(rows * 2, schema), catalogue).collect()
+        i, q = received.real.tolist(), received.imag.tolist()
+        rows += [(f"{name}/{label}", label, i, q, None) for label in (scheme, None)]
+    found = demodulate_unsynchronised(spark.createDataFrame(rows * 2, SCHEMA), catalogue).collect()
     assert len(found) == len(rows)
     for row in found:
         channel = CHANNELS[row.capture_id.split("/")[0]]
@@ -48,6 +50,23 @@ def test_bits_survive_every_channel_with_and_without_a_label(spark, catalogue, s
         assert row.bits[: len(sent_bits)] == sent_bits, row.capture_id
 
 
+@pytest.mark.parametrize("scheme", ["BPSK", "QPSK"])
+def test_band_limited_differential_signals_survive_any_phase(spark, catalogue, scheme):
+    used, taps = catalogue[scheme], root_raised_cosine()
+    steps = np.random.default_rng(2).integers(len(used.points), size=600)
+    impulses = np.kron(used.points[steps.cumsum() % len(used.points)], [4, 0, 0, 0])
+    rows = []
+    for phase in range(7):
+        received = through_channel(np.convolve(impulses, taps), delay=1, phase=phase, frequency_hz=30)
+        rows.append((str(phase), scheme, received.real.tolist(), received.imag.tolist(), used.symbols[steps].tolist()))
+    found = demodulate_unsynchronised(spark.createDataFrame(rows, SCHEMA), catalogue, taps, differential=True)
+    # Only the first symbol has no predecessor to be measured against.
+    later_bits = used.symbol_bits[used.symbols[steps[1:]]].ravel().tolist()
+    for row in found.collect():
+        assert row.bits[used.bits_per_symbol :][: len(later_bits)] == later_bits
+        assert row.ber <= 1 / len(steps)
+
+
 def test_every_intact_capture_is_demodulated_however_short_or_silent(spark, awkward_folder):
     found = demodulation.demodulate_unsynchronised(spark, awkward_folder).collect()
     intact = run_sql(awkward_folder, captures_sql.POWER_ENERGY)["capture_id"].to_pylist()
