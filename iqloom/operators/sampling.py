@@ -5,17 +5,13 @@ a wanted rank, and only that bucket is sorted. The row found there becomes a cut
 compare against, so the table itself is never shuffled and its partitioning plays no role.
 """
 
-import math
-from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from iqloom.constants import LABEL, SEED
-from iqloom.functions.arrays import place_among
 from iqloom.functions.draws import draw
 
 TEST_SHARE = 0.333
@@ -36,8 +32,9 @@ def split_train_test(
     """
     share = Fraction(str(test_share))
     order = _random_order("split", key, seed)
-    [cutoffs] = _cutoffs(rows.where(eligible), order, F.lit(0), 1, lambda size: [math.ceil(share * size)])
-    is_test = _parts_before(order, cutoffs) == 0
+    n_test = f"(size * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
+    cutoffs = _cutoffs(rows.where(eligible), order, eligible, [n_test])
+    is_test = _is_past(order, cutoffs.get((True, 0))) == 0
     return rows.withColumn("split", F.when(eligible, F.when(is_test, "test").otherwise("train")).otherwise("none"))
 
 
@@ -45,18 +42,14 @@ def assign_folds(
     rows: DataFrame, key: Sequence[str], labels: Sequence[str], n_folds: int, seed: int = SEED
 ) -> DataFrame:
     """Add `fold`, from 0, so that the counts of each of `labels` differ by at most one between folds."""
-
-    def part_ends(size: int) -> list[int]:
-        return list(accumulate(size // n_folds + (part < size % n_folds) for part in range(n_folds - 1)))
-
     order = _random_order("fold", key, seed)
-    known = rows.where(F.col(LABEL).isin(*labels))
-    cutoffs = _cutoffs(known, order, place_among(LABEL, labels), len(labels), part_ends)
-    # Each label starts at another fold, so the larger parts don't all land in the first ones.
-    folds = (
-        F.when(F.col(LABEL) == label, (_parts_before(order, ends) + index * n_folds // len(labels)) % n_folds)
-        for index, (label, ends) in enumerate(zip(labels, cutoffs))
-    )
+    part_ends = [f"size div {n_folds} * {parts} + least(size % {n_folds}, {parts})" for parts in range(1, n_folds)]
+    cutoffs = _cutoffs(rows.where(F.col(LABEL).isin(*labels)), order, F.col(LABEL), part_ends)
+    folds = []
+    for index, label in enumerate(labels):
+        part = sum(_is_past(order, cutoffs.get((label, cut))) for cut in range(n_folds - 1))
+        # Each label starts at another fold, so the larger parts don't all land in the first ones.
+        folds.append(F.when(F.col(LABEL) == label, (part + index * n_folds // len(labels)) % n_folds))
     return rows.withColumn("fold", F.coalesce(*folds))
 
 
@@ -69,33 +62,29 @@ def _tuple(fields: Sequence[Column]) -> Column:
     return F.struct(*(field.alias(f"_{place}") for place, field in enumerate(fields)))
 
 
-def _parts_before(order: Column, cutoffs: Sequence[Column | None]) -> Column:
-    """How many of the cut-offs lie before a row. `None` stands before the first row."""
-    return sum((F.lit(1) if cutoff is None else (order > cutoff).cast("int") for cutoff in cutoffs), F.lit(0))
-
-
-def _cutoffs(
-    rows: DataFrame, order: Column, stratum: Column, n_strata: int, ranks: Callable[[int], list[int]]
-) -> list[list[Column | None]]:
-    """Per stratum, the values of `order` at the ranks (from 1) that `ranks` gives for the stratum's size."""
-    bucket = F.shiftright(order["_0"], 63 - BUCKET_BITS) + F.shiftleft(stratum, BUCKET_BITS)
-    placed = rows.select(bucket.alias("bucket"), order.alias("order"))
-    # At most 2 ** BUCKET_BITS rows per stratum, however large the table is.
-    histogram = sorted(placed.groupBy("bucket").count().collect())
-    targets = []
-    for index in range(n_strata):
-        own = [(bucket, size) for bucket, size in histogram if bucket >> BUCKET_BITS == index]
-        starts = [0, *accumulate(size for _, size in own)]
-        holders = [(rank, bisect_left(starts, rank) - 1) for rank in ranks(starts[-1])]
-        targets.append([(own[at][0], rank - starts[at]) if rank else None for rank, at in holders])
-
-    wanted = {target for of_stratum in targets for target in of_stratum if target}
-    ranked = placed.where(F.col("bucket").isin([bucket for bucket, _ in wanted])).withColumn(
-        "place", F.row_number().over(Window.partitionBy("bucket").orderBy("order"))
+def _is_past(order: Column, cutoff: Row | None) -> Column:
+    """1 for the rows after the cut-off, else 0. `None` stands before the first row."""
+    return F.lit(1) if cutoff is None else (order > _tuple([F.lit(value) for value in cutoff])).cast("int")
+
+
+def _cutoffs(rows: DataFrame, order: Column, stratum: Column, ranks: Sequence[str]) -> dict[tuple, Row]:
+    """The value of `order` at each wanted rank of each stratum, by stratum and place in `ranks`.
+
+    `ranks` are SQL expressions of the stratum's `size`, counted from 1. Rank 0 has no row and is left out.
+    """
+    bucket = F.shiftright(order["_0"], 63 - BUCKET_BITS)
+    placed = rows.select(stratum.alias("stratum"), bucket.alias("bucket"), order.alias("order"))
+    # These windows hold at most 2 ** BUCKET_BITS rows, and one row per stratum and rank comes out of them.
+    histogram = placed.groupBy("stratum", "bucket").agg(F.count("*").alias("n_rows"))
+    targets = (
+        histogram.selectExpr(
+            "*",
+            "sum(n_rows) OVER (PARTITION BY stratum) AS size",
+            "sum(n_rows) OVER (PARTITION BY stratum ORDER BY bucket) - n_rows AS n_before",
+        )
+        .selectExpr("*", f"posexplode(array({', '.join(ranks)})) AS (cut, rank)")
+        .where("rank - n_before BETWEEN 1 AND n_rows")
     )
-    candidates = ranked.where(F.col("place").isin([place for _, place in wanted])).collect()
-    found = {(row.bucket, row.place): row.order for row in candidates}
-    return [
-        [_tuple([F.lit(value) for value in found[target]]) if target else None for target in of_stratum]
-        for of_stratum in targets
-    ]
+    in_bucket = Window.partitionBy("stratum", "cut").orderBy("order")
+    ranked = placed.join(F.broadcast(targets), ["stratum", "bucket"]).withColumn("at", F.row_number().over(in_bucket))
+    return {(row.stratum, row.cut): row.order for row in ranked.where("n_before + at = rank").collect()}

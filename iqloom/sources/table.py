@@ -30,11 +30,12 @@ class Table:
     """A stored result. Every write publishes a new version, and `read` gives the latest.
 
     `append` and `upsert` write only the rows they are given. Passing a micro-batch number as `version`
-    makes them idempotent: if that version exists, nothing is written again.
+    makes them idempotent: if the same `writer` has published that version, nothing is written again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, writer: str | None = None):
         self.spark = spark
+        self.writer = writer
         self.versions = Versions(spark, path)
 
     def exists(self) -> bool:
@@ -108,6 +109,8 @@ class Table:
         version = self.versions.upcoming() if version is None else version
         if self.versions.has(version):
             record = self.versions.record(version)
+            if record.get("writer") != self.writer:
+                raise FileExistsError(f"version {version} of {self.versions.path} was written by another job")
         else:
             earlier = self.versions.record(version - 1) if version else {}
             record = _describe(rows, earlier.get("format", "parquet"), key, properties or earlier.get("properties"))
@@ -115,7 +118,7 @@ class Table:
                 raise ValueError(f"{self.versions.path} has the columns {_columns(earlier)}, not {_columns(record)}")
             record["added"] = self._write(rows, version, record["format"])
             record["folders"] = self._compacted(record, [*earlier.get("folders", ()), (record["added"], 0)], version)
-            self.versions.publish(version, record)
+            self.versions.publish(version, {**record, "writer": self.writer})
         return _present(self._load(record, record["added"]))
 
     def _compacted(self, record: dict, folders: list, version: int) -> list:

@@ -39,4 +39,4 @@ def start_folder_watch(inputs: Inputs, output: str, pace: Pace = Pace()) -> Stre
         batch.upsert("waiting", held, ["capture_id"], remove=~incomplete)
 
     feeds = {table: inputs.stream(table, pace.source_options) for table in FILE_PLACES}
-    return StreamJob(merge_feeds(**feeds), output, pace, update)
+    return StreamJob("folder", merge_feeds(**feeds), output, pace, update)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import time
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -15,6 +16,13 @@ from pyspark.sql import functions as F
 from iqloom.sources.table import Table
 from iqloom.sources.workspace import cached
 
+# A stream has a session of its own. Its batches are ordinary queries of very uneven size, so their shuffles
+# should be coalesced and their hot keys split, cached results included.
+BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -57,10 +65,10 @@ class Batch:
     thus computes the same rows again and skips the tables that it had already written.
     """
 
-    def __init__(self, rows: DataFrame, number: int, output: str, cleanup: ExitStack):
+    def __init__(self, rows: DataFrame, number: int, table: Callable[[str], Table], cleanup: ExitStack):
         self.rows = rows
         self.number = number
-        self._output = output
+        self._table = table
         self._cleanup = cleanup
 
     def feed(self, name: str) -> DataFrame:
@@ -110,20 +118,19 @@ class Batch:
         after = self.upsert(table, combine(rows), key)
         return Change(after.limit(0) if before is None else before, after)
 
-    def _table(self, name: str) -> Table:
-        return Table(self.rows.sparkSession, f"{self._output}/{name}")
-
 
 class StreamJob:
     """A running stream. Its checkpoint lies beside its tables, so starting it on the same folder resumes it."""
 
-    def __init__(self, feed: DataFrame, output: str, pace: Pace, update: Callable[[Batch], None]):
+    def __init__(self, name: str, feed: DataFrame, output: str, pace: Pace, update: Callable[[Batch], None]):
         self.spark = feed.sparkSession
         self.output = output
         self._update = update
         self._busy = threading.Lock()
-        writer = feed.writeStream.option("checkpointLocation", f"{output}/checkpoint").trigger(**pace.trigger)
-        self.query = writer.foreachBatch(self._run_batch).start()
+        self._last_begun = -1
+        writer = feed.writeStream.option("checkpointLocation", f"{output}/checkpoints/{name}").trigger(**pace.trigger)
+        with self._busy:
+            self.query = writer.foreachBatch(self._run_batch).start()
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.output}/{name}")
@@ -136,20 +143,30 @@ class StreamJob:
         return self
 
     def stop(self) -> None:
-        """Let the running batch finish, then stop. A batch that begins just then is replayed on the next start."""
-        self._await_idle()
+        """Let the running batch commit, then stop. A batch that begins just then is replayed on the next start."""
+        running = self._last_begun
+        while self.query.isActive and self._last_committed() < running:
+            time.sleep(0.05)
         self.query.stop()
-        self._await_idle()
-
-    def _await_idle(self) -> None:
         with self._busy:
             return
 
+    def _last_committed(self) -> int:
+        progress = self.query.lastProgress
+        # An idle report carries the number of the batch to come, and no time spent on adding one.
+        return -1 if progress is None else progress.batchId - ("addBatch" not in progress.durationMs)
+
     def _run_batch(self, rows: DataFrame, number: int) -> None:
-        # A stream has a session of its own. In it, cached rows may be coalesced like any other small result.
-        rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
+        session = rows.sparkSession
+        for setting, value in BATCH_SETTINGS.items():
+            session.conf.set(setting, value)
+
+        def table(name: str) -> Table:
+            return Table(session, f"{self.output}/{name}", writer=self.query.id)
+
         with self._busy, ExitStack() as cleanup:
-            self._update(Batch(rows, number, self.output, cleanup))
+            self._last_begun = number
+            self._update(Batch(rows, number, table, cleanup))
 
 
 def merge_feeds(**feeds: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def start_chunk_decisions(inputs: Inputs, output: str, pace: Pace = Pace()) -> S
         fresh = batch.append_unseen("votes", batch.rows, ["vote_id"])
         batch.fold("decisions", fresh.withColumn("n_versions", F.lit(1)), CHUNK_KEY, combine)
 
-    return StreamJob(inputs.stream("chunk_votes", pace.source_options), output, pace, update)
+    return StreamJob("decisions", inputs.stream("chunk_votes", pace.source_options), output, pace, update)
 
 
 def start_status_board(inputs: Inputs, output: str, pace: Pace = Pace()) -> StreamJob:
@@ -57,7 +57,7 @@ def start_status_board(inputs: Inputs, output: str, pace: Pace = Pace()) -> Stre
         )
         batch.fold("board", parts, ["stream_id"], combine)
 
-    return StreamJob(inputs.stream("chunk_votes", pace.source_options), output, pace, update)
+    return StreamJob("board", inputs.stream("chunk_votes", pace.source_options), output, pace, update)
 
 
 def start_accuracy_windows(
@@ -81,7 +81,7 @@ def start_accuracy_windows(
         )
         batch.fold("windows", parts, key, combine)
 
-    return StreamJob(votes_and_log_feed(inputs, pace), output, pace, update)
+    return StreamJob("accuracy", votes_and_log_feed(inputs, pace), output, pace, update)
 
 
 def start_metric_history(inputs: Inputs, output: str, pace: Pace = Pace()) -> StreamJob:
@@ -98,7 +98,7 @@ def start_metric_history(inputs: Inputs, output: str, pace: Pace = Pace()) -> St
         history = with_history(swept, catalogue).select(*CHUNK_KEY, "time_s", *LINK_METRICS, "scheme_idx")
         batch.upsert("history", history, CHUNK_KEY, remove=F.col("scheme_idx").isNull())
 
-    return StreamJob(inputs.stream("chunk_votes", pace.source_options), output, pace, update)
+    return StreamJob("history", inputs.stream("chunk_votes", pace.source_options), output, pace, update)
 
 
 def start_vote_reports(inputs: Inputs, output: str, pace: Pace = Pace()) -> StreamJob:
@@ -126,7 +126,7 @@ def start_vote_reports(inputs: Inputs, output: str, pace: Pace = Pace()) -> Stre
         )
         batch.append("reports", reports)
 
-    return StreamJob(inputs.stream("chunk_votes", pace.source_options), output, pace, update)
+    return StreamJob("reports", inputs.stream("chunk_votes", pace.source_options), output, pace, update)
 
 
 def votes_and_log_feed(inputs: Inputs, pace: Pace, *logged: str) -> DataFrame:

@@ -4,6 +4,7 @@ import threading
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from iqloom.constants import CHUNK_SAMPLES
 from iqloom.plans import files_sql, link_sql, samples_sql, votes_sql
@@ -73,6 +74,21 @@ def test_a_stop_request_lets_the_running_batch_finish(spark, awkward_folder, tmp
         batch.append("copy", batch.rows)
 
     feed = Inputs(spark, awkward_folder).stream(VOTES, pace.source_options)
-    job = StreamJob(feed, str(tmp_path), pace, update).wait(stop_request)
+    job = StreamJob("copy", feed, str(tmp_path), pace, update).wait(stop_request)
     assert not job.query.isActive and job.query.exception() is None
+    assert (tmp_path / "checkpoints/copy/commits/0").exists()
     assert job.table("copy").read().count() == len(awkward.tables()[VOTES])
+
+
+def test_an_idle_job_stops_at_once(spark, tmp_path):
+    (tmp_path / f"{VOTES}.parquet").mkdir()
+    job = votes.start_status_board(Inputs(spark, tmp_path), f"{tmp_path}/out", Pace(interval="1 second"))
+    job.stop()
+    assert not job.query.isActive and not job.table("board").exists()
+
+
+def test_the_tables_of_another_job_are_not_taken_for_a_replay(spark, awkward_folder, tmp_path):
+    inputs = Inputs(spark, awkward_folder)
+    votes.start_status_board(inputs, str(tmp_path)).wait()
+    with pytest.raises(StreamingQueryException, match="written by another job"):
+        votes.start_metric_history(inputs, str(tmp_path)).wait()
