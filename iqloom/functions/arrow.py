@@ -30,6 +30,15 @@ def array_udf(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
     return decorate
 
 
+def computed_once(value: Column) -> Column:
+    """The same value, as a column that Spark won't inline into the expressions that use it.
+
+    Right after an aggregation, a Python result that feeds another Python function is otherwise computed
+    again for every field that is read from it.
+    """
+    return F.explode(F.array(value))
+
+
 def as_complex(i: np.ndarray, q: np.ndarray | float) -> np.ndarray:
     """The samples `i + jq` in double precision."""
     samples = np.empty(i.shape, np.complex128)

@@ -14,8 +14,8 @@ from iqloom.functions.numeric import is_finite
 from iqloom.operators.sampling import split_train_test
 from iqloom.sources.workspace import cached, materialize
 
-# A fit makes hundreds of passes. In each, a task costs about as much as this many rows, so a pass is
-# quickest with the square root of the rows over it as the number of tasks.
+# A fit makes hundreds of passes, and starting a task costs about as much as processing this many rows.
+# A pass over n rows is therefore quickest with sqrt(n / TASK_COST_ROWS) tasks.
 TASK_COST_ROWS = 6_000
 
 # In kernel space a row takes 4 kB, and a task's rows have to fit in memory.

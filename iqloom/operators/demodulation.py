@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from iqloom.catalogue import Catalogue
 from iqloom.constants import LABEL
+from iqloom.functions.arrow import computed_once
 from iqloom.functions.demodulation import Receiver
 from iqloom.functions.filters import MATCHED_TAPS
 from iqloom.functions.numeric import is_finite, snr_band
@@ -90,12 +91,16 @@ def symbol_confusion(captures: DataFrame, receiver: Receiver) -> DataFrame:
 
 def refine_carrier_phase(captures: DataFrame, receiver: Receiver, iterations: int = 10) -> DataFrame:
     """Each labelled capture's constant phase error, and its bit error rate before and after correction."""
-    fitted = once_each(labelled(captures, receiver.catalogue)).withColumns(
-        {"before": _own_errors(receiver), "fit": refine_phase("i", "q", LABEL, receiver, iterations)}
+    first_pass = F.struct(
+        _own_errors(receiver).alias("before"), refine_phase("i", "q", LABEL, receiver, iterations).alias("fit")
+    )
+    return (
+        once_each(labelled(captures, receiver.catalogue))
+        .withColumn("first_pass", computed_once(first_pass))
+        .select("capture_id", LABEL, "truth", "first_pass.*")
+        .withColumn("after", _on_symbols(receiver).errors("fit.i", "fit.q", "truth", LABEL))
+        .selectExpr("capture_id", "fit.phase_rad", "before.ber AS ber_before", "after.ber AS ber_after")
     )
-    after = _on_symbols(receiver).errors("fit.i", "fit.q", "truth", LABEL)
-    corrected = fitted.withColumn("after", after)
-    return corrected.selectExpr("capture_id", "fit.phase_rad", "before.ber AS ber_before", "after.ber AS ber_after")
 
 
 def demodulate_unsynchronised(
@@ -110,7 +115,7 @@ def demodulate_unsynchronised(
     has_label = F.coalesce(catalogue.contains(LABEL), F.lit(False))
     recovered = (
         once_each(intact(captures))
-        .withColumn("timed", recover_timing("i", "q", taps))
+        .withColumn("timed", computed_once(recover_timing("i", "q", taps)))
         .withColumn("fit", recover_carrier("timed.i", "timed.q", LABEL, catalogue))
     )
     receiver = _on_symbols(Receiver(catalogue, differential=differential))

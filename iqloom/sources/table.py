@@ -1,7 +1,6 @@
 """Output tables: folders of plain Parquet or CSV files that change all at once or not at all."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,9 +18,10 @@ WRITE_OPTIONS = {
     "parquet": {"parquet.page.size.row.check.min": 8},
 }
 
-# So many folders of one tier are rewritten as one of the next. A table of n batches is then read from
-# O(log n) folders, and each row is rewritten O(log n) times.
+# So many folders of one tier are rewritten as one of the next, or a long-running stream would drown in small
+# files. Those of the top tier stay as they are, so no batch ever has to rewrite a table's whole past.
 FOLDERS_PER_TIER = 8
+TOP_TIER = 3
 
 _REMOVED = "_removed"
 
@@ -60,7 +60,7 @@ class Table:
         version = self.versions.upcoming()
         record = _describe(rows, file_format, (), properties)
         added = self._write(rows, version, file_format, partition_by)
-        self.versions.publish(version, {**record, "added": added, "folders": [(added, 0)]})
+        self.versions.publish(version, {**record, "added": added, "folders": [(added, TOP_TIER)]})
         return self._load(record, added)
 
     def append(self, rows: DataFrame, version: int | None = None, properties: Mapping | None = None) -> DataFrame:
@@ -124,7 +124,7 @@ class Table:
     def _compacted(self, record: dict, folders: list, version: int) -> list:
         while len(folders) >= FOLDERS_PER_TIER:
             names, tiers = zip(*folders[-FOLDERS_PER_TIER:])
-            if tiers[0] != tiers[-1]:
+            if tiers[0] != tiers[-1] or tiers[0] == TOP_TIER:
                 break
             merged = self._write(_newest(self._stack(record, names), record["key"]), version, record["format"])
             folders = [*folders[:-FOLDERS_PER_TIER], (merged, tiers[0] + 1)]
@@ -136,17 +136,19 @@ class Table:
         writer.save(f"{self.versions.path}/{name}", partitionBy=list(partition_by) or None)
         return name
 
-    def _load(self, record: dict, name: str) -> DataFrame:
+    def _load(self, record: dict, *names: str) -> DataFrame:
         schema = StructType.fromJson(record["schema"])
         reader = self.spark.read.format(record["format"]).options(**READ_OPTIONS.get(record["format"], {}))
-        return reader.schema(schema).load(f"{self.versions.path}/{name}").select(*schema.names)
+        return reader.schema(schema).load([f"{self.versions.path}/{name}" for name in names]).select(*schema.names)
 
     def _stack(self, record: dict, names: Sequence[str]) -> DataFrame:
-        parts = (
-            self._load(record, name).withColumns({"_layer": F.lit(layer), "_file": F.col("_metadata.file_name")})
-            for layer, name in enumerate(names)
-        )
-        return reduce(DataFrame.union, parts)
+        """The rows of some folders with their `_file`, and a `_layer` that is greater in newer folders."""
+        file_name, folder = F.col("_metadata.file_name"), F.substring_index("_metadata.file_path", "/", -2)
+        # Only the oldest folder can be partitioned, and then it can't share a scan with the others.
+        rows = self._load(record, names[0]).withColumns({"_file": file_name, "_layer": F.lit("")})
+        if names[1:]:
+            rows = rows.union(self._load(record, *names[1:]).withColumns({"_file": file_name, "_layer": folder}))
+        return rows
 
 
 def _describe(rows: DataFrame, file_format: str, key: Sequence[str], properties: Mapping | None) -> dict:

@@ -38,8 +38,8 @@ class Versions:
         return json.loads(filesystem.read_text(self.spark, self._record_path(version)))
 
     def new_folder(self, version: int) -> str:
-        """A folder name that no other attempt at this version uses."""
-        return f"v{version:06d}-{uuid.uuid4().hex[:12]}"
+        """A folder name that sorts by version, and that no other attempt at this version uses."""
+        return f"v{version:012d}-{uuid.uuid4().hex[:12]}"
 
     def publish(self, version: int, record: dict) -> None:
         filesystem.create_text(self.spark, self._record_path(version), json.dumps(record))

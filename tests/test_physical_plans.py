@@ -9,37 +9,38 @@ from pyspark.sql import functions as F
 from iqloom.operators.ordering import with_previous
 from iqloom.plans import captures, demodulation, files, link, samples, votes
 
-# Each lazy query with the most shuffles and the most passes through Python that it may take.
+# Each lazy query with the most that it may take of shuffles, passes through Python, and Python calls per row.
 BUDGETS = {
-    files.read_iq_files: (0, 1),
-    files.read_capture_metadata: (0, 0),
-    files.read_truth_symbols: (0, 1),
-    captures.iq_components: (1, 0),
-    captures.add_noise: (1, 1),
-    captures.iq_features: (1, 1),
-    captures.bit_features: (1, 1),
-    captures.power_energy: (1, 0),
-    captures.fft_magnitude: (1, 1),
-    captures.mean_spectrum_by_scheme: (2, 1),
-    captures.train_serve_skew: (2, 1),
-    demodulation.error_rates: (1, 1),
-    demodulation.sweep_schemes: (1, 1),
-    demodulation.timing_offset_search: (1, 1),
-    demodulation.symbol_confusion: (3, 1),
-    demodulation.refine_carrier_phase: (1, 2),
-    samples.signal_moments: (2, 0),
-    samples.chunk_spectral_features: (2, 1),
-    samples.filter_stream_samples: (1, 0),
-    samples.stream_power_quantiles: (2, 0),
-    votes.majority_vote: (1, 0),
-    votes.vote_accuracy: (3, 0),
-    link.sweep_chunks: (3, 1),
-    link.verify_selected: (4, 1),
-    link.better_scheme_log: (4, 1),
-    link.comparison_table: (4, 1),
-    link.format_report: (4, 1),
+    files.read_iq_files: (0, 1, 2),
+    files.read_capture_metadata: (0, 0, 0),
+    files.read_truth_symbols: (0, 1, 1),
+    captures.iq_components: (1, 0, 0),
+    captures.add_noise: (1, 1, 1),
+    captures.iq_features: (1, 1, 1),
+    captures.bit_features: (1, 1, 1),
+    captures.power_energy: (1, 0, 0),
+    captures.fft_magnitude: (1, 1, 1),
+    captures.mean_spectrum_by_scheme: (2, 1, 1),
+    captures.train_serve_skew: (2, 1, 2),
+    demodulation.error_rates: (1, 1, 1),
+    demodulation.sweep_schemes: (1, 1, 1),
+    demodulation.timing_offset_search: (1, 1, 4),
+    demodulation.symbol_confusion: (3, 1, 1),
+    demodulation.refine_carrier_phase: (1, 2, 3),
+    demodulation.demodulate_unsynchronised: (1, 3, 4),
+    samples.signal_moments: (2, 0, 0),
+    samples.chunk_spectral_features: (2, 1, 1),
+    samples.filter_stream_samples: (1, 0, 0),
+    samples.stream_power_quantiles: (2, 0, 0),
+    votes.majority_vote: (1, 0, 0),
+    votes.vote_accuracy: (3, 0, 0),
+    link.sweep_chunks: (3, 1, 1),
+    link.verify_selected: (4, 1, 1),
+    link.better_scheme_log: (4, 1, 1),
+    link.comparison_table: (4, 1, 1),
+    link.format_report: (4, 1, 1),
     # Most voted chunks have no samples. Shuffling the finished sweeps keeps those out of Python.
-    link.link_quality_hourly: (6, 1),
+    link.link_quality_hourly: (6, 1, 1),
 }
 
 
@@ -58,10 +59,12 @@ def plan_of(spark, awkward_folder, capsys):
 
 @pytest.mark.parametrize("query", BUDGETS, ids=lambda query: query.__name__)
 def test_queries_stay_within_their_shuffles_and_python_passes(plan_of, query):
-    nodes = Counter(re.findall(r"^\(\d+\) (\w+)", plan_of(query), re.MULTILINE))
-    shuffles, python_passes = BUDGETS[query]
+    plan = plan_of(query)
+    nodes = Counter(re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE))
+    shuffles, python_passes, python_calls = BUDGETS[query]
     assert nodes["Exchange"] <= shuffles
     assert nodes["ArrowEvalPython"] <= python_passes
+    assert len(set(re.findall(r"pythonUDF\d+#\d+", plan))) <= python_calls
     assert not nodes.keys() & {"BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange"}
 
 
