@@ -42,7 +42,7 @@ def parse_decimal(text: str) -> Column:
 
 
 def fixed_point(value: Column, places: int) -> Column:
-    """The number with so many decimals, nearest to its exact binary value, ties to even."""
+    """A number below 1e15 with so many decimals, nearest to its exact binary value, ties to even."""
     text = F.call_function("format_number", value, F.lit("0." + "0" * places if places else "0"))
     # The JVM can take half of the last place for an exact tie although its binary value lies above it.
     half = float(f"5e-{places + 1}")

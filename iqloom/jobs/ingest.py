@@ -10,7 +10,7 @@ from iqloom.operators.audit import (
     INCOMPLETE,
     accepted_captures,
     audit_folder,
-    judge_signals,
+    inspect_signals,
     rejected_files,
 )
 from iqloom.operators.captures import once_each, sidecar_fields
@@ -26,7 +26,7 @@ class MissingFileError(FileNotFoundError):
 
 def validate_folder(files: CaptureFolder, catalogue: Catalogue, output: str) -> DataFrame:
     """Publish `audit`, the status of every file."""
-    audit = audit_folder(files, judge_signals(files, catalogue))
+    audit = audit_folder(files, inspect_signals(files, catalogue))
     return Table(audit.sparkSession, f"{output}/audit").replace(audit)
 
 
@@ -35,12 +35,12 @@ def screen_folder(files: CaptureFolder, catalogue: Catalogue, output: str, stric
 
     Bad files stop nothing, unless `strict` is set and a sound signal lacks one of its two companions.
     """
-    judged = judge_signals(files, catalogue)
-    quarantine = Table(judged.sparkSession, f"{output}/quarantine")
-    rejected = quarantine.replace(rejected_files(audit_folder(files, judged)))
+    inspected = inspect_signals(files, catalogue)
+    quarantine = Table(inspected.sparkSession, f"{output}/quarantine")
+    rejected = quarantine.replace(rejected_files(audit_folder(files, inspected)))
     if strict and (incomplete := rejected.where(F.col("reason").isin(*INCOMPLETE)).first()):
         raise MissingFileError(f"{incomplete.file_path}: {incomplete.reason}; see {quarantine.folders()[0]} for all")
-    return accepted_captures(judged)
+    return accepted_captures(inspected)
 
 
 def ingest_folder(files: CaptureFolder, catalogue: Catalogue, output: str, strict: bool = False) -> DataFrame:

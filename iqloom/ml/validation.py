@@ -1,4 +1,4 @@
-"""Judging the models on rows that they haven't learnt from."""
+"""Testing the models on rows that they haven't learnt from."""
 
 import re
 from collections.abc import Sequence

@@ -1,4 +1,4 @@
-"""Matching the files of a capture folder with each other, and judging each capture."""
+"""Matching the files of a capture folder with each other, and inspecting each capture."""
 
 from functools import reduce
 
@@ -54,21 +54,21 @@ def attach_labels(signals: DataFrame, sidecars: DataFrame, truths: DataFrame, ca
     )
 
 
-def judge_signals(folder: CaptureFolder, catalogue: Catalogue) -> DataFrame:
+def inspect_signals(folder: CaptureFolder, catalogue: Catalogue) -> DataFrame:
     """Read a folder's three kinds of file and `attach_labels`."""
     sidecars, truths = read_sidecars(folder.sidecar_files), read_truth_symbols(folder.symbol_files)
     return attach_labels(list_signals(folder.signal_files), sidecars, truths, catalogue)
 
 
-def accepted_captures(judged: DataFrame, *keep: str) -> DataFrame:
+def accepted_captures(inspected: DataFrame, *keep: str) -> DataFrame:
     """Decode the signals whose status is `ok`."""
-    accepted = judged.where(F.col("status") == ACCEPTED).withColumn("decoded", decode_samples("file_bytes"))
+    accepted = inspected.where(F.col("status") == ACCEPTED).withColumn("decoded", decode_samples("file_bytes"))
     captured_at = F.when(F.col("epoch_ms").between(*TIMESTAMP_RANGE_MS), F.timestamp_millis("epoch_ms"))
     return accepted.select("*", "decoded.*", captured_at.alias("captured_at")).select(*CAPTURE_COLUMNS, *keep)
 
 
-def audit_folder(folder: CaptureFolder, judged: DataFrame) -> DataFrame:
-    """The `kind` and `status` of every file, given the folder's `judge_signals`.
+def audit_folder(folder: CaptureFolder, inspected: DataFrame) -> DataFrame:
+    """The `kind` and `status` of every file, given the folder's `inspect_signals`.
 
     A sidecar is `linked` if a signal has its stem, and a truth file if a linked sidecar names it; otherwise
     they are `orphan`. Signals and sidecars whose names don't fit the folder's layout are `ignored`.
@@ -86,7 +86,7 @@ def audit_folder(folder: CaptureFolder, judged: DataFrame) -> DataFrame:
     linked = read_sidecars(folder.sidecar_files).join(stems, "capture_id", "left_semi")
     stray_sidecar = F.when(SIDECAR_FILE.stem_of("file_path").isNull(), IGNORED).otherwise(ORPHAN)
     parts = (
-        entries("signal", judged, F.col("status")),
+        entries("signal", inspected, F.col("status")),
         entries("signal", folder.signal_files.where(signal_stem.isNull()), F.lit(IGNORED)),
         companions("sidecar", folder.sidecar_files, stems.select(SIDECAR_FILE.path_of("capture_id")), stray_sidecar),
         companions("truth", folder.symbol_files, linked.select("bits_file").distinct(), F.lit(ORPHAN)),

@@ -44,7 +44,7 @@ def majority_vote(votes: DataFrame) -> DataFrame:
     )
 
 
-def judged_chunks(votes: DataFrame, transmissions: DataFrame, catalogue: Catalogue) -> DataFrame:
+def labelled_votes(votes: DataFrame, transmissions: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The current votes of the chunks whose true scheme is known, with what the senders logged about them."""
     known = once_per_chunk(transmissions.where(catalogue.contains(LABEL)))
     return current_votes(votes).join(known, list(CHUNK_KEY))

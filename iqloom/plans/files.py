@@ -46,8 +46,8 @@ def parse_capture_names(spark: SparkSession, folder: str) -> DataFrame:
 def attach_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Every signal file, sound or not, with the label, SNR and truth that its companions give it."""
     inputs = Inputs(spark, folder)
-    judged = audit.judge_signals(inputs.capture_folder(), inputs.catalogue)
-    return judged.select("capture_id", "status", LABEL, "snr_db", "n_samples", "truth")
+    inspected = audit.inspect_signals(inputs.capture_folder(), inputs.catalogue)
+    return inspected.select("capture_id", "status", LABEL, "snr_db", "n_samples", "truth")
 
 
 def validate_capture_folder(spark: SparkSession, folder: str) -> DataFrame:

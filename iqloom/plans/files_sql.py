@@ -96,8 +96,8 @@ truths AS (
     FROM (SELECT *, if(readable, size, NULL)::INTEGER AS n_symbols FROM truth_headers)
 )"""
 
-_JUDGED = f"""{_SIGNALS}, {_SIDECARS}, {_TRUTHS},
-judged AS (
+_INSPECTED = f"""{_SIGNALS}, {_SIDECARS}, {_TRUTHS},
+inspected AS (
     SELECT signals.*, modulation_type, snr_db, epoch_ms, truth, bits_per_symbol,
         greatest(signals.modified_at, sidecars.modified_at, truths.modified_at) AS ready_at,
         CASE
@@ -112,7 +112,7 @@ judged AS (
     FROM signals LEFT JOIN sidecars USING (capture_id) LEFT JOIN truths ON truths.file_path = bits_file
     LEFT JOIN schemes ON scheme = modulation_type
 ),
-accepted AS (SELECT * FROM judged WHERE status = 'ok')"""
+accepted AS (SELECT * FROM inspected WHERE status = 'ok')"""
 
 READ_IQ_FILES = f"WITH {_SIGNALS} SELECT * EXCLUDE (file_path, modified_at) FROM signals"
 
@@ -159,14 +159,14 @@ FROM signal_files LEFT JOIN names USING (file_path) LEFT JOIN sidecars USING (ca
 """
 
 ATTACH_LABELS = f"""
-WITH {_JUDGED}
-SELECT capture_id, status, modulation_type, snr_db, n_samples, try_cast(truth AS INTEGER[]) AS truth FROM judged
+WITH {_INSPECTED}
+SELECT capture_id, status, modulation_type, snr_db, n_samples, try_cast(truth AS INTEGER[]) AS truth FROM inspected
 """
 
 VALIDATE_CAPTURE_FOLDER = f"""
-WITH {_JUDGED}, linked AS (SELECT * FROM sidecars WHERE capture_id IN (SELECT capture_id FROM signals))
+WITH {_INSPECTED}, linked AS (SELECT * FROM sidecars WHERE capture_id IN (SELECT capture_id FROM signals))
 SELECT 'signal' AS kind, file_path, coalesce(status, 'ignored') AS status
-FROM signal_files LEFT JOIN judged USING (file_path)
+FROM signal_files LEFT JOIN inspected USING (file_path)
 UNION ALL
 SELECT 'sidecar', file_path, CASE
         WHEN file_path IN (SELECT file_path FROM linked) THEN 'linked'
@@ -179,12 +179,12 @@ SELECT 'truth', file_path, if(file_path IN (SELECT bits_file FROM linked), 'link
 """
 
 INGEST_CAPTURE_FOLDER = f"""
-WITH {_JUDGED}
+WITH {_INSPECTED}
 SELECT capture_id, modulation_type, snr_db, epoch_ms, n_samples, i, q, truth::INTEGER[] AS truth FROM accepted
 """
 
 WATCH_CAPTURE_FOLDER = f"""
-WITH {_JUDGED}
+WITH {_INSPECTED}
 SELECT capture_id, modulation_type, snr_db, n_samples, len(truth)::INTEGER AS n_symbols, ready_at FROM accepted
 """
 
@@ -195,7 +195,7 @@ FROM captures
 """
 
 MERGE_NEW_CAPTURES = f"""
-WITH {_JUDGED}
+WITH {_INSPECTED}
 SELECT capture_id, if(capture_id IN (SELECT capture_id FROM captures), 'updated', 'inserted') AS outcome,
     modulation_type, snr_db, n_samples, len(truth)::INTEGER AS n_symbols
 FROM accepted
@@ -224,7 +224,7 @@ FROM chunks LEFT JOIN sent USING (stream_id, chunk_no)
 """
 
 EXTRACT_FEATURE_TABLE = f"""
-WITH {_JUDGED},
+WITH {_INSPECTED},
 capture_samples AS (
     SELECT capture_id, modulation_type AS scheme, generate_subscripts(i, 1) - 1 AS n,
         unnest(i)::DOUBLE AS i, unnest(q)::DOUBLE AS q

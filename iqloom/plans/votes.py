@@ -25,29 +25,29 @@ def scheme_dwell_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def vote_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy of each deployed model and of their majority, against what was sent."""
-    return evaluation.model_accuracy(_judged(Inputs(spark, folder)), MODELS_AND_VOTE, "n_chunks")
+    return evaluation.model_accuracy(_labelled(Inputs(spark, folder)), MODELS_AND_VOTE, "n_chunks")
 
 
 def classification_report(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall, F1 and support of the majority per scheme, with accuracy and averages."""
     inputs = Inputs(spark, folder)
-    return evaluation.classification_report(_judged(inputs), SELECTION, inputs.catalogue.names)
+    return evaluation.classification_report(_labelled(inputs), SELECTION, inputs.catalogue.names)
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Which schemes each deployed model and the majority mistake for which."""
     inputs = Inputs(spark, folder)
-    return evaluation.confusion_matrix(_judged(inputs), MODELS_AND_VOTE, inputs.catalogue.names, "n_chunks")
+    return evaluation.confusion_matrix(_labelled(inputs), MODELS_AND_VOTE, inputs.catalogue.names, "n_chunks")
 
 
 def accuracy_by_snr(spark: SparkSession, folder: str) -> DataFrame:
     """The majority's accuracy per true scheme and 5 dB band of true SNR."""
-    return evaluation.accuracy_by_snr(_judged(Inputs(spark, folder)), SELECTION, "n_chunks")
+    return evaluation.accuracy_by_snr(_labelled(Inputs(spark, folder)), SELECTION, "n_chunks")
 
 
 def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How often each pair of deployed models agrees and fails together, to see whether voting helps."""
-    return evaluation.model_agreement(_judged(Inputs(spark, folder)), MODEL_COLUMNS, "n_chunks")
+    return evaluation.model_agreement(_labelled(Inputs(spark, folder)), MODEL_COLUMNS, "n_chunks")
 
 
 def upsert_chunk_decisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,5 +68,5 @@ def live_accuracy_windows(spark: SparkSession, folder: str) -> DataFrame:
     return job.table("windows").read()
 
 
-def _judged(inputs: Inputs) -> DataFrame:
-    return votes.judged_chunks(inputs.read("chunk_votes"), inputs.read("transmissions"), inputs.catalogue)
+def _labelled(inputs: Inputs) -> DataFrame:
+    return votes.labelled_votes(inputs.read("chunk_votes"), inputs.read("transmissions"), inputs.catalogue)

@@ -2,8 +2,8 @@
 
 from iqloom.plans.shared_sql import SENT, SNR_BAND, VOTES
 
-_JUDGED = f"""{VOTES}, {SENT},
-judged AS (
+_LABELLED = f"""{VOTES}, {SENT},
+labelled AS (
     SELECT * FROM current_votes JOIN sent USING (stream_id, chunk_no)
     WHERE modulation_type IN (SELECT scheme FROM schemes)
 ),
@@ -12,7 +12,7 @@ predictions AS (
     SELECT stream_id, chunk_no, modulation_type,
         unnest(['RandomForest', 'GradientBoosting', 'SVM', 'MajorityVote']) AS model,
         unnest([rf_pred, gb_pred, svm_pred, selected_scheme]) AS prediction
-    FROM judged
+    FROM labelled
 )"""
 
 _ACCURACY = """count(*) AS n_chunks, count(*) FILTER (selected_scheme = modulation_type) AS n_correct,
@@ -42,7 +42,7 @@ FROM runs LEFT JOIN runs AS earlier
 """
 
 VOTE_ACCURACY = f"""
-WITH {_JUDGED}
+WITH {_LABELLED}
 SELECT model, count(chunk_no) AS n_chunks, count(*) FILTER (prediction = modulation_type) AS n_correct,
     count(chunk_no) FILTER (prediction IS NULL) AS n_abstained, n_correct / nullif(n_chunks, 0) AS accuracy
 FROM models LEFT JOIN predictions USING (model)
@@ -50,17 +50,17 @@ GROUP BY model
 """
 
 CLASSIFICATION_REPORT = f"""
-WITH {_JUDGED},
+WITH {_LABELLED},
 counts AS (
     SELECT scheme,
-        (SELECT count(*) FROM judged WHERE modulation_type = scheme) AS n,
-        (SELECT count(*) FROM judged WHERE selected_scheme = scheme) AS selected,
-        (SELECT count(*) FROM judged WHERE selected_scheme = scheme AND modulation_type = scheme) AS hits
+        (SELECT count(*) FROM labelled WHERE modulation_type = scheme) AS n,
+        (SELECT count(*) FROM labelled WHERE selected_scheme = scheme) AS selected,
+        (SELECT count(*) FROM labelled WHERE selected_scheme = scheme AND modulation_type = scheme) AS hits
     FROM schemes
 ),
 scores AS (
     SELECT *, hits / greatest(selected, 1) AS p, hits / greatest(n, 1) AS r, if(hits > 0, 2 * p * r / (p + r), 0) AS f,
-        (SELECT greatest(count(*), 1) FROM judged) AS total
+        (SELECT greatest(count(*), 1) FROM labelled) AS total
     FROM counts
 )
 SELECT scheme AS row_label, p AS precision, r AS recall, f AS f1, n AS support FROM scores
@@ -73,7 +73,7 @@ SELECT 'accuracy', sum(hits / total), sum(hits / total), sum(hits / total), sum(
 """
 
 CONFUSION_MATRIX = f"""
-WITH {_JUDGED},
+WITH {_LABELLED},
 cells AS (
     SELECT *, unnest((SELECT list(scheme) || ['other'] FROM schemes)) AS predicted
     FROM (SELECT model, unnest((SELECT list(scheme) FROM schemes)) AS true_scheme FROM models)
@@ -83,19 +83,19 @@ seen AS (
     FROM predictions LEFT JOIN schemes ON scheme = prediction
 )
 SELECT model, true_scheme, predicted, count(chunk_no) AS n_chunks,
-    count(chunk_no) / (SELECT nullif(count(*), 0) FROM judged WHERE modulation_type = true_scheme) AS share
+    count(chunk_no) / (SELECT nullif(count(*), 0) FROM labelled WHERE modulation_type = true_scheme) AS share
 FROM cells LEFT JOIN seen USING (model, true_scheme, predicted)
 GROUP BY model, true_scheme, predicted
 """
 
 ACCURACY_BY_SNR = f"""
-WITH {_JUDGED}
+WITH {_LABELLED}
 SELECT modulation_type, {SNR_BAND} AS snr_band, {_ACCURACY}
-FROM judged WHERE isfinite(snr_db) GROUP BY modulation_type, snr_band
+FROM labelled WHERE isfinite(snr_db) GROUP BY modulation_type, snr_band
 """
 
 MODEL_AGREEMENT = f"""
-WITH {_JUDGED},
+WITH {_LABELLED},
 pairs(model_a, model_b) AS (
     VALUES ('GradientBoosting', 'RandomForest'), ('GradientBoosting', 'SVM'), ('RandomForest', 'SVM')
 ),
@@ -130,8 +130,8 @@ GROUP BY stream_id
 """
 
 LIVE_ACCURACY_WINDOWS = f"""
-WITH {_JUDGED}
+WITH {_LABELLED}
 SELECT stream_id, time_bucket(INTERVAL 1 MINUTE, sent_at) - to_minutes(back) AS window_start, {_ACCURACY}
-FROM (SELECT *, unnest(range(5)) AS back FROM judged)
+FROM (SELECT *, unnest(range(5)) AS back FROM labelled)
 GROUP BY stream_id, window_start
 """

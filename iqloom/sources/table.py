@@ -84,7 +84,7 @@ class Table:
         if newer:
             changes = self._stack(record, newer)
             if key := record["key"]:
-                # The oldest folder is by far the largest; while the changes are few, it isn't shuffled.
+                # The oldest folder is often most of the table. While the changes are few, it isn't shuffled.
                 rows = rows.join(broadcast_if_few(changes.select(*key)), key, "left_anti")
             rows = _newest(changes, key).unionByName(rows)
         return _present(rows)

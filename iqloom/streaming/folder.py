@@ -29,12 +29,12 @@ def start_folder_watch(inputs: Inputs, output: str, pace: Pace = Pace()) -> Stre
             signals = batch.keep(signals.union(woken.withColumn("has_waited", F.lit(True)).select(*signals.columns)))
         own_sidecars = batch.current("sidecars", signals.select("capture_id"))
         own_truths = batch.current("truths", own_sidecars.select(F.col("bits_file").alias("file_path")))
-        judged = batch.keep(attach_labels(signals, own_sidecars, own_truths, catalogue))
+        inspected = batch.keep(attach_labels(signals, own_sidecars, own_truths, catalogue))
 
-        batch.append("captures", accepted_captures(judged, "ready_at"))
-        rejected = judged.where(~incomplete & (F.col("status") != ACCEPTED))
+        batch.append("captures", accepted_captures(inspected, "ready_at"))
+        rejected = inspected.where(~incomplete & (F.col("status") != ACCEPTED))
         batch.append("quarantine", rejected.select("file_path", F.col("status").alias("reason")))
-        held = judged.where(incomplete | F.col("has_waited")).select(*signals.columns, "status").drop("has_waited")
+        held = inspected.where(incomplete | F.col("has_waited")).select(*signals.columns, "status").drop("has_waited")
         held = held.withColumn("file_bytes", F.when(incomplete, F.col("file_bytes")))
         batch.upsert("waiting", held, ["capture_id"], remove=~incomplete)
 

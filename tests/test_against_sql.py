@@ -5,7 +5,10 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests import awkward
+from tests.support import assert_same_rows, run_sql, write_folder
+
+FIXED_ROWS = {"vote_accuracy", "classification_report", "confusion_matrix", "model_agreement", "fit_constellations"}
 
 
 def stated_queries():
@@ -23,3 +26,10 @@ def test_query_equals_its_sql(spark, request, tables, query, sql):
     expected = run_sql(folder, sql)
     assert expected.num_rows > 0
     assert_same_rows(query(spark, folder).toArrow(), expected)
+
+
+@pytest.mark.parametrize("query, sql", [case for case in stated_queries() if case.id in FIXED_ROWS])
+def test_summaries_keep_their_rows_without_any_input(spark, tmp_path, query, sql):
+    tables = {name: rows if name == "schemes" else [] for name, rows in awkward.tables().items()}
+    folder = write_folder(tmp_path, tables)
+    assert_same_rows(query(spark, folder).toArrow(), run_sql(folder, sql))

@@ -6,8 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from iqloom.operators.audit import inspect_signals
 from iqloom.operators.ordering import with_previous
 from iqloom.plans import captures, demodulation, files, link, samples, votes
+from iqloom.sources.capture_files import CaptureFolder
+from tests.awkward import SIDECAR_HEADER
+from tests.support import npy_bytes
 
 # Each lazy query with the most that it may take of shuffles, passes through Python, and Python calls per row.
 BUDGETS = {
@@ -76,6 +80,26 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*LessThan\(i,Infinity\)", moments)
 
 
+def test_a_truth_file_that_most_sidecars_name_is_split_over_several_tasks(spark, catalogue, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 10_000)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 10_000)
+
+    def listing(path, content):
+        return session.range(20_000).selectExpr(f"format_string('{path}', id) file_path", "now() modified_at", content)
+
+    folder = CaptureFolder(
+        listing("signals/%d.dat", "X'0000803F00000040' file_bytes"),
+        listing("metadata/%d.csv", f"'{SIDECAR_HEADER}\\nBPSK,1,1,1,x,' || if(id % 3 = 0, id, 0) || '.npy' file_text"),
+        listing("%d.npy", f"X'{npy_bytes([1]).hex()}' file_bytes"),
+    )
+    statuses = inspect_signals(folder, catalogue).groupBy("status").count()
+    assert statuses.collect() == [("ok", 20_000)]
+    statuses.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_the_previous_row_is_found_across_every_level_of_ranges(spark):
     borders = [sign * 2**bits for sign in (-1, 1) for bits in (3, 21, 22, 42, 50)]
     positions = sorted(border + step for border in borders for step in (-1, 0, 5))

@@ -1,4 +1,4 @@
-"""The training queries with their full-size models, judged on held-out rows."""
+"""The training queries with their full-size models, measured on held-out rows."""
 
 import math
 from collections import Counter
