@@ -24,15 +24,18 @@ class Training:
     """The model is fitted on at most `max_confirmed` toxic and `max_unlabelled` other documents, drawn by their ids.
 
     It uses the `max_words` words that most stand out in the toxic ones. `sparsity` is the penalty on their weights,
-    in units of one confirmed example's share of the risk.
+    in units of one confirmed example's share of the risk. Each step hides a `dropout` share of the words, so that
+    an insult which mostly comes with others still learns to count on its own.
     """
 
     max_confirmed: int = 20_000
     max_unlabelled: int = 40_000
     max_words: int = 512
     steps: int = 400
-    learning_rate: float = 0.1
+    learning_rate: float = 0.2
     sparsity: float = 0.1
+    dropout: float = 0.4
+    seed: int = 42
 
 
 class ToxicityModel(NamedTuple):
@@ -110,10 +113,12 @@ def minimise_risk(
     toxic, unlabelled = prior * counts * confirmed / (counts @ confirmed), counts * ~confirmed / (counts @ ~confirmed)
     penalty = training.sparsity * prior / (counts @ confirmed)
     fitted, momentum, spread = np.zeros((3, columns.max() + 2))
+    random = np.random.default_rng(training.seed)
     for step in range(1, training.steps + 1):
-        margins = fitted[-1] + np.bincount(rows, fitted[columns], len(counts))
+        shown = random.random(len(fitted) - 1) >= training.dropout
+        margins = fitted[-1] + np.bincount(rows, (fitted[:-1] * shown)[columns], len(counts))
         slopes = risk_gradient(margins, toxic, unlabelled)
-        gradient = np.append(np.bincount(columns, slopes[rows]) + penalty, slopes.sum())
+        gradient = np.append((np.bincount(columns, slopes[rows]) + penalty) * shown, slopes.sum())
         momentum, spread = 0.9 * momentum + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
         fitted -= training.learning_rate * momentum / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-12)
         fitted[:-1] = np.maximum(fitted[:-1], 0)
