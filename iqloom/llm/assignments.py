@@ -72,9 +72,10 @@ def assignments(text: str, start: int = 0, end: int | None = None) -> Iterator[A
         if kind == "string":
             if "=" in word or ":" in word:
                 yield from assignments(text, *token.span("body"))
-        elif kind != "name" and (name := _target(kind, word, recent)) and (operands := _operands(text, token.end(), end)):
-            yield Assignment(announced if announced and name.lower() == "value" else name, operands, word == "+=")
-            announced = operands[0].text if name.lower() in ("key", "name") else None
+        elif kind != "name" and (name := _target(kind, word, recent)):
+            if operands := _operands(text, token.end(), end):
+                yield Assignment(announced if announced and name.lower() == "value" else name, operands, word == "+=")
+                announced = operands[0].text if name.lower() in ("key", "name") else None
         recent.append((kind, word))
 
 

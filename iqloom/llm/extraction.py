@@ -19,7 +19,7 @@ from iqloom.llm import bilstm
 from iqloom.llm.batches import owners
 from iqloom.llm.frames import sample_texts, text_udf, with_fields
 from iqloom.llm.html_blocks import PATH_STEPS, Block, parse_blocks
-from iqloom.llm.html_labels import FURNITURE, HEADERS, Composer, self_labelled
+from iqloom.llm.html_labels import FURNITURE, HEADERS, STOCK_WORDS, Composer, self_labelled
 from iqloom.llm.words import hash_strings, split_words
 
 WORD_BUCKETS = 64
@@ -35,9 +35,9 @@ class LabellerTraining:
     max_pages: int = 300
     max_page_bytes: int = 300_000
     max_page_blocks: int = 300
-    composed_pages: int = 1500
+    composed_pages: int = 2000
     hidden: int = 16
-    steps: int = 400
+    steps: int = 500
     seed: int = 42
 
 
@@ -87,13 +87,13 @@ def block_vectors(pages: list[list[Block]]) -> np.ndarray:
     buckets = (hash_strings(words.vocabulary) % WORD_BUCKETS).astype(np.int64)[words.codes]
     counts = np.bincount(owners(words.bounds) * WORD_BUCKETS + buckets, minlength=len(paths) * WORD_BUCKETS)
     sizes = np.diff(words.bounds)[:, None]
-    shapes = np.array([shape for blocks in pages for shape in _shapes(blocks)], np.float32).reshape(-1, 11)
+    shapes = np.array([shape for blocks in pages for shape in _shapes(blocks)], np.float32).reshape(-1, 12)
     parts = (
         steps.reshape(-1, 2 * len(PATH_STEPS)),
         np.divide(counts.reshape(-1, WORD_BUCKETS), sizes + 2, dtype=np.float32),
         np.log1p(sizes) / 3,
-        shapes[:, :5],
-        np.log1p(shapes[:, 5:]) / 2,
+        shapes[:, :6],
+        np.log1p(shapes[:, 6:]) / 2,
     )
     return np.concatenate(parts, axis=1, dtype=np.float32)
 
@@ -106,13 +106,14 @@ def _paths(blocks: list[Block]) -> list[tuple[int, int]]:
 
 
 def _shapes(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """Five shares and six counts: links, the page's prose in the elements above, and the steps to each neighbour."""
+    """Six shares and six counts: links and wording, the page's prose above, and the steps to each neighbour."""
     prose = sum(len(block.text) - block.linked for block in blocks) + 1
     depths, forks = [0, *(block.element.depth for block in blocks), 0], [*(block.fork for block in blocks), 0]
     return [
         (
             linked / len(text),
             text[-1] in ".!?",
+            STOCK_WORDS.search(text, 0, 60) is not None,
             element.prose / prose,
             element.parent.prose / prose,
             element.parent.parent.prose / prose,

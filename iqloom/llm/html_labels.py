@@ -5,6 +5,7 @@ their prose is also set into other layouts, where the same parts are named diffe
 """
 
 import html
+import re
 from random import Random
 
 from iqloom.llm.html_blocks import PART_NAMES, Block, bits_of, parse_blocks
@@ -26,7 +27,7 @@ PART_TAGS = {
 
 # Wording that is typical of the parts around an article.
 STOCK_PHRASES = {
-    "colophon": ("© All rights reserved.", "Copyright. Terms of use and privacy policy."),
+    "colophon": ("©", "© All rights reserved.", "Copyright. Terms of use and privacy policy."),
     "notice": ("We use cookies to improve your experience.", "By using this site you accept our privacy policy."),
     "advert": ("Advertisement", "Sponsored: buy now and save!", "Special offer, click here."),
     "signup": ("Subscribe to our newsletter.", "Sign in with your email address."),
@@ -34,6 +35,9 @@ STOCK_PHRASES = {
     "sidebar": ("Related articles", "Most read", "About the author"),
 }
 
+# The words of those phrases that seldom open a paragraph of an article.
+STOCK_WORDS = re.compile(r"©|copyright|cookies|privacy policy|advertisement|sponsored|newsletter|comments", re.I)
+
 # A private-use character that tells the article's blocks from the others until a composed page is parsed.
 MAIN = "\ue000"
 
@@ -62,21 +66,27 @@ class Composer:
         self.uses_tags = self.uses_names = 0.0
 
     def page(self) -> Labelled:
-        self.uses_tags, self.uses_names = self.random.choice([(1, 1), (1, 1), (0, 1), (0, 1), (0.5, 0.6), (0, 0)])
+        self.uses_tags, self.uses_names = self.random.choice([(1, 1), (0, 1), (0, 0)] * 2 + [(0.5, 0.6)])
         top = self._some(self._notice, self._masthead, self._menu, self._menu, self._advert)
         column = self._article() + self._some(self._sharing, self._comments, self._sidebar, self._signup, chance=0.4)
         if self._chance(0.5):
             column = f"<main>{column}</main>" if self._chance(self.uses_tags) else self._part("content", column, "div")
         columns = [self._some(self._sidebar, chance=0.25), column, self._some(self._sidebar, self._advert, chance=0.3)]
-        if self._chance(0.1):
-            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
         bottom = self._some(self._colophon, chance=0.8) + self._some(self._notice, chance=0.2)
-        page = self._article() if self._chance(0.05) else top + self._nested("".join(columns)) + bottom
-        blocks = parse_blocks(f"<body>{self._nested(page)}" if self._chance(0.9) else page)
+        if self._chance(0.12):
+            rows = ("".join(self._wrap("td", cell) for cell in row) for row in ([top], columns, [bottom]))
+            page = self._wrap("table", "".join(self._wrap("tr", row) for row in rows))
+            page = page.replace('<td><div class="">', "<td>") if self._chance(0.7) else self._nested(page)
+        else:
+            page = self._nested(top + self._nested("".join(columns)) + bottom)
+        page = self._article() if self._chance(0.05) else page
+        blocks = parse_blocks(f"<body>{page}" if self._chance(0.8) else page)
         labels = [MAIN in block.text for block in blocks]
         return [block._replace(text=block.text.replace(MAIN, "")) for block in blocks], labels
 
     def _article(self) -> str:
+        if self._chance(0.06):
+            return self._part("content", MAIN + self._times(8, lambda: f"{self._words(400)}<br>"))
         tag = self.random.choice(["p"] * 6 + ["div"])
         body = [self._main(tag)]
         for _ in range(self.random.choice([0, 0, 1, 2, 3, 5, 8, 12])):
@@ -164,7 +174,8 @@ class Composer:
 
     def _main(self, tag: str = "p", most: int = 400) -> str:
         link = f" {self._link(4)} {self._words(30)}" if most > 20 and self._chance(0.2) else ""
-        return self._wrap(tag, MAIN + self._words(most) + link)
+        quoted = self.random.choice(STOCK_PHRASES["notice"]) * self._chance(0.02)
+        return self._wrap(tag, MAIN + quoted + self._words(most) + link)
 
     def _heading(self, part: str) -> str:
         text = self.random.choice(STOCK_PHRASES[part]) if self._chance(0.5) else self._words(3)
