@@ -22,12 +22,15 @@ TOKEN = re.compile(
     | (?P<assign>:=|=>|\+=|[:=]) | (?P<mark>\S|\n)""",
     re.VERBOSE,
 )
+
+# A sign within a bare value may begin an assignment of its own. A value takes in only a few such signs and ends
+# after them, so that no stretch of text is read more than a few times.
+BARE = r"""(?:\$\{[\w.-]++\}|[^\s"'`,;&<>(){}\[\]:=])"""
 OPERAND = re.compile(
-    rf"""[ \t]*+(?:\(\s*+)?(?:(?P<string>{STRING})
-    | (?P<bare>(?:\$\{{[\w.-]++\}}|[^\s"'`,;&<>(){{}}\[\]:=]|[:=](?![\w.-]*+[:=]\w))++)(?![(\[]))""",
+    rf"[ \t]*+(?:\(\s*+)?(?:(?P<string>{STRING})|(?P<bare>{BARE}++(?P<signs>(?:[:=]{BARE}*+){{0,4}}+))(?![(\[]))",
     re.VERBOSE,
 )
-CONCATENATION = re.compile(r"""\s*+(?:\+|\|\||\.\.?(?=\s))\s*+|[ \t]*+(?:\\\n\s*+)?(?=["'])""")
+CONCATENATION = re.compile(r"""\s*+(?:\+|\|\||\.\.?(?=\s))\s*+|(?<=["'])[ \t]*+(?:\\\n\s*+)?(?=["'])""")
 INTERPOLATION = re.compile(r"[$#]?\{([\w.-]+)\}|\$([A-Za-z_]\w*)")
 SETTER = re.compile(r"(?:^|\.)(?:set|with)(?=[A-Z_])")
 
@@ -134,7 +137,7 @@ def _operands(text: str, position: int, end: int) -> list[Operand]:
     while operand := OPERAND.match(text, position, end):
         group = "bare" if operand["bare"] else "body"
         operands.append(Operand(operand[group], operand.start(group), group == "body"))
-        if not (joint := CONCATENATION.match(text, operand.end(), end)):
+        if operand["signs"] or not (joint := CONCATENATION.match(text, operand.end(), end)):
             break
         position = joint.end()
     return operands
