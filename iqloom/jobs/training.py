@@ -1,6 +1,7 @@
 """From a feature table to a saved ensemble and the evidence of how good it is."""
 
 import hashlib
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,9 +34,17 @@ class Training:
 def train_and_save(
     split_rows: DataFrame, key: Sequence[str], profile: str, output: str, learners: Sequence[Learner] = DEFAULT_LEARNERS
 ) -> Ensemble:
-    """Fit the learners on the train rows and publish them in `models`."""
+    """Fit the learners on the train rows and publish them in `models`.
+
+    Without train rows nothing is published and all votes are null. That is an error only if `models` holds an
+    earlier ensemble, which would pass for the new one.
+    """
     ensemble = Ensemble.fit(in_split(split_rows, "train"), key, profile, learners)
-    ModelStore(split_rows.sparkSession, f"{output}/models").save(ensemble)
+    store = ModelStore(split_rows.sparkSession, f"{output}/models")
+    if ensemble.has_learnt or store.exists():
+        store.save(ensemble)
+    else:
+        logging.getLogger(__name__).warning("there are no usable rows to train on, so no models are saved")
     return ensemble
 
 

@@ -56,10 +56,9 @@ def assemble_features(features: DataFrame, key: Sequence[str], catalogue: Catalo
 
 
 def task_count(rows: DataFrame) -> int:
-    """How many tasks a pass over these training rows should have."""
-    n_rows, n_cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    quickest = min(math.ceil(math.sqrt(n_rows / TASK_COST_ROWS)), n_cores)
-    return max(1, quickest, math.ceil(n_rows / MAX_TASK_ROWS))
+    """How many tasks a pass over these training rows has. The model depends on it, so the machine has no say."""
+    n_rows = rows.count()
+    return max(1, math.ceil(math.sqrt(n_rows / TASK_COST_ROWS)), math.ceil(n_rows / MAX_TASK_ROWS))
 
 
 @contextmanager
@@ -67,7 +66,7 @@ def laid_out(rows: DataFrame, key: Sequence[str], *keep: str) -> Iterator[DataFr
     """The inputs and label of training rows, spread evenly by key, checkpointed and cached.
 
     Bagging and binning draw per partition, so a layout that follows from the keys makes a fit
-    independent of the order and the files that its rows came in.
+    independent of the order and the files that its rows came in, and of the cores that it runs on.
     """
     ordered = rows.repartition(task_count(rows), *key).sortWithinPartitions(*key)
     with cached(materialize(ordered.select(*MODEL_INPUTS, LABEL, *keep))) as ready:

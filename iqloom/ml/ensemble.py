@@ -34,10 +34,13 @@ class Ensemble:
     ) -> Ensemble:
         """Fit all learners at once on usable rows. They see the nine inputs and the label, nothing else."""
         with laid_out(train, key) as rows:
-            if rows.isEmpty():
-                raise ValueError("there are no usable rows to train on")
             return cls(fit_members(rows, learners), profile)
 
+    @property
+    def has_learnt(self) -> bool:
+        """Whether there were rows to learn from. If not, every vote is null."""
+        return any(member.labels for member in self.members)
+
     @property
     def columns(self) -> dict[str, str]:
         """The name of each member and the column that it votes in."""

@@ -117,7 +117,9 @@ def _leaf_values(model: GBTClassificationModel) -> np.ndarray:
     """The weighted value of each leaf, one row per tree. MLlib prints leaves in the order it numbers them."""
     trees = re.split(r"\n *Tree \d+ ", model.toDebugString)[1:]
     values = np.zeros((len(trees), 1 << model.getMaxDepth()))
-    for row, tree, weight in zip(values, trees, model.treeWeights):
-        leaves = [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-        row[: len(leaves)] = leaves
+    printed = [re.findall(r"Predict: (\S+)", tree) for tree in trees]
+    if sum(2 * len(leaves) - 1 for leaves in printed) != model.totalNumNodes:
+        raise RuntimeError("the leaves that MLlib prints don't add up to the model's nodes")
+    for row, leaves, weight in zip(values, printed, model.treeWeights, strict=True):
+        row[: len(leaves)] = [weight * float(value) for value in leaves]
     return values

@@ -1,14 +1,17 @@
 """What surrounds the models: scaling, the kernel map, the store, profiles and the training job's outputs."""
 
 import shutil
+import subprocess
+import sys
 from dataclasses import dataclass, replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from iqloom.constants import FEATURE_TABLE_COLUMNS, LABEL, MODEL_COLUMNS, MODEL_INPUTS, VOTE_COLUMNS
+from iqloom.constants import FEATURE_TABLE_COLUMNS, LABEL, MODEL_COLUMNS, MODEL_INPUTS, SCHEME_NAMES, VOTE_COLUMNS
 from iqloom.jobs import features
 from iqloom.jobs.training import Training, train_and_evaluate
 from iqloom.ml.dataset import has_inputs, in_split, is_usable, with_split
@@ -22,8 +25,9 @@ from iqloom.plans import training
 from iqloom.sources.inputs import Inputs
 from iqloom.sources.table import Table
 from iqloom.sources.versions import Versions
+from tests import one_core
 from tests.learnable import SMALL_LEARNERS
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_folder
 
 KEY = ["row_id"]
 TREES = SMALL_LEARNERS[:2]
@@ -124,14 +128,29 @@ def test_models_predict_only_labels_that_they_have_seen(rows, labels):
     assert {vote for row in scored.select(*VOTE_COLUMNS).collect() for vote in row} == set(labels)
 
 
-def test_too_few_rows_give_empty_folds_and_splits_but_no_ensemble(rows):
+def test_too_few_rows_give_empty_folds_and_splits_but_no_saved_ensemble(spark, rows, tmp_path):
     single = rows.where("row_id = 0")
     folds = cross_validate(single, KEY, TREES).collect()
     assert len(folds) == 10 and sum(row.accuracy is None for row in folds) == 8
     curve = boosting_stage_curve(with_split(single, KEY), KEY, GradientBoosting(n_stages=2))
     assert sorted(curve.collect()) == [(1, 0, 1, None, 0.0), (2, 0, 1, None, 0.0)]
     with pytest.raises(ValueError, match="no usable rows"):
-        Ensemble.fit(rows.where("row_id = 9999"), KEY, "iq")
+        ModelStore(spark, tmp_path).save(Ensemble.fit(rows.where("row_id = 9999"), KEY, "iq"))
+
+
+def test_queries_without_usable_rows_give_no_labels_and_zero_counts(spark, tmp_path):
+    folder = write_folder(tmp_path, {"feature_rows": [], "captures": []})
+    for query in (training.fit_random_forest, training.fit_gradient_boosting, training.fit_kernel_svm):
+        assert query(spark, folder).isEmpty()
+    scores = sorted(training.train_on_captures(spark, folder).collect())
+    assert scores == [(scheme, *[0] * 7) for scheme in sorted(SCHEME_NAMES)]
+
+
+def test_the_number_of_cores_changes_no_label(spark):
+    elsewhere = subprocess.run(
+        [sys.executable, "-m", "tests.one_core"], cwd=Path(__file__).parents[1], capture_output=True, check=True
+    )
+    assert elsewhere.stdout.split()[-1].decode() == one_core.forest_votes(spark)
 
 
 def test_any_mllib_classifier_can_vote(spark, rows, tmp_path):
