@@ -13,6 +13,9 @@ INTEGER = r" *+[+-]?+[0-9]++ *+"
 DECIMAL = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
 ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 
+# The JVM prints only as many digits as tell a double from its neighbours, which is too few for large numbers.
+SHORT_LIMIT = 1e9
+
 
 def field_of(content: str) -> str:
     """The pattern of a CSV field that is empty or matches `content`, with or without quotes."""
@@ -42,8 +45,35 @@ def parse_decimal(text: str) -> Column:
 
 
 def fixed_point(value: Column, places: int) -> Column:
-    """A number below 1e15 with so many decimals, nearest to its exact binary value, ties to even."""
+    """A finite number with so many decimals, nearest to its exact binary value, ties to even."""
+    size = F.abs(value)
+    whole = size - size % 1 if places else F.rint(size)
+    # Rounding the fraction alone gives "0.xx", or "1.00" and a carry.
+    fraction = short_fixed_point(size % 1, places) if places else F.lit("0")
+    digits = _whole_digits(whole + fraction.startswith("1").cast("double"))
+    exact = F.concat(F.when(value < 0, "-").otherwise(""), digits, F.substr(fraction, F.lit(2)))
+    return F.when(size < SHORT_LIMIT, short_fixed_point(value, places)).otherwise(exact)
+
+
+def short_fixed_point(value: Column, places: int) -> Column:
+    """`fixed_point` for numbers below `SHORT_LIMIT`, such as rates, in a much smaller expression."""
     text = F.call_function("format_number", value, F.lit("0." + "0" * places if places else "0"))
     # The JVM can take half of the last place for an exact tie although its binary value lies above it.
     half = float(f"5e-{places + 1}")
     return F.when(value == half, f"{half:.{places}f}").when(value == -half, f"{-half:.{places}f}").otherwise(text)
+
+
+def _whole_digits(whole: Column) -> Column:
+    """All digits of a positive whole double: its leading bits as an integer, doubled in groups of 18 digits."""
+    group = 10**18
+
+    def doubled(groups: Column, _: Column) -> Column:
+        def carried(digits: Column, place: Column) -> Column:
+            return digits * 2 % group + F.when(F.get(groups, place + 1) >= group // 2, 1).otherwise(0)
+
+        return F.transform(groups, carried)
+
+    shift = F.greatest(F.floor(F.log2(whole)) - 56, F.lit(0)).cast("int")
+    leading = F.array(*[F.lit(0)] * 17, (whole / F.pow(2, shift)).cast("bigint"))
+    groups = F.aggregate(F.array_repeat(F.lit(0), shift), leading, doubled)
+    return F.ltrim(F.array_join(F.transform(groups, lambda digits: F.format_string("%018d", digits)), ""), F.lit("0"))

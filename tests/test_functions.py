@@ -1,5 +1,6 @@
 """Column functions against hand-computed values and mathematical identities."""
 
+import sys
 import time
 from dataclasses import replace
 from datetime import datetime, timezone
@@ -120,6 +121,8 @@ def test_cutting_and_padding_is_idempotent(spark):
 @pytest.mark.parametrize("places", [0, 2, 4])
 def test_fixed_point_formats_like_c(spark, places):
     values = [-0.0, -1e-9, 32_000.0, *(k / n for n in (2, 8, 32, 160, 200, 20_000) for k in range(-200, 700))]
+    large = (1e9, 2.0**36, 1e14, 1e15, 2.0**53, 2.0**63, 1e22, 1e23, 1.5e300, sys.float_info.max)
+    values += [sign * (whole + part) for sign in (1, -1) for whole in large for part in (0, 0.09375, 0.125, 1.5, 0.999)]
     rows = spark.createDataFrame([(value,) for value in values], "x double")
     for value, text in rows.select("x", fixed_point(F.col("x"), places)).collect():
         assert text == f"{value:.{places}f}"
