@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from iqloom.constants import BIT_PROFILE, IQ_PROFILE
+from iqloom.functions.filters import MATCHED_TAPS, root_raised_cosine
 from iqloom.jobs import features, ingest, scoring
 from iqloom.jobs.stages import STAGES, Stages
 from iqloom.jobs.training import Training, train_and_evaluate
@@ -18,7 +19,7 @@ from iqloom.ml.store import ModelStore
 from iqloom.ml.validation import N_FOLDS
 from iqloom.plans import captures, demodulation, files, link, samples, serving, training, votes
 from iqloom.session import build_session
-from iqloom.sources.feature_csv import LINE_KEY, read_lines
+from iqloom.sources.feature_csv import LINE_KEY, read_lines, write_feature_csv
 from iqloom.sources.inputs import Inputs
 from iqloom.sources.table import Table
 from iqloom.streaming import chunks as chunk_streams
@@ -54,7 +55,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("iqloom").setLevel(logging.INFO)
-    args.run(Inputs(spark or build_session(args.master), args.input), args)
+    args.run(Inputs(spark or build_session(args.master), args.input, **_reception(args)), args)
 
 
 def _run_all(inputs: Inputs, args: Namespace) -> None:
@@ -94,22 +95,34 @@ def _export_metadata(inputs: Inputs, args: Namespace) -> None:
 
 def _bit_features(inputs: Inputs, args: Namespace) -> None:
     """Write the bit-profile feature table of a capture folder as CSV."""
-    features.extract_bit_features(inputs.capture_folder(), inputs.catalogue, args.output, args.strict)
+    features.extract_bit_features(inputs.capture_folder(), inputs.receiver, args.output, args.strict)
+
+
+def _shaped_features(inputs: Inputs, args: Namespace) -> None:
+    """Write the bit-profile training CSV of recordings that bring their own receiver settings."""
+    features.extract_shaped_features(inputs.read("shaped_captures"), inputs.catalogue, args.output)
 
 
 def _iq_features(inputs: Inputs, args: Namespace) -> None:
     """Add the captures that it lacks to the I/Q-profile feature table."""
-    features.refresh_iq_features(inputs.read("captures"), inputs.catalogue, args.output)
+    features.refresh_iq_features(inputs.read("captures"), inputs.receiver, args.output)
+
+
+def _export_features(inputs: Inputs, args: Namespace) -> None:
+    """Write the published feature table INPUT as twelve-column CSV files in OUTPUT."""
+    published = Table(inputs.spark, args.input)
+    write_feature_csv(published.read(), args.output, published.properties()["profile"])
 
 
 def _train(inputs: Inputs, args: Namespace) -> None:
     """Train, test and save the ensemble. INPUT is a published feature table, or twelve-column CSV files."""
     published = Table(inputs.spark, args.input)
-    if published.exists():
-        rows, key, profile = published.read(), ["capture_id"], published.properties()["profile"]
-    elif args.profile:
+    profile = published.properties()["profile"] if published.exists() else args.profile
+    if published.exists() and "capture_id" in published.read().columns:
+        rows, key = published.read(), ["capture_id"]
+    elif profile:
         lines = features.load_feature_lines(read_lines(inputs.spark, args.input), args.output)
-        rows, key, profile = lines.where("valid").drop("valid"), LINE_KEY, args.profile
+        rows, key = lines.where("valid").drop("valid"), LINE_KEY
     else:
         raise SystemExit("CSV files don't say which features they hold; name their --profile")
     train_and_evaluate(rows, key, profile, args.output, Training(n_folds=args.folds))
@@ -139,9 +152,15 @@ def _stream(inputs: Inputs, args: Namespace) -> None:
 
 def _query(inputs: Inputs, args: Namespace) -> None:
     """Publish the result of a ready-made query as the table OUTPUT."""
-    table = Table(inputs.spark, args.output)
-    table.replace(QUERIES[args.name](inputs.spark, inputs.folder), args.format).show()
-    print("written to", *table.folders())
+    Table(inputs.spark, args.output).replace(QUERIES[args.name](inputs.spark, inputs.folder), args.format).show()
+
+
+def _reception(args: Namespace) -> dict:
+    """The settings of the receiver, for the commands that demodulate."""
+    if "pulse" not in args:
+        return {}
+    pulses = {None: (), "held": MATCHED_TAPS, "rrc": root_raised_cosine(args.roll_off, args.pulse_symbols)}
+    return {"taps": pulses[args.pulse], "offset": args.offset, "differential": args.differential}
 
 
 def _ensemble(inputs: Inputs, args: Namespace) -> Ensemble:
@@ -160,6 +179,11 @@ def _parser() -> ArgumentParser:
         "--format": {"choices": ("parquet", "csv", "json"), "default": "parquet"},
         "--every": {"help": 'keep running at this interval, such as "15 seconds" (default: catch up and end)'},
         "--max-files": {"type": int, "help": "files of each feed per batch"},
+        "--pulse": {"choices": ("held", "rrc"), "help": "filter for held symbols or root-raised-cosine pulses"},
+        "--roll-off": {"type": float, "default": 0.35, "help": "of an rrc pulse (default: %(default)s)"},
+        "--pulse-symbols": {"type": int, "default": 11, "help": "length of an rrc pulse (default: %(default)s)"},
+        "--offset": {"type": int, "default": 0, "help": "the sample at which the first symbol or pulse starts"},
+        "--differential": {"action": "store_true", "help": "read each symbol from the step between two points"},
         "job": {"choices": [*STREAMS, *MODEL_STREAMS]},
         "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     }
@@ -175,16 +199,19 @@ def _parser() -> ArgumentParser:
         command.add_argument("output", metavar="OUTPUT")
         command.set_defaults(run=run, **defaults)
 
-    add("run-all", _run_all, "--stage", "--folds", folds=0)
+    receiver = "--pulse", "--roll-off", "--pulse-symbols", "--offset", "--differential"
+    add("run-all", _run_all, "--stage", "--folds", *receiver, folds=0)
     add("validate", _validate)
     add("ingest", _ingest, "--strict")
     add("merge", _merge)
     add("archive", _archive)
     add("export-metadata", _export_metadata)
-    add("bit-features", _bit_features, "--strict")
-    add("iq-features", _iq_features)
+    add("bit-features", _bit_features, "--strict", *receiver)
+    add("shaped-features", _shaped_features)
+    add("iq-features", _iq_features, *receiver)
+    add("export-features", _export_features)
     add("train", _train, "--profile", "--folds", folds=N_FOLDS)
     add("score", _score, "--models", "--any-profile", "--format")
-    add("stream", _stream, "job", "--models", "--any-profile", "--every", "--max-files")
+    add("stream", _stream, "job", "--models", "--any-profile", "--every", "--max-files", *receiver)
     add("query", _query, "name", "--format")
     return parser

@@ -1,7 +1,7 @@
 """Nearest-point decisions on synchronised samples, and the errors that they make."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +12,7 @@ from iqloom.catalogue import Catalogue, Scheme
 from iqloom.constants import SAMPLES_PER_SYMBOL
 from iqloom.functions.arrow import array_udf, as_complex
 from iqloom.functions.filters import filter_ahead
+from iqloom.functions.layout import Layout
 from iqloom.functions.sql import ColumnLike
 
 
@@ -67,6 +68,17 @@ class Receiver:
 
         return decide_bits(i, q, scheme)
 
+    def both_codings(self, i: ColumnLike, q: ColumnLike, scheme: ColumnLike) -> Column:
+        """A struct of the plain `bits` and the `differential_bits`, from one decision per symbol."""
+
+        @array_udf("struct<bits:array<int>, differential_bits:array<int>>")
+        def decode_both_ways(i, q, name):
+            used = self.catalogue[name]
+            chosen = nearest_points(self.symbol_samples(i, q), used.points)
+            return _unpack(used.symbols[chosen], used), _unpack(used.symbols[_steps(chosen, used)], used)
+
+        return decode_both_ways(i, q, scheme)
+
     def errors(self, i: ColumnLike, q: ColumnLike, truth: str, scheme: str) -> Column:
         """A struct of the `Errors` made in receiving `truth`; null unless that is valid for the scheme."""
 
@@ -76,25 +88,56 @@ class Receiver:
 
         return count_errors(i, q, self._valid(truth, scheme), scheme)
 
-    def sweep(self, i: ColumnLike, q: ColumnLike, truth: str, scheme: str, positions: str | None = None) -> Column:
+    def ber_by_offset(self, i: ColumnLike, q: ColumnLike, truth: str, scheme: str) -> Column:
+        """An array of the bit error rates at each sampling offset within a symbol. `truth` must be valid."""
+        shifted = [replace(self, offset=offset) for offset in range(self.samples_per_symbol)]
+
+        @array_udf("array<double>")
+        def try_offsets(i, q, sent, name):
+            return [self._compare(sent, name, *tried._numbered_symbols(i, q, None), name).ber for tried in shifted]
+
+        return try_offsets(i, q, truth, scheme)
+
+    def receive_with(
+        self, settings: tuple[str, str, str], i: ColumnLike, q: ColumnLike, truth: str, scheme: str, n_bits: int
+    ) -> Column:
+        """A struct of `bits`, cut or zero-padded to `n_bits`, and the `ber`, where each row has its own receiver.
+
+        `settings` names the columns of its taps, its offset and whether it is differential.
+        Only symbols whose pulse lies wholly within the recording are decided. Null for null samples.
+        """
+
+        @array_udf("struct<bits:array<int>, ber:double>")
+        def receive_pulses(taps, offset, differential, i, q, sent, name):
+            if i is None:
+                return None
+            own, used = replace(self, differential=differential), self.catalogue[name]
+            whole = slice(offset, max(len(i) - len(taps) + 1, 0), self.samples_per_symbol)
+            samples = self._scaled(filter_ahead(i, taps)[whole], filter_ahead(q, taps)[whole])
+            bits = _unpack(used.symbols[own._decide(samples, used)], used)
+            wanted = None if sent is None else _unpack(sent, used)
+            return _resized(bits, n_bits), None if sent is None else np.mean(wanted != _resized(bits, len(wanted)))
+
+        return receive_pulses(*settings, i, q, self._valid(truth, scheme), scheme)
+
+    def sweep(self, i: ColumnLike, q: ColumnLike, truth: str, scheme: str, layout: Layout | None = None) -> Column:
         """Per catalogue `scheme`: its `throughput`, and its `ber` and `raw_ber` in receiving `truth`.
 
-        The rates are null unless the truth is valid for the scheme that it was sent under. `positions` says
-        where each sample lies in a recording with gaps; a lost symbol is received as 0.
+        The rates are null unless the truth is valid for the scheme that it was sent under. A `layout` says
+        where the samples of a packed chunk lie. A lost sample adds nothing to the filter, and a symbol whose
+        first sample is lost is received as 0.
         """
-        if self.taps and positions:
-            raise ValueError("filter a recording with gaps before packing it, not in the receiver")
         catalogue = self.catalogue
 
         @array_udf("array<struct<scheme:string, ber:double, raw_ber:double, throughput:double>>")
-        def try_schemes(i, q, sent, name, places=None):
+        def try_schemes(i, q, sent, name, *blocks):
             if sent is None:
                 return [(tried.name, None, None, catalogue.throughput(tried.name)) for tried in catalogue]
-            numbers, samples = self._numbered_symbols(i, q, places)
+            numbers, samples = self._numbered_symbols(i, q, layout.positions(*blocks) if layout else None)
             outcomes = {tried: self._compare(sent, name, numbers, samples, tried) for tried in catalogue.names}
             return [(tried, made.ber, made.raw_ber, catalogue.throughput(tried)) for tried, made in outcomes.items()]
 
-        return try_schemes(i, q, self._valid(truth, scheme), scheme, *([positions] if positions else []))
+        return try_schemes(i, q, self._valid(truth, scheme), scheme, *(layout.columns if layout else ()))
 
     def symbol_samples(self, i: np.ndarray, q: np.ndarray) -> np.ndarray:
         """Task side: one complex value per symbol of a row."""
@@ -110,13 +153,17 @@ class Receiver:
         if places is None:
             samples = self.symbol_samples(i, q)
             return np.arange(len(samples)), samples
+        if self.taps:
+            spread = np.zeros((2, places[-1] + 1))
+            spread[:, places] = i, q
+            i, q = (filter_ahead(values, self.taps)[places] for values in spread)
         numbers, phases = np.divmod(places - self.offset, self.samples_per_symbol)
         on_time = (phases == 0) & (numbers >= 0)
         return numbers[on_time], self._scaled(i[on_time], q[on_time])
 
     def _decide(self, samples: np.ndarray, scheme: Scheme) -> np.ndarray:
         chosen = nearest_points(samples, scheme.points)
-        return np.diff(chosen, prepend=0) % len(scheme.points) if self.differential else chosen
+        return _steps(chosen, scheme) if self.differential else chosen
 
     def _compare(self, sent: np.ndarray, sent_as: str, numbers: np.ndarray, samples: np.ndarray, name: str) -> Errors:
         """Decide only the symbols that the sent sequence reaches. `numbers` holds each sample's place, ascending."""
@@ -147,6 +194,10 @@ def nearest_points(samples: np.ndarray, points: np.ndarray) -> np.ndarray:
     return squared_distances(samples, points).argmin(axis=0)
 
 
+def _steps(chosen: np.ndarray, scheme: Scheme) -> np.ndarray:
+    return np.diff(chosen, prepend=0) % len(scheme.points)
+
+
 def _unpack(symbols: np.ndarray, scheme: Scheme) -> np.ndarray:
     return scheme.symbol_bits.take(symbols, axis=0).ravel()
 

@@ -9,7 +9,7 @@ MATCHED_TAPS = (1 / SAMPLES_PER_SYMBOL,) * SAMPLES_PER_SYMBOL
 
 
 def root_raised_cosine(roll_off: float = 0.35, n_symbols: int = 10) -> tuple[float, ...]:
-    """Taps for band-limited pulses. They span an even number of symbols, and add up to 1."""
+    """Taps for band-limited pulses. They span `n_symbols` symbols and one sample, and add up to 1."""
     size = 1024 * SAMPLES_PER_SYMBOL
     frequency = np.fft.rfftfreq(size, 1 / SAMPLES_PER_SYMBOL)
     response = np.cos(np.pi / 2 * np.clip((frequency - (1 - roll_off) / 2) / roll_off, 0, 1))

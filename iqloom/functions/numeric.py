@@ -12,6 +12,14 @@ def is_finite(*values: str) -> Column:
     return F.expr(" AND ".join(tests))
 
 
+def is_not_finite(*values: str) -> Column:
+    """Whether a value is null, NaN or infinite.
+
+    Parquet's statistics leave NaN out, so a scan given `is_finite` negated would skip row groups that hold one.
+    """
+    return F.expr(" OR ".join(f"{value} IS NULL OR isnan({value}) OR abs({value}) = double('inf')" for value in values))
+
+
 def finite_or(value: str, fallback: float | None = None) -> Column:
     """The value if it is finite, and otherwise the fallback."""
     return F.expr(f"if(abs({value}) < double('inf'), {value}, {literal(fallback)})")

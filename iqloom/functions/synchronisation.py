@@ -73,11 +73,12 @@ def recover_carrier(i: ColumnLike, q: ColumnLike, label: ColumnLike, catalogue:
 
     The `scheme` is the label or, if that is none, the one that fits best. Ever more flexible phase tracks
     are tried, and flexibility has to pay for itself in fit (Schwarz's criterion), so noise isn't mistaken
-    for drift. A constellation looks the same after a half or quarter turn; of those alternatives, the one
-    that starts nearest to zero phase is taken.
+    for drift, and the first track is no correction at all. A constellation looks the same after a turn by
+    `ambiguity_rad`; of those alternatives, the one that starts nearest to zero phase is taken.
     """
+    carrier = "frequency_hz:double, phase_rad:double, ambiguity_rad:double"
 
-    @array_udf("struct<scheme:string, frequency_hz:double, phase_rad:double, i:array<double>, q:array<double>>")
+    @array_udf(f"struct<scheme:string, {carrier}, i:array<double>, q:array<double>>")
     def follow_carrier(i, q, name):
         symbols, price = as_complex(i, q), np.log(len(i) + 1) / len(i)
         fits = (
@@ -88,7 +89,8 @@ def recover_carrier(i: ColumnLike, q: ColumnLike, label: ColumnLike, catalogue:
         _, name, track = min(fits, key=lambda fit: fit[0])
         turned = symbols * np.exp(-1j * track)
         frequency = (track[-1] - track[0]) / max(1, len(i) - 1) * catalogue.symbol_rate / (2 * np.pi)
-        return name, frequency, track[0], turned.real.copy(), turned.imag.copy()
+        ambiguity = 2 * np.pi / _symmetry(catalogue[name].points)
+        return name, frequency, track[0], ambiguity, turned.real.copy(), turned.imag.copy()
 
     return follow_carrier(i, q, label)
 
@@ -96,14 +98,15 @@ def recover_carrier(i: ColumnLike, q: ColumnLike, label: ColumnLike, catalogue:
 def _phase_tracks(symbols: np.ndarray, points: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
     """Candidate carrier phases per symbol, each with its number of free parameters."""
     # Raising the symbols to the constellation's order of symmetry removes the data and leaves a tone.
-    order = next((n for n in (2, 4, 8, 16) if abs(np.mean(points**n)) > 0.05), len(points))
+    order = _symmetry(points)
     tone = symbols**order * np.mean(points**order).conj()
     places = np.arange(len(tone))
-    ramps = [(0, 0.0 * places), (2, _peak_frequency(tone) * places)]
+    yield 0, 0.0 * places
+    ramps = [(1, 0.0 * places), (3, _peak_frequency(tone) * places)]
     if len(tone) > FREQUENCY_SPAN:
         parts = np.array_split(places, -(-len(tone) // FREQUENCY_SPAN))
         local = [_peak_frequency(tone[part]) for part in parts]
-        ramps.append((2 * len(parts), np.interp(places, [part.mean() for part in parts], local).cumsum()))
+        ramps.append((1 + 2 * len(parts), np.interp(places, [part.mean() for part in parts], local).cumsum()))
     for freedom, ramp in ramps:
         rest = tone * np.exp(-1j * ramp)
         yield freedom, (ramp + np.angle(rest.sum())) / order
@@ -111,6 +114,10 @@ def _phase_tracks(symbols: np.ndarray, points: np.ndarray) -> Iterator[tuple[flo
         yield freedom + len(tone) / PHASE_SPAN, (ramp + wander) / order
 
 
+def _symmetry(points: np.ndarray) -> int:
+    return next((n for n in (2, 4, 8, 16) if abs(np.mean(points**n)) > 0.05), len(points))
+
+
 def _peak_frequency(tone: np.ndarray) -> float:
     """The strongest frequency, in radians per value."""
     size = 16 << len(tone).bit_length()

@@ -7,47 +7,59 @@ from pyspark.sql import functions as F
 
 from iqloom.catalogue import Catalogue
 from iqloom.constants import BIT_PROFILE, IQ_PROFILE, MODEL_INPUTS
+from iqloom.functions.demodulation import Receiver
 from iqloom.jobs.ingest import screen_folder
 from iqloom.ml.dataset import has_inputs
 from iqloom.ml.scaling import KernelMap, Scaling
 from iqloom.operators.features import bit_feature_table, iq_feature_table
 from iqloom.operators.joins import broadcast_if_few
+from iqloom.operators.shaped import shaped_features
 from iqloom.sources.capture_files import CaptureFolder
-from iqloom.sources.feature_csv import LINE_KEY, parse_feature_lines
+from iqloom.sources.feature_csv import LINE_KEY, parse_feature_lines, write_feature_csv
 from iqloom.sources.table import Table
 from iqloom.sources.versions import Versions
 from iqloom.sources.workspace import materialize
 
 
-def extract_bit_features(files: CaptureFolder, catalogue: Catalogue, output: str, strict: bool = False) -> DataFrame:
+def extract_bit_features(files: CaptureFolder, receiver: Receiver, output: str, strict: bool = False) -> DataFrame:
     """Publish the bit-profile `features` of a capture folder as CSV, and `quarantine`."""
-    features = bit_feature_table(screen_folder(files, catalogue, output, strict), catalogue)
+    features = bit_feature_table(screen_folder(files, receiver.catalogue, output, strict), receiver)
     table = Table(features.sparkSession, f"{output}/features")
     return table.replace(features, "csv", properties={"profile": BIT_PROFILE})
 
 
-def build_iq_features(
-    captures: DataFrame, catalogue: Catalogue, output: str, file_format: str = "parquet"
-) -> DataFrame:
+def extract_shaped_features(recordings: DataFrame, catalogue: Catalogue, output: str) -> DataFrame:
+    """Export the bit-profile `features` of pulse-shaped recordings, and publish the skipped ones in `quarantine`.
+
+    Gives the feature rows with their `recording_id`, which the twelve columns of the export leave out.
+    """
+    outcomes = materialize(shaped_features(recordings, catalogue))
+    skipped = outcomes.where("reason IS NOT NULL").select("recording_id", "reason")
+    Table(recordings.sparkSession, f"{output}/quarantine").replace(skipped)
+    features = outcomes.where("reason IS NULL").drop("reason")
+    write_feature_csv(features, f"{output}/features", BIT_PROFILE)
+    return features
+
+
+def build_iq_features(captures: DataFrame, receiver: Receiver, output: str, file_format: str = "parquet") -> DataFrame:
     """Publish the I/Q-profile `features` of all intact captures."""
     table = Table(captures.sparkSession, f"{output}/features")
-    return table.replace(iq_feature_table(captures, catalogue), file_format, properties={"profile": IQ_PROFILE})
+    return table.replace(iq_feature_table(captures, receiver), file_format, properties={"profile": IQ_PROFILE})
 
 
-def refresh_iq_features(captures: DataFrame, catalogue: Catalogue, output: str) -> DataFrame:
+def refresh_iq_features(captures: DataFrame, receiver: Receiver, output: str) -> DataFrame:
     """Add the captures that the I/Q-profile `features` don't hold yet, marked with this run's `run_no`.
 
     The missing ids are found from the id columns alone, so samples take no part in that shuffle.
     """
-    table = Table(captures.sparkSession, f"{output}/features")
-    version = table.versions.upcoming()
-    if version:
+    table, run_no = Table(captures.sparkSession, f"{output}/features"), 1
+    if table.exists():
         if table.properties().get("profile") != IQ_PROFILE:
-            raise ValueError(f"{table.versions.path} doesn't hold {IQ_PROFILE!r} features")
+            raise ValueError(f"{table.path} doesn't hold {IQ_PROFILE!r} features")
         missing = captures.select("capture_id").distinct().join(table.read(), "capture_id", "left_anti")
         captures = captures.join(broadcast_if_few(materialize(missing)), "capture_id", "left_semi")
-    added = iq_feature_table(captures, catalogue).withColumn("run_no", F.lit(version + 1))
-    table.append(added, version, {"profile": IQ_PROFILE})
+        run_no = table.version() + 2
+    table.append(iq_feature_table(captures, receiver).withColumn("run_no", F.lit(run_no)), {"profile": IQ_PROFILE})
     return table.read()
 
 

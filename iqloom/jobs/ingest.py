@@ -39,7 +39,7 @@ def screen_folder(files: CaptureFolder, catalogue: Catalogue, output: str, stric
     quarantine = Table(inspected.sparkSession, f"{output}/quarantine")
     rejected = quarantine.replace(rejected_files(audit_folder(files, inspected)))
     if strict and (incomplete := rejected.where(F.col("reason").isin(*INCOMPLETE)).first()):
-        raise MissingFileError(f"{incomplete.file_path}: {incomplete.reason}; see {quarantine.folders()[0]} for all")
+        raise MissingFileError(f"{incomplete.file_path}: {incomplete.reason}; see {quarantine.path} for all")
     return accepted_captures(inspected)
 
 
@@ -64,8 +64,8 @@ def merge_folder(files: CaptureFolder, catalogue: Catalogue, output: str) -> Dat
     accepted = screen_folder(files, catalogue, output)
     table = Table(accepted.sparkSession, f"{output}/captures")
     before = (table.read() if table.exists() else accepted.limit(0)).select("capture_id", F.lit(True).alias("known"))
-    written = table.upsert(accepted, ["capture_id"])
-    outcomes = written.join(before, "capture_id", "left").select(
+    table.upsert(accepted, ["capture_id"])
+    outcomes = table.last_written().join(before, "capture_id", "left").select(
         "capture_id", F.when(F.col("known"), "updated").otherwise("inserted").alias("outcome")
     )
     sizes = table.read().withColumn("n_symbols", F.array_size("truth"))

@@ -82,7 +82,7 @@ class Stages:
         merge_folder(self.inputs.capture_folder(), self.inputs.catalogue, self.output)
 
     def _features(self) -> None:
-        build_iq_features(self._table("captures").read(), self.inputs.catalogue, self.output)
+        build_iq_features(self._table("captures").read(), self.inputs.receiver, self.output)
 
     def _train(self) -> None:
         features = self._table("features")
@@ -90,7 +90,7 @@ class Stages:
 
     def _verify(self) -> None:
         samples, transmissions = self.inputs.read("stream_samples"), self.inputs.read("transmissions")
-        verified = classify_and_verify(samples, transmissions, self.inputs.catalogue, self.models.load())
+        verified = classify_and_verify(samples, transmissions, self.inputs.receiver, self.models.load())
         self._table("comparisons").replace(verified)
 
     def _monitor(self) -> None:

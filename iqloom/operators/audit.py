@@ -15,6 +15,8 @@ IGNORED = "ignored"
 LINKED = "linked"
 ORPHAN = "orphan"
 
+BAD_SIGNAL = "n_samples = 0 OR n_nonfinite > 0"
+
 # A signal with one of these statuses may still be accepted when another file lands.
 INCOMPLETE = ("no_sidecar", "no_truth")
 
@@ -37,8 +39,18 @@ def attach_labels(signals: DataFrame, sidecars: DataFrame, truths: DataFrame, ca
         "file_path AS truth_path", "modified_at AS truth_at", "try_cast(truth AS array<int>) AS truth"
     )
     labels = sidecars.join(truths, _or_unmatched("bits_file", "capture_id") == F.col("truth_path"), "left")
+    return with_status(signals.join(with_label_checks(labels, catalogue), "capture_id", "left"))
+
+
+def with_label_checks(labels: DataFrame, catalogue: Catalogue) -> DataFrame:
+    checks = {"scheme_known": catalogue.contains(LABEL), "truth_valid": catalogue.accepts(LABEL, "truth")}
+    return labels.withColumns(checks)
+
+
+def with_status(signals: DataFrame) -> DataFrame:
+    """Add `status` and `ready_at` to signals that have their companions' fields and `with_label_checks`."""
     status = F.expr(f"""CASE
-        WHEN n_samples = 0 OR n_nonfinite > 0 THEN 'bad_signal'
+        WHEN {BAD_SIGNAL} THEN 'bad_signal'
         WHEN sidecar_readable IS NULL THEN 'no_sidecar'
         WHEN NOT sidecar_readable THEN 'bad_sidecar'
         WHEN scheme_known IS NOT TRUE THEN 'unknown_scheme'
@@ -46,12 +58,7 @@ def attach_labels(signals: DataFrame, sidecars: DataFrame, truths: DataFrame, ca
         WHEN NOT truth_valid THEN 'bad_truth'
         ELSE '{ACCEPTED}'
     END""")
-    checked = labels.withColumns(
-        {"scheme_known": catalogue.contains(LABEL), "truth_valid": catalogue.accepts(LABEL, "truth")}
-    )
-    return signals.join(checked, "capture_id", "left").withColumns(
-        {"status": status, "ready_at": F.greatest("modified_at", "sidecar_at", "truth_at")}
-    )
+    return signals.withColumns({"status": status, "ready_at": F.greatest("modified_at", "sidecar_at", "truth_at")})
 
 
 def inspect_signals(folder: CaptureFolder, catalogue: Catalogue) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from iqloom.catalogue import Catalogue
@@ -23,9 +23,13 @@ def once_each(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["capture_id"])
 
 
+def is_intact() -> Column:
+    """True if `i` and `q` are non-empty, equally long and wholly finite; else false or null."""
+    return F.expr("array_size(i) = array_size(q)") & wholly_finite("i") & wholly_finite("q")
+
+
 def intact(captures: DataFrame) -> DataFrame:
-    """The captures whose `i` and `q` are non-empty, equally long and wholly finite."""
-    return captures.where(F.expr("array_size(i) = array_size(q)") & wholly_finite("i") & wholly_finite("q"))
+    return captures.where(is_intact())
 
 
 def labelled(captures: DataFrame, catalogue: Catalogue) -> DataFrame:

@@ -1,14 +1,16 @@
-"""Packing sample rows into one row of ordered arrays per chunk, and back."""
+"""Packing sample rows into one row of ordered arrays per chunk."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from iqloom.constants import CHUNK_KEY, CHUNK_SAMPLES, FEATURE_WINDOW, LABEL, SAMPLES_PER_SYMBOL
+from iqloom.constants import CHUNK_KEY, FEATURE_WINDOW, LABEL
+from iqloom.functions.arrow import array_udf, computed_once
+from iqloom.functions.layout import BLOCK_SLOTS, Layout, merge_pieces
 from iqloom.functions.spectrum import signal_features
-from iqloom.operators.samples import BLOCK_SLOTS, gather_blocks, in_chunks, with_block
+from iqloom.operators.samples import gather_blocks, in_chunks, with_block
 
 _FULL_BLOCK = (1 << BLOCK_SLOTS) - 1
 
@@ -22,7 +24,7 @@ class Packing:
     chunk's row never holds more than a chunk's positions.
 
     `stride` keeps only positions that are multiples of it, `limit` only the first so many samples.
-    `extremes` maps further columns to `F.min` or `F.max`, taken over all samples of the group.
+    `extremes` maps further columns to `F.min` or `F.max`, taken over all samples within the limit.
     """
 
     keys: tuple[str, ...] = CHUNK_KEY
@@ -30,10 +32,14 @@ class Packing:
     limit: int | None = None
     extremes: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
 
+    @property
+    def layout(self) -> Layout:
+        return Layout(self.stride)
+
     def pack(self, samples: DataFrame) -> DataFrame:
         """One row per group of usable samples, also if the stride leaves none of them."""
         slots = range(0, BLOCK_SLOTS * self.stride, self.stride)
-        extremes = [extreme(name).alias(name) for name, extreme in self.extremes.items()]
+        samples, extremes = self._leading(samples) if self.limit else samples, self._extremes()
         filled = F.expr(f"bit_or(shiftleft(int(slot % {self.stride} = 0), int(slot div {self.stride}))) AS filled")
         blocks = gather_blocks(with_block(samples, slots.stop), self.keys, "iq", slots, filled, *extremes)
         closed_up = ", ".join(f"if(filled = {_FULL_BLOCK}, {name}, array_compact({name})) AS {name}" for name in "iq")
@@ -43,34 +49,29 @@ class Packing:
             *self.keys,
             *self.extremes,
             "struct(blocks.block_start AS block_start, blocks.filled AS filled) AS layout",
-            *(f"{self._joined(f'blocks.{name}')} AS {name}" for name in "iq"),
+            *(f"flatten(blocks.{name}) AS {name}" for name in "iq"),
         )
 
-    def unpack(self, packed: DataFrame) -> DataFrame:
-        """The sample rows that packed rows hold. Packing them along with new samples merges the two."""
-        samples = f"inline(arrays_zip({self._indexes(origin='0')}, i, q)) AS (sample_idx, i, q)"
-        return packed.selectExpr(*self.keys, *self.extremes, samples)
-
-    def with_positions(self, packed: DataFrame) -> DataFrame:
-        """Replace the layout of packed chunks by `positions`, the place of each sample within its chunk."""
-        positions = self._indexes(origin=f"chunk_no * {CHUNK_SAMPLES}")
-        return packed.selectExpr("* EXCEPT (layout)", f"CAST({positions} AS array<int>) AS positions")
+    def merge(self, pieces: DataFrame) -> DataFrame:
+        """One row per group from packed rows that each hold some of its samples. They may overlap."""
+        gathered = F.collect_list(F.struct("layout", "i", "q")).alias("pieces")
+        groups = pieces.groupBy(*self.keys).agg(gathered, *self._extremes())
+        # Most groups come in one piece, and that stays out of Python.
+        merged = merge_pieces(F.when(F.size("pieces") > 1, F.col("pieces")), self.limit)
+        whole = groups.withColumn("whole", computed_once(F.coalesce(merged, F.col("pieces")[0])))
+        return whole.select(*self.keys, *self.extremes, "whole.*")
 
-    def _indexes(self, origin: str) -> str:
-        first = f"start - {origin}"
-        every = f"sequence({first}, {first} + {(BLOCK_SLOTS - 1) * self.stride}, {self.stride})"
-        # Spelt out slot by slot, because Spark can't pass the result of nested lambdas to a Python function.
-        slots = (f"{first} + if(getbit(filled, {slot}) = 1, {slot * self.stride}, -1)" for slot in range(BLOCK_SLOTS))
-        taken = f"if(filled = {_FULL_BLOCK}, {every}, array_remove(array({', '.join(slots)}), {first} - 1))"
-        return self._joined(f"zip_with(layout.block_start, layout.filled, (start, filled) -> {taken})")
+    def _extremes(self) -> list[Column]:
+        return [extreme(name).alias(name) for name, extreme in self.extremes.items()]
 
-    def _joined(self, parts: str) -> str:
-        return f"flatten({parts})" if self.limit is None else f"slice(flatten({parts}), 1, {self.limit})"
+    def _leading(self, samples: DataFrame) -> DataFrame:
+        """Spark applies a limit on a rank in every task before the shuffle, and once more after it."""
+        place = F.dense_rank().over(Window.partitionBy(*self.keys).orderBy("sample_idx"))
+        return samples.withColumn("place", place).where(F.col("place") <= self.limit).drop("place")
 
 
 WHOLE_CHUNKS = Packing()
 TIMED_CHUNKS = Packing(extremes={"ts": F.min})
-SYMBOL_SAMPLES = Packing(stride=SAMPLES_PER_SYMBOL)
 FEATURE_SAMPLES = Packing(limit=FEATURE_WINDOW)
 
 
@@ -93,14 +94,14 @@ def chunk_spectral_features(samples: DataFrame) -> DataFrame:
 
 def chunks_as_captures(samples: DataFrame, transmissions: DataFrame) -> DataFrame:
     """Each chunk as a labelled capture, with the `positions` of its samples so that no gap is forgotten."""
-    chunks = TIMED_CHUNKS.with_positions(TIMED_CHUNKS.pack(in_chunks(samples)))
-    return attach_transmissions(chunks, transmissions).select(
+    layout = TIMED_CHUNKS.layout
+    return attach_transmissions(TIMED_CHUNKS.pack(in_chunks(samples)), transmissions).select(
         *CHUNK_KEY,
         F.concat_ws("_", *CHUNK_KEY).alias("capture_id"),
         F.col("ts").alias("captured_at"),
         LABEL,
         "snr_db",
-        "positions",
+        array_udf("array<int>")(layout.positions)(*layout.columns).alias("positions"),
         "i",
         "q",
         "truth",

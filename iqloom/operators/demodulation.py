@@ -24,11 +24,8 @@ def decide_symbols(captures: DataFrame, receiver: Receiver, *keep: str) -> DataF
 
 def symbols_to_bits(captures: DataFrame, receiver: Receiver) -> DataFrame:
     """The bit stream of each labelled capture, both plain and differentially decoded."""
-    streams = labelled(captures, receiver.catalogue).select(
-        "capture_id",
-        replace(receiver, differential=False).bits("i", "q", LABEL).alias("bits"),
-        replace(receiver, differential=True).bits("i", "q", LABEL).alias("differential_bits"),
-    )
+    decoded = labelled(captures, receiver.catalogue).withColumn("decoded", receiver.both_codings("i", "q", LABEL))
+    streams = decoded.select("capture_id", "decoded.*")
     return once_each(streams).select("capture_id", F.size("bits").alias("n_bits"), "bits", "differential_bits")
 
 
@@ -49,10 +46,8 @@ def matched_filter_errors(captures: DataFrame, receiver: Receiver, taps: tuple[f
 
 def timing_offset_search(captures: DataFrame, receiver: Receiver) -> DataFrame:
     """The bit error rate of each verifiable capture at every sampling offset. The earliest least is best."""
-    offsets = range(receiver.samples_per_symbol)
-    trials = {f"at_{offset}": _own_errors(replace(receiver, offset=offset)) for offset in offsets}
-    counted = verifiable(captures, receiver.catalogue).withColumns(trials)
-    rates = once_each(counted.select("capture_id", F.array(*(f"{trial}.ber" for trial in trials)).alias("rates")))
+    trials = receiver.ber_by_offset("i", "q", "truth", LABEL).alias("rates")
+    rates = once_each(verifiable(captures, receiver.catalogue).select("capture_id", trials))
     best = F.array_position("rates", F.array_min("rates")) - 1
     return (
         rates.select("capture_id", best.alias("best"), F.posexplode("rates").alias("sample_offset", "ber"))
@@ -109,8 +104,9 @@ def demodulate_unsynchronised(
     """The bits of every intact capture, with gain, timing, phase and frequency recovered from its samples.
 
     A capture without a usable label is tried under every scheme, and the best fit is kept. `ber` scores the
-    result where the transmitted symbols are known; they play no part in getting it. Only `differential` coding
-    survives a starting phase so large that the constellation looks turned the other way.
+    result where the transmitted symbols are known; they play no part in getting it. A constellation turned by
+    `ambiguity_rad` looks the same, so the bits are right only if the true starting phase is within half of that,
+    or if the coding is `differential`.
     """
     has_label = F.coalesce(catalogue.contains(LABEL), F.lit(False))
     recovered = (
@@ -132,6 +128,7 @@ def demodulate_unsynchronised(
         "timed.sample_offset",
         "fit.frequency_hz",
         "fit.phase_rad",
+        "fit.ambiguity_rad",
         F.size("bits").alias("n_bits"),
         "bits",
         "errors.ber",

@@ -9,15 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from iqloom.catalogue import Catalogue
-from iqloom.constants import (
-    CAPTURE_SAMPLES,
-    CAPTURE_SYMBOLS,
-    FEATURE_TABLE_COLUMNS,
-    FEATURE_WINDOW,
-    LABEL,
-    MODEL_INPUTS,
-    NOISE_FLOOR,
-)
+from iqloom.constants import CAPTURE_SYMBOLS, FEATURE_TABLE_COLUMNS, FEATURE_WINDOW, LABEL, MODEL_INPUTS, NOISE_FLOOR
 from iqloom.functions.arrays import energy, head
 from iqloom.functions.demodulation import Receiver
 from iqloom.functions.spectrum import bin_frequency, estimate_snr, magnitude_spectrum, segment_spectra, signal_features
@@ -35,37 +27,35 @@ def iq_features(captures: DataFrame, *keep: str) -> DataFrame:
     return once_each(with_iq_features(intact(captures)).select("capture_id", *MODEL_INPUTS, *keep))
 
 
-def bit_profile(catalogue: Catalogue) -> Column:
+def bit_profile(receiver: Receiver) -> Column:
     """A struct of the features of a labelled capture's leading bits, decided over the standard length."""
-    i, q = head("i", CAPTURE_SAMPLES), head("q", CAPTURE_SAMPLES)
-    return signal_features(Receiver(catalogue).bits(i, q, LABEL, length=FEATURE_WINDOW))
+    return signal_features(receiver.bits(*_standard_samples(receiver), LABEL, length=FEATURE_WINDOW))
 
 
-def bit_features(captures: DataFrame, catalogue: Catalogue, *keep: str) -> DataFrame:
+def bit_features(captures: DataFrame, receiver: Receiver, *keep: str) -> DataFrame:
     """The bit profile of each labelled capture, followed by the columns in `keep`."""
-    described = labelled(captures, catalogue).withColumn("features", bit_profile(catalogue))
+    described = labelled(captures, receiver.catalogue).withColumn("features", bit_profile(receiver))
     return once_each(described.select("capture_id", "features.*", *keep))
 
 
-def bit_feature_table(captures: DataFrame, catalogue: Catalogue) -> DataFrame:
+def bit_feature_table(captures: DataFrame, receiver: Receiver) -> DataFrame:
     """The bit-profile feature table of distinct labelled captures, each taken at the standard length."""
-    i, q = head("i", CAPTURE_SAMPLES), head("q", CAPTURE_SAMPLES)
-    errors = Receiver(catalogue).errors(i, q, f"slice(truth, 1, {CAPTURE_SYMBOLS})", LABEL)
-    return captures.withColumns({"features": bit_profile(catalogue), "errors": errors}).select(
+    errors = receiver.errors(*_standard_samples(receiver), f"slice(truth, 1, {CAPTURE_SYMBOLS})", LABEL)
+    return captures.withColumns({"features": bit_profile(receiver), "errors": errors}).select(
         "capture_id",
         "features.*",
         "snr_db",
         LABEL,
         "errors.ber",
-        catalogue.throughput_of(LABEL).alias("throughput"),
+        receiver.catalogue.throughput_of(LABEL).alias("throughput"),
         "errors.raw_ber",
     )
 
 
-def iq_feature_table(captures: DataFrame, catalogue: Catalogue) -> DataFrame:
+def iq_feature_table(captures: DataFrame, receiver: Receiver) -> DataFrame:
     """The I/Q-profile feature table of the intact captures. Link metrics are null without a known scheme."""
-    checked = intact(captures).withColumn("errors", Receiver(catalogue).errors("i", "q", "truth", LABEL))
-    metrics = {"ber": F.col("errors.ber"), "throughput": catalogue.throughput_of(LABEL)}
+    checked = intact(captures).withColumn("errors", receiver.errors("i", "q", "truth", LABEL))
+    metrics = {"ber": F.col("errors.ber"), "throughput": receiver.catalogue.throughput_of(LABEL)}
     return once_each(with_iq_features(checked).withColumns(metrics).select("capture_id", *FEATURE_TABLE_COLUMNS))
 
 
@@ -108,3 +98,10 @@ def mean_spectrum(captures: DataFrame, catalogue: Catalogue, length: int = FEATU
         (F.sum("magnitude.total") / F.sum("n_segments")).alias("mean_magnitude"),
         F.max("magnitude.peak").alias("max_magnitude"),
     )
+
+
+def _standard_samples(receiver: Receiver) -> tuple[Column, Column]:
+    """The samples that the standard number of symbols takes up, the last one's whole pulse included."""
+    step = receiver.samples_per_symbol
+    length = receiver.offset + (CAPTURE_SYMBOLS - 1) * step + max(len(receiver.taps), step)
+    return head("i", length), head("q", length)

@@ -5,25 +5,32 @@ one entry per scheme, so picking, comparing and reporting need no further join o
 Votes are joined before that step, while the chunks are still partitioned by their key.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from iqloom.catalogue import Catalogue
-from iqloom.constants import CHUNK_KEY, CHUNK_SECONDS, LABEL
+from iqloom.constants import CHUNK_KEY, CHUNK_SAMPLES, CHUNK_SECONDS, LABEL
 from iqloom.functions.clock import floor_time
 from iqloom.functions.demodulation import Receiver
 from iqloom.operators.captures import intact, once_each
-from iqloom.operators.chunks import SYMBOL_SAMPLES, Packing, attach_transmissions
+from iqloom.operators.chunks import Packing, attach_transmissions
 from iqloom.operators.samples import in_chunks
 from iqloom.operators.votes import SELECTION, selected_schemes
 
 LINK_METRICS = ("ber", "raw_ber", "throughput")
 
 
-def with_sweep(chunks: DataFrame, catalogue: Catalogue, packing: Packing = SYMBOL_SAMPLES) -> DataFrame:
+def symbol_packing(receiver: Receiver) -> Packing:
+    """Packs only the samples that the receiver reads, which are all of them if it filters."""
+    return Packing(stride=1 if receiver.taps else math.gcd(receiver.samples_per_symbol, receiver.offset, CHUNK_SAMPLES))
+
+
+def with_sweep(chunks: DataFrame, receiver: Receiver, packing: Packing | None = None) -> DataFrame:
     """Add `sweep` to packed chunks with their truth and label: `scheme` and `LINK_METRICS`, in catalogue order."""
-    sweep = Receiver(catalogue).sweep("i", "q", "truth", LABEL, "positions")
-    return packing.with_positions(chunks).withColumn("sweep", sweep).drop("positions", "truth")
+    sweep = receiver.sweep("i", "q", "truth", LABEL, (packing or symbol_packing(receiver)).layout)
+    return chunks.withColumn("sweep", sweep).drop("layout", "truth")
 
 
 def sweep_entry(scheme: str = SELECTION) -> Column:
@@ -42,26 +49,26 @@ def is_selected() -> Column:
     return F.col("scheme").eqNullSafe(F.col(SELECTION)).alias("is_selected")
 
 
-def sweep_captures(captures: DataFrame, catalogue: Catalogue) -> DataFrame:
+def sweep_captures(captures: DataFrame, receiver: Receiver) -> DataFrame:
     """The `sweep` of each intact capture, labelled or not."""
-    sweep = Receiver(catalogue).sweep("i", "q", "truth", LABEL)
+    sweep = receiver.sweep("i", "q", "truth", LABEL)
     return once_each(intact(captures).select("capture_id", sweep.alias("sweep")))
 
 
-def symbol_chunks(samples: DataFrame, transmissions: DataFrame) -> DataFrame:
+def symbol_chunks(samples: DataFrame, transmissions: DataFrame, receiver: Receiver) -> DataFrame:
     """The symbol samples of each chunk that has a usable sample, with what the senders logged about it."""
-    return attach_transmissions(SYMBOL_SAMPLES.pack(in_chunks(samples)), transmissions)
+    return attach_transmissions(symbol_packing(receiver).pack(in_chunks(samples)), transmissions)
 
 
-def sweep_chunks(chunks: DataFrame, catalogue: Catalogue) -> DataFrame:
+def sweep_chunks(chunks: DataFrame, receiver: Receiver) -> DataFrame:
     """The `sweep` of each of the `symbol_chunks`, with its true scheme and SNR."""
-    return with_sweep(chunks, catalogue).select(*CHUNK_KEY, LABEL, "snr_db", "sweep")
+    return with_sweep(chunks, receiver).select(*CHUNK_KEY, LABEL, "snr_db", "sweep")
 
 
-def verify_selected(chunks: DataFrame, votes: DataFrame, catalogue: Catalogue) -> DataFrame:
+def verify_selected(chunks: DataFrame, votes: DataFrame, receiver: Receiver) -> DataFrame:
     """The `symbol_chunks` whose current votes select a scheme, with the votes, `sweep` and its `selected` entry."""
-    voted = chunks.join(selected_schemes(votes, catalogue), list(CHUNK_KEY))
-    return with_sweep(voted, catalogue).withColumn("selected", sweep_entry())
+    voted = chunks.join(selected_schemes(votes, receiver.catalogue), list(CHUNK_KEY))
+    return with_sweep(voted, receiver).withColumn("selected", sweep_entry())
 
 
 def better_schemes(verified: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from iqloom.catalogue import Catalogue
 from iqloom.constants import CHUNK_SECONDS, FEATURE_WINDOW, LABEL, MODEL_INPUTS, SCHEME_NAMES
+from iqloom.functions.demodulation import Receiver
 from iqloom.functions.numeric import finite_or, is_finite, snr_band
 from iqloom.operators.captures import labelled, once_each
 from iqloom.operators.features import bit_profile, power_energy, with_iq_features
@@ -72,9 +72,9 @@ def snr_estimate_bias(captures: DataFrame) -> DataFrame:
     )
 
 
-def train_serve_skew(captures: DataFrame, catalogue: Catalogue) -> DataFrame:
+def train_serve_skew(captures: DataFrame, receiver: Receiver) -> DataFrame:
     """How far each feature of the bit profile lies from the I/Q feature of the same name, per scheme."""
-    described = labelled(captures, catalogue).withColumn("bits", bit_profile(catalogue))
+    described = labelled(captures, receiver.catalogue).withColumn("bits", bit_profile(receiver))
     both = with_iq_features(described.withColumn("trained", F.struct("bits.*", "snr_db")))
     pairs = ", ".join(f"'{name}', trained.{name}, {name}" for name in MODEL_INPUTS)
     return (

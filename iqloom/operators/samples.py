@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 
 from iqloom.constants import CHUNK_KEY, CHUNK_SAMPLES
 from iqloom.functions.filters import MATCHED_TAPS
-from iqloom.functions.numeric import floor_div, is_finite
+from iqloom.functions.layout import BLOCK_SLOTS
+from iqloom.functions.numeric import floor_div, is_finite, is_not_finite
 from iqloom.functions.sql import literal
 from iqloom.operators.ordering import with_previous
 
-# Wider blocks shuffle fewer rows, but their generated code outgrows what the JVM compiles.
-BLOCK_SLOTS = 16
-
 WORD_BITS = 64
 
 
@@ -29,7 +27,7 @@ def usable(samples: DataFrame) -> DataFrame:
 
 def unusable(samples: DataFrame) -> DataFrame:
     """The other samples, each once."""
-    return samples.where(~is_finite("i", "q")).dropDuplicates(["stream_id", "sample_idx"])
+    return samples.where(is_not_finite("i", "q")).dropDuplicates(["stream_id", "sample_idx"])
 
 
 def in_chunks(samples: DataFrame) -> DataFrame:

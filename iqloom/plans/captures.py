@@ -29,7 +29,7 @@ def iq_features(spark: SparkSession, folder: str) -> DataFrame:
 def bit_features(spark: SparkSession, folder: str) -> DataFrame:
     """The eight signal features of every labelled capture, from its first 500 demodulated bits."""
     inputs = Inputs(spark, folder)
-    return features.bit_features(inputs.read("captures"), inputs.catalogue)
+    return features.bit_features(inputs.read("captures"), inputs.receiver)
 
 
 def power_energy(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,4 +61,4 @@ def snr_estimate_bias(spark: SparkSession, folder: str) -> DataFrame:
 def train_serve_skew(spark: SparkSession, folder: str) -> DataFrame:
     """How far each bit-profile feature lies from the I/Q-profile feature of the same name."""
     inputs = Inputs(spark, folder)
-    return profiles.train_serve_skew(inputs.read("captures"), inputs.catalogue)
+    return profiles.train_serve_skew(inputs.read("captures"), inputs.receiver)

@@ -25,8 +25,7 @@ def error_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def sweep_schemes(spark: SparkSession, folder: str) -> DataFrame:
     """Error rates and throughput of every capture under each scheme, whatever its label."""
-    inputs = Inputs(spark, folder)
-    return link.sweep_rows(link.sweep_captures(inputs.read("captures"), inputs.catalogue), "capture_id")
+    return link.sweep_rows(link.sweep_captures(*_captures_and_receiver(spark, folder)), "capture_id")
 
 
 def matched_filter_errors(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,4 +66,4 @@ def fit_constellations(spark: SparkSession, folder: str) -> DataFrame:
 
 def _captures_and_receiver(spark: SparkSession, folder: str) -> tuple[DataFrame, Receiver]:
     inputs = Inputs(spark, folder)
-    return inputs.read("captures"), Receiver(inputs.catalogue)
+    return inputs.read("captures"), inputs.receiver

@@ -5,10 +5,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iqloom.constants import LABEL
+from iqloom.constants import FEATURE_TABLE_COLUMNS, IQ_PROFILE, LABEL
 from iqloom.jobs import features, ingest
 from iqloom.operators import audit
-from iqloom.sources import capture_files
+from iqloom.sources import capture_files, feature_csv
 from iqloom.sources.inputs import Inputs
 from iqloom.sources.workspace import new_run_folder
 from iqloom.streaming.folder import start_folder_watch
@@ -97,18 +97,33 @@ def archive_stream_chunks(spark: SparkSession, folder: str) -> DataFrame:
 def extract_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Bit-profile features, error rates and throughput of the folder's captures, as read back from CSV."""
     inputs = Inputs(spark, folder)
-    return features.extract_bit_features(inputs.capture_folder(), inputs.catalogue, new_run_folder(spark, "extract"))
+    return features.extract_bit_features(inputs.capture_folder(), inputs.receiver, new_run_folder(spark, "extract"))
+
+
+def extract_shaped_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Bit-profile training rows of the pulse-shaped recordings, each demodulated with its own receiver settings."""
+    inputs, output = Inputs(spark, folder), new_run_folder(spark, "shaped")
+    return features.extract_shaped_features(inputs.read("shaped_captures"), inputs.catalogue, output)
+
+
+def write_feature_table(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
+    """The training table as the CSV reader finds it in a folder that it was exported to again and again."""
+    output = new_run_folder(spark, "feature-csv")
+    for _ in range(runs):
+        feature_csv.write_feature_csv(Inputs(spark, folder).read("feature_rows"), output, IQ_PROFILE)
+    lines = spark.read.text(output, recursiveFileLookup=True, pathGlobFilter="*.csv").toDF("line_text")
+    return feature_csv.parse_feature_lines(lines, key=()).select("valid", *FEATURE_TABLE_COLUMNS)
 
 
 def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The training table of the stored captures in the I/Q profile, as read back from CSV."""
     inputs, output = Inputs(spark, folder), new_run_folder(spark, "features")
-    return features.build_iq_features(inputs.read("captures"), inputs.catalogue, output, "csv")
+    return features.build_iq_features(inputs.read("captures"), inputs.receiver, output, "csv")
 
 
 def refresh_feature_table(spark: SparkSession, folder: str, backfill_end: datetime = BACKFILL_END) -> DataFrame:
     """An I/Q-profile feature table built in two runs: a backfill of older captures, then whatever it lacks."""
     inputs, output = Inputs(spark, folder), new_run_folder(spark, "refresh")
     captures = inputs.read("captures")
-    features.refresh_iq_features(captures.where(F.col("captured_at") < backfill_end), inputs.catalogue, output)
-    return features.refresh_iq_features(captures, inputs.catalogue, output)
+    features.refresh_iq_features(captures.where(F.col("captured_at") < backfill_end), inputs.receiver, output)
+    return features.refresh_iq_features(captures, inputs.receiver, output)

@@ -238,6 +238,48 @@ SELECT capture_id, {SIGNAL_FEATURES}, known.snr_db, modulation_type, {error_rate
 FROM known JOIN decided USING (capture_id) JOIN {features("first_bits", "capture_id")} USING (capture_id)
 """
 
+_FINITE_SAMPLES = "len([x FOR x IN i || q IF isfinite(x)]) = 2 * len(i)"
+
+EXTRACT_SHAPED_FEATURES = f"""
+WITH usable AS (
+    SELECT *, recording_id AS capture_id,
+        len(truth) > 0 AND len([x FOR x IN truth IF x >= 0 AND x < len(points)]) = len(truth) AS has_truth
+    FROM (SELECT DISTINCT ON (recording_id) * FROM shaped_captures) JOIN schemes ON scheme = modulation_type
+    WHERE len(i) > 0 AND len(i) = len(q) AND {_FINITE_SAMPLES} AND sample_offset >= 0 AND differential IS NOT NULL
+        AND len(taps) > 0 AND len([x FOR x IN taps IF isfinite(x)]) = len(taps)
+),
+pulses AS (
+    SELECT capture_id, scheme, n, sum(tap * i) AS i, sum(tap * q) AS q
+    FROM (SELECT capture_id, scheme, unnest(range(sample_offset, len(i) - len(taps) + 1, 4)) AS n FROM usable)
+    JOIN (SELECT capture_id, generate_subscripts(taps, 1) AS m, unnest(taps) AS tap FROM usable) USING (capture_id)
+    JOIN (SELECT capture_id AS owner, generate_subscripts(i, 1) AS place, unnest(i) AS i, unnest(q) AS q FROM usable)
+        ON owner = capture_id AND place = n + m
+    GROUP BY ALL
+),
+decoded AS (
+    SELECT usable.*, coalesce(if(
+        differential,
+        [points[(x - list_prepend(0, point_idxs)[k] + len(points)) % len(points) + 1].symbol FOR x, k IN point_idxs],
+        symbols
+    ), []) AS received
+    FROM usable LEFT JOIN {decisions("pulses", "capture_id")} USING (capture_id)
+),
+unpacked AS (SELECT *, {bits("received")} AS bits, {bits("if(has_truth, truth, NULL)")} AS sent_bits FROM decoded),
+first_bits AS {leading_bits("unpacked")}
+SELECT recording_id, {SIGNAL_FEATURES}, if(isfinite(unpacked.snr_db), unpacked.snr_db, NULL) AS snr_db,
+    modulation_type, {error_rate("sent_bits", "bits")} AS ber, 8000::DOUBLE * bits_per_symbol AS throughput
+FROM unpacked JOIN {features("first_bits", "capture_id")} USING (capture_id)
+"""
+
+_EXPORTED = ", ".join(
+    f"nullif(translate({name}, chr(13) || chr(10), '  '), '') AS {name}"
+    if name == "modulation_type"
+    else f"if(isfinite({name}), {name}, NULL) AS {name}"
+    for name in FEATURE_TABLE_COLUMNS
+)
+
+WRITE_FEATURE_TABLE = f"SELECT true AS valid, {_EXPORTED} FROM feature_rows"
+
 REFRESH_FEATURE_TABLE = f"""
 WITH {INTACT}
 SELECT described.*, intact.modulation_type, ber, 8000::DOUBLE * bits_per_symbol AS throughput,

@@ -41,7 +41,7 @@ def link_quality_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def comparison_table(spark: SparkSession, folder: str) -> DataFrame:
     """The performance table of every uploaded chunk: each scheme in catalogue order, then the selected one."""
     inputs = Inputs(spark, folder)
-    return reports.comparison_table(_chunks(inputs), inputs.read("chunk_votes"), inputs.catalogue)
+    return reports.comparison_table(_chunks(inputs), inputs.read("chunk_votes"), inputs.receiver)
 
 
 def format_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,12 +76,12 @@ def write_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _chunks(inputs: Inputs) -> DataFrame:
-    return link.symbol_chunks(inputs.read("stream_samples"), inputs.read("transmissions"))
+    return link.symbol_chunks(inputs.read("stream_samples"), inputs.read("transmissions"), inputs.receiver)
 
 
 def _swept(inputs: Inputs) -> DataFrame:
-    return link.sweep_chunks(_chunks(inputs), inputs.catalogue)
+    return link.sweep_chunks(_chunks(inputs), inputs.receiver)
 
 
 def _verified(inputs: Inputs) -> DataFrame:
-    return link.verify_selected(_chunks(inputs), inputs.read("chunk_votes"), inputs.catalogue)
+    return link.verify_selected(_chunks(inputs), inputs.read("chunk_votes"), inputs.receiver)

@@ -6,7 +6,7 @@ from iqloom.constants import CHUNK_KEY
 from iqloom.operators import chunks, profiles, samples
 from iqloom.sources.inputs import Inputs
 from iqloom.sources.workspace import new_run_folder
-from iqloom.streaming.chunks import start_chunk_features, start_chunking_by_count, start_chunking_by_time
+from iqloom.streaming.chunks import start_chunk_features, start_chunking_by_count, start_chunking_by_time, whole_windows
 
 
 def signal_moments(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,8 +49,7 @@ def chunk_stream_by_count(spark: SparkSession, folder: str) -> DataFrame:
 def chunk_stream_by_time(spark: SparkSession, folder: str) -> DataFrame:
     """The sample stream cut into 15-second clock windows, so that receivers can be compared."""
     job = start_chunking_by_time(Inputs(spark, folder), new_run_folder(spark, "windows")).wait()
-    stored = job.table("windows").read()
-    return stored.select("stream_id", "window_start", "n_samples", "first_idx", "last_idx", "signal_power", "i", "q")
+    return whole_windows(job.table("windows").read())
 
 
 def stream_chunk_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,7 +117,7 @@ def train_on_bit_features(spark: SparkSession, folder: str, serve_raw: bool = Tr
     are also made to score raw-sample features, and the `iq` rows show what that mismatch costs.
     """
     inputs = Inputs(spark, folder)
-    described = materialize(bit_features(inputs.read("captures"), inputs.catalogue, "snr_db", LABEL))
+    described = materialize(bit_features(inputs.read("captures"), inputs.receiver, "snr_db", LABEL))
     rows = with_split(described, CAPTURE_KEY, inputs.catalogue.names)
     ensemble = train_and_save(rows, CAPTURE_KEY, BIT_PROFILE, new_run_folder(spark, "train-bits"))
     served = {BIT_PROFILE: rows}

@@ -65,7 +65,7 @@ def stream_status_board(spark: SparkSession, folder: str) -> DataFrame:
 def live_accuracy_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Each stream's accuracy in sliding five-minute windows, from the vote feed and the senders' feed."""
     job = start_accuracy_windows(Inputs(spark, folder), new_run_folder(spark, "accuracy")).wait()
-    return job.table("windows").read()
+    return job.table("accuracy").read()
 
 
 def _labelled(inputs: Inputs) -> DataFrame:

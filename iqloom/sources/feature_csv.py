@@ -6,11 +6,22 @@ from pyspark.sql import functions as F
 from iqloom.constants import FEATURE_TABLE_COLUMNS, LABEL
 from iqloom.functions.numeric import finite_or
 from iqloom.functions.text import ANY_FIELD, DECIMAL, csv_fields, field_of
+from iqloom.sources.table import Table
 
 HEADER = ",".join(FEATURE_TABLE_COLUMNS)
 LINE_KEY = ("file_path", "line_no")
 
 
+def write_feature_csv(features: DataFrame, path: str, profile: str) -> None:
+    """Replace the CSV files in a folder by the twelve columns of these rows, one line each.
+
+    Numbers that aren't finite are left empty, and line breaks in a label become spaces.
+    """
+    label = F.nullif(F.translate(LABEL, "\r\n", "  "), F.lit(""))
+    fields = ((label if name == LABEL else finite_or(name)).alias(name) for name in FEATURE_TABLE_COLUMNS)
+    Table(features.sparkSession, path).replace(features.select(*fields), "csv", properties={"profile": profile})
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as rows of `file_path`, `line_no` (from 1) and `line_text`.
 
@@ -31,7 +42,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_path", (F.col("lines_before") + F.col("place")).alias("line_no"), "line_text")
 
 
-def parse_feature_lines(lines: DataFrame) -> DataFrame:
+def parse_feature_lines(lines: DataFrame, key: tuple[str, ...] = LINE_KEY) -> DataFrame:
     """The twelve columns of each data line, with its key, its text and whether it is `valid`.
 
     Blank lines and headers are passed over wherever they stand. A line is valid if it has twelve fields
@@ -48,5 +59,5 @@ def parse_feature_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.where(~F.col("line_text").isin("", HEADER))
         .withColumn("fields", csv_fields("line_text", FEATURE_TABLE_COLUMNS, patterns))
-        .select(*LINE_KEY, fields.isNotNull().alias("valid"), *values, "line_text")
+        .select(*key, fields.isNotNull().alias("valid"), *values, "line_text")
     )

@@ -1,6 +1,8 @@
-"""Small files and listings on any file system that Spark can reach. Nothing here deletes anything."""
+"""Small files and listings on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,35 +17,74 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.isDirectory(target)
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, as Spark understands it."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.makeQualified(target).toUri().toASCIIString()
+
+
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern, relative to it and in order."""
+    filesystem, target = _resolve(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    return ["/".join(found.getPath().toString().split("/")[-depth:]) for found in filesystem.globStatus(target) or ()]
+
+
 def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The greatest name in the folder that matches a glob pattern, if there is one."""
-    filesystem, target = _resolve(spark, f"{folder}/{pattern}")
-    found = filesystem.globStatus(target)
-    return found[len(found) - 1].getPath().getName() if found else None
+    return max(matches(spark, folder, pattern), default=None)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     filesystem, target = _resolve(spark, path)
     stream = filesystem.open(target)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that readers see whole or not at all. An existing file is an error."""
-    filesystem, target = _resolve(spark, path)
-    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = filesystem.create(draft, False)
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
+    """Write a file that readers see whole or not at all. An existing one is an error, unless `overwrite` is set."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    filesystem, target = _resolve(spark, draft)
+    stream = filesystem.create(target, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
-    if filesystem.exists(target) or not filesystem.rename(draft, target):
+    move(spark, draft, path, overwrite)
+
+
+def move(spark: SparkSession, source: str, path: str, overwrite: bool = False) -> None:
+    """Give a file its final path."""
+    (filesystem, origin), (_, target) = _resolve(spark, source), _resolve(spark, path)
+    if not filesystem.exists(target):
+        filesystem.mkdirs(target.getParent())
+        if not filesystem.rename(origin, target):
+            raise OSError(f"{source} couldn't be moved to {path}")
+    elif overwrite:
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf()).rename(origin, target, options)
+    else:
         raise FileExistsError(path)
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The name of a new hidden folder in `parent`, which is removed again if the `with` block succeeds.
+
+    This folder is the only thing that the library ever removes.
+    """
+    name = f"_staged-{uuid.uuid4().hex}"
+    filesystem, target = _resolve(spark, f"{parent}/{name}")
+    filesystem.mkdirs(target)
+    yield name
+    filesystem.delete(target, True)
+
+
 def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

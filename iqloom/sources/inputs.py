@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from iqloom.catalogue import Catalogue
+from iqloom.functions.demodulation import Receiver
 from iqloom.sources import filesystem
-from iqloom.sources.capture_files import FILE_PLACES, CaptureFolder, list_files
+from iqloom.sources.capture_files import FILE_PLACES, CaptureFolder, list_files, overlooked_files
 from iqloom.sources.schemas import INPUT_TABLES
 from iqloom.sources.table import Table
 
@@ -18,11 +19,13 @@ class Inputs:
 
     In place of the three file tables, the folder may hold the capture files themselves. A table that a job
     has published in the folder is read too, so the output of an ingest is the input of the next job.
+    `reception` takes the settings of the `Receiver` that suits the folder's signals, such as its `taps`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, **reception):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.reception = reception
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -33,7 +36,8 @@ class Inputs:
     def read(self, table: str) -> DataFrame:
         if not self.has(table):
             if table in FILE_PLACES:
-                return list_files(self.spark.read, self.folder, table)
+                listed = list_files(self.spark.read, self.folder, table)
+                return listed.union(overlooked_files(self.spark, self.folder, table))
             if (published := Table(self.spark, f"{self.folder}/{table}")).exists():
                 return published.read().select(*StructType.fromDDL(INPUT_TABLES[table]).names)
         return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.path(table))
@@ -55,6 +59,10 @@ class Inputs:
         """The folder's `schemes` table, or the standard schemes if it has none."""
         return Catalogue.from_table(self.read("schemes")) if self.has("schemes") else Catalogue.standard()
 
+    @cached_property
+    def receiver(self) -> Receiver:
+        return Receiver(self.catalogue, **self.reception)
+
     def capture_folder(self) -> CaptureFolder:
         return CaptureFolder(*map(self.read, CaptureFolder._fields))
 

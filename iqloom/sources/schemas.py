@@ -16,6 +16,10 @@ INPUT_TABLES = {
         "capture_id string, captured_at timestamp, modulation_type string, snr_db double,"
         " i array<float>, q array<float>, truth array<int>"
     ),
+    "shaped_captures": (
+        "recording_id bigint, modulation_type string, snr_db double, taps array<double>, sample_offset int,"
+        " differential boolean, i array<float>, q array<float>, truth array<int>"
+    ),
     "stream_samples": "stream_id bigint, sample_idx bigint, ts timestamp, received_at timestamp, i float, q float",
     "transmissions": (
         "stream_id bigint, chunk_no bigint, sent_at timestamp, modulation_type string, snr_db double, truth array<int>"

@@ -1,13 +1,16 @@
-"""Output tables: folders of plain Parquet or CSV files that change all at once or not at all."""
+"""Output tables: folders of plain Parquet or CSV files whose writes take effect whole or not at all."""
 
+import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from posixpath import dirname, join
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from iqloom.operators.joins import broadcast_if_few
-from iqloom.sources.versions import Versions
+from iqloom.sources import filesystem
 
 # With these options any text survives CSV: padding, quotes, line breaks, and empty as opposed to null.
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
@@ -18,36 +21,34 @@ WRITE_OPTIONS = {
     "parquet": {"parquet.page.size.row.check.min": 8},
 }
 
-# So many folders of one tier are rewritten as one of the next, or a long-running stream would drown in small
-# files. Those of the top tier stay as they are, so no batch ever has to rewrite a table's whole past.
-FOLDERS_PER_TIER = 8
-TOP_TIER = 3
-
+RECORD = "_table.json"
 _REMOVED = "_removed"
 
 
 class Table:
-    """A stored result. Every write publishes a new version, and `read` gives the latest.
+    """A stored result at a fixed path, for one writer at a time.
+
+    Its files are named `rows-VERSION-PART`, where the version counts the writes since the last `replace`. A write
+    goes to a hidden folder first, takes effect when the table's record names that folder, and then moves its files
+    into place. If it stops in between, the next use of the table finishes the moves.
 
-    `append` and `upsert` write only the rows they are given. Passing a micro-batch number as `version`
-    makes them idempotent: if the same `writer` has published that version, nothing is written again.
+    `batch` is a streaming job's id and the number of its micro-batch. A batch that was written isn't written again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, writer: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, batch: tuple[str, int] | None = None):
         self.spark = spark
-        self.writer = writer
-        self.versions = Versions(spark, path)
+        self.path = str(path).rstrip("/")
+        self.batch = batch
 
     def exists(self) -> bool:
-        return self.versions.latest() is not None
+        return filesystem.exists(self.spark, f"{self.path}/{RECORD}")
 
     def properties(self) -> dict:
         """What the writer recorded about the table, such as its feature profile."""
-        return self.versions.record()["properties"]
+        return self._record()["properties"]
 
-    def folders(self) -> list[str]:
-        """The folders that hold the latest version, oldest first."""
-        return [f"{self.versions.path}/{name}" for name, _ in self.versions.record()["folders"]]
+    def version(self) -> int:
+        return self._record()["version"]
 
     def replace(
         self,
@@ -56,120 +57,141 @@ class Table:
         partition_by: Sequence[str] = (),
         properties: Mapping | None = None,
     ) -> DataFrame:
-        """Make these rows the whole table, and return them as read back."""
-        version = self.versions.upcoming()
-        record = _describe(rows, file_format, (), properties)
-        added = self._write(rows, version, file_format, partition_by)
-        self.versions.publish(version, {**record, "added": added, "folders": [(added, TOP_TIER)]})
-        return self._load(record, added)
-
-    def append(self, rows: DataFrame, version: int | None = None, properties: Mapping | None = None) -> DataFrame:
-        """Add rows, and return them as read back."""
-        return self._extend(rows, (), version, properties)
-
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], version: int | None = None, remove: Column | None = None
-    ) -> DataFrame:
-        """Add rows, one per key, in place of those stored under their keys, and return them as read back.
+        """Make these rows the whole table, and return them as read back.
 
-        A row for which `remove` is true takes its key out of the table instead.
+        The table's earlier files are overwritten, those that aren't needed any more with no rows, so the folder
+        holds one copy however often a job runs. Other files in it aren't touched.
         """
-        marked = rows if remove is None else rows.withColumn(_REMOVED, remove)
-        return self._extend(marked, key, version, None)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        record = self.versions.record(version)
-        oldest, *newer = (name for name, _ in record["folders"])
-        rows = self._load(record, oldest)
-        if newer:
-            changes = self._stack(record, newer)
-            if key := record["key"]:
-                # The oldest folder is often most of the table. While the changes are few, it isn't shuffled.
-                rows = rows.join(broadcast_if_few(changes.select(*key)), key, "left_anti")
-            rows = _newest(changes, key).unionByName(rows)
-        return _present(rows)
-
-    def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows that match a row of `keys`. In a table with a key, `keys` holds key columns only.
-
-        If rows are wide, a first pass reads just these columns to find the files with a match, and only
-        those are read in full. Their names are a part of the listing that Spark holds anyway.
+        record = _describe(rows, file_format, partition_by, (), properties, version=0)
+        if self.exists() and (stored := _layout(self._record())) != _layout(record):
+            raise ValueError(f"{self.path} has the format and partitions {stored}, not {_layout(record)}")
+        self._publish(rows, record)
+        return self._load(record)
+
+    def append(self, rows: DataFrame, properties: Mapping | None = None) -> None:
+        """Add rows."""
+        self._extend(rows, (), properties)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], remove: Column | None = None) -> None:
+        """Add rows, one per key, that `read` gives in place of those stored under their keys. Nothing is read.
+
+        A row for which `remove` is true takes its key out of the table instead.
         """
-        record = self.versions.record(version)
-        stored = self._stack(record, [name for name, _ in record["folders"]])
-        matching = stored.join(broadcast_if_few(keys), keys.columns, "left_semi")
-        if any("array" in kind or kind == "binary" for _, kind in stored.dtypes):
-            files = [row["_file"] for row in matching.select("_file").distinct().collect()]
-            matching = matching.where(F.col("_file").isin(files))
-        return _present(_newest(matching, record["key"]))
-
-    def _extend(
-        self, rows: DataFrame, key: Sequence[str], version: int | None, properties: Mapping | None
-    ) -> DataFrame:
-        version = self.versions.upcoming() if version is None else version
-        if self.versions.has(version):
-            record = self.versions.record(version)
-            if record.get("writer") != self.writer:
-                raise FileExistsError(f"version {version} of {self.versions.path} was written by another job")
-        else:
-            earlier = self.versions.record(version - 1) if version else {}
-            record = _describe(rows, earlier.get("format", "parquet"), key, properties or earlier.get("properties"))
-            if earlier and _columns(earlier) != _columns(record):
-                raise ValueError(f"{self.versions.path} has the columns {_columns(earlier)}, not {_columns(record)}")
-            record["added"] = self._write(rows, version, record["format"])
-            record["folders"] = self._compacted(record, [*earlier.get("folders", ()), (record["added"], 0)], version)
-            self.versions.publish(version, {**record, "writer": self.writer})
-        return _present(self._load(record, record["added"]))
-
-    def _compacted(self, record: dict, folders: list, version: int) -> list:
-        while len(folders) >= FOLDERS_PER_TIER:
-            names, tiers = zip(*folders[-FOLDERS_PER_TIER:])
-            if tiers[0] != tiers[-1] or tiers[0] == TOP_TIER:
-                break
-            merged = self._write(_newest(self._stack(record, names), record["key"]), version, record["format"])
-            folders = [*folders[:-FOLDERS_PER_TIER], (merged, tiers[0] + 1)]
-        return folders
-
-    def _write(self, rows: DataFrame, version: int, file_format: str, partition_by: Sequence[str] = ()) -> str:
-        name = self.versions.new_folder(version)
-        writer = rows.write.format(file_format).options(**WRITE_OPTIONS.get(file_format, {}))
-        writer.save(f"{self.versions.path}/{name}", partitionBy=list(partition_by) or None)
-        return name
-
-    def _load(self, record: dict, *names: str) -> DataFrame:
-        schema = StructType.fromJson(record["schema"])
-        reader = self.spark.read.format(record["format"]).options(**READ_OPTIONS.get(record["format"], {}))
-        return reader.schema(schema).load([f"{self.versions.path}/{name}" for name in names]).select(*schema.names)
-
-    def _stack(self, record: dict, names: Sequence[str]) -> DataFrame:
-        """The rows of some folders with their `_file`, and a `_layer` that is greater in newer folders."""
-        file_name, folder = F.col("_metadata.file_name"), F.substring_index("_metadata.file_path", "/", -2)
-        # Only the oldest folder can be partitioned, and then it can't share a scan with the others.
-        rows = self._load(record, names[0]).withColumns({"_file": file_name, "_layer": F.lit("")})
-        if names[1:]:
-            rows = rows.union(self._load(record, *names[1:]).withColumns({"_file": file_name, "_layer": folder}))
-        return rows
-
-
-def _describe(rows: DataFrame, file_format: str, key: Sequence[str], properties: Mapping | None) -> dict:
+        self._extend(rows if remove is None else rows.withColumn(_REMOVED, remove), key, None)
+
+    def read(self) -> DataFrame:
+        record = self._record()
+        rows, key = self._load(record), record["key"]
+        if key and record["version"]:
+            # The first version is often most of the table. While the changes are few, it isn't shuffled.
+            changes = rows.where(~_in_version(0)).withColumn("_file", F.col("_metadata.file_name"))
+            unchanged = rows.where(_in_version(0)).join(broadcast_if_few(changes.select(*key)), key, "left_anti")
+            recency = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_file")))
+            rows = changes.withColumn("_recency", recency).where("_recency = 1").select(*rows.columns)
+            rows = rows.unionByName(unchanged)
+        return rows.where(~F.col(_REMOVED).eqNullSafe(True)).drop(_REMOVED) if _REMOVED in rows.columns else rows
+
+    def last_written(self) -> DataFrame:
+        """The rows of the latest write."""
+        record = self._record()
+        return self._load(record).where(_in_version(record["version"]))
+
+    def _extend(self, rows: DataFrame, key: Sequence[str], properties: Mapping | None) -> None:
+        if not self.exists():
+            return self._publish(rows, _describe(rows, "parquet", (), key, properties, version=0))
+        earlier = self._record()
+        if self.batch:
+            writer, written = earlier["batch"] or (None, None)
+            if writer != self.batch[0]:
+                raise FileExistsError(f"{self.path} was written by another job")
+            if written >= self.batch[1]:
+                return None
+        record = _describe(rows, *_layout(earlier), key, properties or earlier["properties"], earlier["version"] + 1)
+        if _columns(earlier) != _columns(record):
+            raise ValueError(f"{self.path} has the columns {_columns(earlier)}, not {_columns(record)}")
+        return self._publish(rows, record)
+
+    def _publish(self, rows: DataFrame, record: dict) -> None:
+        file_format, partition_by = _layout(record)
+
+        def stage(table: DataFrame, folder: str, columns: Sequence[str]) -> list[str]:
+            writer = table.write.format(file_format).options(**WRITE_OPTIONS.get(file_format, {}))
+            writer.save(f"{self.path}/{folder}", partitionBy=list(columns) or None)
+            return filesystem.matches(self.spark, f"{self.path}/{folder}", "*=*/" * len(columns) + "part-*")
+
+        with filesystem.staging_folder(self.spark, self.path) as staging:
+            moves, parts = {}, Counter()
+            for name in stage(rows, f"{staging}/new", partition_by):
+                folder, prefix = dirname(name), _file_prefix(record["version"])
+                moves[join(folder, f"{prefix}{parts[folder]:05d}.{file_format}")] = f"{staging}/new/{name}"
+                parts[folder] += 1
+            own_files = "*=*/" * len(partition_by) + _file_pattern(file_format)
+            replaced = filesystem.matches(self.spark, self.path, own_files) if not record["version"] else []
+            if surplus := [name for name in replaced if name not in moves]:
+                [blank] = stage(rows.drop(*partition_by).limit(0), f"{staging}/blank", ())
+                content = filesystem.read_bytes(self.spark, f"{self.path}/{staging}/blank/{blank}")
+                for number, name in enumerate(surplus):
+                    moves[name] = f"{staging}/blank-{number}"
+                    filesystem.write_bytes(self.spark, f"{self.path}/{moves[name]}", content)
+            record = {**record, "batch": self.batch, "staging": staging, "moves": moves}
+            self._commit(record)
+            self._finish(record)
+
+    def _commit(self, record: dict) -> None:
+        filesystem.write_bytes(self.spark, f"{self.path}/{RECORD}", json.dumps(record).encode(), overwrite=True)
+
+    def _finish(self, record: dict) -> None:
+        if filesystem.exists(self.spark, f"{self.path}/{record['staging']}"):
+            for name, staged in record["moves"].items():
+                if filesystem.exists(self.spark, f"{self.path}/{staged}"):
+                    filesystem.move(self.spark, f"{self.path}/{staged}", f"{self.path}/{name}", overwrite=True)
+
+    def _record(self) -> dict:
+        if not self.exists():
+            raise FileNotFoundError(f"nothing has been published at {self.path}")
+        record = json.loads(filesystem.read_bytes(self.spark, f"{self.path}/{RECORD}"))
+        self._finish(record)
+        return record
+
+    def _load(self, record: dict) -> DataFrame:
+        schema, file_format = StructType.fromJson(record["schema"]), record["format"]
+        reader = self.spark.read.format(file_format).options(**READ_OPTIONS.get(file_format, {})).schema(schema)
+        return reader.load(self.path, pathGlobFilter=_file_pattern(file_format)).select(*schema.names)
+
+
+def _describe(
+    rows: DataFrame,
+    file_format: str,
+    partition_by: Sequence[str],
+    key: Sequence[str],
+    properties: Mapping | None,
+    version: int,
+) -> dict:
     return {
         "format": file_format,
+        "partition_by": list(partition_by),
         "schema": rows.schema.jsonValue(),
         "key": list(key),
         "properties": dict(properties or {}),
+        "version": version,
     }
 
 
+def _layout(record: dict) -> tuple[str, list[str]]:
+    return record["format"], record["partition_by"]
+
+
 def _columns(record: dict) -> list[str]:
     return [field.simpleString() for field in StructType.fromJson(record["schema"])]
 
 
-def _newest(stacked: DataFrame, key: Sequence[str]) -> DataFrame:
-    if key:
-        recency = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_layer")))
-        stacked = stacked.withColumn("_recency", recency).where(F.col("_recency") == 1)
-    return stacked.drop("_layer", "_file", "_recency")
+def _file_prefix(version: int) -> str:
+    return f"rows-{version:010d}-"
+
+
+def _file_pattern(file_format: str) -> str:
+    return f"rows-{'[0-9]' * 10}-*.{file_format}"
 
 
-def _present(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(_REMOVED).eqNullSafe(True)).drop(_REMOVED) if _REMOVED in rows.columns else rows
+def _in_version(version: int) -> Column:
+    return F.col("_metadata.file_name").startswith(_file_prefix(version))

@@ -1,4 +1,4 @@
-"""Publishing output by writing it to a fresh folder and then naming that folder in a numbered record."""
+"""Numbered records of things whose earlier versions stay useful, such as saved models and finished stages."""
 
 import json
 import uuid
@@ -27,22 +27,19 @@ class Versions:
         latest = self.latest()
         return 0 if latest is None else latest + 1
 
-    def has(self, version: int) -> bool:
-        return filesystem.exists(self.spark, self._record_path(version))
-
     def record(self, version: int | None = None) -> dict:
         """The record of a version, by default the latest."""
         version = self.latest() if version is None else version
         if version is None:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
-        return json.loads(filesystem.read_text(self.spark, self._record_path(version)))
+        return json.loads(filesystem.read_bytes(self.spark, self._record_path(version)))
 
     def new_folder(self, version: int) -> str:
         """A folder name that sorts by version, and that no other attempt at this version uses."""
         return f"v{version:012d}-{uuid.uuid4().hex[:12]}"
 
     def publish(self, version: int, record: dict) -> None:
-        filesystem.create_text(self.spark, self._record_path(version), json.dumps(record))
+        filesystem.write_bytes(self.spark, self._record_path(version), json.dumps(record).encode())
 
     def _record_path(self, version: int) -> str:
         return f"{self.path}/_versions/{version:012d}.json"

@@ -1,42 +1,82 @@
 """Ingesting captures as their three files land, in any order and with any delay."""
 
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from iqloom.operators.audit import ACCEPTED, INCOMPLETE, accepted_captures, attach_labels
-from iqloom.sources.capture_files import FILE_PLACES, list_signals, read_sidecars, read_truth_symbols
+from iqloom.constants import LABEL
+from iqloom.operators.audit import ACCEPTED, BAD_SIGNAL, INCOMPLETE, accepted_captures, with_label_checks, with_status
+from iqloom.sources.capture_files import list_signals, read_sidecars, read_truth_symbols
 from iqloom.sources.inputs import Inputs
-from iqloom.streaming.job import Batch, Pace, StreamJob, merge_feeds
+from iqloom.streaming.job import Batch, Pace, StreamJob
+
+# What is known of a capture from each of its files. It waits in the state as JSON, beside the signal's bytes.
+_FIELDS = {
+    "signal": "file_path string, modified_at timestamp, n_samples int, n_nonfinite int",
+    "sidecar": f"sidecar_readable boolean, {LABEL} string, snr_db double, epoch_ms bigint, sidecar_at timestamp",
+    "symbols": "truth_path string, truth_at timestamp, truth array<int>",
+}
+_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_HELD = {**dict.fromkeys(_FIELDS, "string"), "file_bytes": "binary", "decisive": "boolean"}
 
 
 def start_folder_watch(inputs: Inputs, output: str, pace: Pace = Pace()) -> StreamJob:
     """Append each complete and sound capture to `captures`, and each bad one to `quarantine`.
 
-    A signal that lacks a companion is held in `waiting`, and is looked at again only when a file for it
-    lands. Sidecars and truth files are small and all kept, as any later signal may need them.
+    A signal that lacks a companion is listed in `waiting`. Its bytes stay in the stream's state only until its
+    fate is decided. Truth files are small and all kept, as any later sidecar may name them.
     """
-    catalogue = inputs.catalogue
     incomplete = F.col("status").isin(*INCOMPLETE)
 
     def update(batch: Batch) -> None:
-        batch.keep(batch.rows)
-        sidecars = batch.append("sidecars", read_sidecars(batch.feed("sidecar_files")))
-        truths = batch.append("truths", read_truth_symbols(batch.feed("symbol_files")))
-        signals = list_signals(batch.feed("signal_files")).withColumn("has_waited", F.lit(False))
-
-        completed = batch.current("sidecars", truths.select(F.col("file_path").alias("bits_file")))
-        woken = batch.earlier("waiting", sidecars.select("capture_id").union(completed.select("capture_id")))
-        if woken is not None:
-            signals = batch.keep(signals.union(woken.withColumn("has_waited", F.lit(True)).select(*signals.columns)))
-        own_sidecars = batch.current("sidecars", signals.select("capture_id"))
-        own_truths = batch.current("truths", own_sidecars.select(F.col("bits_file").alias("file_path")))
-        inspected = batch.keep(attach_labels(signals, own_sidecars, own_truths, catalogue))
-
+        parts = batch.rows.withColumns({name: F.from_json(name, fields, _JSON) for name, fields in _FIELDS.items()})
+        known = parts.select("capture_id", "file_bytes", *(f"{name}.*" for name in _FIELDS))
+        inspected = batch.keep(with_status(with_label_checks(known, inputs.catalogue)))
         batch.append("captures", accepted_captures(inspected, "ready_at"))
         rejected = inspected.where(~incomplete & (F.col("status") != ACCEPTED))
         batch.append("quarantine", rejected.select("file_path", F.col("status").alias("reason")))
-        held = inspected.where(incomplete | F.col("has_waited")).select(*signals.columns, "status").drop("has_waited")
-        held = held.withColumn("file_bytes", F.when(incomplete, F.col("file_bytes")))
-        batch.upsert("waiting", held, ["capture_id"], remove=~incomplete)
+        batch.upsert("waiting", inspected.select("capture_id", "file_path", "status"), ["capture_id"], ~incomplete)
+
+    held = ", ".join(map(" ".join, _HELD.items()))
+    captures = _landed_files(inputs, pace).groupBy("capture_id")
+    feed = captures.applyInPandasWithState(
+        _hold_until_decided, f"capture_id string, {held}", held, "append", GroupStateTimeout.NoTimeout
+    )
+    return StreamJob("folder", feed, output, pace, update, mode="append")
+
+
+def _landed_files(inputs: Inputs, pace: Pace) -> DataFrame:
+    """One row per file and capture that it belongs to. After a `decisive` one, no companion can change the status."""
+
+    def noted(files: DataFrame, part: str, decisive: Column, *keep: str) -> DataFrame:
+        fields = F.struct(*(field.split()[0] for field in _FIELDS[part].split(", ")))
+        return files.select("capture_id", F.to_json(fields, _JSON).alias(part), decisive.alias("decisive"), *keep)
+
+    signals = list_signals(inputs.stream("signal_files", pace.source_options))
+    sidecars = read_sidecars(inputs.stream("sidecar_files", pace.source_options))
+    sidecars = sidecars.withColumnsRenamed({"readable": "sidecar_readable", "modified_at": "sidecar_at"})
+    truths = read_truth_symbols(inputs.stream("symbol_files", pace.source_options)).selectExpr(
+        "file_path AS truth_path", "modified_at AS truth_at", "try_cast(truth AS array<int>) AS truth"
+    )
+    named = sidecars.select("capture_id", F.col("bits_file").alias("truth_path")).join(truths, "truth_path")
+    return (
+        noted(signals, "signal", F.expr(BAD_SIGNAL), "file_bytes")
+        .unionByName(noted(sidecars, "sidecar", ~inputs.catalogue.contains(LABEL).eqNullSafe(True)), True)
+        .unionByName(noted(named, "symbols", F.lit(True)), True)
+    )
+
 
-    feeds = {table: inputs.stream(table, pace.source_options) for table in FILE_PLACES}
-    return StreamJob("folder", merge_feeds(**feeds), output, pace, update)
+def _hold_until_decided(key: tuple, landed: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    held = dict(zip(_HELD, state.get)) if state.exists else dict.fromkeys(_HELD)
+    for files in landed:
+        for name in _HELD:
+            held[name] = next((value for value in files[name].tolist() if value and pd.notna(value)), held[name])
+    if held["signal"] and held["decisive"]:
+        state.remove()
+    else:
+        state.update(tuple(held.values()))
+    if held["signal"]:
+        yield pd.DataFrame([{"capture_id": key[0], **held}])

@@ -4,18 +4,28 @@ from __future__ import annotations
 
 import threading
 import time
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iqloom.sources.table import Table
 from iqloom.sources.workspace import cached
 
+# What a stream starts with, unless the session says otherwise. RocksDB keeps the state on disk, and with its
+# change log a batch saves only the keys that it touched.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark refuses chained stateful steps because the second could drop rows behind the watermark. There is none.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+}
+
 # A stream has a session of its own. Its batches are ordinary queries of very uneven size, so their shuffles
 # should be coalesced and their hot keys split, cached results included.
 BATCH_SETTINGS = {
@@ -23,6 +33,8 @@ BATCH_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -34,7 +46,7 @@ class Pace:
 
     interval: str | None = None
     max_files: int | None = None
-    max_bytes: int = 1 << 40
+    max_bytes: int = 64 << 30
 
     @property
     def source_options(self) -> dict[str, str]:
@@ -47,29 +59,14 @@ class Pace:
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
 
-class Change(NamedTuple):
-    """The rows of the keys that a batch touched, as they were (if they were at all) and as they are now."""
-
-    before: DataFrame
-    after: DataFrame
-
-    def signed(self) -> DataFrame:
-        """Both, with `sign` -1 and 1. Summing these updates a count without visiting its other rows."""
-        return self.after.withColumn("sign", F.lit(1)).unionByName(self.before.withColumn("sign", F.lit(-1)))
-
-
+@dataclass(frozen=True)
 class Batch:
-    """One micro-batch, and its access to the job's tables.
-
-    Batch n reads the tables as batch n - 1 left them and writes version n of each. A replay after a failure
-    thus computes the same rows again and skips the tables that it had already written.
-    """
+    """One micro-batch. A replay after a failure gets the same rows, and skips the tables that it had written."""
 
-    def __init__(self, rows: DataFrame, number: int, table: Callable[[str], Table], cleanup: ExitStack):
-        self.rows = rows
-        self.number = number
-        self._table = table
-        self._cleanup = cleanup
+    rows: DataFrame
+    number: int
+    job: StreamJob
+    cleanup: ExitStack
 
     def feed(self, name: str) -> DataFrame:
         """The rows of one of the feeds given to `merge_feeds`."""
@@ -77,69 +74,50 @@ class Batch:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that are used more than once, until the batch ends."""
-        return self._cleanup.enter_context(cached(rows))
-
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        return self._table(table).append(rows, self.number)
-
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], remove: Column | None = None) -> DataFrame:
-        return self._table(table).upsert(rows, key, self.number, remove)
-
-    def earlier(self, table: str, keys: DataFrame) -> DataFrame | None:
-        """What earlier batches stored under these keys; `None` in the first batch."""
-        return self._table(table).lookup(self.keep(keys.distinct()), self.number - 1) if self.number else None
-
-    def current(self, table: str, keys: DataFrame) -> DataFrame:
-        """At least the rows of these keys, from a table that this batch has already written."""
-        stored = self._table(table)
-        return stored.lookup(self.keep(keys.distinct()), self.number) if self.number else stored.read(0)
-
-    def append_unseen(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Append one row for each key that the table doesn't hold yet, and give those rows."""
-        fresh = rows.dropDuplicates(list(key))
-        seen = self.earlier(table, rows.select(*key))
-        return self.append(table, fresh if seen is None else fresh.join(seen, list(key), "left_anti"))
-
-    def fold(
-        self,
-        table: str,
-        rows: DataFrame,
-        key: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        restore: Callable[[DataFrame], DataFrame] = lambda stored: stored,
-    ) -> Change:
-        """Merge rows into a table with one row per key.
-
-        `combine` reduces rows to one per key, and `restore` turns such a row into rows that stand for it.
-        """
-        before = self.earlier(table, rows.select(*key))
-        if before is not None:
-            rows = rows.union(restore(before).select(*rows.columns))
-        after = self.upsert(table, combine(rows), key)
-        return Change(after.limit(0) if before is None else before, after)
+        return self.cleanup.enter_context(cached(rows))
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        self._table(table).append(rows)
+
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], remove: Column | None = None) -> None:
+        self._table(table).upsert(rows, key, remove)
+
+    def _table(self, name: str) -> Table:
+        return Table(self.rows.sparkSession, f"{self.job.output}/{name}", (self.job.query.id, self.number))
 
 
 class StreamJob:
-    """A running stream. Its checkpoint lies beside its tables, so starting it on the same folder resumes it."""
+    """A running stream. Its checkpoint lies beside its tables, so starting it on the same folder resumes it.
+
+    In `update` mode, a batch's rows are the results of the feed's aggregation that have changed.
+    """
 
-    def __init__(self, name: str, feed: DataFrame, output: str, pace: Pace, update: Callable[[Batch], None]):
+    def __init__(
+        self, name: str, feed: DataFrame, output: str, pace: Pace, update: Callable[[Batch], None], mode: str = "update"
+    ):
         self.spark = feed.sparkSession
+        self.name = name
         self.output = output
+        self._schema = feed.schema
         self._update = update
         self._busy = threading.Lock()
         self._last_begun = -1
         writer = feed.writeStream.option("checkpointLocation", f"{output}/checkpoints/{name}").trigger(**pace.trigger)
-        with self._busy:
-            self.query = writer.foreachBatch(self._run_batch).start()
+        with self._busy, _stream_settings(self.spark):
+            self.query = writer.outputMode(mode).foreachBatch(self._run_batch).start()
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.output}/{name}")
 
     def wait(self, stop_request: threading.Event | None = None) -> StreamJob:
-        """Block until the stream ends, fails, or is asked to stop through the event."""
+        """Block until the stream ends, fails, or is asked to stop through the event. Its tables then exist."""
         while not self.query.awaitTermination(1):
             if stop_request is not None and stop_request.is_set():
                 self.stop()
+        if self._last_begun < 0:
+            # No file came. An empty batch before the first makes the missing tables, and the others skip it.
+            with ExitStack() as cleanup:
+                self._update(Batch(self.spark.createDataFrame([], self._schema).limit(0), -1, self, cleanup))
         return self
 
     def stop(self) -> None:
@@ -157,19 +135,24 @@ class StreamJob:
         return -1 if progress is None else progress.batchId - ("addBatch" not in progress.durationMs)
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
-        session = rows.sparkSession
         for setting, value in BATCH_SETTINGS.items():
-            session.conf.set(setting, value)
-
-        def table(name: str) -> Table:
-            return Table(session, f"{self.output}/{name}", writer=self.query.id)
-
+            rows.sparkSession.conf.set(setting, value)
         with self._busy, ExitStack() as cleanup:
             self._last_begun = number
-            self._update(Batch(rows, number, table, cleanup))
+            self._update(Batch(rows, number, self, cleanup))
 
 
 def merge_feeds(**feeds: DataFrame) -> DataFrame:
     """Several streams as one, so that they share a checkpoint. Each row is a struct in its feed's column."""
     wrapped = (feed.select(F.struct("*").alias(name)) for name, feed in feeds.items())
     return reduce(lambda merged, feed: merged.unionByName(feed, allowMissingColumns=True), wrapped)
+
+
+@contextmanager
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so the session needs them only for that moment."""
+    with _STARTING, ExitStack() as restore:
+        for setting in STREAM_SETTINGS.keys() - spark.conf.getAll.keys():
+            spark.conf.set(setting, STREAM_SETTINGS[setting])
+            restore.callback(spark.conf.unset, setting)
+        yield

@@ -1,5 +1,7 @@
 """Live tables from the vote feed, where votes come late, twice or corrected."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,23 +13,19 @@ from iqloom.operators.link import LINK_METRICS, sweep_chunks, sweep_entry, symbo
 from iqloom.operators.reports import REPORT_COLUMNS, with_report
 from iqloom.operators.votes import SELECTION, current_votes, newest_vote, with_selection
 from iqloom.sources.inputs import Inputs
+from iqloom.sources.ranges import NARROW_ROWS, RANGE
 from iqloom.sources.table import Table
-from iqloom.streaming.job import Batch, Change, Pace, StreamJob
+from iqloom.streaming.changes import chunk_changes
+from iqloom.streaming.job import Batch, Pace, StreamJob
 
 
 def start_chunk_decisions(inputs: Inputs, output: str, pace: Pace = Pace()) -> StreamJob:
     """Keep `decisions`: each chunk's newest vote row, its selection, and how often the chunk was classified."""
-
-    def combine(votes: DataFrame) -> DataFrame:
-        chunks = votes.groupBy(*CHUNK_KEY).agg(newest_vote().alias("vote"), F.sum("n_versions").alias("n_versions"))
-        decided = with_selection(chunks.select("*", "vote.*"))
-        return decided.select(*CHUNK_KEY, "vote_id", "voted_at", *VOTE_COLUMNS, SELECTION, "n_versions")
-
-    def update(batch: Batch) -> None:
-        fresh = batch.append_unseen("votes", batch.rows, ["vote_id"])
-        batch.fold("decisions", fresh.withColumn("n_versions", F.lit(1)), CHUNK_KEY, combine)
-
-    return StreamJob("decisions", inputs.stream("chunk_votes", pace.source_options), output, pace, update)
+    votes = vote_feed(inputs, pace).dropDuplicates(["vote_id"])
+    chunks = votes.groupBy(*CHUNK_KEY).agg(newest_vote().alias("vote"), F.count("*").alias("n_versions"))
+    decided = with_selection(chunks.select("*", "vote.*"))
+    decisions = decided.select(*CHUNK_KEY, "vote_id", "voted_at", *VOTE_COLUMNS, SELECTION, "n_versions")
+    return _mirror("decisions", decisions, CHUNK_KEY, output, pace)
 
 
 def start_status_board(inputs: Inputs, output: str, pace: Pace = Pace()) -> StreamJob:
@@ -35,53 +33,34 @@ def start_status_board(inputs: Inputs, output: str, pace: Pace = Pace()) -> Stre
 
     A corrected vote takes its old selection off the counts, so a stream's past is never read again.
     """
-    catalogue = inputs.catalogue
+    catalogue, sign = inputs.catalogue, F.col("sign")
     counts = {scheme_column("n", name): name for name in catalogue.names}
-    last = {f"last_{name}": name for name in ("chunk_no", "voted_at", "vote_id")} | {"last_scheme": SELECTION}
-
-    def combine(parts: DataFrame) -> DataFrame:
-        totals = (F.sum(column).alias(column) for column in ("n_chunks", *counts))
-        streams = parts.groupBy("stream_id").agg(*totals, F.max(F.struct(*last)).alias("last"))
-        bits = sum(F.col(column) * catalogue.throughput(name) for column, name in counts.items())
-        mean_throughput = F.try_divide(bits, sum(map(F.col, counts))).alias("mean_throughput")
-        return streams.select("stream_id", "n_chunks", *counts, mean_throughput, "last.*")
-
-    def update(batch: Batch) -> None:
-        changes = batch.fold("current_votes", batch.rows, CHUNK_KEY, current_votes).signed()
-        sign = F.col("sign")
-        parts = changes.select(
-            "stream_id",
-            sign.alias("n_chunks"),
-            *(F.when(F.col(SELECTION) == name, sign).otherwise(0).alias(column) for column, name in counts.items()),
-            *(F.col(source).alias(column) for column, source in last.items()),
-        )
-        batch.fold("board", parts, ["stream_id"], combine)
-
-    return StreamJob("board", inputs.stream("chunk_votes", pace.source_options), output, pace, update)
+    last = {name: f"last_{name}" for name in ("chunk_no", "voted_at", "vote_id")} | {SELECTION: "last_scheme"}
+    changes = chunk_changes(vote_feed(inputs, pace))
+    streams = changes.groupBy("stream_id").agg(
+        F.sum(sign).alias("n_chunks"),
+        *(F.sum(F.when(F.col(SELECTION) == name, sign).otherwise(0)).alias(column) for column, name in counts.items()),
+        F.max(F.struct(*(F.col(source).alias(column) for source, column in last.items()))).alias("last"),
+    )
+    bits = sum(F.col(column) * catalogue.throughput(name) for column, name in counts.items())
+    mean_throughput = F.try_divide(bits, sum(map(F.col, counts))).alias("mean_throughput")
+    board = streams.select("stream_id", "n_chunks", *counts, mean_throughput, "last.*")
+    return _mirror("board", board, ["stream_id"], output, pace)
 
 
 def start_accuracy_windows(
     inputs: Inputs, output: str, pace: Pace = Pace(), length: str = "5 minutes", slide: str = "1 minute"
 ) -> StreamJob:
-    """Keep `windows`: each stream's accuracy against the senders' log, in sliding windows of sending time."""
-    catalogue = inputs.catalogue
+    """Keep `accuracy`: each stream's accuracy against the senders' log, in sliding windows of sending time."""
+    changes = chunk_changes(vote_feed(inputs, pace), inputs.stream("transmissions", pace.source_options))
+    judged = changes.where(inputs.catalogue.contains(LABEL))
     key = ["stream_id", "window_start"]
-
-    def combine(parts: DataFrame) -> DataFrame:
-        totals = parts.groupBy(*key).agg(F.sum("n_chunks").alias("n_chunks"), F.sum("n_correct").alias("n_correct"))
-        return totals.withColumn("accuracy", F.col("n_correct") / F.col("n_chunks"))
-
-    def update(batch: Batch) -> None:
-        changes = fold_votes_and_log(batch, batch.rows).signed()
-        parts = changes.where(F.col("vote_id").isNotNull() & catalogue.contains(LABEL)).select(
-            "stream_id",
-            F.window("sent_at", length, slide)["start"].alias("window_start"),
-            F.col("sign").alias("n_chunks"),
-            (F.col("sign") * is_correct(SELECTION).cast("int")).alias("n_correct"),
-        )
-        batch.fold("windows", parts, key, combine)
-
-    return StreamJob("accuracy", votes_and_log_feed(inputs, pace), output, pace, update)
+    totals = (
+        judged.withColumn("window_start", F.window("sent_at", length, slide)["start"])
+        .groupBy(*key)
+        .agg(F.sum("sign").alias("n_chunks"), F.sum(judged.sign * is_correct(SELECTION).cast("int")).alias("n_correct"))
+    )
+    return _mirror("accuracy", totals.withColumn("accuracy", F.expr("n_correct / n_chunks")), key, output, pace)
 
 
 def start_metric_history(inputs: Inputs, output: str, pace: Pace = Pace()) -> StreamJob:
@@ -89,16 +68,16 @@ def start_metric_history(inputs: Inputs, output: str, pace: Pace = Pace()) -> St
 
     Samples and the senders' log are taken as they are when the job starts.
     """
-    catalogue = inputs.catalogue
-    sweeps = _publish_sweeps(inputs, output)
+    sweeps_around = _published_sweeps(inputs, output)
 
     def update(batch: Batch) -> None:
-        votes = batch.fold("current_votes", batch.rows, CHUNK_KEY, current_votes).after
-        swept = votes.join(sweeps.lookup(votes.select(*CHUNK_KEY)), list(CHUNK_KEY), "left")
-        history = with_history(swept, catalogue).select(*CHUNK_KEY, "time_s", *LINK_METRICS, "scheme_idx")
+        # Spark can't cache a batch that its aggregation has left sorted.
+        votes = batch.keep(batch.rows.repartition(*CHUNK_KEY))
+        swept = votes.join(sweeps_around(votes), list(CHUNK_KEY), "left")
+        history = with_history(swept, inputs.catalogue).select(*CHUNK_KEY, "time_s", *LINK_METRICS, "scheme_idx")
         batch.upsert("history", history, CHUNK_KEY, remove=F.col("scheme_idx").isNull())
 
-    return StreamJob("history", inputs.stream("chunk_votes", pace.source_options), output, pace, update)
+    return StreamJob("history", current_votes(vote_feed(inputs, pace)), output, pace, update)
 
 
 def start_vote_reports(inputs: Inputs, output: str, pace: Pace = Pace()) -> StreamJob:
@@ -107,13 +86,11 @@ def start_vote_reports(inputs: Inputs, output: str, pace: Pace = Pace()) -> Stre
     Samples and the senders' log are taken as they are when the job starts.
     """
     catalogue = inputs.catalogue
-    sweeps = _publish_sweeps(inputs, output)
+    sweeps_around = _published_sweeps(inputs, output)
 
     def update(batch: Batch) -> None:
-        votes = with_selection(batch.append_unseen("votes", batch.rows, ["vote_id"]))
-        swept = sweeps.lookup(votes.select(*CHUNK_KEY).distinct())
-        verified = votes.where(catalogue.contains(SELECTION)).join(swept, list(CHUNK_KEY))
-        reports = with_report(verified, catalogue, "voted_at").select(
+        votes = batch.keep(with_selection(batch.rows).where(catalogue.contains(SELECTION)))
+        reports = with_report(votes.join(sweeps_around(votes), list(CHUNK_KEY)), catalogue, "voted_at").select(
             "vote_id",
             *CHUNK_KEY,
             *REPORT_COLUMNS,
@@ -126,30 +103,28 @@ def start_vote_reports(inputs: Inputs, output: str, pace: Pace = Pace()) -> Stre
         )
         batch.append("reports", reports)
 
-    return StreamJob("reports", inputs.stream("chunk_votes", pace.source_options), output, pace, update)
+    return StreamJob("reports", vote_feed(inputs, pace).dropDuplicates(["vote_id"]), output, pace, update)
 
 
-def votes_and_log_feed(inputs: Inputs, pace: Pace, *logged: str) -> DataFrame:
-    """Vote rows and log rows in one stream. A log row has `sent`: its time, its label and the `logged` columns."""
-    transmissions = inputs.stream("transmissions", pace.source_options)
-    log = transmissions.select(*CHUNK_KEY, F.struct("sent_at", LABEL, *logged).alias("sent"))
-    return inputs.stream("chunk_votes", pace.source_options).unionByName(log, allowMissingColumns=True)
+def vote_feed(inputs: Inputs, pace: Pace) -> DataFrame:
+    return inputs.stream("chunk_votes", pace.source_options)
 
 
-def fold_votes_and_log(batch: Batch, rows: DataFrame) -> Change:
-    """Keep each chunk's newest vote and its log row side by side. Either is null until it has come."""
+def _mirror(table: str, aggregated: DataFrame, key: Sequence[str], output: str, pace: Pace) -> StreamJob:
+    """Keep a table equal to a streaming aggregation."""
+    return StreamJob(table, aggregated, output, pace, lambda batch: batch.upsert(table, batch.rows, key))
 
-    def combine(parts: DataFrame) -> DataFrame:
-        chunks = parts.groupBy(*CHUNK_KEY).agg(newest_vote().alias("vote"), F.max("sent").alias("sent"))
-        return with_selection(chunks.select(*CHUNK_KEY, "vote.*", "sent"))
 
-    change = batch.fold("votes_and_log", rows, CHUNK_KEY, combine)
-    return Change(*(side.select("*", "sent.*").drop("sent") for side in change))
+def _published_sweeps(inputs: Inputs, output: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives the sweeps in the key ranges of some chunks.
 
-
-def _publish_sweeps(inputs: Inputs, output: str) -> Table:
-    """Demodulate the samples at rest once, so that no batch of votes has to scan them."""
-    sweeps = Table(inputs.spark, f"{output}/sweeps")
-    chunks = symbol_chunks(inputs.read("stream_samples"), inputs.read("transmissions"))
-    sweeps.replace(sweep_chunks(chunks, inputs.catalogue))
-    return sweeps
+    The samples at rest are demodulated once, and again only if they, the log or the receiver have changed.
+    """
+    table, receiver = Table(inputs.spark, f"{output}/sweeps"), inputs.receiver
+    sources = [name for name in ("stream_samples", "transmissions", "schemes") if inputs.has(name)]
+    basis = {"files": list(map(inputs.fingerprint, sources)), "receiver": repr(receiver)}
+    if not table.exists() or table.properties() != basis:
+        chunks = symbol_chunks(inputs.read("stream_samples"), inputs.read("transmissions"), receiver)
+        table.replace(NARROW_ROWS.laid_out(sweep_chunks(chunks, receiver)), partition_by=[RANGE], properties=basis)
+    sweeps = table.read()
+    return lambda chunks: sweeps.where(F.col(RANGE).isin(NARROW_ROWS.touched_by(chunks))).drop(RANGE)

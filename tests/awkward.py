@@ -8,7 +8,8 @@ import numpy as np
 
 from iqloom.catalogue import Catalogue
 from iqloom.constants import FEATURE_TABLE_COLUMNS
-from tests.support import modulate, noise, npy_bytes
+from iqloom.functions.filters import root_raised_cosine
+from tests.support import modulate, noise, npy_bytes, shape_pulses
 
 START = datetime(2025, 3, 9, 1, 58, 59, 999_999, timezone.utc)
 ALPHABETS = {"BPSK": 2, "QPSK": 4, "16-QAM": 16}
@@ -26,6 +27,7 @@ def tables() -> dict[str, list[tuple]]:
         **_streams(rng),
         "feature_rows": _feature_rows(rng),
         "feature_lines": _feature_lines(),
+        "shaped_captures": _shaped_captures(rng),
     }
 
 
@@ -199,6 +201,36 @@ def _streams(rng):
     }
 
 
+def _shaped_captures(rng):
+    rows, pulse = [], root_raised_cosine(n_symbols=11)
+
+    def add(scheme="QPSK", n_symbols=20, start=3, coded=True, length=None, **changes):
+        truth = rng.integers(ALPHABETS[scheme], size=n_symbols).tolist()
+        clean = shape_pulses(scheme, truth, pulse, start, coded)[:length]
+        samples = clean + noise(rng, len(clean), 6)
+        fields = dict(label=scheme, snr=6.0, taps=pulse, offset=start, differential=coded)
+        arrays = dict(i=list(samples.real), q=list(samples.imag), truth=truth)
+        rows.append((len(rows) - 3, *{**fields, **arrays, **changes}.values()))
+
+    for scheme, coded in product(ALPHABETS, (False, True)):
+        add(scheme, 300, coded=coded)
+    for length in (1, 44, 47, 48, 51, 52):
+        add(length=length)
+    changes = {
+        "label": FOREIGN_LABELS,
+        "snr": [None, nan, -inf],
+        "taps": [None, [], [1.0, None], [nan], [inf, 1.0], [0.0], [0.3, -2.0]],
+        "offset": [None, -1, 0, 2**31 - 1],
+        "differential": [None],
+        "i": [None, [], [1.0], [nan] * 127, [None] * 127],
+        "truth": [None, [], [4], [0, None], [1], [2] * 90],
+    }
+    for name, values in changes.items():
+        for value in values:
+            add(**{name: value})
+    return rows + rows[::4]
+
+
 def _feature_rows(rng):
     rows = []
     for row_id, label in enumerate([*list(ALPHABETS) * 20, *FOREIGN_LABELS]):

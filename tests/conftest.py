@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from iqloom.catalogue import Catalogue
+from iqloom.functions.demodulation import Receiver
 from iqloom.session import build_session
 from tests import awkward, learnable
 from tests.support import write_folder
@@ -29,11 +30,21 @@ def catalogue():
     return Catalogue.standard()
 
 
+@pytest.fixture(scope="session")
+def receiver(catalogue):
+    return Receiver(catalogue)
+
+
 @pytest.fixture(scope="session")
 def recorded_folder():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_recorded_folder():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("awkward"), awkward.tables())

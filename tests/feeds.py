@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from iqloom.sources.inputs import Inputs
-from iqloom.sources.versions import Versions
+from iqloom.sources.table import Table
 from iqloom.streaming.job import Pace, StreamJob
 from tests.support import write_table
 
@@ -37,17 +37,17 @@ def run_in_pieces(
     def run() -> StreamJob:
         return start(Inputs(spark, folder), output=f"{folder}/out", pace=Pace(max_files=1)).wait()
 
-    publish = Versions.publish
+    commit = Table._commit
 
-    def publish_or_crash(versions: Versions, version: int, record: dict) -> None:
-        if versions.path.endswith(f"/{crash_before}"):
+    def commit_or_crash(table: Table, record: dict) -> None:
+        if table.path.endswith(f"/{crash_before}"):
             raise OSError("a failure made up for the test")
-        publish(versions, version, record)
+        commit(table, record)
 
     land(0, 1_700_000_000)
     land(1, 1_700_000_001)
     run()
     land(2, 1_600_000_000)
-    with patch.object(Versions, "publish", publish_or_crash), pytest.raises(StreamingQueryException, match="made up"):
+    with patch.object(Table, "_commit", commit_or_crash), pytest.raises(StreamingQueryException, match="made up"):
         run()
     return run()

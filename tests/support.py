@@ -19,6 +19,7 @@ _FILE = {"file_path": _TEXT, "modified_at": _TIME}
 _CHUNK = {"stream_id": _LONG, "chunk_no": _LONG}
 _SENT = {LABEL: _TEXT, "snr_db": _DOUBLE}
 _ARRAYS = {"i": pa.list_(_FLOAT), "q": pa.list_(_FLOAT), "truth": pa.list_(_INT)}
+_RECEIVER = {"taps": pa.list_(_DOUBLE), "sample_offset": _INT, "differential": pa.bool_()}
 _SAMPLE = {"ts": _TIME, "received_at": _TIME, "i": _FLOAT, "q": _FLOAT}
 
 COLUMNS = {
@@ -27,6 +28,7 @@ COLUMNS = {
     "sidecar_files": {**_FILE, "file_text": _TEXT},
     "symbol_files": {**_FILE, "file_bytes": pa.binary()},
     "captures": {"capture_id": _TEXT, "captured_at": _TIME, **_SENT, **_ARRAYS},
+    "shaped_captures": {"recording_id": _LONG, **_SENT, **_RECEIVER, **_ARRAYS},
     "stream_samples": {"stream_id": _LONG, "sample_idx": _LONG, **_SAMPLE},
     "transmissions": {**_CHUNK, "sent_at": _TIME, **_SENT, "truth": pa.list_(_INT)},
     "chunk_votes": {"vote_id": _LONG, **_CHUNK, "voted_at": _TIME, **dict.fromkeys(VOTE_COLUMNS, _TEXT)},
@@ -54,6 +56,14 @@ def modulate(scheme: str, symbols) -> np.ndarray:
     return np.repeat(used.points[np.argsort(used.symbols)][np.asarray(symbols, int)], 4)
 
 
+def shape_pulses(scheme: str, symbols, taps, offset: int = 0, differential: bool = False) -> np.ndarray:
+    """The noiseless samples of some symbols as overlapping pulses, the first of them `offset` samples in."""
+    used = Catalogue.standard()[scheme]
+    sent = np.argsort(used.symbols)[np.asarray(symbols, int)]
+    points = used.points[sent.cumsum() % len(used.points) if differential else sent]
+    return np.concatenate([np.zeros(offset), np.convolve(np.kron(points, [4, 0, 0, 0]), taps)])
+
+
 def noise(rng: np.random.Generator, size: int, snr_db: float) -> np.ndarray:
     return (rng.normal(size=size) + 1j * rng.normal(size=size)) * 10 ** (-snr_db / 20) / np.sqrt(2)
 
@@ -75,11 +85,12 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
-    """The same columns and rows in any row order. Rows must differ in a column that isn't a float or a list."""
+    """The same columns and rows in any row order. Rows are matched by their exact columns, then their floats."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or field.type.num_fields)]
-    order = [(name, "ascending") for name in exact]
+    floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    order = [(name, "ascending") for name in exact + floats]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         for row, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):

@@ -1,6 +1,7 @@
 """What the ingest and feature jobs write, and what running them again does."""
 
 import csv
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -8,11 +9,11 @@ import pytest
 from iqloom.constants import FEATURE_TABLE_COLUMNS, SCHEME_NAMES
 from iqloom.jobs import features, ingest
 from iqloom.plans import files, files_sql
-from iqloom.sources.feature_csv import read_lines
+from iqloom.sources.feature_csv import parse_feature_lines, read_lines
 from iqloom.sources.inputs import Inputs
 from iqloom.sources.table import Table
 from tests import awkward
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, write_folder
 
 
 @pytest.fixture
@@ -21,7 +22,7 @@ def inputs(spark, awkward_folder):
 
 
 def header_of(table):
-    with next(Path(table.folders()[0]).glob("*.csv")).open() as lines:
+    with next(Path(table.path).glob("*.csv")).open() as lines:
         return next(csv.reader(lines))
 
 
@@ -31,7 +32,7 @@ def test_ingest_partitions_by_scheme_quarantines_and_can_be_repeated(spark, inpu
     captures = Table(spark, tmp_path / "captures")
     expected = run_sql(inputs.folder, files_sql.INGEST_CAPTURE_FOLDER)
     assert_same_rows(captures.read().select(*expected.column_names).toArrow(), expected)
-    assert {path.name for path in Path(captures.folders()[0]).glob("mod*")} == {
+    assert {path.name for path in Path(captures.path).glob("mod*")} == {
         f"modulation_type={name}" for name in SCHEME_NAMES
     }
     rejected = f"""
@@ -77,22 +78,22 @@ def test_the_output_folder_of_one_job_is_the_input_of_the_next(spark, inputs, ca
     n_captures = ingest.ingest_folder(inputs.capture_folder(), catalogue, tmp_path).count()
     assert ingest.merge_folder(inputs.capture_folder(), catalogue, tmp_path).count() == n_captures
     stored = Inputs(spark, tmp_path).read("captures")
-    assert features.refresh_iq_features(stored, catalogue, tmp_path).count() == n_captures
+    assert features.refresh_iq_features(stored, inputs.receiver, tmp_path).count() == n_captures
 
 
-def test_a_refresh_with_nothing_new_adds_nothing(spark, inputs, catalogue, tmp_path):
-    first = features.refresh_iq_features(inputs.read("captures"), catalogue, tmp_path).toArrow()
-    assert_same_rows(features.refresh_iq_features(inputs.read("captures"), catalogue, tmp_path).toArrow(), first)
+def test_a_refresh_with_nothing_new_adds_nothing(spark, inputs, receiver, tmp_path):
+    first = features.refresh_iq_features(inputs.read("captures"), receiver, tmp_path).toArrow()
+    assert_same_rows(features.refresh_iq_features(inputs.read("captures"), receiver, tmp_path).toArrow(), first)
     assert Table(spark, tmp_path / "features").properties() == {"profile": "iq"}
 
 
-def test_bit_features_are_csv_of_a_recorded_profile_that_a_refresh_refuses(spark, inputs, catalogue, tmp_path):
-    features.extract_bit_features(inputs.capture_folder(), catalogue, tmp_path)
+def test_bit_features_are_csv_of_a_recorded_profile_that_a_refresh_refuses(spark, inputs, receiver, tmp_path):
+    features.extract_bit_features(inputs.capture_folder(), receiver, tmp_path)
     table = Table(spark, tmp_path / "features")
     assert header_of(table) == ["capture_id", *FEATURE_TABLE_COLUMNS, "raw_ber"]
     assert table.properties() == {"profile": "bits"}
     with pytest.raises(ValueError, match="'iq' features"):
-        features.refresh_iq_features(inputs.read("captures"), catalogue, tmp_path)
+        features.refresh_iq_features(inputs.read("captures"), receiver, tmp_path)
 
 
 def test_exported_metadata_has_the_sidecar_header(spark, inputs, tmp_path):
@@ -107,6 +108,33 @@ def test_archiving_quarantines_each_unusable_sample_once(spark, inputs, tmp_path
     assert_same_rows(Table(spark, tmp_path / "quarantine").read().toArrow(), run_sql(inputs.folder, bad))
 
 
+def test_samples_are_quarantined_from_a_file_whose_only_bad_values_are_nan(spark, tmp_path):
+    rows = [(1, idx, awkward.START, awkward.START, float("nan") if idx in (3, 11) else 1.0, 2.0) for idx in range(20)]
+    inputs = Inputs(spark, write_folder(tmp_path, {"stream_samples": rows * 2, "transmissions": []}))
+    [archived] = ingest.archive_chunks(inputs.read("stream_samples"), inputs.read("transmissions"), tmp_path).collect()
+    quarantined = [row.sample_idx for row in Table(spark, tmp_path / "quarantine").read().collect()]
+    assert sorted(quarantined) == [3, 11] and sorted(archived.positions + quarantined) == list(range(20))
+
+
+def test_empty_and_oddly_named_files_keep_their_rows(spark, tmp_path):
+    (tmp_path / "a folder/signals").mkdir(parents=True)
+    sizes = {"empty": 0, "_under": 2, ".dot": 3, "_both": 0, "one": 1}
+    for stem, n_samples in sizes.items():
+        (tmp_path / f"a folder/signals/{stem}.dat").write_bytes(bytes(8 * n_samples))
+    found = files.read_iq_files(spark, f"{tmp_path}/a folder").select("capture_id", "n_samples")
+    assert sorted(found.collect()) == sorted(sizes.items())
+
+
+def test_shaped_recordings_end_up_in_the_training_csv_or_in_quarantine(spark, inputs, catalogue, tmp_path):
+    for _ in range(2):
+        described = features.extract_shaped_features(inputs.read("shaped_captures"), catalogue, tmp_path)
+    lines = parse_feature_lines(read_lines(spark, f"{tmp_path}/features"))
+    assert_same_rows(lines.select(*FEATURE_TABLE_COLUMNS).toArrow(), described.drop("recording_id").toArrow(), 0)
+    assert Table(spark, tmp_path / "features").properties() == {"profile": "bits"}
+    reasons = Counter(row.reason for row in Table(spark, tmp_path / "quarantine").read().collect())
+    assert reasons == {"bad_samples": 5, "unknown_scheme": 7, "bad_taps": 5, "bad_offset": 2, "unknown_coding": 1}
+
+
 def test_malformed_lines_are_quarantined_with_their_text(spark, inputs, tmp_path):
     features.load_feature_lines(inputs.read("feature_lines"), tmp_path)
     bad = f"SELECT feature_lines.* FROM feature_lines NATURAL JOIN ({files_sql.READ_FEATURE_TABLE}) WHERE NOT valid"

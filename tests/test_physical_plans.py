@@ -7,9 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from iqloom.operators.audit import inspect_signals
+from iqloom.operators.chunks import WHOLE_CHUNKS
+from iqloom.operators.features import with_iq_features
 from iqloom.operators.ordering import with_previous
+from iqloom.operators.samples import in_chunks
 from iqloom.plans import captures, demodulation, files, link, samples, votes
 from iqloom.sources.capture_files import CaptureFolder
+from iqloom.sources.inputs import Inputs
+from iqloom.sources.workspace import materialize
 from tests.awkward import SIDECAR_HEADER
 from tests.support import npy_bytes
 
@@ -28,7 +33,8 @@ BUDGETS = {
     captures.train_serve_skew: (2, 1, 2),
     demodulation.error_rates: (1, 1, 1),
     demodulation.sweep_schemes: (1, 1, 1),
-    demodulation.timing_offset_search: (1, 1, 4),
+    demodulation.timing_offset_search: (1, 1, 1),
+    demodulation.symbols_to_bits: (1, 1, 1),
     demodulation.symbol_confusion: (3, 1, 1),
     demodulation.refine_carrier_phase: (1, 2, 3),
     demodulation.demodulate_unsynchronised: (1, 3, 4),
@@ -80,6 +86,23 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*LessThan\(i,Infinity\)", moments)
 
 
+def test_the_drawn_example_prunes_the_scan_and_leading_samples_are_cut_before_the_shuffle(plan_of):
+    plan = plan_of(link.sample_example)
+    assert re.search(r"PushedFilters: .*EqualTo\(stream_id.*LessThanOrEqual\(sample_idx", plan)
+    steps = re.findall(r"^\(\d+\) (Scan|WindowGroupLimit|Exchange)", plan, re.MULTILINE)
+    assert steps == ["Scan", "WindowGroupLimit", "Exchange", "WindowGroupLimit"]
+
+
+def test_pieces_of_a_chunk_are_merged_once_and_never_unfolded_into_samples(plan_of):
+    def merged(session, folder):
+        pieces = materialize(WHOLE_CHUNKS.pack(in_chunks(Inputs(session, folder).read("stream_samples"))))
+        return with_iq_features(WHOLE_CHUNKS.merge(pieces))
+
+    plan = plan_of(merged)
+    assert plan.count("merge_blocks(") == 1 and "sample_idx" not in plan
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+
+
 def test_a_truth_file_that_most_sidecars_name_is_split_over_several_tasks(spark, catalogue, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

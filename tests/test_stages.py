@@ -2,17 +2,21 @@
 
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 
 from iqloom import cli
+from iqloom.functions.filters import root_raised_cosine
 from iqloom.jobs import stages
 from iqloom.jobs.stages import STAGES, Stages
 from iqloom.jobs.training import Training
 from iqloom.plans import files_sql, link_sql, votes_sql
+from iqloom.sources.feature_csv import parse_feature_lines, read_lines
 from iqloom.sources.inputs import Inputs
 from iqloom.sources.table import Table
+from tests.awkward import ALPHABETS, SIDECAR_HEADER
 from tests.learnable import SMALL_LEARNERS
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, noise, npy_bytes, run_sql, shape_pulses
 
 
 def test_stages_stop_at_a_failure_resume_after_it_and_follow_a_rerun(spark, learnable_folder, tmp_path):
@@ -26,8 +30,8 @@ def test_stages_stop_at_a_failure_resume_after_it_and_follow_a_rerun(spark, lear
         job.run_all()
     assert finished() == ["ingest", "features"] and not (tmp_path / "comparisons").exists()
 
-    summary = sorted(job.run_all().collect())
-    assert Table(spark, tmp_path / "features").versions.latest() == 0
+    with patch.object(stages, "build_iq_features", side_effect=AssertionError("a finished stage ran again")):
+        summary = sorted(job.run_all().collect())
     n_captures = run_sql(learnable_folder, files_sql.MERGE_NEW_CAPTURES).num_rows
     n_swept = run_sql(learnable_folder, link_sql.SWEEP_CHUNKS).num_rows
     sizes = [n_captures, n_captures - 1, n_captures - 1, n_swept, n_swept // 3]
@@ -58,6 +62,27 @@ def test_commands_publish_their_tables(spark, awkward_folder, tmp_path, command,
     assert_same_rows(Table(spark, tmp_path / table).read().toArrow(), run_sql(awkward_folder, sql))
 
 
+def test_receiver_options_demodulate_a_folder_of_shaped_differential_captures(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    for name in ("signals", "metadata"):
+        (tmp_path / name).mkdir()
+    for scheme, alphabet in ALPHABETS.items():
+        truth = rng.integers(alphabet, size=500)
+        sent = shape_pulses(scheme, truth, root_raised_cosine(0.25, 11), offset=6, differential=True)
+        (sent + noise(rng, len(sent), 25)).astype("<c8").tofile(tmp_path / f"signals/{scheme}.dat")
+        (tmp_path / f"metadata/{scheme}.npy").write_bytes(npy_bytes(truth))
+        (tmp_path / f"metadata/{scheme}.csv").write_text(f"{SIDECAR_HEADER}\n{scheme},25,500,0,,metadata/{scheme}.npy")
+
+    def error_rates(*options):
+        cli.main(["bit-features", *options, str(tmp_path), f"{tmp_path}/out"], spark)
+        return [row.ber for row in Table(spark, tmp_path / "out/features").read().collect()]
+
+    assert min(error_rates()) > 0.3
+    assert error_rates("--pulse", "rrc", "--roll-off", "0.25", "--offset", "6", "--differential") == [0, 0, 0]
+    cli.main(["export-features", f"{tmp_path}/out/features", f"{tmp_path}/csv"], spark)
+    assert [row.valid for row in parse_feature_lines(read_lines(spark, f"{tmp_path}/csv")).collect()] == [True] * 3
+
+
 def test_training_from_csv_files_needs_their_profile(spark, tmp_path):
     with pytest.raises(SystemExit, match="--profile"):
         cli.main(["train", f"{tmp_path}/features.csv", str(tmp_path)], spark)

@@ -6,14 +6,16 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from iqloom.cli import QUERIES
 from iqloom.constants import CHUNK_SAMPLES
 from iqloom.plans import files_sql, link_sql, samples_sql, votes_sql
 from iqloom.sources.inputs import Inputs
+from iqloom.sources.schemas import INPUT_TABLES
 from iqloom.streaming import chunks, folder, monitor, votes
 from iqloom.streaming.job import Pace, StreamJob
 from tests import awkward
 from tests.feeds import run_in_pieces
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, write_folder, write_table
 
 SAMPLES, VOTES, LOG = "stream_samples", "chunk_votes", "transmissions"
 
@@ -28,7 +30,7 @@ SAMPLES, VOTES, LOG = "stream_samples", "chunk_votes", "transmissions"
             (chunks.start_chunk_features, [SAMPLES], "features", samples_sql.STREAM_CHUNK_FEATURES),
             (votes.start_chunk_decisions, [VOTES], "decisions", votes_sql.UPSERT_CHUNK_DECISIONS),
             (votes.start_status_board, [VOTES], "board", votes_sql.STREAM_STATUS_BOARD),
-            (votes.start_accuracy_windows, [VOTES, LOG], "windows", votes_sql.LIVE_ACCURACY_WINDOWS),
+            (votes.start_accuracy_windows, [VOTES, LOG], "accuracy", votes_sql.LIVE_ACCURACY_WINDOWS),
             (votes.start_metric_history, [VOTES], "history", link_sql.METRIC_HISTORY),
             (votes.start_vote_reports, [VOTES], "reports", link_sql.WRITE_REPORTS),
             (monitor.start_verifier, [SAMPLES, LOG, VOTES], "comparisons", link_sql.VERIFY_STREAM),
@@ -37,8 +39,9 @@ SAMPLES, VOTES, LOG = "stream_samples", "chunk_votes", "transmissions"
 )
 def test_order_restarts_and_crashes_change_nothing(spark, awkward_folder, tmp_path, start, feeds, table, sql):
     job = run_in_pieces(spark, start, awkward.tables(), feeds, tmp_path, crash_before=table)
-    expected = run_sql(awkward_folder, sql)
-    assert_same_rows(job.table(table).read().select(*expected.column_names).toArrow(), expected)
+    expected, stored = run_sql(awkward_folder, sql), job.table(table).read()
+    stored = chunks.whole_windows(stored) if table == "windows" else stored
+    assert_same_rows(stored.select(*expected.column_names).toArrow(), expected)
 
 
 def test_captures_are_completed_in_any_order_and_each_signal_ends_up_in_one_place(spark, awkward_folder, tmp_path):
@@ -87,8 +90,85 @@ def test_an_idle_job_stops_at_once(spark, tmp_path):
     assert not job.query.isActive and not job.table("board").exists()
 
 
+@pytest.mark.parametrize(
+    "name",
+    "watch_capture_folder chunk_stream_by_count chunk_stream_by_time stream_chunk_features verify_stream "
+    "metric_history write_reports upsert_chunk_decisions stream_status_board live_accuracy_windows".split(),
+)
+def test_feeds_without_files_give_an_empty_table(spark, tmp_path, name):
+    for table in INPUT_TABLES.keys() - {"schemes"}:
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert QUERIES[name](spark, str(tmp_path)).collect() == []
+
+
+def made_up_feed(spark, feed, first, end):
+    """Votes, one per chunk of 50 streams, or 500 samples per chunk of one stream."""
+    labels = ["'BPSK' rf_pred", "'QPSK' gb_pred", "'BPSK' svm_pred"]
+    columns = {
+        VOTES: ["id vote_id", "id % 50 stream_id", "id div 50 chunk_no", "timestamp_seconds(id) voted_at", *labels],
+        SAMPLES: ["1L stream_id", f"id div 500 * {CHUNK_SAMPLES} + id % 500 sample_idx", "float(id) i", "0F q"],
+    }
+    return spark.range(first, end).selectExpr(*columns[feed])
+
+
+def rows_read_by(spark, work) -> int:
+    """The rows that tasks take from files and shuffles during some work."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    stages = map(context.statusStore().lastStageAttempt, range(first_stage, context.dagScheduler().nextStageId()))
+    return sum(stage.inputRecords() + stage.shuffleReadRecords() for stage in stages)
+
+
+@pytest.mark.parametrize(
+    "start, feed",
+    [(votes.start_chunk_decisions, VOTES), (votes.start_status_board, VOTES), (chunks.start_chunking_by_count, SAMPLES)],
+)
+def test_a_small_batch_reads_no_more_after_a_long_history_than_after_a_short_one(spark, tmp_path, start, feed):
+    def cost_after(history: int) -> int:
+        def take_in():
+            start(Inputs(spark, tmp_path / str(history)), f"{tmp_path}/{history}/out").wait()
+
+        made_up_feed(spark, feed, 10, history).write.parquet(f"{tmp_path}/{history}/{feed}.parquet")
+        take_in()
+        made_up_feed(spark, feed, 0, 10).write.parquet(f"{tmp_path}/{history}/{feed}.parquet", "append")
+        return rows_read_by(spark, take_in)
+
+    short, long = cost_after(10_000), cost_after(2_000_000)
+    assert 10 <= short <= 200 and long <= short + 64
+
+
+def test_a_stuck_clock_makes_one_window_of_chunk_sized_rows_and_loses_no_sample(spark, tmp_path):
+    def land(samples):
+        timed = samples.selectExpr("1L stream_id", "id sample_idx", "timestamp_seconds(0) ts", "float(id) i", "0F q")
+        timed.write.parquet(f"{tmp_path}/stream_samples.parquet", "append")
+        return chunks.start_chunking_by_time(Inputs(spark, tmp_path), f"{tmp_path}/out").wait().table("windows")
+
+    land(spark.range(1, 1_000_000))
+    table = land(spark.range(1))
+    assert table.last_written().selectExpr("chunk_no", "size(i)").collect() == [(0, CHUNK_SAMPLES)]
+    [window] = chunks.whole_windows(table.read()).collect()
+    assert window.i == list(range(1_000_000))
+
+
+def test_a_restart_demodulates_the_samples_again_only_if_they_have_changed(spark, tmp_path):
+    tables = awkward.tables()
+    inputs = Inputs(spark, write_folder(tmp_path, tables))
+
+    def sweeps_after_a_start():
+        votes.start_metric_history(inputs, f"{tmp_path}/out").wait()
+        return (tmp_path / "out/sweeps/_table.json").read_text()
+
+    first = sweeps_after_a_start()
+    assert sweeps_after_a_start() == first
+    write_table(tmp_path / f"{SAMPLES}.parquet", SAMPLES, tables[SAMPLES][:50])
+    assert sweeps_after_a_start() != first
+
+
 def test_the_tables_of_another_job_are_not_taken_for_a_replay(spark, awkward_folder, tmp_path):
     inputs = Inputs(spark, awkward_folder)
-    votes.start_status_board(inputs, str(tmp_path)).wait()
+    feed = inputs.stream(VOTES, {})
+    StreamJob("other", feed, str(tmp_path), Pace(), lambda batch: batch.append("history", batch.rows)).wait()
     with pytest.raises(StreamingQueryException, match="written by another job"):
         votes.start_metric_history(inputs, str(tmp_path)).wait()

@@ -3,12 +3,14 @@
 import numpy as np
 import pytest
 
+from iqloom.functions.demodulation import Receiver
 from iqloom.functions.filters import root_raised_cosine
 from iqloom.operators.demodulation import demodulate_unsynchronised
+from iqloom.operators.link import sweep_chunks, symbol_chunks
 from iqloom.plans import captures_sql, demodulation
 from iqloom.sources.inputs import Inputs
 from tests.awkward import ALPHABETS
-from tests.support import modulate, noise, run_sql
+from tests.support import modulate, noise, run_sql, shape_pulses
 
 SCHEMA = "capture_id string, modulation_type string, i array<float>, q array<float>, truth array<int>"
 N_SYMBOLS = 3000
@@ -74,7 +76,21 @@ def test_every_intact_capture_is_demodulated_however_short_or_silent(spark, awkw
     assert all(row.bits and np.isfinite([row.frequency_hz, row.phase_rad]).all() for row in found)
 
 
-def test_recovery_beats_plain_decisions_on_recorded_captures(spark, recorded_folder):
+def test_a_filtering_receiver_sweeps_a_chunk_with_a_lost_packet(spark, catalogue):
+    truth, taps = np.random.default_rng(3).integers(4, size=2000).tolist(), root_raised_cosine()
+    sent = enumerate(shape_pulses("QPSK", truth, taps, offset=5, differential=True).tolist())
+    rows = [(1, 480_000 + place, z.real, z.imag) for place, z in sent if place not in range(4000, 4032)]
+    samples = spark.createDataFrame(rows, "stream_id long, sample_idx long, i float, q float")
+    logged = "stream_id long, chunk_no long, modulation_type string, snr_db double, truth array<int>"
+    log = spark.createDataFrame([(1, 1, "QPSK", None, truth)], logged)
+    receiver = Receiver(catalogue, taps=taps, offset=5, differential=True)
+    bpsk, qpsk, _ = sweep_chunks(symbol_chunks(samples, log, receiver), receiver).first().sweep
+    assert 0 < qpsk.ber < 0.006 and bpsk.ber > 0.4
+
+
+@pytest.mark.parametrize("tables", ["recorded_folder", "large_recorded_folder"])
+def test_recovery_beats_plain_decisions_on_recorded_captures(spark, request, tables):
+    recorded_folder = request.getfixturevalue(tables)
     plain = demodulation.error_rates(spark, recorded_folder).selectExpr("capture_id", "ber AS plain")
     both = demodulation.demodulate_unsynchronised(spark, recorded_folder).join(plain, "capture_id")
     assert both.where("ber > plain + 0.02").isEmpty()
