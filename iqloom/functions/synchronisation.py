@@ -61,8 +61,11 @@ def recover_timing(i: ColumnLike, q: ColumnLike, taps: tuple[float, ...] = MATCH
         clock = (places - delay) / step
         ticks = np.arange(max(1, int(clock[-1] + 0.5 / step) + 1))
         instants = np.rint(np.interp(ticks, clock, places)).astype(int)
-        gain = np.sqrt(_smooth(power[instants], GAIN_SPAN))
-        symbols = filtered[instants] / np.where(gain > 0, gain, 1.0)
+        # A symbol that the recording cuts short fills only a share of the filter, and is scaled up to match.
+        share = filter_ahead(np.ones(len(i)), np.square(taps) / np.square(taps).sum())[instants]
+        received = filtered[instants] / np.maximum(share, 1 / step)
+        gain = np.sqrt(_smooth(np.abs(received) ** 2, GAIN_SPAN))
+        symbols = received / np.where(gain > 0, gain, 1.0)
         return instants[0], symbols.real.copy(), symbols.imag.copy()
 
     return follow_symbol_clock(i, q)
