@@ -11,8 +11,10 @@ from iqloom.llm.corpus import read_table
 from iqloom.llm.decontamination import find_leaks, split_questions
 from iqloom.llm.language import UNDETERMINED, fit_language_profiles, identify_languages
 from iqloom.llm.near_duplicates import drop_near_duplicates
-from iqloom.llm.queries import packing_layout
+from iqloom.llm.packing import cut_into_pieces, pack_pieces
+from iqloom.llm.queries import END_ID, PACKING_VOCABULARY, SEQUENCE_TOKENS
 from iqloom.llm.secret_scan import redact_secrets
+from iqloom.llm.tokens import tokenizer_file
 from iqloom.sources.workspace import new_run_folder
 
 # Below this score, three quarters of a document's frequent n-grams are foreign to every known language.
@@ -49,8 +51,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of every row a place in a sequence of 1,024 tokens. A null or empty text is one end mark."""
-    return packing_layout(docs)
+    """The token `ids` of each piece of every row, with their checksum and their place in a sequence of 1,024.
+
+    A null or empty text is one end mark. `assemble_sequences` turns the result into one row per sequence.
+    """
+    pieces = cut_into_pieces(docs, tokenizer_file(PACKING_VOCABULARY), SEQUENCE_TOKENS, END_ID)
+    return pack_pieces(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -31,12 +31,8 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 1,024 tokens."""
-    return packing_layout(read_table(spark, folder, "documents"))
-
-
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """The packing of some documents, with a checksum in place of each piece's ids."""
+    """Where each piece of each document lies in training sequences of 1,024 tokens, with a checksum of its ids."""
+    documents = read_table(spark, folder, "documents")
     pieces = cut_into_pieces(documents, tokenizer_file(PACKING_VOCABULARY), SEQUENCE_TOKENS, END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
