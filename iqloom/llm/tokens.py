@@ -2,13 +2,15 @@
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterator
-from itertools import product
+from itertools import chain, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from iqloom.llm.batches import bounds_and_bytes, bounds_of, from_bytes, ranges, slices
@@ -22,7 +24,7 @@ SHARED_BYTES = 32 << 20
 LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 
 # A tokenizer is used word by word only if that changes the ids of no sequence of three of these.
-PROBES = ("the", "Été", " ", "  ", "\n", ".", ", ", "'s", "42", "語")
+PROBES = ("the", "Été", " ", "  ", "\n", ".", ", ", "_", "'s", "42", "語")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -43,9 +45,15 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.end_id = end_id
-        self.spelling = {ord(letter): self._model_input(letter) for letter in LATIN_LETTERS}
-        self.spelling[ord(" ")] = self._model_input(" a").removesuffix("a")
-        self.by_word = self._words_stand_alone()
+        # What each Latin-1 letter, and a space before a word, have become when they reach the model.
+        spelling = {letter: self._model_input(letter) for letter in LATIN_LETTERS}
+        spelling[" "] = self._model_input(" a").removesuffix("a")
+        self.spelling = pa.array([spelling.get(chr(code), "") for code in range(256)])
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        signs = set(string.punctuation).difference(*(token.content for token in added))
+        self.ends_word = bytes(chr(byte) in signs for byte in range(256))
+        stay_whole = all(not (token.lstrip or token.rstrip or re.search(r"^\w|\s", token.content)) for token in added)
+        self.by_word = stay_whole and self._passes_probes()
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one stretch of the texts after the other: the bounds of each text's ids, and those ids."""
@@ -57,30 +65,36 @@ class Encoder:
         return bounds_of(list(map(len, ids))), np.concatenate(ids)
 
     def _encode_words(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        words, text_bounds = zip(*map(_cut_at_word_ends, slices(texts)))
+        words, text_bounds = zip(*map(self._cut_at_word_ends, slices(texts)))
         encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        id_bounds, ids = self._encode_distinct(encoded.dictionary)
-        id_counts, end_code = np.diff(id_bounds), len(encoded.dictionary)
+        id_starts, id_counts, ids = self._encode_distinct(encoded.dictionary)
         all_codes = np.split(encoded.indices.to_numpy(), np.cumsum(list(map(len, words))))
         for codes, bounds in zip(all_codes, text_bounds):
-            codes = np.insert(codes, bounds[1:], end_code).astype(np.intp)
+            codes = np.insert(codes, bounds[1:], len(encoded.dictionary)).astype(np.intp)
             counts = id_counts[codes]
-            yield bounds_of(counts)[bounds + np.arange(len(bounds))], ids.take(ranges(id_bounds[codes], counts))
-
-    def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bounds and ids of each word, and last of the end mark. Plain words go straight to the model."""
-        is_plain, tokenize = re.compile(f" ?[{LATIN_LETTERS}]+").fullmatch, self.tokenizer.model.tokenize
-        bounds, ids = array("q", [0]), array("I")
-        for some in slices(words):
-            for word in some.to_numpy(zero_copy_only=False):
-                if is_plain(word):
-                    ids.fromlist([token.id for token in tokenize(word.translate(self.spelling))])
-                else:
-                    ids.fromlist(self._ids(word))
-                bounds.append(len(ids))
-        ids.append(self.end_id)
-        bounds.append(len(ids))
-        return np.asarray(bounds), np.asarray(ids, ID_TYPE)
+            yield bounds_of(counts)[bounds + np.arange(len(bounds))], ids.take(ranges(id_starts[codes], counts))
+
+    def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each word's ids start in a pool, how many they are, and the pool. The end mark is the last word.
+
+        Words of Latin letters go straight to the model, which is several times quicker than the whole tokenizer.
+        """
+        is_plain = pc.match_substring_regex(words, f"^ ?[{LATIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        spelt = self._spell(words.filter(is_plain)).dictionary_encode()
+        inputs = chain.from_iterable(some.to_numpy(zero_copy_only=False) for some in slices(spelt.dictionary))
+        plain = ([token.id for token in tokens] for tokens in map(self.tokenizer.model.tokenize, inputs))
+        counts, ids = array("q"), array("I")
+        for own in chain(plain, map(self._ids, words.filter(~is_plain).to_pylist()), [[self.end_id]]):
+            counts.append(len(own))
+            ids.fromlist(own)
+        entries = np.cumsum(np.append(~is_plain, True)) + (len(spelt.dictionary) - 1)
+        entries[:-1][is_plain] = spelt.indices
+        return bounds_of(counts)[entries], np.asarray(counts)[entries], np.asarray(ids, ID_TYPE)
+
+    def _spell(self, words: pa.Array) -> pa.Array:
+        letters = bounds_and_bytes(words)[1].tobytes().decode().encode("latin-1")
+        bounds, spelt = bounds_and_bytes(self.spelling.take(np.frombuffer(letters, np.uint8)))
+        return from_bytes(bounds[bounds_of(pc.utf8_length(words).to_numpy())], spelt, pa.string())
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -90,28 +104,35 @@ class Encoder:
         text = text if normalizer is None else normalizer.normalize_str(text)
         return text if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(text))
 
-    def _words_stand_alone(self) -> bool:
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        if any(token.lstrip or token.rstrip or not re.fullmatch(r"[<\[][^\s.,]+", token.content) for token in added):
-            return False
+    def _passes_probes(self) -> bool:
         probes = pa.array(["".join(parts) for parts in product(PROBES, repeat=3)])
         return np.array_equal(next(self._encode_words(probes))[1], self._encode_whole(probes)[1])
 
-
-def _cut_at_word_ends(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut the texts before white space that follows a visible character, and between a letter and `.` or `,`.
-
-    Returns the parts, and the bounds of each text's parts. Where the bytes leave doubt there is no cut.
-    """
-    bounds, data = bounds_and_bytes(texts)
-    padded = np.concatenate((np.zeros(3, np.uint8), data, np.zeros(1, np.uint8)))
-    here, last, second_last, third_last = padded[3:], padded[2:-1], padded[1:-2], padded[:-3]
-    # In UTF-8, white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
-    after_visible = (last > 0x20) & (second_last != 0xC2) & (third_last - 0xE1 > 2)
-    # C3 starts the Latin-1 letters, and the two signs × (C3 97) and ÷ (C3 B7).
-    after_letter = ((last | 0x20) - ord("a") < 26) | ((second_last == 0xC3) & ((last | 0x20) != 0xB7))
-    is_cut = after_visible & ((here == ord(" ")) | (here == ord("\n")))
-    is_cut |= after_letter & ((here == ord(".")) | (here == ord(",")))
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return from_bytes(cuts, data, pa.string()), np.searchsorted(cuts, bounds)
+    def _cut_at_word_ends(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The parts of all texts, and the bounds of each text's parts.
+
+        Cuts come before white space that follows a visible character, between a letter and punctuation, and
+        between a single line break and a letter. Where the bytes leave doubt there is none.
+        """
+        bounds, data = bounds_and_bytes(texts)
+        padded = np.concatenate((np.zeros(3, np.uint8), data, np.zeros(2, np.uint8)))
+        following, here, last, second_last, third_last = (padded[back:][: len(data) + 1] for back in (4, 3, 2, 1, 0))
+        # In UTF-8, white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
+        after_visible = (last > 0x20) & (second_last != 0xC2) & (third_last - 0xE1 > 2)
+        line_ends = after_visible & (here == ord("\n"))
+        is_cut = line_ends | after_visible & (here == ord(" "))
+        is_cut[1:] |= line_ends[:-1] & (_is_ascii_letter(here) | _is_latin_letter(here, following))[1:]
+        after_letter = _is_ascii_letter(last) | _is_latin_letter(second_last, last)
+        is_cut |= after_letter & np.frombuffer(here.tobytes().translate(self.ends_word), bool)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return from_bytes(cuts, data, pa.string()), np.searchsorted(cuts, bounds)
+
+
+def _is_ascii_letter(byte: np.ndarray) -> np.ndarray:
+    return (byte | 0x20) - ord("a") < 26
+
+
+def _is_latin_letter(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """In UTF-8, C3 starts the letters of Latin-1, and the two signs × (C3 97) and ÷ (C3 B7)."""
+    return (first == 0xC3) & ((second | 0x20) != 0xB7)
