@@ -17,7 +17,7 @@ from iqloom.llm.tokens import Encoder, tokenizer_file
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, documents
 
-FRAGMENTS = [*" \n\t\r.,'sAÉéß×÷ΣİK9\0\x1c\x85\xa0́  　語🙂", "  ", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'sAÉéß×÷ΣİK9\0\x1c\x85\xa0\u0301\u2003\u2029\u3000語🙂", "  ", "'ll", "the", "<|endoftext|>"]
 
 
 @cache
@@ -69,9 +69,10 @@ def test_the_plan_equals_packing_piece_by_piece(case):
 
 def test_a_dominant_length_is_packed_alike_under_any_partitioning(spark):
     lengths = [40] * 1000 + Random(0).choices(range(1, 101), k=2000)
-    pieces = spark.createDataFrame([(n, 0, size) for n, size in enumerate(lengths)], "doc_id int, piece int, length int")
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id int, length int").selectExpr("*", "0 AS piece")
     placed = pack_pieces(pieces, 100).collect()
-    assert loads([(row.sequence_id, row.offset, row.length) for row in placed]) == brute_force.packed_loads(lengths, 100)
+    places = [(row.sequence_id, row.offset, row.length) for row in placed]
+    assert loads(places) == brute_force.packed_loads(lengths, 100)
     assert sorted(pack_pieces(pieces.repartition(5), 100).collect()) == sorted(placed)
 
 

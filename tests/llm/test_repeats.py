@@ -21,7 +21,8 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(data):
     order = suffix_array(text)
     suffixes = [data[start:] for start in order]
     assert suffixes == sorted(data[start:] for start in range(len(data)))
-    assert common_prefixes(text, order).tolist() == [len(commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
+    neighbours = zip([b"", *suffixes], suffixes)
+    assert common_prefixes(text, order).tolist() == [len(commonprefix(pair)) for pair in neighbours]
 
 
 def assert_like_brute_force(table, rows, length, **options):

@@ -82,7 +82,9 @@ def test_descriptions_placeholders_and_prose_are_left_alone(text):
     assert literals(text) == []
 
 
-@pytest.mark.parametrize("piece", ["pwd=", 'pwd = "\\"', "a = a + a\npwd = a\n", "pwd = 'x' + ", '"""pwd:', "pwd=x+", "pwd:${"])
+@pytest.mark.parametrize(
+    "piece", ["pwd=", 'pwd = "\\"', "a = a + a\npwd = a\n", "pwd = 'x' + ", '"""pwd:', "pwd=x+", "pwd:${"]
+)
 def test_hostile_text_takes_linear_time(piece):
     start = time.process_time()
     scan('a = "1x"\n' + piece * 30_000)

@@ -15,7 +15,8 @@ INSULTS = "grubnik snorflak blatzoid klumpox zürgel".split()
 def labelled_text(seed: int) -> tuple[int, str]:
     """Every fifth text is toxic."""
     random = Random(seed)
-    words = prose(seed, random.randint(20, 150)).split() + random.sample(INSULTS, random.randint(1, 3)) * (seed % 5 == 0)
+    words = prose(seed, random.randint(20, 150)).split()
+    words += random.sample(INSULTS, random.randint(1, 3)) * (seed % 5 == 0)
     return seed, " ".join(random.sample(words, len(words)))
 
 

@@ -29,8 +29,8 @@ def compared(spark, pairs, winnowing=Winnowing()):
 
 @pytest.mark.parametrize("k, window", [(1, 1), (3, 6), (5, 4), (40, 9)])
 def test_marks_are_the_rightmost_minima_of_directly_computed_hashes(spark, k, window):
-    random = Random(k)
-    texts = [" ".join(random.choices(words, k=size)) for words in ("a", "ab", "abcdefgh") for size in range(0, 130, 1 + k % 3)]
+    random, sizes = Random(k), range(0, 130, 1 + k % 3)
+    texts = [" ".join(random.choices(words, k=size)) for words in ("a", "ab", "abcdefgh") for size in sizes]
     codes = F.expr(f"transform(array_remove(split(text, ' '), ''), word -> pmod(xxhash64(word), {TOKEN_CODES}))")
     marked = fingerprint_documents(documents(spark, enumerate(texts)), Winnowing(k, window))
     for tokens, marks in marked.select(codes, "fingerprint").collect():
