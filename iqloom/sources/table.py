@@ -21,7 +21,8 @@ WRITE_OPTIONS = {
     "parquet": {"parquet.page.size.row.check.min": 8},
 }
 
-RECORD = "_table.json"
+# The record is written to two files in turn, so the latest is intact even where overwriting isn't atomic.
+_RECORDS = "_table-[01].json"
 _REMOVED = "_removed"
 
 
@@ -29,10 +30,11 @@ class Table:
     """A stored result at a fixed path, for one writer at a time.
 
     Its files are named `rows-VERSION-PART`, where the version counts the writes since the last `replace`. A write
-    goes to a hidden folder first, takes effect when the table's record names that folder, and then moves its files
+    goes to a hidden folder first, takes effect when the table's record names its files, and then moves them
     into place. If it stops in between, the next use of the table finishes the moves.
 
     `batch` is a streaming job's id and the number of its micro-batch. A batch that was written isn't written again.
+    A stream's tables may be read while it runs: readers leave the moves to the job, and see only whole batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, batch: tuple[str, int] | None = None):
@@ -41,7 +43,7 @@ class Table:
         self.batch = batch
 
     def exists(self) -> bool:
-        return filesystem.exists(self.spark, f"{self.path}/{RECORD}")
+        return bool(filesystem.matches(self.spark, self.path, _RECORDS))
 
     def properties(self) -> dict:
         """What the writer recorded about the table, such as its feature profile."""
@@ -63,9 +65,10 @@ class Table:
         holds one copy however often a job runs. Other files in it aren't touched.
         """
         record = _describe(rows, file_format, partition_by, (), properties, version=0)
-        if self.exists() and (stored := _layout(self._record())) != _layout(record):
-            raise ValueError(f"{self.path} has the format and partitions {stored}, not {_layout(record)}")
-        self._publish(rows, record)
+        earlier = self._record() if self.exists() else None
+        if earlier and _layout(earlier) != _layout(record):
+            raise ValueError(f"{self.path} has the format and partitions {_layout(earlier)}, not {_layout(record)}")
+        self._publish(rows, record, earlier)
         return self._load(record)
 
     def append(self, rows: DataFrame, properties: Mapping | None = None) -> None:
@@ -82,6 +85,9 @@ class Table:
     def read(self) -> DataFrame:
         record = self._record()
         rows, key = self._load(record), record["key"]
+        if record["batch"]:
+            unfinished = record["version"] + (not self._is_staged(record))
+            rows = rows.where(F.col("_metadata.file_name") < _file_prefix(unfinished))
         if key and record["version"]:
             # The first version is often most of the table. While the changes are few, it isn't shuffled.
             changes = rows.where(~_in_version(0)).withColumn("_file", F.col("_metadata.file_name"))
@@ -98,7 +104,7 @@ class Table:
 
     def _extend(self, rows: DataFrame, key: Sequence[str], properties: Mapping | None) -> None:
         if not self.exists():
-            return self._publish(rows, _describe(rows, "parquet", (), key, properties, version=0))
+            return self._publish(rows, _describe(rows, "parquet", (), key, properties, version=0), None)
         earlier = self._record()
         if self.batch:
             writer, written = earlier["batch"] or (None, None)
@@ -109,9 +115,9 @@ class Table:
         record = _describe(rows, *_layout(earlier), key, properties or earlier["properties"], earlier["version"] + 1)
         if _columns(earlier) != _columns(record):
             raise ValueError(f"{self.path} has the columns {_columns(earlier)}, not {_columns(record)}")
-        return self._publish(rows, record)
+        return self._publish(rows, record, earlier)
 
-    def _publish(self, rows: DataFrame, record: dict) -> None:
+    def _publish(self, rows: DataFrame, record: dict, earlier: dict | None) -> None:
         file_format, partition_by = _layout(record)
 
         def stage(table: DataFrame, folder: str, columns: Sequence[str]) -> list[str]:
@@ -133,24 +139,31 @@ class Table:
                 for number, name in enumerate(surplus):
                     moves[name] = f"{staging}/blank-{number}"
                     filesystem.write_bytes(self.spark, f"{self.path}/{moves[name]}", content)
-            record = {**record, "batch": self.batch, "staging": staging, "moves": moves}
+            serial = earlier["serial"] + 1 if earlier else 0
+            record = {**record, "serial": serial, "batch": self.batch, "moves": moves}
             self._commit(record)
             self._finish(record)
 
     def _commit(self, record: dict) -> None:
-        filesystem.write_bytes(self.spark, f"{self.path}/{RECORD}", json.dumps(record).encode(), overwrite=True)
+        path = f"{self.path}/_table-{record['serial'] % 2}.json"
+        filesystem.write_bytes(self.spark, path, json.dumps(record).encode(), overwrite=True)
+
+    def _is_staged(self, record: dict) -> bool:
+        """Files are moved in order, so the last one tells whether any is left."""
+        return any(filesystem.exists(self.spark, f"{self.path}/{last}") for last in [*record["moves"].values()][-1:])
 
     def _finish(self, record: dict) -> None:
-        if filesystem.exists(self.spark, f"{self.path}/{record['staging']}"):
-            for name, staged in record["moves"].items():
-                if filesystem.exists(self.spark, f"{self.path}/{staged}"):
-                    filesystem.move(self.spark, f"{self.path}/{staged}", f"{self.path}/{name}", overwrite=True)
+        for name, staged in record["moves"].items():
+            if filesystem.exists(self.spark, f"{self.path}/{staged}"):
+                filesystem.move(self.spark, f"{self.path}/{staged}", f"{self.path}/{name}", overwrite=True)
 
     def _record(self) -> dict:
-        if not self.exists():
+        if not (names := filesystem.matches(self.spark, self.path, _RECORDS)):
             raise FileNotFoundError(f"nothing has been published at {self.path}")
-        record = json.loads(filesystem.read_bytes(self.spark, f"{self.path}/{RECORD}"))
-        self._finish(record)
+        records = (json.loads(filesystem.read_bytes(self.spark, f"{self.path}/{name}")) for name in names)
+        record = max(records, key=lambda stored: stored["serial"])
+        if (self.batch or not record["batch"]) and self._is_staged(record):
+            self._finish(record)
         return record
 
     def _load(self, record: dict) -> DataFrame:

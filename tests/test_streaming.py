@@ -123,7 +123,11 @@ def rows_read_by(spark, work) -> int:
 
 @pytest.mark.parametrize(
     "start, feed",
-    [(votes.start_chunk_decisions, VOTES), (votes.start_status_board, VOTES), (chunks.start_chunking_by_count, SAMPLES)],
+    [
+        (votes.start_chunk_decisions, VOTES),
+        (votes.start_status_board, VOTES),
+        (chunks.start_chunking_by_count, SAMPLES),
+    ],
 )
 def test_a_small_batch_reads_no_more_after_a_long_history_than_after_a_short_one(spark, tmp_path, start, feed):
     def cost_after(history: int) -> int:
@@ -158,7 +162,7 @@ def test_a_restart_demodulates_the_samples_again_only_if_they_have_changed(spark
 
     def sweeps_after_a_start():
         votes.start_metric_history(inputs, f"{tmp_path}/out").wait()
-        return (tmp_path / "out/sweeps/_table.json").read_text()
+        return {path.read_text() for path in tmp_path.glob("out/sweeps/_table-?.json")}
 
     first = sweeps_after_a_start()
     assert sweeps_after_a_start() == first
