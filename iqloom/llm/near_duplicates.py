@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from iqloom.llm import minhash
 from iqloom.llm.batches import as_lists, bounds_of
 from iqloom.llm.components import connected_components, smallest_reachable
-from iqloom.llm.frames import text_udf, with_fields, with_group_totals
+from iqloom.llm.frames import text_udf, whole_text, with_fields, with_group_totals
 from iqloom.operators.joins import broadcast_if_few
 from iqloom.sources.workspace import materialize
 
@@ -54,10 +54,10 @@ def near_duplicate_components(documents: DataFrame, likeness: Likeness = Likenes
     share an id each get a row, and links of their different texts may meet in that id. Other columns are
     ignored, and no rows give no rows.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     sketches = materialize(with_fields(texts, _sketch(texts, likeness)).drop("text"))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    originals = sketches.where(linkable).groupBy("digest")
+    originals = sketches.where(linkable).groupBy("digest", "n_shingles")
     originals = materialize(originals.agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
     roots = connected_components(_confirmed_links(originals, texts, likeness))
     components = originals.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
@@ -90,28 +90,23 @@ def _sketch(texts: DataFrame, likeness: Likeness) -> Column:
     return sketch("text")
 
 
-def _confirmed_links(originals: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    buckets = originals.select("node", F.explode("bands").alias("bucket"))
+def _confirmed_links(originals: DataFrame, all_texts: DataFrame, likeness: Likeness) -> DataFrame:
+    buckets = originals.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     totals = [F.count("*").alias("size"), F.min("node").alias("circle")]
     shared = with_group_totals(buckets, "bucket", totals, spread_by="node", having="size > 1")
-    candidates = shared.groupBy("node").agg(F.collect_set("circle").alias("circles"), F.sum("size").alias("company"))
-    sets = materialize(_with_sets(materialize(candidates), texts, likeness))
-    within_blocks = materialize(_compare(_blocks_with_pivot(sets, likeness), sets, likeness))
+    memberships = F.collect_set("circle").alias("circles"), F.sum("size").alias("company")
+    candidates = materialize(shared.groupBy("node", "n_shingles").agg(*memberships))
+    texts = _texts_of(candidates, all_texts.toDF("node", "text"))
+    within_blocks = materialize(_compare(_blocks_with_pivot(candidates, likeness), texts, likeness))
     split = within_blocks.where("split")
     if not split.count():
         return within_blocks
-    return within_blocks.union(_compare(_tiles_of_stragglers(split, sets, likeness), sets, likeness))
+    texts = _texts_of(split, texts)
+    return within_blocks.union(_compare(_tiles_of_stragglers(split, texts, likeness), texts, likeness))
 
 
-def _with_sets(candidates: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    @text_udf("array<long>")
-    def shingles(some: pa.Array) -> pa.Array:
-        sets = minhash.shingle_sets(some, likeness.shingle_words)
-        return as_lists(bounds_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
-
-    wanted = texts.toDF("node", "text").join(broadcast_if_few(candidates.select("node")), "node", "left_semi")
-    sets = wanted.select("node", shingles("text").alias("shingles")).withColumn("n_shingles", F.size("shingles"))
-    return sets.join(candidates, "node")
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    return materialize(texts.join(broadcast_if_few(nodes.select("node")), "node", "left_semi"))
 
 
 def _block_count(likeness: Likeness, counted: str = "true") -> Column:
@@ -121,9 +116,9 @@ def _block_count(likeness: Likeness, counted: str = "true") -> Column:
     return F.least(documents, F.ceil(needed))
 
 
-def _blocks_with_pivot(sets: DataFrame, likeness: Likeness) -> DataFrame:
+def _blocks_with_pivot(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """Seat every member in one block of its circle, and the pivot in each."""
-    members = sets.select("node", "company", "n_shingles", F.explode("circles").alias("circle"))
+    members = candidates.select("node", "company", "n_shingles", F.explode("circles").alias("circle"))
     pivot = F.max_by("node", F.struct("company", F.bitwise_not("node")))
     totals = [_block_count(likeness).alias("blocks"), pivot.alias("pivot")]
     seats = with_group_totals(members, "circle", totals, spread_by="node").selectExpr(
@@ -134,10 +129,15 @@ def _blocks_with_pivot(sets: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _tiles_of_stragglers(split: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+def _tiles_of_stragglers(split: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Seat each block of the members that didn't reach the pivot opposite each block of their whole circle."""
-    involved = sets.join(split.select("node"), "node", "left_semi")
-    held = involved.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
+
+    @text_udf("array<long>")
+    def shingles(some: pa.Array) -> pa.Array:
+        sets = minhash.shingle_sets(some, likeness.shingle_words)
+        return as_lists(bounds_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
+
+    held = texts.select("node", F.explode(shingles("text")).alias("shingle"))
     holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
     own = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("own"))
     can_link = 100 * (F.col("n_shingles") - F.coalesce("own", F.lit(0))) >= likeness.percent * F.col("n_shingles")
@@ -152,24 +152,25 @@ def _tiles_of_stragglers(split: DataFrame, sets: DataFrame, likeness: Likeness)
     return grid.selectExpr("circle", "pivot", "split", "node", seats)
 
 
-def _compare(seating: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+def _compare(seating: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Compare, in each tile, the members that ask with those that answer.
 
     Each member gets the `root` of what it reaches there: the pivot if possible, and else the smallest id.
     """
 
     def link_tile(tile: pa.Table) -> pa.Table:
-        nodes, sizes = tile["node"].to_numpy(), tile["n_shingles"].to_numpy()
-        shingles = np.split(tile["shingles"].combine_chunks().flatten().to_numpy(), np.cumsum(sizes))[:-1]
+        shingles = minhash.shingle_sets(tile["text"].combine_chunks(), likeness.shingle_words)
+        nodes, sizes = tile["node"].to_numpy(), np.array(list(map(len, shingles)))
         left, right = np.flatnonzero(tile["asks"].to_numpy()), np.flatnonzero(tile["answers"].to_numpy())
         common = minhash.intersection_sizes(shingles, left, right)
         rows, columns = np.nonzero(100 * common >= likeness.percent * (sizes[left, None] + sizes[right] - common))
         preferred = np.lexsort((nodes, nodes != tile["pivot"].to_numpy()))
         place = np.argsort(preferred)
         roots = preferred[smallest_reachable(len(nodes), place[left[rows]], place[right[columns]])[place]]
-        return tile.select(["circle", "pivot", "split", "node", "n_shingles"]).append_column("root", [nodes[roots]])
+        seated = tile.select(["circle", "pivot", "split", "node"])
+        return seated.append_column("n_shingles", [sizes]).append_column("root", [nodes[roots]])
 
-    with_sets = seating.join(sets.select("node", F.col("n_shingles").cast("long"), "shingles"), "node")
-    tiles = with_sets.select("*", F.inline("seats")).drop("seats").groupBy("circle", "tile")
+    # Texts travel in place of their sets, which are twice as large once compressed.
+    tiles = seating.join(texts, "node").select("*", F.inline("seats")).drop("seats").groupBy("circle", "tile")
     members = "circle long, pivot long, split boolean, node long, n_shingles long, root long"
     return tiles.applyInArrow(link_tile, members)
