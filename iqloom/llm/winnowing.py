@@ -19,7 +19,7 @@ BASE = 2_097_143
 TOKEN_CODES = 2**22
 
 # Hashes are rolled in stretches of this many, because each step copies the stretch so far.
-STRETCH = 32
+STRETCH = 16
 
 # A word, or a single character of the scripts that don't space their words: Thai and Lao, kana and Han.
 UNSPACED = r"\u0e00-\u0eff\u3040-\u9fff"
@@ -47,36 +47,35 @@ class Winnowing:
 
     def rolling_hashes(self, codes: Column) -> Column:
         """The hash of each k-gram of token codes. Each takes one token out of the hash before it, and one in."""
-        count = F.greatest(F.size(codes) - self.k + 1, F.least(F.size(codes), F.lit(1)))
-        oldest_weight = pow(BASE, self.k, MODULUS)
+        count = _runs(codes, self.k)
+        removal = MODULUS - pow(BASE, self.k, MODULUS)
+        changes = F.zip_with(codes, _after(codes, self.k), lambda leaving, entering: leaving * removal + entering)
 
-        def roll(hashes: Column, position: Column) -> Column:
-            shifted = F.element_at(hashes, -1) * BASE - codes[position - 1] * oldest_weight
-            return F.concat(hashes, F.array(F.pmod(shifted + codes[position + (self.k - 1)], F.lit(MODULUS))))
+        def stretch(start: Column, known_changes: Column) -> Column:
+            def roll(hashes: Column, at: Column) -> Column:
+                return F.array_append(hashes, (F.element_at(hashes, -1) * BASE + known_changes[at]) % MODULUS)
 
-        def stretch(start: Column) -> Column:
-            gram = F.slice(codes, start + 1, self.k)
-            first = F.aggregate(gram, F.lit(0).cast("long"), lambda value, code: (value * BASE + code) % MODULUS)
-            return F.aggregate(_range(start + 1, F.least(start + STRETCH, count)), F.array(first), roll)
+            gram = _range(start, F.least(start + self.k, F.size(codes)))
+            first = F.aggregate(gram, F.lit(0).cast("long"), lambda value, at: (value * BASE + codes[at]) % MODULUS)
+            return F.aggregate(_range(start, F.least(start + STRETCH, count) - 1), F.array(first), roll)
 
-        return F.flatten(F.transform(_range(F.lit(0), count, STRETCH), stretch))
+        starts = _range(F.lit(0), count, STRETCH)
+        return _let(changes, lambda known: F.flatten(F.transform(starts, lambda start: stretch(start, known))))
 
     def select(self, hashes: Column) -> Column:
-        """The rightmost minimum of each window of hashes, each position once."""
+        """The rightmost minimum of each window of hashes, each position once.
 
-        def marks(backwards: Column) -> Column:
-            count = F.size(backwards)
-            windows = F.greatest(count - self.window + 1, F.least(count, F.lit(1)))
-
-            # Read backwards, the first minimum of a window is its rightmost.
-            def chosen(skipped: Column) -> Column:
-                window = F.slice(backwards, skipped + 1, self.window)
-                return count - skipped - F.array_position(window, F.array_min(window)).cast("int")
+        The winners of two overlapping windows give that of one up to twice as wide, so few passes are needed.
+        """
 
-            positions = F.reverse(F.array_distinct(F.transform(_range(F.lit(0), windows), chosen)))
-            return F.transform(positions, lambda at: F.struct(hashes[at].alias("hash"), at.alias("position")))
+        def winner(left: Column, right: Column) -> Column:
+            return F.when(hashes[right] <= hashes[left], right).otherwise(left)
 
-        return _let(F.reverse(hashes), marks)
+        winners, width = _range(F.lit(0), F.size(hashes)), 1
+        while step := min(width, self.window - width):
+            winners, width = _let(winners, lambda known: F.zip_with(known, _after(known, step), winner)), width + step
+        positions = F.array_distinct(F.slice(winners, 1, _runs(hashes, self.window)))
+        return F.transform(positions, lambda at: F.struct(hashes[at].alias("hash"), at.alias("position")))
 
 
 def fingerprint_documents(
@@ -120,5 +119,15 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def _runs(values: Column, length: int) -> Column:
+    """How many runs of that length the values have. Too few make one, and none make none."""
+    return F.greatest(F.size(values) - length + 1, F.least(F.size(values), F.lit(1)))
+
+
+def _after(values: Column, skipped: int) -> Column:
+    """All but the first values. Beside lambdas, `slice` copies its whole input, so it never runs per element."""
+    return F.slice(values, skipped + 1, F.size(values))
+
+
 def _range(start: Column, end: Column, step: int = 1) -> Column:
     return F.when(start < end, F.sequence(start, end - 1, F.lit(step))).otherwise(F.array().cast("array<int>"))
