@@ -10,6 +10,14 @@ from iqloom.llm.batches import bounds_of, owners
 Weights = dict[str, np.ndarray]
 
 
+class Example(NamedTuple):
+    """A sequence to learn from, with a label and an importance for each row of its inputs."""
+
+    inputs: np.ndarray
+    labels: np.ndarray
+    importance: np.ndarray
+
+
 class _Schedule(NamedTuple):
     """Sequences packed by time step, longest first, so that none is padded.
 
@@ -59,12 +67,14 @@ def predict(weights: Weights, inputs: np.ndarray, lengths: np.ndarray) -> np.nda
     return _combine(weights, votes, schedule)
 
 
-def gradients(weights: Weights, inputs: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> Weights:
-    """The gradient of the mean cross-entropy, by back-propagation through time."""
+def gradients(
+    weights: Weights, inputs: np.ndarray, lengths: np.ndarray, labels: np.ndarray, importance: np.ndarray
+) -> Weights:
+    """The gradient of the cross-entropy, averaged by each row's `importance`, by back-propagation through time."""
     schedule, embedded = _Schedule.of(lengths), _embed(weights, inputs)
     trace = zip(*_recur(weights, embedded, schedule))
     states, earlier_states, earlier_cells, squashed, gates = (np.concatenate(part, axis=1) for part in trace)
-    errors = (_combine(weights, (states @ weights["read"])[..., 0], schedule) - labels) / len(labels)
+    errors = (_combine(weights, (states @ weights["read"])[..., 0], schedule) - labels) * importance / importance.sum()
     read_errors = errors.astype(states.dtype)[schedule.rows, None]
 
     enter, forget, show, proposal = np.split(gates, 4, axis=2)
@@ -103,18 +113,16 @@ def gradients(weights: Weights, inputs: np.ndarray, lengths: np.ndarray, labels:
     }
 
 
-def fit(
-    sequences: list[np.ndarray], labels: list[np.ndarray], hidden: int, steps: int, random: np.random.Generator
-) -> Weights:
+def fit(examples: list[Example], hidden: int, steps: int, random: np.random.Generator) -> Weights:
     """Train by Adam with weight decay on 24 sequences a step, at a learning rate that falls to zero."""
-    weights = initial_weights(sequences[0].shape[1], 2 * hidden, hidden, random)
+    weights = initial_weights(examples[0].inputs.shape[1], 2 * hidden, hidden, random)
     momentum, spread = ({name: np.zeros_like(value) for name, value in weights.items()} for _ in range(2))
     for step in range(1, steps + 1):
-        chosen = random.integers(len(sequences), size=24)
-        inputs, wanted = (np.concatenate([rows[number] for number in chosen]) for rows in (sequences, labels))
-        lengths = np.array([len(labels[number]) for number in chosen])
+        chosen = [examples[number] for number in random.integers(len(examples), size=24)]
+        inputs, labels, importance = map(np.concatenate, zip(*chosen))
+        lengths = np.array([len(example.labels) for example in chosen])
         rate = 0.02 * (1 - step / (steps + 1))
-        for name, gradient in gradients(weights, inputs, lengths, wanted).items():
+        for name, gradient in gradients(weights, inputs, lengths, labels, importance).items():
             momentum[name] += 0.1 * (gradient - momentum[name])
             spread[name] += 0.01 * (gradient**2 - spread[name])
             direction = momentum[name] / (1 - 0.9**step) / (np.sqrt(spread[name] / (1 - 0.99**step)) + 1e-7)

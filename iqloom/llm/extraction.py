@@ -4,9 +4,10 @@ Each block is a vector of its tag path, its hashed words and its place in the tr
 blocks of a page, so a short line inside the article stays and a long comment below it goes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import compress
+from itertools import batched, chain, compress
 from operator import and_
 
 import numpy as np
@@ -24,6 +25,11 @@ from iqloom.llm.words import hash_strings, split_words
 
 WORD_BUCKETS = 64
 
+# A block's shape is this many values from 0 to 1, followed by this many counts.
+SHARES, COUNTS = 9, 6
+
+HEADINGS = ("h1", "h2", "h3")
+
 
 @dataclass(frozen=True)
 class LabellerTraining:
@@ -35,9 +41,9 @@ class LabellerTraining:
     max_pages: int = 300
     max_page_bytes: int = 300_000
     max_page_blocks: int = 300
-    composed_pages: int = 2000
+    composed_pages: int = 4000
     hidden: int = 16
-    steps: int = 500
+    steps: int = 800
     seed: int = 42
 
 
@@ -53,11 +59,15 @@ def fit_on_pages(pages: list[str], training: LabellerTraining = LabellerTraining
     parsed = [blocks for blocks in map(parse_blocks, pages) if len(blocks) <= training.max_page_blocks]
     prose = [block.text for blocks in parsed for block in blocks if not block.linked]
     composer = Composer(prose, training.seed)
-    examples = [*filter(None, map(self_labelled, parsed)), *(composer.page() for _ in range(training.composed_pages))]
-    sequences, labels = zip(*examples)
-    vectors = np.split(block_vectors(sequences), np.cumsum(list(map(len, sequences))))[:-1]
-    random = np.random.default_rng(training.seed)
-    return bilstm.fit(vectors, list(map(np.array, labels)), training.hidden, training.steps, random)
+    composed = (composer.page() for _ in range(training.composed_pages))
+    examples = []
+    for some in batched(chain(filter(None, map(self_labelled, parsed)), composed), 100):
+        sequences, labels = zip(*some)
+        vectors = np.split(block_vectors(sequences), np.cumsum(list(map(len, sequences))))
+        # A mistake on a long paragraph spoils more text than one on a menu entry.
+        importance = (np.sqrt([len(block.text) + 20 for block in blocks]) for blocks in sequences)
+        examples += map(bilstm.Example, vectors, map(np.array, labels), importance)
+    return bilstm.fit(examples, training.hidden, training.steps, np.random.default_rng(training.seed))
 
 
 def extract_main_text(pages: DataFrame, labeller: bilstm.Weights) -> DataFrame:
@@ -87,13 +97,13 @@ def block_vectors(pages: list[list[Block]]) -> np.ndarray:
     buckets = (hash_strings(words.vocabulary) % WORD_BUCKETS).astype(np.int64)[words.codes]
     counts = np.bincount(owners(words.bounds) * WORD_BUCKETS + buckets, minlength=len(paths) * WORD_BUCKETS)
     sizes = np.diff(words.bounds)[:, None]
-    shapes = np.array([shape for blocks in pages for shape in _shapes(blocks)], np.float32).reshape(-1, 12)
+    shapes = np.array([shape for blocks in pages for shape in _shapes(blocks)]).reshape(-1, SHARES + COUNTS)
     parts = (
         steps.reshape(-1, 2 * len(PATH_STEPS)),
         np.divide(counts.reshape(-1, WORD_BUCKETS), sizes + 2, dtype=np.float32),
         np.log1p(sizes) / 3,
-        shapes[:, :6],
-        np.log1p(shapes[:, 6:]) / 2,
+        shapes[:, :SHARES],
+        np.log1p(shapes[:, SHARES:]) / 2,
     )
     return np.concatenate(parts, axis=1, dtype=np.float32)
 
@@ -106,7 +116,7 @@ def _paths(blocks: list[Block]) -> list[tuple[int, int]]:
 
 
 def _shapes(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """Six shares and six counts: links and wording, the page's prose above, and the steps to each neighbour."""
+    """Links and wording, the page's prose in the elements above, the headings in force, and the steps around."""
     prose = sum(len(block.text) - block.linked for block in blocks) + 1
     depths, forks = [0, *(block.element.depth for block in blocks), 0], [*(block.fork for block in blocks), 0]
     return [
@@ -117,6 +127,7 @@ def _shapes(blocks: list[Block]) -> list[tuple[float, ...]]:
             element.prose / prose,
             element.parent.prose / prose,
             element.parent.parent.prose / prose,
+            *headed,
             element.blocks - 1,
             element.parent.blocks,
             depths[number] - fork,
@@ -124,5 +135,15 @@ def _shapes(blocks: list[Block]) -> list[tuple[float, ...]]:
             element.depth - forks[number + 1],
             depths[number + 2] - forks[number + 1],
         )
-        for number, (text, linked, element, fork) in enumerate(blocks)
+        for number, ((text, linked, element, fork), headed) in enumerate(zip(blocks, _headings(blocks)))
     ]
+
+
+def _headings(blocks: list[Block]) -> Iterator[list[bool]]:
+    """For each block and each of the three highest headings, whether the element around an earlier one is open."""
+    open_since: dict[str, int] = {}
+    for _, _, element, fork in blocks:
+        open_since = {tag: depth for tag, depth in open_since.items() if depth <= fork}
+        if element.tag in HEADINGS:
+            open_since.setdefault(element.tag, element.parent.depth)
+        yield [tag in open_since for tag in HEADINGS]

@@ -33,13 +33,13 @@ IMPLIED_ENDS = {
 PART_NAMES = {
     "content": "article content entry main post story text",
     "navigation": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination skip toolbar topbar",
-    "masthead": "banner brand header logo masthead",
-    "colophon": "colophon contentinfo copyright foot footer legal",
-    "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
+    "masthead": "banner brand hdr header logo masthead",
+    "colophon": "colophon contentinfo copyright foot footer ftr legal",
+    "sidebar": "aside complementary popular rail recommended related side sidebar teasers trending widget",
     "notice": "alert consent cookie cookies disclaimer gdpr modal notice notification overlay popup",
     "advert": "ad ads adsbygoogle advert advertisement advertising promo promoted sponsor sponsored",
     "signup": "form login newsletter search signup subscribe subscription",
-    "comments": "comment comments discussion disqus replies reply respond responses",
+    "comments": "comment comments discussion disqus feedback reactions replies reply respond responses",
     "sharing": "byline meta share sharing social tags",
 }
 
@@ -60,8 +60,11 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# A class such as "has-sidebar" or "tag-social" says something about an element, but not what part it is.
-NAME_WORD = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|([A-Z]?[a-z]+|[A-Z]+)")
+# A class such as "has-sidebar" or "comments-open" says something about an element, but not what part it is.
+NAME_WORD = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|\b\w++-(?:open|closed|free)\b|([A-Z]?[a-z]+|[A-Z]+)")
+
+# The part names that stay unmistakable inside a longer word, such as "sitefooter".
+COMPOUND = re.compile(r"advert|breadcrumb|comment(?!ary)|content|cookie|footer|menu|nav$|newsletter|sidebar")
 
 
 class Element:
@@ -117,6 +120,9 @@ class _Reader:
         self.blocks: list[Block] = []
         self.pieces: list[str] = []
         self.in_link, self.linked, self.fork = False, 0, 0
+        # An inline element that opens the block, and how many pieces it holds. If that is all, it is on the path.
+        self.opener: Element | None = None
+        self.opener_end = 0
 
     def read_text(self, raw: str) -> None:
         if not self.element.hidden:
@@ -136,14 +142,18 @@ class _Reader:
             self.read_text(" ")
         elif tag not in VOID_TAGS and (self.open_tags[tag] or _hides(attributes)):
             self._enter(tag, attributes)
-        elif tag == "a":
-            self.in_link = "href" in attributes.lower()
+        else:
+            self.in_link = "href" in attributes.lower() if tag == "a" else self.in_link
+            if "class" in attributes and not self.opener and all(map(str.isspace, reversed(self.pieces))):
+                self.opener, self.opener_end = Element(tag, attributes, self.element), 0
 
     def end(self, tag: str) -> None:
         if tag in TAG_BITS:
             self._end_block()
         if tag == "a" or tag in TAG_BITS:
             self.in_link = False
+        if self.opener and self.opener.tag == tag:
+            self.opener_end = self.opener_end or len(self.pieces)
         if self.open_tags[tag]:
             while self._leave() != tag:
                 pass
@@ -167,13 +177,17 @@ class _Reader:
         return left.tag
 
     def _end_block(self) -> None:
+        opener, self.opener = self.opener, None
         if not self.pieces:
             return
         if text := " ".join("".join(self.pieces).split()):
             linked = min(self.linked, len(text))
-            self.blocks.append(Block(text, linked, self.element, self.fork))
-            self.element.prose += len(text) - linked
-            self.element.blocks += 1
+            is_wrapped = opener and opener.own and not "".join(self.pieces[self.opener_end :]).strip()
+            holders = (opener, self.element) if is_wrapped else (self.element,)
+            self.blocks.append(Block(text, linked, holders[0], self.fork))
+            for holder in holders:
+                holder.prose += len(text) - linked
+                holder.blocks += 1
             self.fork = self.element.depth
         self.pieces, self.linked = [], 0
 
@@ -193,7 +207,8 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
     for name, value in ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            for word in NAME_WORD.findall(value):
-                names |= NAME_BITS.get(word.lower(), 0)
+            for word in map(str.lower, NAME_WORD.findall(value)):
+                for known in [word] if word in NAME_BITS else COMPOUND.findall(word):
+                    names |= NAME_BITS[known]
         hidden = hidden or name == "hidden" or name == "style" and bool(INVISIBLE_STYLE.search(value))
     return names, hidden

@@ -6,9 +6,10 @@ their prose is also set into other layouts, where the same parts are named diffe
 
 import html
 import re
+from itertools import compress
 from random import Random
 
-from iqloom.llm.html_blocks import PART_NAMES, Block, bits_of, parse_blocks
+from iqloom.llm.html_blocks import PART_NAMES, Block, Element, bits_of, parse_blocks
 
 FURNITURE_TAGS = ("nav", "aside", "footer", "form", "dialog", "menu", "button", "label")
 FURNITURE = bits_of([*FURNITURE_TAGS, *PART_NAMES.keys() - {"content", "masthead"}])
@@ -45,7 +46,13 @@ Labelled = tuple[list[Block], list[bool]]
 
 
 def self_labelled(blocks: list[Block]) -> Labelled | None:
-    """The labels that a page's own markup gives, unless it leaves a tenth of the text unexplained."""
+    """The labels that a page's own markup gives, unless it has several articles or leaves a tenth unexplained."""
+
+    def article_of(block: Block) -> Element:
+        element = block.element
+        while element.parent.path & ARTICLE:
+            element = element.parent
+        return element
 
     def is_main(block: Block) -> bool:
         path = block.element.path
@@ -53,7 +60,8 @@ def self_labelled(blocks: list[Block]) -> Labelled | None:
 
     labels = [is_main(block) and block.linked < 0.8 * len(block.text) for block in blocks]
     unmarked = sum(len(block.text) for block in blocks if not block.element.path & (ARTICLE | FURNITURE | HEADERS))
-    return (blocks, labels) if any(labels) and unmarked <= 0.1 * sum(len(block.text) for block in blocks) else None
+    is_explained = unmarked <= 0.1 * sum(len(block.text) for block in blocks)
+    return (blocks, labels) if is_explained and len(set(map(article_of, compress(blocks, labels)))) == 1 else None
 
 
 class Composer:
@@ -66,17 +74,20 @@ class Composer:
         self.uses_tags = self.uses_names = 0.0
 
     def page(self) -> Labelled:
-        self.uses_tags, self.uses_names = self.random.choice([(1, 1), (0, 1), (0, 0)] * 2 + [(0.5, 0.6)])
+        self.uses_tags, self.uses_names = self.random.choice([(1, 1), (0, 1), (0, 0)] * 2 + [(1, 0), (0.5, 0.6)])
         top = self._some(self._notice, self._masthead, self._menu, self._menu, self._advert)
-        column = self._article() + self._some(self._sharing, self._comments, self._sidebar, self._signup, chance=0.4)
+        column = self._article()
+        below = self._some(self._sharing, self._comments, self._sidebar, self._signup, chance=0.4)
         if self._chance(0.5):
+            column, below = (column + below, "") if self._chance(0.6) else (column, below)
             column = f"<main>{column}</main>" if self._chance(self.uses_tags) else self._part("content", column, "div")
-        columns = [self._some(self._sidebar, chance=0.25), column, self._some(self._sidebar, self._advert, chance=0.3)]
+        left, right = self._some(self._sidebar, chance=0.25), self._some(self._sidebar, self._advert, chance=0.3)
+        columns = [left, column + below, right]
         bottom = self._some(self._colophon, chance=0.8) + self._some(self._notice, chance=0.2)
-        if self._chance(0.12):
+        if self._chance(0.05 if self.uses_tags or self.uses_names else 0.3):
             rows = ("".join(self._wrap("td", cell) for cell in row) for row in ([top], columns, [bottom]))
             page = self._wrap("table", "".join(self._wrap("tr", row) for row in rows))
-            page = page.replace('<td><div class="">', "<td>") if self._chance(0.7) else self._nested(page)
+            page = re.sub('<td>(<div class="">)+', "<td>", page) if self._chance(0.7) else self._nested(page)
         else:
             page = self._nested(top + self._nested("".join(columns)) + bottom)
         page = self._article() if self._chance(0.05) else page
@@ -85,15 +96,15 @@ class Composer:
         return [block._replace(text=block.text.replace(MAIN, "")) for block in blocks], labels
 
     def _article(self) -> str:
-        if self._chance(0.06):
-            return self._part("content", MAIN + self._times(8, lambda: f"{self._words(400)}<br>"))
-        tag = self.random.choice(["p"] * 6 + ["div"])
-        body = [self._main(tag)]
-        for _ in range(self.random.choice([0, 0, 1, 2, 3, 5, 8, 12])):
-            body += [self._some(self._insert, chance=0.3), self._main(tag, self.random.choice([4, 30, 400, 400]))]
-        text = "".join(body) + self._some(self._insert, chance=0.3)
-        head = self._main(self.random.choice(["h1"] * 4 + ["h2"]), 12) if self._chance(0.85) else ""
+        head = self._main(self.random.choice(["h1"] * 6 + ["h2", "h2", "div"]), 12) if self._chance(0.85) else ""
         if self._chance(0.1):
+            lines = self._times(8, lambda: f"{self._words(400)}<br>")
+            return self._part("content", head * self._chance(0.7) + MAIN + lines)
+        tag, box = self.random.choice([("p", "span")] * 7 + [("div", "span"), ("p", "div"), ("p", "section")])
+        sizes = self.random.choices([4, 30, 400, 400], k=self.random.choice([1, 1, 2, 3, 4, 6, 9, 13, 25]))
+        busy = self.random.choice([0, 0.15, 0.4])
+        text = "".join(self._wrap(box, self._main(tag, size)) + self._some(self._insert, chance=busy) for size in sizes)
+        if self._chance(0.2 if self.uses_names == 1 else 0.08):
             return head + text
         if head and self._chance(0.2):
             head = self._part("masthead", head + self._some(self._sharing))
@@ -137,6 +148,8 @@ class Composer:
         return self._part("notice", self._blurb("notice") + self._some(lambda: self._wrap("button", self._words(2))))
 
     def _advert(self) -> str:
+        if self.uses_names == 1 and self._chance(0.2):
+            return self._wrap("div", self._part("advert", self._words(20), "span"))
         return self._part("advert", self._link(15) if self._chance(0.4) else self._blurb("advert"))
 
     def _signup(self) -> str:
@@ -154,17 +167,20 @@ class Composer:
         return self._part("sidebar", self._heading("sidebar") + filling + self._links(6) * self._chance(0.3))
 
     def _comments(self) -> str:
-        tag, text_tag = self.random.choice(["div", "div", "li", "article"]), self.random.choice(["p", "p", "div"])
-        name, name_tag = self.random.choice([self._link, self._words]), self.random.choice(["div", "p", "b", "h4"])
-        signed, answerable = self._chance(0.8), self._chance(0.4)
+        choose = self.random.choice
+        tag, name = choose(["div", "div", "li", "li", "article", "p"]), choose([self._link, self._words])
+        is_inline = tag == "p" or self._chance(0.35)
+        name_tag, text_tag = ("b", "i") if is_inline else (choose(["div", "p", "b", "h4"]), choose(["p", "p", "div"]))
+        signed, answerable, each_named = self._chance(0.8), self._chance(0.3), self._chance(0.5)
 
         def comment() -> str:
             author, reply = self._wrap(name_tag, name(3)) * signed, self._link(1) * answerable
-            text = self._wrap(text_tag, self._words(self.random.choice([30, 400])))
-            return self._part("comments", author + text + reply, tag)
+            inner = f"{author} {self._wrap(text_tag, self._words(choose([30, 100, 400])))} {reply}"
+            return self._part("comments", inner, tag) if each_named else self._wrap(tag, inner)
 
-        inner = self._heading("comments") + self._wrap("ol" if tag == "li" else "span", self._times(5, comment))
-        return self._part("comments", inner, "section" if self._chance(self.uses_tags) else "div")
+        comments = self._wrap("ol" if tag == "li" else "span", self._times(choose([3, 5, 12]), comment))
+        box = "section" if self._chance(0.6 * self.uses_tags) else "div"
+        return self._part("comments", self._heading("comments") + comments, box)
 
     def _part(self, part: str, inner: str, tag: str | None = None) -> str:
         """An element around one part of the page, which this page's habits may or may not make recognisable."""
@@ -183,12 +199,14 @@ class Composer:
 
     def _blurb(self, part: str = "sidebar") -> str:
         text = f"{self.random.choice(STOCK_PHRASES[part]) * self._chance(0.5)} {self._words(40)}"
+        text += f" {self._link(3)}" * self._chance(0.3)
         return self._wrap("p", text) if self._chance(0.5) else text
 
     def _links(self, most: int) -> str:
         if self._chance(0.6):
             return self._wrap("ul", self._times(6, lambda: self._wrap("li", self._link(most))))
-        return self.random.choice([" ", " | "]).join(self._link(most) for _ in range(self.random.randint(2, 6)))
+        between = self.random.choice([" ", " | ", "<br>"])
+        return between.join(self._link(most) for _ in range(self.random.randint(2, 6)))
 
     def _link(self, most: int) -> str:
         return f'<a href="">{self._words(most)}</a>'
