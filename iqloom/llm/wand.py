@@ -5,9 +5,7 @@ So the block maxima of many queries can be summed at once, and cursors move only
 sum reaches the threshold.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +20,7 @@ BLOCK_ENTRIES = 4
 # A term with postings in more blocks than this weighs little, and counts with its overall maximum everywhere.
 MAX_TERM_BLOCKS = 64
 
-# How many sums of block maxima are held at a time.
+# How many sums of block maxima, or cursors, are held at a time.
 MAX_SUMS = 1 << 18
 
 # Bounds and scores add the same weights in different orders, so bounds get this much room for rounding.
@@ -79,9 +77,12 @@ class InvertedIndex:
         for queries in stretches(effort, MAX_SUMS):
             edges = bounds[queries.start : queries.stop + 1]
             ceilings = self._block_ceilings(edges - edges[0], terms[edges[0] : edges[-1]])
-            for query, block in np.argwhere(ceilings >= threshold - SLACK).tolist():
-                for entry, score in self._wand(terms[edges[query] : edges[query + 1]], block, threshold):
-                    yield queries.start + query, entry, score
+            query, block = np.nonzero(ceilings >= threshold - SLACK)
+            sizes = np.diff(edges)[query]
+            for live in stretches(bounds_of(sizes), MAX_SUMS):
+                asked = terms[ranges(edges[query[live]], sizes[live])]
+                for search, entry, score in self._wand(bounds_of(sizes[live]), asked, block[live], threshold):
+                    yield queries.start + int(query[live][search]), entry, score
 
     def _block_ceilings(self, bounds: np.ndarray, terms: np.ndarray) -> np.ndarray:
         """For each query and block, a score that none of the block's entries exceeds."""
@@ -91,20 +92,29 @@ class InvertedIndex:
         sums = np.bincount(slots, self.cell_maxima.take(cells), count * self.blocks).reshape(count, self.blocks)
         return sums + np.bincount(query, self.everywhere[terms], count)[:, None]
 
-    def _wand(self, terms: np.ndarray, block: int, threshold: float) -> Iterator[tuple[int, float]]:
-        """Score only the entries at which the block maxima of the cursors that have got there reach the threshold."""
-        wanted = terms * self.blocks + block
+    def _wand(
+        self, bounds: np.ndarray, terms: np.ndarray, blocks: np.ndarray, threshold: float
+    ) -> Iterator[tuple[int, int, float]]:
+        """Move the cursors of many searches, each some terms in one block, in step. Gives search, entry and score.
+
+        A search's pivot is the first entry at which the maxima of the cursors up to it reach the threshold.
+        Cursors behind the pivot skip ahead unscored, and once none is left behind, the pivot is scored.
+        """
+        count, search = len(blocks), owners(bounds)
+        wanted = terms * self.blocks + blocks[search]
         cells = np.searchsorted(self.cells, wanted)
-        cells = cells[self.cells.take(cells, mode="clip") == wanted]
-        starts, postings, weights = self.cell_bounds[cells], self.postings.data, self.weights.data
-        columns = self.postings[starts], starts, self.cell_bounds[cells + 1], self.cell_maxima[cells]
-        cursors = sorted(zip(*(column.tolist() for column in columns)))
-        while (reached := bisect_left(list(accumulate(c[3] for c in cursors)), threshold - SLACK)) < len(cursors):
-            pivot = cursors[reached][0]
-            if cursors[0][0] == pivot:
-                score = sum(weights[at] for entry, at, _, _ in cursors if entry == pivot)
-                if score >= threshold - SLACK:
-                    yield pivot, min(score, 1.0)
-                pivot += 1
-            moved = ((bisect_left(postings, pivot, at, end), end, most) for _, at, end, most in cursors)
-            cursors = sorted((postings[at], at, end, most) for at, end, most in moved if at < end)
+        has_postings = self.cells.take(cells, mode="clip") == wanted
+        search, cells = search[has_postings], cells[has_postings]
+        cursors = self.cell_bounds[cells]
+        while len(cursors):
+            place = self.postings[cursors] % BLOCK_ENTRIES
+            maxima = np.bincount(search * BLOCK_ENTRIES + place, self.cell_maxima[cells], count * BLOCK_ENTRIES)
+            pivots = (maxima.reshape(count, -1).cumsum(axis=1) < threshold - SLACK).sum(axis=1)
+            behind = place < pivots[search]
+            scored = (place == pivots[search]) & (np.bincount(search[behind], minlength=count) == 0)[search]
+            scores = np.bincount(search[scored], self.weights[cursors[scored]], count)
+            for hit in np.flatnonzero(scores >= max(threshold - SLACK, SLACK)).tolist():
+                yield hit, int(blocks[hit] * BLOCK_ENTRIES + pivots[hit]), min(float(scores[hit]), 1.0)
+            cursors += behind | scored
+            going_on = (cursors < self.cell_bounds[cells + 1]) & (pivots < BLOCK_ENTRIES)[search]
+            search, cells, cursors = search[going_on], cells[going_on], cursors[going_on]
