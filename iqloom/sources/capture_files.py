@@ -1,5 +1,6 @@
 """A capture folder: signal files, one-row CSV sidecars and NPY files of transmitted symbols."""
 
+import logging
 import re
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
@@ -59,7 +60,8 @@ def list_files(reader: DataFrameReader | DataStreamReader, root: str, table: str
 def overlooked_files(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The files that Spark's reader passes over: empty ones, and those whose names start with `_` or `.`.
 
-    A task lists the folder and hands on only these names, and all tasks share the reading.
+    A task lists the folder and hands on only these names, and all tasks share the reading. On a store that
+    PyArrow can't open they stay overlooked, with a warning.
     """
     folder, pattern = FILE_PLACES[table]
     uri = re.sub("^s3[an]:", "s3:", filesystem.as_uri(spark, f"{root}/{folder}"))
@@ -79,7 +81,8 @@ def overlooked_files(spark: SparkSession, root: str, table: str) -> DataFrame:
         with fs.FileSystem.from_uri(uri)[0].open_input_file(path) as source:
             return source.read()
 
-    names = spark.range(1, numPartitions=1).mapInArrow(find, "path string, ms bigint").repartition("path")
+    listings = spark.range(int(_is_reachable(uri)), numPartitions=1)
+    names = listings.mapInArrow(find, "path string, ms bigint").repartition("path")
     files = names.withColumns({"modificationTime": F.timestamp_millis("ms"), "content": read_file("path")})
     return _as_file_table(files, table)
 
@@ -160,6 +163,15 @@ def read_truth_symbols(symbol_files: DataFrame) -> DataFrame:
     )
 
 
+def _is_reachable(uri: str) -> bool:
+    try:
+        fs.FileSystem.from_uri(uri)
+    except (pa.ArrowException, OSError) as error:
+        logging.getLogger(__name__).warning("empty and hidden files in %s can't be listed: %s", uri, error)
+        return False
+    return True
+
+
 def _as_file_table(files: DataFrame, table: str) -> DataFrame:
     text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
     return files.select(

@@ -143,6 +143,19 @@ def test_a_small_batch_reads_no_more_after_a_long_history_than_after_a_short_one
     assert 10 <= short <= 200 and long <= short + 64
 
 
+def test_a_new_chunk_skips_the_earlier_files_of_its_own_range(spark, tmp_path):
+    def land_and_take_in(chunk_numbers):
+        samples = made_up_feed(spark, SAMPLES, 0, 30_000).where(f"sample_idx % {CHUNK_SAMPLES} = 0")
+        landed = samples.where((samples.sample_idx / CHUNK_SAMPLES).isin(*chunk_numbers))
+        landed.coalesce(1).write.parquet(f"{tmp_path}/{SAMPLES}.parquet", "append")
+        return rows_read_by(spark, lambda: chunks.start_chunking_by_count(Inputs(spark, tmp_path), tmp_path).wait())
+
+    land_and_take_in([0])
+    among_few = land_and_take_in([30])
+    land_and_take_in(set(range(1, 60)) - {30, 31})
+    assert land_and_take_in([31]) == among_few
+
+
 def test_a_stuck_clock_makes_one_window_of_chunk_sized_rows_and_loses_no_sample(spark, tmp_path):
     def land(samples):
         timed = samples.selectExpr("1L stream_id", "id sample_idx", "timestamp_seconds(0) ts", "float(id) i", "0F q")
