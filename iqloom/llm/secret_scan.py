@@ -126,12 +126,12 @@ def _literals(text: str, min_score: float) -> Iterator[Secret]:
     """Score each constant by its name and value, and pass that back to all that it was made of."""
     found = constants(text)
     weights = (sensitivity(constant.name) for constant in found)
-    verdicts = [(weight and weight * plausibility(one), one.name) for weight, one in zip(weights, found)]
+    ratings = [(weight and weight * plausibility(one), one.name) for weight, one in zip(weights, found)]
     for number in reversed(range(len(found))):
-        score, target = verdicts[number]
+        score, target = ratings[number]
         if score >= min_score:
             for source in found[number].sources:
-                verdicts[source] = max(verdicts[source], verdicts[number])
+                ratings[source] = max(ratings[source], ratings[number])
             for literal in found[number].literals:
                 yield Secret(LITERAL, literal.start, literal.start + len(literal.text), target, score)
 
