@@ -9,7 +9,7 @@ is ever made:
 3. A circle too large for a task is split into blocks, each with a copy of the most central member, the pivot.
    Members that reach the pivot are connected to each other and need no further comparison.
 4. The others meet all blocks of their circle, unless so many of their shingles are theirs alone that no link is
-   possible. That rules out the documents that only share boilerplate.
+   possible. That rules out the documents that only share boilerplate, and the copies with too many new words.
 """
 
 from dataclasses import dataclass
@@ -130,26 +130,43 @@ def _blocks_with_pivot(candidates: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _tiles_of_stragglers(split: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Seat each block of the members that didn't reach the pivot opposite each block of their whole circle."""
+    """Seat each block of the members that didn't reach the pivot opposite each block of their whole circle.
+
+    Circles with the same pivot are mostly the same documents, so they become one.
+    """
+    members = split.groupBy("pivot", "node", "n_shingles").agg(F.bool_and(F.expr("root != pivot")).alias("straggles"))
+    totals = [_block_count(likeness, "straggles").alias("rows"), _block_count(likeness).alias("columns")]
+    grid = with_group_totals(_linkable(members, texts, likeness), "pivot", totals, spread_by="node", having="rows > 0")
+    asking = """transform(sequence(0, columns - 1), column ->
+        struct(pmod(xxhash64(node), rows) * columns + column AS tile, true AS asks, false AS answers))"""
+    answering = """transform(sequence(0, rows - 1), row ->
+        struct(row * columns + pmod(xxhash64(node), columns) AS tile, false AS asks, true AS answers))"""
+    seats = f"if(straggles, concat({asking}, {answering}), {answering}) AS seats"
+    return grid.selectExpr("pivot AS circle", "pivot", "true AS split", "node", seats)
+
+
+def _linkable(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members for which a link isn't ruled out by their `own` shingles, those that no other member has.
+
+    An intersection holds none of these, while the union also holds the partner's. The first test assumes the
+    best conceivable partner, and the second the best that is left in the circle.
+    """
 
     @text_udf("array<long>")
     def shingles(some: pa.Array) -> pa.Array:
         sets = minhash.shingle_sets(some, likeness.shingle_words)
         return as_lists(bounds_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
 
+    def reaches(union: str) -> str:
+        return f"100 * (n_shingles - own) >= {likeness.percent} * {union}"
+
     held = texts.select("node", F.explode(shingles("text")).alias("shingle"))
     holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
     own = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("own"))
-    can_link = 100 * (F.col("n_shingles") - F.coalesce("own", F.lit(0))) >= likeness.percent * F.col("n_shingles")
-    members = materialize(split.distinct().join(own, "node", "left").where(can_link))
-    totals = [_block_count(likeness, "root != pivot").alias("rows"), _block_count(likeness).alias("columns")]
-    grid = with_group_totals(members, "circle", totals, spread_by="node", having="rows > 0")
-    asking = """transform(sequence(0, columns - 1), column ->
-        struct(pmod(xxhash64(node), rows) * columns + column AS tile, true AS asks, false AS answers))"""
-    answering = """transform(sequence(0, rows - 1), row ->
-        struct(row * columns + pmod(xxhash64(node), columns) AS tile, false AS asks, true AS answers))"""
-    seats = f"if(root != pivot, concat({asking}, {answering}), {answering}) AS seats"
-    return grid.selectExpr("circle", "pivot", "split", "node", seats)
+    hopeful = materialize(members.join(own, "node", "left").fillna(0, ["own"]).where(reaches("n_shingles")))
+    best = [F.min("own").alias("least_own"), F.min("n_shingles").alias("least_shingles")]
+    rated = with_group_totals(hopeful, "pivot", best, spread_by="node")
+    return materialize(rated.where(reaches("greatest(n_shingles + least_own, least_shingles + own)")))
 
 
 def _compare(seating: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:

@@ -1,11 +1,12 @@
 """Near-duplicate components equal those of comparing all pairs, however the work is split."""
 
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from iqloom.llm import minhash
+from iqloom.llm import minhash, near_duplicates
 from iqloom.llm.components import connected_components
 from iqloom.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_components
 from tests.llm import brute_force
@@ -66,6 +67,21 @@ def test_components_equal_those_of_all_pairs(spark, likeness):
     assert sorted(found.collect()) == sorted(expected)
 
 
+def test_a_crowd_of_near_misses_costs_no_comparison_of_all_with_all(spark):
+    original = prose(1, 200)
+    texts = [original, *(edited(original, 1 if n % 2 else 9, n) for n in range(1500))]
+    seats, compare = [], near_duplicates._compare
+
+    def counting_seats(seating, *others):
+        seats.append(seating.selectExpr("explode(seats)").count())
+        return compare(seating, *others)
+
+    with patch.object(near_duplicates, "_compare", counting_seats):
+        found = near_duplicate_components(documents(spark, enumerate(texts)), Likeness(3, 85, block_documents=20))
+    assert found.where("component_id = 0").count() == found.where("kept").count() == 751
+    assert seats[1] <= len(texts)
+
+
 def test_components_are_joined_across_tasks(spark):
     nodes = Random(1).sample(range(-500, 500), 200)
     links = [*zip(nodes[:60], nodes[1:61]), *((nodes[61], leaf) for leaf in nodes[62:190]), (nodes[199], nodes[199])]
