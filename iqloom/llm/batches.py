@@ -66,3 +66,9 @@ def stretches(bounds: np.ndarray, limit: int) -> Iterator[slice]:
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The texts in order, `max_bytes` at a time. No text is cut."""
     return (texts[rows] for rows in stretches(bounds_and_bytes(texts)[0], max_bytes))
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from iqloom.llm.batches import bounds_of, owners, run_starts
+from iqloom.llm.batches import as_lists, bounds_of, owners, run_starts
 from iqloom.llm.frames import text_udf, whole_text, with_fields
 from iqloom.llm.wand import Collection, InvertedIndex
 from iqloom.llm.words import Words, fold, hash_ngrams, hash_strings, split_words
@@ -133,11 +133,13 @@ class _LeakFinder:
 def _finders(items: DataFrame, rule: LeakRule) -> Iterator[_LeakFinder]:
     """Measure the items, and index them in as many parts as their size needs, with the statistics of all."""
 
-    @text_udf("array<long>")
-    def hashed_words(texts: pa.Array) -> list[np.ndarray]:
-        return [hashes.view(np.int64) for hashes in split_words(fold(texts)).hashes()]
+    # Two calls of a plain Arrow function share a worker. Two of a `text_udf` would each start one, for good.
+    @F.arrow_udf("array<long>")
+    def hashed_words(texts: pa.Array) -> pa.Array:
+        words = split_words(fold(texts))
+        return as_lists(words.bounds, hash_strings(words.vocabulary).view(np.int64)[words.codes])
 
-    parts = (hashed_words(part).alias(part) for part in ("question", "answer"))
+    parts = (hashed_words(whole_text(part)).alias(part) for part in ("question", "answer"))
     hashed = items.select(F.col("item_id").cast("long"), *parts).distinct()
     question, whole = F.col("question"), F.concat("question", "answer")
     # Beside a long answer, a leaked question would score too little, so it is indexed on its own too.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from iqloom.llm.batches import slices
+from iqloom.llm.batches import release_memory, slices
 
 # The salts that occur in a group are gathered as the bits of one integer.
 SALTS = 64
@@ -35,6 +35,7 @@ def text_udf(return_type: str) -> Callable[[Callable], Callable[[str], Column]]:
             for batch in batches:
                 for values in map(over_slice, slices(batch)):
                     yield values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
+            release_memory()
 
         over_batches.__name__ = over_slice.__name__
         udf = F.arrow_udf(over_batches, spark_type)

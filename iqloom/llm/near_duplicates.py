@@ -68,9 +68,17 @@ def near_duplicate_components(documents: DataFrame, likeness: Likeness = Likenes
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The documents with the smallest id of their component, each id once, with all their columns."""
-    kept = near_duplicate_components(documents, likeness).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The documents with the smallest id of their component, each id once, with all their columns.
+
+    While the ids to drop measure few, no text is shuffled for that.
+    """
+    rows = near_duplicate_components(documents, likeness).where("doc_id IS NOT NULL").groupBy("doc_id")
+    special = materialize(rows.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("NOT kept OR n > 1"))
+    plain = documents.where("doc_id IS NOT NULL").join(broadcast_if_few(special.select("doc_id")), "doc_id", "anti")
+    repeated = special.where("kept").select("doc_id")
+    if not repeated.count():
+        return plain
+    return plain.unionByName(documents.join(broadcast_if_few(repeated), "doc_id", "semi").dropDuplicates(["doc_id"]))
 
 
 def _sketch(texts: DataFrame, likeness: Likeness) -> Column:

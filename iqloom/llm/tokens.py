@@ -4,7 +4,7 @@ import os
 import re
 import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain, product
 from pathlib import Path
 
@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from iqloom.llm.batches import bounds_and_bytes, bounds_of, from_bytes, ranges, slices
+from iqloom.llm.batches import SLICE_BYTES, bounds_and_bytes, bounds_of, from_bytes, ranges, release_memory, slices
 
 ID_TYPE = np.dtype("<u4")
 
@@ -58,37 +58,43 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one stretch of the texts after the other: the bounds of each text's ids, and those ids."""
         for shared in slices(texts, SHARED_BYTES):
+            release_memory()
             yield from self._encode_words(shared) if self.by_word else map(self._encode_whole, slices(shared))
+        release_memory()
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [np.array([*self._ids(text), self.end_id], ID_TYPE) for text in texts.to_pylist()]
         return bounds_of(list(map(len, ids))), np.concatenate(ids)
 
     def _encode_words(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        words, text_bounds = zip(*map(self._cut_at_word_ends, slices(texts)))
-        encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        id_starts, id_counts, ids = self._encode_distinct(encoded.dictionary)
-        all_codes = np.split(encoded.indices.to_numpy(), np.cumsum(list(map(len, words))))
-        for codes, bounds in zip(all_codes, text_bounds):
-            codes = np.insert(codes, bounds[1:], len(encoded.dictionary)).astype(np.intp)
+        distinct, coded = self._code_words(texts)
+        id_starts, id_counts, ids = self._encode_distinct(distinct)
+        for codes, bounds in coded:
+            codes = np.insert(codes, bounds[1:], len(distinct)).astype(np.intp)
             counts = id_counts[codes]
             yield bounds_of(counts)[bounds + np.arange(len(bounds))], ids.take(ranges(id_starts[codes], counts))
 
+    def _code_words(self, texts: pa.Array) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
+        """The distinct words, and for each slice of the texts its words' places among them and its texts' bounds."""
+        words, text_bounds = zip(*map(self._cut_at_word_ends, slices(texts)))
+        distinct, codes = _dictionary(words)
+        return distinct, list(zip(codes, text_bounds))
+
     def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where each word's ids start in a pool, how many they are, and the pool. The end mark is the last word.
 
         Words of Latin letters go straight to the model, which is several times quicker than the whole tokenizer.
         """
         is_plain = pc.match_substring_regex(words, f"^ ?[{LATIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
-        spelt = self._spell(words.filter(is_plain)).dictionary_encode()
-        inputs = chain.from_iterable(some.to_numpy(zero_copy_only=False) for some in slices(spelt.dictionary))
+        spelt, codes = _dictionary(list(map(self._spell, slices(words.filter(is_plain), SLICE_BYTES // 8))))
+        inputs = chain.from_iterable(some.to_numpy(zero_copy_only=False) for some in slices(spelt, SLICE_BYTES // 8))
         plain = ([token.id for token in tokens] for tokens in map(self.tokenizer.model.tokenize, inputs))
         counts, ids = array("q"), array("I")
         for own in chain(plain, map(self._ids, words.filter(~is_plain).to_pylist()), [[self.end_id]]):
             counts.append(len(own))
             ids.fromlist(own)
-        entries = np.cumsum(np.append(~is_plain, True)) + (len(spelt.dictionary) - 1)
-        entries[:-1][is_plain] = spelt.indices
+        entries = np.cumsum(np.append(~is_plain, True)) + (len(spelt) - 1)
+        entries[:-1][is_plain] = np.concatenate([np.zeros(0, np.int32), *codes])
         return bounds_of(counts)[entries], np.asarray(counts)[entries], np.asarray(ids, ID_TYPE)
 
     def _spell(self, words: pa.Array) -> pa.Array:
@@ -129,6 +135,15 @@ class Encoder:
         return from_bytes(cuts, data, pa.string()), np.searchsorted(cuts, bounds)
 
 
+def _dictionary(parts: Sequence[pa.Array]) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct strings of all parts, and each part as places among them."""
+    # Workers outlive their tasks, and Arrow's own pool would keep the memory of the large hash table.
+    encoded = pc.dictionary_encode(pa.chunked_array(parts, pa.string()), memory_pool=pa.system_memory_pool())
+    filled = (chunk.indices.to_numpy() for chunk in encoded.chunks if len(chunk))
+    codes = [next(filled) if len(part) else np.zeros(0, np.int32) for part in parts]
+    return encoded.chunks[-1].dictionary if len(encoded) else pa.array([], pa.string()), codes
+
+
 def _is_ascii_letter(byte: np.ndarray) -> np.ndarray:
     return (byte | 0x20) - ord("a") < 26
 
