@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All but the last
-return the columns that they were given, whatever those are called, and an empty table stays empty.
+return the columns that they were given, whatever those are called, and an empty table stays empty. Unless the session
+limits the bytes of an Arrow batch itself, the stages set such a limit; no result depends on it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,16 @@ from iqloom.sources.workspace import new_run_folder
 # Below this score, three quarters of a document's frequent n-grams are foreign to every known language.
 MIN_LANGUAGE_SCORE = 0.25
 
+# An executor holds several copies of each Arrow batch outside its heap, and keeps that memory from stage to stage.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble no language in `lang`, such as null texts and those without letters.
 
     A document without a `lang` is judged by its text like any other, and repeated rows share their fate.
     """
+    _limit_batches(spark)
     identified = identify_languages(_boxed(docs), fit_language_profiles(docs))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE)
     return identified.where(known).select("row.*")
@@ -36,17 +41,20 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Of repeated rows one stays. Null and blank texts are copies of nothing, and rows without an id go.
     """
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds an item of the folder's benchmark. Null and empty texts hold none."""
+    _limit_batches(spark)
     items = split_questions(read_table(spark, sf_dir, "benchmark"))
     return find_leaks(_boxed(docs), items).where("size(leaks) = 0").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials in every row's text and count its characters anew. Null texts stay as they are."""
+    _limit_batches(spark)
     return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
@@ -55,6 +63,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is one end mark. `assemble_sequences` turns the result into one row per sequence.
     """
+    _limit_batches(spark)
     pieces = cut_into_pieces(docs, tokenizer_file(PACKING_VOCABULARY), SEQUENCE_TOKENS, END_ID)
     return pack_pieces(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
@@ -71,12 +80,24 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored in the shared folder and read from there."""
     output, docs = new_run_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+    was_unlimited = _limit_batches(spark)
+    try:
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+            docs = spark.read.parquet(f"{output}/{name}")
+    finally:
+        if was_unlimited:
+            spark.conf.unset(BATCH_SETTING)
     return docs
 
 
+def _limit_batches(spark: SparkSession) -> bool:
+    """Set the limit if the session has none, and say whether that was so."""
+    if is_unlimited := spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return is_unlimited
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """The text beside the whole `row`, whose columns no operator's output can then replace."""
     return docs.select("text", F.struct("*").alias("row"))
