@@ -54,6 +54,17 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def true_spans(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each maximal stretch of true values starts, and where it ends."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
+def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of `size` positions lie in any of the spans. They may overlap."""
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:-1] > 0
+
+
 def stretches(bounds: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive lists, as many at a time as hold `limit` elements. A longer list comes whole and alone."""
     first = 0

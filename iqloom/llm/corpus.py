@@ -8,6 +8,7 @@ TABLES = {
     "pages": "page_id long, url string, html string",
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
+    "embeddings": "vec_id long, embedding array<float>, label int",
 }
 
 

@@ -6,16 +6,20 @@ from pyspark.sql import functions as F
 from iqloom.llm.corpus import held_out, read_table
 from iqloom.llm.decontamination import find_leaks, split_questions
 from iqloom.llm.extraction import extract_main_text, fit_block_labeller
+from iqloom.llm.frames import with_group_totals
 from iqloom.llm.language import fit_language_profiles, identify_languages
 from iqloom.llm.near_duplicates import Likeness, near_duplicate_components
 from iqloom.llm.packing import cut_into_pieces, pack_pieces
+from iqloom.llm.passages import remove_repeated_passages
+from iqloom.llm.periodic_runs import collapse_runs, summarise_runs
 from iqloom.llm.repeats import remove_repeats
 from iqloom.llm.secret_scan import LITERAL, SHAPES, find_secrets
 from iqloom.llm.token_shards import write_token_shards
 from iqloom.llm.tokens import tokenizer_file
 from iqloom.llm.toxicity import fit_toxicity, score_toxicity
+from iqloom.llm.vector_codes import encode_vectors, fit_codebooks
 from iqloom.operators.joins import broadcast_if_few
-from iqloom.sources.workspace import new_run_folder
+from iqloom.sources.workspace import materialize, new_run_folder
 
 END_ID = 2
 SEQUENCE_TOKENS = 1024
@@ -107,3 +111,30 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     identified = identify_languages(documents, fit_language_profiles(documents.where(~held_out())))
     return identified.select("doc_id", held_out(), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def periodic_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document repeats some words at least four times in a row, and what remains without the repeats."""
+    return summarise_runs(collapse_runs(read_table(spark, folder, "documents")))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when every passage of 35 words that occurs twice is removed."""
+    return remove_repeated_passages(read_table(spark, folder, "documents"), min_words=35).selectExpr(
+        "doc_id",
+        "n_words",
+        "aggregate(removed, 0L, (words, span) -> words + span.end - span.start) AS n_removed",
+        "sha2(kept, 256) AS kept_sha256",
+        "size(removed) > 0 AS has_duplicates",
+    )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every finite embedding as four bytes, with what that loses for it and for all vectors of its label."""
+    vectors = read_table(spark, folder, "embeddings")
+    codebooks = fit_codebooks(vectors)
+    # Within a struct, a null label equals another.
+    codes = encode_vectors(vectors, codebooks).select("vec_id", "code", "error", F.struct("label").alias("label"))
+    totalled = with_group_totals(materialize(codes), "label", [F.sum("error").alias("label_error")], "vec_id")
+    digest = F.lit(codebooks.digest()).alias("codebooks_sha256")
+    return totalled.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest)

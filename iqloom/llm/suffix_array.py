@@ -58,11 +58,11 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     in_step = (neighbour[1:] == neighbour[:-1] + 1) & (text[:-1] == text.take(neighbour[:-1], mode="clip"))
     jumps = np.flatnonzero(np.concatenate(([True], ~in_step)))
     match_ends = np.zeros(size, np.int64)
-    match_ends[jumps] = jumps + _match_lengths(text, jumps, neighbour[jumps])
+    match_ends[jumps] = jumps + match_lengths(text, jumps, neighbour[jumps])
     return np.maximum.accumulate(match_ends)[order] - order
 
 
-def _match_lengths(text: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def match_lengths(text: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How far each pair of suffixes agrees. The fewer pairs still agree, the more bytes a step compares."""
     limits = len(text) - np.maximum(left, right)
     padded = np.concatenate((text, np.zeros_like(text)))

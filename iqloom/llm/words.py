@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from iqloom.llm.batches import bounds_and_bytes, bounds_of, from_bytes
+from iqloom.llm.batches import as_lists, bounds_and_bytes, bounds_of, from_bytes
 
 # 2^64 over the golden ratio: an odd multiplier that spreads every input bit upwards.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -24,6 +24,11 @@ class Words(NamedTuple):
         """For each text, the 64-bit hashes of its words in order."""
         return np.split(hash_strings(self.vocabulary)[self.codes], self.bounds[1:])[:-1]
 
+    def joined(self, kept: np.ndarray) -> pa.Array:
+        """For each text, those of its words that are marked in `kept`, with single spaces between them."""
+        lists = as_lists(bounds_of(kept)[self.bounds], self.vocabulary.take(self.codes[kept]))
+        return pc.binary_join(lists, pa.scalar(" ", self.vocabulary.type))
+
 
 def split_words(texts: pa.Array) -> Words:
     """The stretches between ASCII white space."""

@@ -1,11 +1,13 @@
 """The plainest way to compute what the text operators compute."""
 
+import hashlib
 import math
 import re
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import combinations
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from iqloom.llm.tokens import tokenizer_file
@@ -124,3 +126,74 @@ def shaped_secrets(text: str | None) -> list[tuple[str, int, int]]:
         if len(match[group]) >= least
     ]
     return sorted(found, key=lambda secret: secret[1])
+
+
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def lyndon_lengths(letters: list[int]) -> list[int]:
+    def is_lyndon(word: list[int]) -> bool:
+        return all(word < word[cut:] for cut in range(1, len(word)))
+
+    suffixes = (letters[at:] for at in range(len(letters)))
+    return [max(size for size in range(1, len(rest) + 1) if is_lyndon(rest[:size])) for rest in suffixes]
+
+
+def periodic_runs(words: list, min_words: int, min_exponent: int) -> list[tuple[int, int, int]]:
+    """Start, length and period of each run, by trying every period at every word."""
+    letters, smallest = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_exponent + 1):
+        least = max(min_words, min_exponent * period) - period
+        for match in re.finditer(b"\1+", (letters[period:] == letters[:-period]).tobytes()):
+            if len(match[0]) >= least:
+                smallest.setdefault((match.start(), len(match[0]) + period), period)
+    return sorted(((*stretch, period) for stretch, period in smallest.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(words: list[str], runs: list[tuple[int, int, int]]) -> str:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
+def run_summary(words: list[str]) -> tuple:
+    runs = periodic_runs(words, 6, 4)
+    longest = min(runs, key=lambda run: (-run[1], run[0], run[2]), default=None)
+    figures = (*longest, 1000 * longest[1] // longest[2]) if runs else (None,) * 4
+    return len(runs), *figures, sha256("".join("%d,%d,%d\n" % run for run in runs)), sha256(collapsed(words, runs))
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def without_passages(texts: list[str | None], size: int) -> list[tuple[int, list[tuple[int, int]], str]]:
+    """For each text, its number of words, its maximal removed spans and the words that remain."""
+    split = [tuple(words_of(text)) for text in texts]
+    seen = Counter(words[at : at + size] for words in split for at in range(len(words) - size + 1))
+    results = []
+    for words in split:
+        gone = bytearray(len(words))
+        for at in range(len(words) - size + 1):
+            if seen[words[at : at + size]] > 1:
+                gone[at : at + size] = b"x" * size
+        spans = [match.span() for match in re.finditer(b"x+", gone)]
+        results.append((len(words), spans, " ".join(word for word, removed in zip(words, gone) if not removed)))
+    return results
+
+
+def product_codes(vectors: list[list[float]], parts: int, size: int, rounds: int) -> tuple[list, list, list]:
+    """The codes and errors of vectors in the order of their ids, and the codebooks, in unbounded integers."""
+    integers = np.array([[math.floor(1024 * x) for x in vector] for vector in vectors], object)
+    indexes, errors, codebooks = [], 0, []
+    for pieces in np.split(integers, parts, axis=1):
+        entries = pieces[:size].copy()
+        for remaining in reversed(range(rounds + 1)):
+            distances = ((pieces[:, None] - entries) ** 2).sum(axis=2)
+            nearest = distances.argmin(axis=1)
+            for index in set(nearest) if remaining else ():
+                entries[index] = pieces[nearest == index].sum(axis=0) // int((nearest == index).sum())
+        indexes.append(nearest.tolist())
+        codebooks.append(entries.tolist())
+        errors += distances.min(axis=1)
+    return list(map(bytes, zip(*indexes))), errors.tolist(), codebooks

@@ -4,6 +4,7 @@ import hashlib
 import html
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -100,3 +101,26 @@ def test_document_languages_match_the_held_out_labels(spark, recorded_folder):
     held_out = {row.doc_id: row.lang_pred for row in found.where("held_out").collect()}
     assert held_out.keys() == {doc_id for doc_id in languages if zlib.crc32(str(doc_id).encode()) % 5 == 0}
     assert np.mean([lang == languages[doc_id] for doc_id, lang in held_out.items()]) >= 0.99
+
+
+def test_periodic_runs(spark, recorded_folder, texts):
+    expected = [(doc_id, *brute_force.run_summary(brute_force.words_of(text))) for doc_id, text in texts.items()]
+    assert sorted(queries.periodic_runs(spark, recorded_folder).collect()) == expected
+
+
+def test_repeated_passages(spark, recorded_folder, texts):
+    expected = [
+        (doc_id, n_words, n_words - len(kept.split(" ") if kept else ()), brute_force.sha256(kept), bool(spans))
+        for doc_id, (n_words, spans, kept) in zip(texts, brute_force.without_passages(list(texts.values()), 35))
+    ]
+    assert sorted(queries.repeated_passages(spark, recorded_folder).collect()) == expected
+
+
+def test_vector_codes(spark, recorded_folder):
+    vectors, labels = (column(recorded_folder, "embeddings", name) for name in ("embedding", "label"))
+    codes, errors, codebooks = brute_force.product_codes(list(vectors.values()), 4, 256, 4)
+    digest, totals = brute_force.sha256(",".join(map(str, np.ravel(codebooks)))), Counter()
+    for label, error in zip(labels.values(), errors):
+        totals[label] += error
+    expected = [(n, code.hex(), error, totals[labels[n]], digest) for n, code, error in zip(vectors, codes, errors)]
+    assert sorted(queries.vector_codes(spark, recorded_folder).collect()) == expected
