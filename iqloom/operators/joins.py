@@ -1,4 +1,4 @@
-"""Filtering wide tables by a set of keys."""
+"""Joins that adaptive execution can't look after: those of wide tables, and those of streams."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,3 +17,17 @@ def broadcast_if_few(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
     """
     size = keys.agg(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + ENTRY_BYTES)).first()[0]
     return F.broadcast(keys) if (size or 0) <= max_bytes else keys.hint("merge")
+
+
+def salted_join(many: DataFrame, unique: DataFrame, key: str, spread_by: str, salts: int = 1024) -> DataFrame:
+    """The inner join of rows that may mostly share a key with rows that have each key once. It works on streams.
+
+    Each of the `many` draws a salt. A `unique` row is copied only for the salts that ask for it, so a key that is
+    named once costs one copy, and no step gathers more than `salts` rows or a salt's share of one key.
+    """
+    salted = many.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(key, "salt").dropDuplicates().join(unique, key)
+    # A join on both columns could keep the copies' partitioning by the key alone, and gather the key after all.
+    salted_key = F.struct(key, "salt").alias("salted_key")
+    joined = salted.select("*", salted_key).join(copies.select("*", salted_key).drop(key, "salt"), "salted_key")
+    return joined.drop("salt", "salted_key")

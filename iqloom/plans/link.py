@@ -47,7 +47,7 @@ def comparison_table(spark: SparkSession, folder: str) -> DataFrame:
 def format_report(spark: SparkSession, folder: str) -> DataFrame:
     """The readable text of every verified chunk's report."""
     inputs = Inputs(spark, folder)
-    written = reports.with_report(_verified(inputs), inputs.catalogue, "voted_at")
+    written = _verified(inputs).transform(reports.reporter(inputs.catalogue, "voted_at"))
     return written.select(*CHUNK_KEY, "title", LABEL, "snr_text", "votes_text", SELECTION, "table_lines")
 
 

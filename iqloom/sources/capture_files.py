@@ -1,24 +1,17 @@
 """A capture folder: signal files, one-row CSV sidecars and NPY files of transmitted symbols."""
 
-import logging
 import re
-from collections.abc import Iterator
-from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from iqloom.constants import LABEL
 from iqloom.functions.arrow import array_udf
 from iqloom.functions.names import SIDECAR_FILE, SIGNAL_FILE
 from iqloom.functions.sql import ColumnLike
 from iqloom.functions.text import ANY_FIELD, csv_fields, parse_decimal, parse_integer
-from iqloom.sources import filesystem
 
 # A signal file has no header: it holds little-endian 32-bit floats, I then Q.
 SAMPLE_TYPE = "<c8"
@@ -39,8 +32,6 @@ FILE_PLACES = {
     "symbol_files": ("metadata", "*.npy"),
 }
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 class CaptureFolder(NamedTuple):
     """The folder as three tables with one row per file: `file_path`, `modified_at` and the content."""
@@ -50,41 +41,14 @@ class CaptureFolder(NamedTuple):
     symbol_files: DataFrame
 
 
-def list_files(reader: DataFrameReader | DataStreamReader, root: str, table: str) -> DataFrame:
-    """One of the three file tables, from the files themselves, but for the `overlooked_files`."""
-    folder, pattern = FILE_PLACES[table]
-    files = reader.format("binaryFile").schema(_BINARY_FILES).option("pathGlobFilter", pattern).load(f"{root}/{folder}")
-    return _as_file_table(files, table)
-
-
-def overlooked_files(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The files that Spark's reader passes over: empty ones, and those whose names start with `_` or `.`.
-
-    A task lists the folder and hands on only these names, and all tasks share the reading. On a store that
-    PyArrow can't open they stay overlooked, with a warning.
-    """
-    folder, pattern = FILE_PLACES[table]
-    uri = re.sub("^s3[an]:", "s3:", filesystem.as_uri(spark, f"{root}/{folder}"))
-
-    def is_overlooked(entry: fs.FileInfo) -> bool:
-        name = entry.base_name
-        is_skipped = not entry.size or name.startswith(("_", "."))
-        return entry.is_file and is_skipped and fnmatchcase(name, pattern) and not fnmatchcase(name, ".*.crc")
-
-    def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(uri)
-        if found := list(filter(is_overlooked, store.get_file_info(fs.FileSelector(path)))):
-            yield pa.RecordBatch.from_pylist([{"path": one.path, "ms": one.mtime_ns // 10**6} for one in found])
-
-    @array_udf("binary")
-    def read_file(path):
-        with fs.FileSystem.from_uri(uri)[0].open_input_file(path) as source:
-            return source.read()
-
-    listings = spark.range(int(_is_reachable(uri)), numPartitions=1)
-    names = listings.mapInArrow(find, "path string, ms bigint").repartition("path")
-    files = names.withColumns({"modificationTime": F.timestamp_millis("ms"), "content": read_file("path")})
-    return _as_file_table(files, table)
+def as_file_table(files: DataFrame, table: str) -> DataFrame:
+    """One of the three file tables, from the `name`, `modified_at` and `content` of the files in its place."""
+    text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
+    return files.select(
+        F.concat(F.lit(f"{FILE_PLACES[table][0]}/"), "name").alias("file_path"),
+        "modified_at",
+        text if table == "sidecar_files" else F.col("content").alias("file_bytes"),
+    )
 
 
 def list_signals(signal_files: DataFrame) -> DataFrame:
@@ -163,24 +127,6 @@ def read_truth_symbols(symbol_files: DataFrame) -> DataFrame:
     )
 
 
-def _is_reachable(uri: str) -> bool:
-    try:
-        fs.FileSystem.from_uri(uri)
-    except (pa.ArrowException, OSError) as error:
-        logging.getLogger(__name__).warning("empty and hidden files in %s can't be listed: %s", uri, error)
-        return False
-    return True
-
-
-def _as_file_table(files: DataFrame, table: str) -> DataFrame:
-    text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
-    return files.select(
-        F.substring_index("path", "/", -2).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        text if table == "sidecar_files" else F.col("content").alias("file_bytes"),
-    )
-
-
 def _whole_samples(content: bytes | None) -> np.ndarray:
     content = content or b""
     return np.frombuffer(content, SAMPLE_TYPE, len(content) // SAMPLE_BYTES)

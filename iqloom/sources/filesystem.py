@@ -1,11 +1,17 @@
-"""Small files and listings on any file system that Spark can reach."""
+"""Small files, listings and staged writes on any file system that Spark can reach."""
 
+import secrets
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# On an object store a rename is a copy, so several are under way at once.
+RENAMING_THREADS = 16
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, target = _resolve(spark, path)
@@ -23,11 +29,24 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(target).toUri().toASCIIString()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, target = _resolve(spark, path)
+    filesystem.mkdirs(target)
+
+
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    filesystem, target = _resolve(spark, path)
+    return datetime.fromtimestamp(filesystem.getFileStatus(target).getModificationTime() / 1000, UTC)
+
+
 def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern, relative to it and in order."""
-    filesystem, target = _resolve(spark, f"{folder}/{pattern}")
     depth = pattern.count("/") + 1
-    return ["/".join(found.getPath().toString().split("/")[-depth:]) for found in filesystem.globStatus(target) or ()]
+    return ["/".join(found.getPath().toString().split("/")[-depth:]) for found in _glob(spark, folder, pattern)]
+
+
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    return len(_glob(spark, folder, pattern)) > 0
 
 
 def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
@@ -46,45 +65,90 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
     """Write a file that readers see whole or not at all. An existing one is an error, unless `overwrite` is set."""
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
-    filesystem, target = _resolve(spark, draft)
-    stream = filesystem.create(target, False)
+    filesystem, target = _resolve(spark, path)
+    if (is_there := filesystem.exists(target)) and not overwrite:
+        raise FileExistsError(path)
+    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = filesystem.create(draft, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    move(spark, draft, path, overwrite)
-
-
-def move(spark: SparkSession, source: str, path: str, overwrite: bool = False) -> None:
-    """Give a file its final path."""
-    (filesystem, origin), (_, target) = _resolve(spark, source), _resolve(spark, path)
-    if not filesystem.exists(target):
-        filesystem.mkdirs(target.getParent())
-        if not filesystem.rename(origin, target):
-            raise OSError(f"{source} couldn't be moved to {path}")
-    elif overwrite:
-        hadoop = spark._jvm.org.apache.hadoop.fs
-        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf()).rename(origin, target, options)
-    else:
-        raise FileExistsError(path)
+    if is_there:
+        options = spark.sparkContext._gateway.new_array(_hadoop(spark, "fs.Options$Rename"), 1)
+        options[0] = _hadoop(spark, "fs.Options$Rename").OVERWRITE
+        context = _hadoop(spark, "fs.FileContext").getFileContext(filesystem.getUri(), filesystem.getConf())
+        context.rename(draft, target, options)
+    elif not filesystem.rename(draft, target):
+        raise OSError(f"{path} couldn't be put in place")
+
+
+def rename_all(spark: SparkSession, folder: str, names: Mapping[str, str]) -> None:
+    """Give files below a folder other names there, which must be free."""
+    filesystem, as_path = _resolve(spark, folder)[0], _hadoop(spark, "fs.Path")
+
+    def rename(old: str, new: str) -> None:
+        if not filesystem.rename(as_path(f"{folder}/{old}"), as_path(f"{folder}/{new}")):
+            raise OSError(f"{old} in {folder} couldn't be renamed to {new}")
+
+    with ThreadPoolExecutor(RENAMING_THREADS) as pool:
+        list(pool.map(rename, names, names.values()))
 
 
-@contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """The name of a new hidden folder in `parent`, which is removed again if the `with` block succeeds.
+@dataclass(frozen=True)
+class Staging:
+    """A hidden folder for files on their way into `target`, in the place where Hadoop's committer looks for them.
 
-    This folder is the only thing that the library ever removes.
+    `own` is the folder that this run made for it, and the only thing that the library ever removes.
     """
-    name = f"_staged-{uuid.uuid4().hex}"
-    filesystem, target = _resolve(spark, f"{parent}/{name}")
-    filesystem.mkdirs(target)
-    yield name
-    filesystem.delete(target, True)
+
+    spark: SparkSession
+    target: str
+    attempt: int
+    own: str | None = None
+
+    @classmethod
+    def create(cls, spark: SparkSession, target: str) -> "Staging":
+        attempt, parent = 1 + secrets.randbelow(2**31 - 1), f"{target}/_temporary"
+        own = f"{parent}/{attempt}" if exists(spark, parent) else parent
+        make_folder(spark, own)
+        return cls(spark, target, attempt, own)
+
+    @property
+    def folder(self) -> str:
+        return f"{self.target}/_temporary/{self.attempt}/rows"
+
+    @property
+    def scratch(self) -> str:
+        """A folder beside it that the committer passes over."""
+        return f"{self.target}/_temporary/{self.attempt}/_temporary"
+
+    def move_in(self) -> None:
+        """Merge the folder into the target in one call, over files of the same names. A repeat moves what is left."""
+        settings = _hadoop(self.spark, "conf.Configuration")(self.spark._jsc.hadoopConfiguration())
+        settings.setInt("mapreduce.job.application.attempt.id", self.attempt)
+        settings.setInt("mapreduce.fileoutputcommitter.algorithm.version", 1)
+        settings.setBoolean("mapreduce.fileoutputcommitter.cleanup.skipped", True)
+        settings.setBoolean("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        task = _hadoop(self.spark, "mapreduce.TaskAttemptID")()
+        context = _hadoop(self.spark, "mapreduce.task.TaskAttemptContextImpl")(settings, task)
+        committer = _hadoop(self.spark, "mapreduce.lib.output.FileOutputCommitter")
+        committer(_hadoop(self.spark, "fs.Path")(self.target), context).commitJob(context)
+
+    def remove(self) -> None:
+        filesystem, folder = _resolve(self.spark, self.own)
+        filesystem.delete(folder, True)
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    filesystem, target = _resolve(spark, f"{folder}/{pattern}")
+    return filesystem.globStatus(target) or ()
 
 
 def _resolve(spark: SparkSession, path: str):
-    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    target = _hadoop(spark, "fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")

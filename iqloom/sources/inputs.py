@@ -1,6 +1,7 @@
 """An input folder and the tables in it, at rest or as streams."""
 
 from collections.abc import Mapping
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql.types import StructType
 from iqloom.catalogue import Catalogue
 from iqloom.functions.demodulation import Receiver
 from iqloom.sources import filesystem
-from iqloom.sources.capture_files import FILE_PLACES, CaptureFolder, list_files, overlooked_files
+from iqloom.sources.capture_files import FILE_PLACES, CaptureFolder, as_file_table
+from iqloom.sources.listing import read_folder, watch_folder
 from iqloom.sources.schemas import INPUT_TABLES
 from iqloom.sources.table import Table
 
@@ -26,9 +28,16 @@ class Inputs:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.reception = reception
+        self.elsewhere: dict[str, str] = {}
+
+    def with_table(self, table: str, path: str) -> "Inputs":
+        """The same inputs, but for one table that lies at another path."""
+        changed = copy(self)
+        changed.elsewhere = {**self.elsewhere, table: str(path).rstrip("/")}
+        return changed
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return self.elsewhere.get(table, f"{self.folder}/{table}.parquet")
 
     def has(self, table: str) -> bool:
         return filesystem.exists(self.spark, self.path(table))
@@ -36,8 +45,8 @@ class Inputs:
     def read(self, table: str) -> DataFrame:
         if not self.has(table):
             if table in FILE_PLACES:
-                listed = list_files(self.spark.read, self.folder, table)
-                return listed.union(overlooked_files(self.spark, self.folder, table))
+                place, pattern = FILE_PLACES[table]
+                return as_file_table(read_folder(self.spark, f"{self.folder}/{place}", pattern), table)
             if (published := Table(self.spark, f"{self.folder}/{table}")).exists():
                 return published.read().select(*StructType.fromDDL(INPUT_TABLES[table]).names)
         return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.path(table))
@@ -46,14 +55,20 @@ class Inputs:
         """The table as a stream of the files in it, including those that land later."""
         path, reader = self.path(table), self.spark.readStream.options(**options)
         if not self.has(table):
-            if table in FILE_PLACES:
-                return list_files(reader, self.folder, table)
             raise FileNotFoundError(path)
         if not filesystem.is_folder(self.spark, path):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern of one choice.
-            path = f"{self.folder}/{{{table}.parquet}}"
+            parent, _, name = path.rpartition("/")
+            path = f"{parent}/{{{name}}}"
         return reader.schema(INPUT_TABLES[table]).parquet(path)
 
+    def watch(self, table: str, options: Mapping[str, str], copies: str) -> DataFrame:
+        """One of the three file tables as a stream, or else the files themselves. See `watch_folder` for `copies`."""
+        if self.has(table):
+            return self.stream(table, options)
+        place, pattern = FILE_PLACES[table]
+        return as_file_table(watch_folder(self.spark, f"{self.folder}/{place}", pattern, options, copies), table)
+
     @cached_property
     def catalogue(self) -> Catalogue:
         """The folder's `schemes` table, or the standard schemes if it has none."""

@@ -1,38 +1,61 @@
-"""Partitioning rows of chunks by ranges of their key, so that a few chunks are found without a scan."""
+"""Laying rows out in files by ranges of their key, and finding a few keys among those files again."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from iqloom.constants import CHUNK_KEY
+from iqloom.functions.sql import literal
+from iqloom.operators.joins import broadcast_if_few
 
-RANGE = "key_range"
+# Up to this many keys are named to a scan. With more, a Bloom filter would let every file through anyway.
+MAX_NAMED_KEYS = 1_000
 
 
-@dataclass(frozen=True)
-class KeyRanges:
-    """A range holds 2^`stream_bits` neighbouring streams over 2^`chunk_bits` chunks, however long they run.
+def in_key_ranges(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows in key order, one range per partition and so per file.
 
-    Hash buckets wouldn't do: they grow with the history, and a busy batch touches them all.
+    Spark draws the bounds from the rows and then joins neighbouring ranges by their bytes, up to
+    `spark.sql.adaptive.advisoryPartitionSizeInBytes`. The number of files thus follows the load, whatever the ids
+    are, and a busy stream is cut into many.
     """
+    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
 
-    stream_bits: int
-    chunk_bits: int
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        streams, chunks = F.shiftright("stream_id", self.stream_bits), F.shiftright("chunk_no", self.chunk_bits)
-        return rows.withColumn(RANGE, F.concat_ws("_", streams, chunks))
+def bloom_filter_options(key: Sequence[str]) -> dict:
+    """Parquet options that give each key column a Bloom filter, sized to the values that its file has."""
+    sizing = {"parquet.bloom.filter.adaptive.enabled": True}
+    for name in key:
+        sizing |= {f"parquet.bloom.filter.enabled#{name}": True, f"parquet.bloom.filter.candidates.number#{name}": 10}
+    return sizing
 
-    def laid_out(self, rows: DataFrame) -> DataFrame:
-        """The rows with their range, dealt so that each range is written as few files."""
-        return self.assign(rows).hint("rebalance", RANGE).sortWithinPartitions(RANGE, *CHUNK_KEY)
 
-    def touched_by(self, rows: DataFrame) -> list[str]:
-        """The ranges of some chunks: the folders to read, which Spark has to list in one place anyway."""
-        return sorted(name for (name,) in self.assign(rows).select(RANGE).distinct().collect())
+class KeySet(NamedTuple):
+    """Some keys, marked for a join that suits their size, and a condition that every row with one of them meets.
 
+    Parquet holds the condition against the bounds and Bloom filters of a file, and skips it unread if it fails.
+    """
 
-# For rows of up to 4 MB, and for rows of a few kilobytes.
-WIDE_ROWS = KeyRanges(stream_bits=4, chunk_bits=6)
-NARROW_ROWS = KeyRanges(stream_bits=6, chunk_bits=8)
+    keys: DataFrame
+    condition: str
+    is_empty: bool
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> "KeySet":
+        plain = [name for name, kind in keys.dtypes if kind in ("int", "bigint", "string")]
+        if len(few := keys.take(MAX_NAMED_KEYS + 1)) <= MAX_NAMED_KEYS:
+            lists = (", ".join(map(literal, {row[name] for row in few} or [None])) for name in plain)
+            marked, tests = F.broadcast(keys), map("{} IN ({})".format, plain, lists)
+        else:
+            ends = list(map(literal, keys.agg(*(end(name) for name in plain for end in (F.min, F.max))).first()))
+            marked, tests = broadcast_if_few(keys), map("{} BETWEEN {} AND {}".format, plain, ends[::2], ends[1::2])
+        return cls(marked, " AND ".join(tests), not few)
+
+    def among(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that have one of the keys."""
+        return stored.where(self.condition).join(self.keys, self.keys.columns, "left_semi")
+
+    def besides(self, stored: DataFrame) -> DataFrame:
+        """The other stored rows."""
+        return stored.join(self.keys, self.keys.columns, "left_anti")

@@ -1,9 +1,13 @@
 """Output tables: folders of plain Parquet or CSV files whose writes take effect whole or not at all."""
 
 import json
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from posixpath import dirname, join
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from posixpath import dirname
+from threading import Event
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from iqloom.operators.joins import broadcast_if_few
 from iqloom.sources import filesystem
+from iqloom.sources.filesystem import Staging
+from iqloom.sources.ranges import KeySet, bloom_filter_options, in_key_ranges
 
 # With these options any text survives CSV: padding, quotes, line breaks, and empty as opposed to null.
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
@@ -21,20 +27,34 @@ WRITE_OPTIONS = {
     "parquet": {"parquet.page.size.row.check.min": 8},
 }
 
+# A merge packs the rows that it only copies into files of this size. Every so many, one takes the small files along.
+FILE_BYTES = 64 << 20
+SMALL_FILE_BYTES = FILE_BYTES // 4
+PACK_EVERY = 16
+
 # The record is written to two files in turn, so the latest is intact even where overwriting isn't atomic.
 _RECORDS = "_table-[01].json"
 _REMOVED = "_removed"
 
 
+class Touched(NamedTuple):
+    """What a merge of some keys has to rewrite: the size of each such file by its name, and all their rows."""
+
+    keys: KeySet
+    files: dict[str, int]
+    rows: DataFrame
+
+
 class Table:
     """A stored result at a fixed path, for one writer at a time.
 
-    Its files are named `rows-VERSION-PART`, where the version counts the writes since the last `replace`. A write
-    goes to a hidden folder first, takes effect when the table's record names its files, and then moves them
-    into place. If it stops in between, the next use of the table finishes the moves.
+    Its files are named `rows-VERSION-...`, where the version counts the writes since the last `replace`. A write
+    goes to a hidden folder first, takes effect when the table's record names that folder, and is then moved into
+    place by Hadoop's committer. If it stops in between, the next use of the table finishes the move. No file of
+    the table is ever removed: one that is out of date is overwritten by a new one, or else by one without rows.
 
     `batch` is a streaming job's id and the number of its micro-batch. A batch that was written isn't written again.
-    A stream's tables may be read while it runs: readers leave the moves to the job, and see only whole batches.
+    Readers of a stream's table leave the move to the job, and see only whole batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, batch: tuple[str, int] | None = None):
@@ -43,7 +63,7 @@ class Table:
         self.batch = batch
 
     def exists(self) -> bool:
-        return bool(filesystem.matches(self.spark, self.path, _RECORDS))
+        return filesystem.has_match(self.spark, self.path, _RECORDS)
 
     def properties(self) -> dict:
         """What the writer recorded about the table, such as its feature profile."""
@@ -61,15 +81,15 @@ class Table:
     ) -> DataFrame:
         """Make these rows the whole table, and return them as read back.
 
-        The table's earlier files are overwritten, those that aren't needed any more with no rows, so the folder
-        holds one copy however often a job runs. Other files in it aren't touched.
+        The folder holds one copy however often a job runs. Files in it that aren't the table's aren't touched.
         """
         record = _describe(rows, file_format, partition_by, (), properties, version=0)
         earlier = self._record() if self.exists() else None
         if earlier and _layout(earlier) != _layout(record):
             raise ValueError(f"{self.path} has the format and partitions {_layout(earlier)}, not {_layout(record)}")
-        self._publish(rows, record, earlier)
-        return self._load(record)
+        with self._publishing(record, earlier, filesystem.matches(self.spark, self.path, _own_files(record))) as folder:
+            _write(rows, record, folder)
+        return self._load(record, self.path)
 
     def append(self, rows: DataFrame, properties: Mapping | None = None) -> None:
         """Add rows."""
@@ -78,16 +98,56 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str], remove: Column | None = None) -> None:
         """Add rows, one per key, that `read` gives in place of those stored under their keys. Nothing is read.
 
-        A row for which `remove` is true takes its key out of the table instead.
+        The superseded rows stay in the files, so this suits keys that seldom change. A row for which `remove` is
+        true takes its key out of the table instead.
         """
         self._extend(rows if remove is None else rows.withColumn(_REMOVED, remove), key, None)
 
+    def merge(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        remove: Column | None = None,
+        touched: Touched | None = None,
+        not_before: Event | None = None,
+    ) -> None:
+        """Like `upsert`, but the files that hold these keys are rewritten, so any reader finds each key once.
+
+        The new rows go into files of their own, by key range, as they are the likeliest to change again. They are
+        read several times and should be cached. No key may be null. `touched` spares a second `touched_by`,
+        and the old files stay until `not_before` is set.
+        """
+        if not (records := self._next_records(rows, ())):
+            return
+        record, earlier = records
+        written, outdated = in_key_ranges(rows if remove is None else rows.where(~remove.eqNullSafe(True)), key), []
+        if earlier:
+            keys, files, stored = touched or self.touched_by(rows.select(*key))
+            if keys.is_empty:
+                return
+            if outdated := sorted(files):
+                copied = keys.besides(stored).coalesce(math.ceil(sum(files.values()) / FILE_BYTES))
+                written = written.unionByName(copied.sortWithinPartitions(*key))
+        with self._publishing(record, earlier, outdated, earlier["blank"] if earlier else ()) as folder:
+            _write(written, record, folder, **bloom_filter_options(key))
+            if not_before:
+                not_before.wait()
+
+    def touched_by(self, keys: DataFrame) -> Touched:
+        """Find the files that hold any of the keys. That reads only key columns, of the files that could."""
+        record, wanted = self._record(), KeySet.of(keys)
+        located = self._load(record, self.path).select(*keys.columns, "_metadata.file_name", "_metadata.file_size")
+        found = wanted.among(located)
+        if (record["version"] + 1) % PACK_EVERY == 0:
+            found = found.union(located.where(F.col("file_size") < SMALL_FILE_BYTES))
+        files = dict(found.select("file_name", "file_size").distinct().collect())
+        return Touched(wanted, files, self._load(record, [f"{self.path}/{name}" for name in files]))
+
     def read(self) -> DataFrame:
         record = self._record()
-        rows, key = self._load(record), record["key"]
+        rows, key = self._load(record, self.path), record["key"]
         if record["batch"]:
-            unfinished = record["version"] + (not self._is_staged(record))
-            rows = rows.where(F.col("_metadata.file_name") < _file_prefix(unfinished))
+            rows = self._whole_batches(rows, record)
         if key and record["version"]:
             # The first version is often most of the table. While the changes are few, it isn't shuffled.
             changes = rows.where(~_in_version(0)).withColumn("_file", F.col("_metadata.file_name"))
@@ -98,13 +158,30 @@ class Table:
         return rows.where(~F.col(_REMOVED).eqNullSafe(True)).drop(_REMOVED) if _REMOVED in rows.columns else rows
 
     def last_written(self) -> DataFrame:
-        """The rows of the latest write."""
+        """The rows of the latest `append` or `upsert`."""
         record = self._record()
-        return self._load(record).where(_in_version(record["version"]))
+        return self._load(record, self.path).where(_in_version(record["version"]))
+
+    def _whole_batches(self, rows: DataFrame, record: dict) -> DataFrame:
+        """A half-moved batch is left out if it only adds files, and else completed from its hidden folder."""
+        is_staged, name = self._is_staged(record), F.col("_metadata.file_name")
+        if not (is_staged and record["overwrites"]):
+            return rows.where(name < _file_prefix(record["version"] + (not is_staged)))
+        folder = Staging(self.spark, self.path, record["attempt"]).folder
+        waiting = filesystem.matches(self.spark, folder, _own_files(record))
+        return rows.where(~name.isin(waiting)).union(self._load(record, folder))
 
     def _extend(self, rows: DataFrame, key: Sequence[str], properties: Mapping | None) -> None:
+        if records := self._next_records(rows, key, properties):
+            with self._publishing(*records) as folder:
+                _write(rows, records[0], folder)
+
+    def _next_records(
+        self, rows: DataFrame, key: Sequence[str], properties: Mapping | None = None
+    ) -> tuple[dict, dict | None] | None:
+        """The record of a further write and the one before it, unless this batch has been written."""
         if not self.exists():
-            return self._publish(rows, _describe(rows, "parquet", (), key, properties, version=0), None)
+            return _describe(rows, "parquet", (), key, properties, version=0), None
         earlier = self._record()
         if self.batch:
             writer, written = earlier["batch"] or (None, None)
@@ -115,61 +192,84 @@ class Table:
         record = _describe(rows, *_layout(earlier), key, properties or earlier["properties"], earlier["version"] + 1)
         if _columns(earlier) != _columns(record):
             raise ValueError(f"{self.path} has the columns {_columns(earlier)}, not {_columns(record)}")
-        return self._publish(rows, record, earlier)
-
-    def _publish(self, rows: DataFrame, record: dict, earlier: dict | None) -> None:
-        file_format, partition_by = _layout(record)
-
-        def stage(table: DataFrame, folder: str, columns: Sequence[str]) -> list[str]:
-            writer = table.write.format(file_format).options(**WRITE_OPTIONS.get(file_format, {}))
-            writer.save(f"{self.path}/{folder}", partitionBy=list(columns) or None)
-            return filesystem.matches(self.spark, f"{self.path}/{folder}", "*=*/" * len(columns) + "part-*")
-
-        with filesystem.staging_folder(self.spark, self.path) as staging:
-            moves, parts = {}, Counter()
-            for name in stage(rows, f"{staging}/new", partition_by):
-                folder, prefix = dirname(name), _file_prefix(record["version"])
-                moves[join(folder, f"{prefix}{parts[folder]:05d}.{file_format}")] = f"{staging}/new/{name}"
-                parts[folder] += 1
-            own_files = "*=*/" * len(partition_by) + _file_pattern(file_format)
-            replaced = filesystem.matches(self.spark, self.path, own_files) if not record["version"] else []
-            if surplus := [name for name in replaced if name not in moves]:
-                [blank] = stage(rows.drop(*partition_by).limit(0), f"{staging}/blank", ())
-                content = filesystem.read_bytes(self.spark, f"{self.path}/{staging}/blank/{blank}")
-                for number, name in enumerate(surplus):
-                    moves[name] = f"{staging}/blank-{number}"
-                    filesystem.write_bytes(self.spark, f"{self.path}/{moves[name]}", content)
-            serial = earlier["serial"] + 1 if earlier else 0
-            record = {**record, "serial": serial, "batch": self.batch, "moves": moves}
-            self._commit(record)
-            self._finish(record)
+        if earlier["key"] not in ([], record["key"]):
+            raise ValueError(f"{self.path} holds superseded rows, and takes only upserts by {earlier['key']}")
+        return record, earlier
+
+    @contextmanager
+    def _publishing(
+        self, record: dict, earlier: dict | None, outdated: Sequence[str] = (), blank: Sequence[str] = ()
+    ) -> Iterator[str]:
+        """A folder to write to. If the `with` block succeeds, its files join the table in place of the outdated."""
+        staging = Staging.create(self.spark, self.path)
+        serial = earlier["serial"] + 1 if earlier else 0
+        record = {**record, "serial": serial, "batch": self.batch, "attempt": staging.attempt}
+        try:
+            yield staging.folder
+            names = {"overwrites": bool(outdated or blank), "blank": self._take_over(staging, record, outdated, blank)}
+            self._commit(record | names)
+        except Exception:
+            if not self.exists() or self._latest_record()["serial"] < serial:
+                staging.remove()
+            raise
+        staging.move_in()
+        staging.remove()
+
+    def _take_over(self, staging: Staging, record: dict, outdated: Sequence[str], blank: Sequence[str]) -> list[str]:
+        """Give staged files the names of the outdated files and then of blank ones, and blank the other outdated.
+
+        Returns the names of the files that are blank after that.
+        """
+        if not outdated and not blank:
+            return []
+        staged = defaultdict(list)
+        for name in filesystem.matches(self.spark, staging.folder, _own_files(record)):
+            staged[dirname(name)].append(name)
+        names = {staged[dirname(name)].pop(): name for name in (*outdated, *blank) if staged[dirname(name)]}
+        filesystem.rename_all(self.spark, staging.folder, names)
+        if surplus := sorted(set(outdated) - set(names.values())):
+            nothing = self._load(record, []).drop(*record["partition_by"])
+            _write(nothing, {**record, "partition_by": []}, staging.scratch)
+            [first] = filesystem.matches(self.spark, staging.scratch, _file_pattern(record["format"]))
+            content = filesystem.read_bytes(self.spark, f"{staging.scratch}/{first}")
+            for name in surplus:
+                filesystem.write_bytes(self.spark, f"{staging.folder}/{name}", content)
+        return sorted({*outdated, *blank} - set(names.values()))
 
     def _commit(self, record: dict) -> None:
         path = f"{self.path}/_table-{record['serial'] % 2}.json"
         filesystem.write_bytes(self.spark, path, json.dumps(record).encode(), overwrite=True)
 
     def _is_staged(self, record: dict) -> bool:
-        """Files are moved in order, so the last one tells whether any is left."""
-        return any(filesystem.exists(self.spark, f"{self.path}/{last}") for last in [*record["moves"].values()][-1:])
+        folder = Staging(self.spark, self.path, record["attempt"]).folder
+        return filesystem.has_match(self.spark, folder, _own_files(record))
 
-    def _finish(self, record: dict) -> None:
-        for name, staged in record["moves"].items():
-            if filesystem.exists(self.spark, f"{self.path}/{staged}"):
-                filesystem.move(self.spark, f"{self.path}/{staged}", f"{self.path}/{name}", overwrite=True)
-
-    def _record(self) -> dict:
+    def _latest_record(self) -> dict:
         if not (names := filesystem.matches(self.spark, self.path, _RECORDS)):
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         records = (json.loads(filesystem.read_bytes(self.spark, f"{self.path}/{name}")) for name in names)
-        record = max(records, key=lambda stored: stored["serial"])
+        return max(records, key=lambda stored: stored["serial"])
+
+    def _record(self) -> dict:
+        record = self._latest_record()
         if (self.batch or not record["batch"]) and self._is_staged(record):
-            self._finish(record)
+            Staging(self.spark, self.path, record["attempt"]).move_in()
         return record
 
-    def _load(self, record: dict) -> DataFrame:
+    def _load(self, record: dict, paths: str | list[str]) -> DataFrame:
         schema, file_format = StructType.fromJson(record["schema"]), record["format"]
         reader = self.spark.read.format(file_format).options(**READ_OPTIONS.get(file_format, {})).schema(schema)
-        return reader.load(self.path, pathGlobFilter=_file_pattern(file_format)).select(*schema.names)
+        return reader.load(paths, pathGlobFilter=_file_pattern(file_format)).select(*schema.names)
+
+
+def _write(rows: DataFrame, record: dict, folder: str, **options) -> None:
+    file_format, partition_by = _layout(record)
+    naming = {
+        "mapreduce.output.basename": _file_prefix(record["version"]),
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    }
+    writer = rows.write.format(file_format).options(**WRITE_OPTIONS.get(file_format, {}), **naming, **options)
+    writer.save(folder, partitionBy=partition_by or None)
 
 
 def _describe(
@@ -199,12 +299,16 @@ def _columns(record: dict) -> list[str]:
 
 
 def _file_prefix(version: int) -> str:
-    return f"rows-{version:010d}-"
+    return f"rows-{version:010d}"
 
 
 def _file_pattern(file_format: str) -> str:
     return f"rows-{'[0-9]' * 10}-*.{file_format}"
 
 
+def _own_files(record: dict) -> str:
+    return "*=*/" * len(record["partition_by"]) + _file_pattern(record["format"])
+
+
 def _in_version(version: int) -> Column:
     return F.col("_metadata.file_name").startswith(_file_prefix(version))

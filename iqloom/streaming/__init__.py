@@ -1,6 +1,6 @@
 """Structured Streaming jobs. Each `start_*` function reads an input folder and keeps tables in an output folder.
 
 Packets, log rows and corrected votes can be hours late, and all of them have to count, so no job has a watermark.
-What is small per key lives in Spark's keyed state. Samples would swamp that, so they are appended to files by
-ranges of their chunks. Either way a micro-batch reads only what it touches, and it never reads its output tables.
+What is small per key lives in Spark's keyed state. Samples would swamp that, so they are kept in Parquet files, one
+packed row per chunk. A micro-batch rewrites only the files that hold its keys, there and in its output tables.
 """

@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from iqloom.catalogue import Catalogue
 from iqloom.constants import LABEL
 from iqloom.operators.audit import ACCEPTED, BAD_SIGNAL, INCOMPLETE, accepted_captures, with_label_checks, with_status
-from iqloom.sources.capture_files import list_signals, read_sidecars, read_truth_symbols
+from iqloom.operators.joins import salted_join
+from iqloom.sources.capture_files import CaptureFolder, list_signals, read_sidecars, read_truth_symbols
 from iqloom.sources.inputs import Inputs
 from iqloom.streaming.job import Batch, Pace, StreamJob
 
@@ -35,36 +37,38 @@ def start_folder_watch(inputs: Inputs, output: str, pace: Pace = Pace()) -> Stre
         parts = batch.rows.withColumns({name: F.from_json(name, fields, _JSON) for name, fields in _FIELDS.items()})
         known = parts.select("capture_id", "file_bytes", *(f"{name}.*" for name in _FIELDS))
         inspected = batch.keep(with_status(with_label_checks(known, inputs.catalogue)))
-        batch.append("captures", accepted_captures(inspected, "ready_at"))
+        batch.table("captures").append(accepted_captures(inspected, "ready_at"))
         rejected = inspected.where(~incomplete & (F.col("status") != ACCEPTED))
-        batch.append("quarantine", rejected.select("file_path", F.col("status").alias("reason")))
-        batch.upsert("waiting", inspected.select("capture_id", "file_path", "status"), ["capture_id"], ~incomplete)
+        batch.table("quarantine").append(rejected.select("file_path", F.col("status").alias("reason")))
+        batch.table("waiting").merge(inspected.select("capture_id", "file_path", "status"), ["capture_id"], ~incomplete)
 
     held = ", ".join(map(" ".join, _HELD.items()))
-    captures = _landed_files(inputs, pace).groupBy("capture_id")
+    feeds = (inputs.watch(name, pace.source_options, f"{output}/overlooked/{name}") for name in CaptureFolder._fields)
+    captures = _landed_files(CaptureFolder(*feeds), inputs.catalogue).groupBy("capture_id")
     feed = captures.applyInPandasWithState(
         _hold_until_decided, f"capture_id string, {held}", held, "append", GroupStateTimeout.NoTimeout
     )
     return StreamJob("folder", feed, output, pace, update, mode="append")
 
 
-def _landed_files(inputs: Inputs, pace: Pace) -> DataFrame:
+def _landed_files(folder: CaptureFolder, catalogue: Catalogue) -> DataFrame:
     """One row per file and capture that it belongs to. After a `decisive` one, no companion can change the status."""
 
     def noted(files: DataFrame, part: str, decisive: Column, *keep: str) -> DataFrame:
         fields = F.struct(*(field.split()[0] for field in _FIELDS[part].split(", ")))
         return files.select("capture_id", F.to_json(fields, _JSON).alias(part), decisive.alias("decisive"), *keep)
 
-    signals = list_signals(inputs.stream("signal_files", pace.source_options))
-    sidecars = read_sidecars(inputs.stream("sidecar_files", pace.source_options))
+    signals = list_signals(folder.signal_files)
+    sidecars = read_sidecars(folder.sidecar_files)
     sidecars = sidecars.withColumnsRenamed({"readable": "sidecar_readable", "modified_at": "sidecar_at"})
-    truths = read_truth_symbols(inputs.stream("symbol_files", pace.source_options)).selectExpr(
+    truths = read_truth_symbols(folder.symbol_files).selectExpr(
         "file_path AS truth_path", "modified_at AS truth_at", "try_cast(truth AS array<int>) AS truth"
     )
-    named = sidecars.select("capture_id", F.col("bits_file").alias("truth_path")).join(truths, "truth_path")
+    wanted = sidecars.select("capture_id", F.col("bits_file").alias("truth_path"))
+    named = salted_join(wanted, truths, "truth_path", spread_by="capture_id")
     return (
         noted(signals, "signal", F.expr(BAD_SIGNAL), "file_bytes")
-        .unionByName(noted(sidecars, "sidecar", ~inputs.catalogue.contains(LABEL).eqNullSafe(True)), True)
+        .unionByName(noted(sidecars, "sidecar", ~catalogue.contains(LABEL).eqNullSafe(True)), True)
         .unionByName(noted(named, "symbols", F.lit(True)), True)
     )
 

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import threading
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from iqloom.sources.filesystem import Staging
 from iqloom.sources.table import Table
 from iqloom.sources.workspace import cached
 
@@ -24,6 +27,10 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Spark refuses chained stateful steps because the second could drop rows behind the watermark. There is none.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+    # A join then has one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Beside a Python source, a job that catches up would otherwise take all files in a single batch.
+    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
 }
 
 # A stream has a session of its own. Its batches are ordinary queries of very uneven size, so their shuffles
@@ -31,6 +38,8 @@ STREAM_SETTINGS = {
 BATCH_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A small batch's keys are then taken in one job, not in a job for one partition, then for four, and so on.
+    "spark.sql.limit.initialNumPartitions": "256",
 }
 
 _STARTING = threading.Lock()
@@ -61,12 +70,17 @@ class Pace:
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. A replay after a failure gets the same rows, and skips the tables that it had written."""
+    """One micro-batch. A replay after a failure gets the same rows, and skips the tables that it had written.
+
+    `described` is set once the job's update function has returned, when only the `pending` writes are left.
+    """
 
     rows: DataFrame
     number: int
     job: StreamJob
     cleanup: ExitStack
+    pending: list[Future] = field(default_factory=list)
+    described: threading.Event = field(default_factory=threading.Event)
 
     def feed(self, name: str) -> DataFrame:
         """The rows of one of the feeds given to `merge_feeds`."""
@@ -76,28 +90,47 @@ class Batch:
         """Cache rows that are used more than once, until the batch ends."""
         return self.cleanup.enter_context(cached(rows))
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        self._table(table).append(rows)
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Compute narrow results once, into files that go when the batch ends.
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], remove: Column | None = None) -> None:
-        self._table(table).upsert(rows, key, remove)
+        Unlike a cache, the files outlive an executor, and tasks that read them don't carry the models along.
+        """
+        staging = Staging.create(rows.sparkSession, str(self.job.output))
+        self.cleanup.callback(staging.remove)
+        rows.write.parquet(staging.folder)
+        return rows.sparkSession.read.schema(rows.schema).parquet(staging.folder)
 
-    def _table(self, name: str) -> Table:
-        return Table(self.rows.sparkSession, f"{self.job.output}/{name}", (self.job.query.id, self.number))
+    def meanwhile(self, write: Callable[..., None], *arguments, **options) -> None:
+        """Start a write beside the others. The batch ends when all have, and fails if any does."""
+        pool, in_job_group = ThreadPoolExecutor(1), inheritable_thread_target(self.rows.sparkSession)(write)
+        self.pending.append(self.cleanup.enter_context(pool).submit(in_job_group, *arguments, **options))
+
+    def table(self, name: str) -> Table:
+        """One of the job's tables, for this batch to write to."""
+        return Table(self.rows.sparkSession, self.job.table(name).path, (self.job.query.id, self.number))
 
 
 class StreamJob:
     """A running stream. Its checkpoint lies beside its tables, so starting it on the same folder resumes it.
 
-    In `update` mode, a batch's rows are the results of the feed's aggregation that have changed.
+    In `update` mode, a batch's rows are the results of the feed's aggregation that have changed. Its tables lie in
+    `output` under their names, unless `paths` gives them another place.
     """
 
     def __init__(
-        self, name: str, feed: DataFrame, output: str, pace: Pace, update: Callable[[Batch], None], mode: str = "update"
+        self,
+        name: str,
+        feed: DataFrame,
+        output: str,
+        pace: Pace,
+        update: Callable[[Batch], None],
+        mode: str = "update",
+        paths: Mapping[str, str | None] | None = None,
     ):
         self.spark = feed.sparkSession
         self.name = name
         self.output = output
+        self._paths = paths or {}
         self._schema = feed.schema
         self._update = update
         self._busy = threading.Lock()
@@ -107,7 +140,7 @@ class StreamJob:
             self.query = writer.outputMode(mode).foreachBatch(self._run_batch).start()
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.output}/{name}")
+        return Table(self.spark, self._paths.get(name) or f"{self.output}/{name}")
 
     def wait(self, stop_request: threading.Event | None = None) -> StreamJob:
         """Block until the stream ends, fails, or is asked to stop through the event. Its tables then exist."""
@@ -116,8 +149,7 @@ class StreamJob:
                 self.stop()
         if self._last_begun < 0:
             # No file came. An empty batch before the first makes the missing tables, and the others skip it.
-            with ExitStack() as cleanup:
-                self._update(Batch(self.spark.createDataFrame([], self._schema).limit(0), -1, self, cleanup))
+            self._apply(self.spark.createDataFrame([], self._schema).limit(0), -1)
         return self
 
     def stop(self) -> None:
@@ -137,9 +169,20 @@ class StreamJob:
     def _run_batch(self, rows: DataFrame, number: int) -> None:
         for setting, value in BATCH_SETTINGS.items():
             rows.sparkSession.conf.set(setting, value)
-        with self._busy, ExitStack() as cleanup:
+        with self._busy:
             self._last_begun = number
-            self._update(Batch(rows, number, self, cleanup))
+            self._apply(rows, number)
+
+    def _apply(self, rows: DataFrame, number: int) -> None:
+        with ExitStack() as cleanup:
+            batch = Batch(rows, number, self, cleanup)
+            try:
+                self._update(batch)
+            finally:
+                batch.described.set()
+                wait(batch.pending)
+            for write in batch.pending:
+                write.result()
 
 
 def merge_feeds(**feeds: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Live tables from the vote feed, where votes come late, twice or corrected."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,23 +9,29 @@ from iqloom.constants import CHUNK_KEY, LABEL, VOTE_COLUMNS
 from iqloom.functions.names import scheme_column
 from iqloom.functions.sql import literal
 from iqloom.operators.evaluation import is_correct
-from iqloom.operators.link import LINK_METRICS, sweep_chunks, sweep_entry, symbol_chunks, with_history
-from iqloom.operators.reports import REPORT_COLUMNS, with_report
+from iqloom.operators.link import LINK_METRICS, sweep_entry, with_history
+from iqloom.operators.reports import REPORT_COLUMNS, reporter
 from iqloom.operators.votes import SELECTION, current_votes, newest_vote, with_selection
 from iqloom.sources.inputs import Inputs
-from iqloom.sources.ranges import NARROW_ROWS, RANGE
-from iqloom.sources.table import Table
 from iqloom.streaming.changes import chunk_changes
 from iqloom.streaming.job import Batch, Pace, StreamJob
+from iqloom.streaming.sweeps import Sweeps
 
 
 def start_chunk_decisions(inputs: Inputs, output: str, pace: Pace = Pace()) -> StreamJob:
-    """Keep `decisions`: each chunk's newest vote row, its selection, and how often the chunk was classified."""
+    """Keep `decisions`: each chunk's newest vote row, its selection, and how often the chunk was classified.
+
+    Few chunks are classified twice, so the table takes upserts: it never holds more rows than there are votes.
+    """
     votes = vote_feed(inputs, pace).dropDuplicates(["vote_id"])
     chunks = votes.groupBy(*CHUNK_KEY).agg(newest_vote().alias("vote"), F.count("*").alias("n_versions"))
     decided = with_selection(chunks.select("*", "vote.*"))
     decisions = decided.select(*CHUNK_KEY, "vote_id", "voted_at", *VOTE_COLUMNS, SELECTION, "n_versions")
-    return _mirror("decisions", decisions, CHUNK_KEY, output, pace)
+
+    def update(batch: Batch) -> None:
+        batch.table("decisions").upsert(batch.rows, CHUNK_KEY)
+
+    return StreamJob("decisions", decisions, output, pace, update)
 
 
 def start_status_board(inputs: Inputs, output: str, pace: Pace = Pace()) -> StreamJob:
@@ -68,14 +74,13 @@ def start_metric_history(inputs: Inputs, output: str, pace: Pace = Pace()) -> St
 
     Samples and the senders' log are taken as they are when the job starts.
     """
-    sweeps_around = _published_sweeps(inputs, output)
+    sweeps = Sweeps.publish(inputs, f"{output}/sweeps")
 
     def update(batch: Batch) -> None:
-        # Spark can't cache a batch that its aggregation has left sorted.
-        votes = batch.keep(batch.rows.repartition(*CHUNK_KEY))
-        swept = votes.join(sweeps_around(votes), list(CHUNK_KEY), "left")
+        votes = _kept_results(batch, CHUNK_KEY)
+        swept = votes.join(sweeps.around(votes), list(CHUNK_KEY), "left")
         history = with_history(swept, inputs.catalogue).select(*CHUNK_KEY, "time_s", *LINK_METRICS, "scheme_idx")
-        batch.upsert("history", history, CHUNK_KEY, remove=F.col("scheme_idx").isNull())
+        batch.table("history").merge(batch.keep(history), CHUNK_KEY, remove=F.col("scheme_idx").isNull())
 
     return StreamJob("history", current_votes(vote_feed(inputs, pace)), output, pace, update)
 
@@ -85,12 +90,12 @@ def start_vote_reports(inputs: Inputs, output: str, pace: Pace = Pace()) -> Stre
 
     Samples and the senders' log are taken as they are when the job starts.
     """
-    catalogue = inputs.catalogue
-    sweeps_around = _published_sweeps(inputs, output)
+    catalogue, with_report = inputs.catalogue, reporter(inputs.catalogue, "voted_at")
+    sweeps = Sweeps.publish(inputs, f"{output}/sweeps")
 
     def update(batch: Batch) -> None:
         votes = batch.keep(with_selection(batch.rows).where(catalogue.contains(SELECTION)))
-        reports = with_report(votes.join(sweeps_around(votes), list(CHUNK_KEY)), catalogue, "voted_at").select(
+        reports = with_report(votes.join(sweeps.around(votes), list(CHUNK_KEY))).select(
             "vote_id",
             *CHUNK_KEY,
             *REPORT_COLUMNS,
@@ -101,7 +106,7 @@ def start_vote_reports(inputs: Inputs, output: str, pace: Pace = Pace()) -> Stre
             *(sweep_entry(literal(name))["ber"].alias(scheme_column("ber", name)) for name in catalogue.names),
             *(sweep_entry()[metric].alias(f"selected_{metric}") for metric in LINK_METRICS),
         )
-        batch.append("reports", reports)
+        batch.table("reports").append(reports)
 
     return StreamJob("reports", vote_feed(inputs, pace).dropDuplicates(["vote_id"]), output, pace, update)
 
@@ -112,19 +117,13 @@ def vote_feed(inputs: Inputs, pace: Pace) -> DataFrame:
 
 def _mirror(table: str, aggregated: DataFrame, key: Sequence[str], output: str, pace: Pace) -> StreamJob:
     """Keep a table equal to a streaming aggregation."""
-    return StreamJob(table, aggregated, output, pace, lambda batch: batch.upsert(table, batch.rows, key))
 
+    def update(batch: Batch) -> None:
+        batch.table(table).merge(_kept_results(batch, key), key)
+
+    return StreamJob(table, aggregated, output, pace, update)
 
-def _published_sweeps(inputs: Inputs, output: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that gives the sweeps in the key ranges of some chunks.
 
-    The samples at rest are demodulated once, and again only if they, the log or the receiver have changed.
-    """
-    table, receiver = Table(inputs.spark, f"{output}/sweeps"), inputs.receiver
-    sources = [name for name in ("stream_samples", "transmissions", "schemes") if inputs.has(name)]
-    basis = {"files": list(map(inputs.fingerprint, sources)), "receiver": repr(receiver)}
-    if not table.exists() or table.properties() != basis:
-        chunks = symbol_chunks(inputs.read("stream_samples"), inputs.read("transmissions"), receiver)
-        table.replace(NARROW_ROWS.laid_out(sweep_chunks(chunks, receiver)), partition_by=[RANGE], properties=basis)
-    sweeps = table.read()
-    return lambda chunks: sweeps.where(F.col(RANGE).isin(NARROW_ROWS.touched_by(chunks))).drop(RANGE)
+def _kept_results(batch: Batch, key: Sequence[str]) -> DataFrame:
+    """Spark can't cache a batch that its aggregation has left sorted."""
+    return batch.keep(batch.rows.repartition(*key))

@@ -84,6 +84,11 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def read_every_file(folder: str) -> pa.Table:
+    """What another tool finds in all Parquet files below a folder, hidden ones included."""
+    return duckdb.read_parquet([str(path) for path in Path(folder).rglob("*.parquet")]).to_arrow_table()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """The same columns and rows in any row order. Rows are matched by their exact columns, then their floats."""
     assert actual.column_names == expected.column_names

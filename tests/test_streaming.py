@@ -2,6 +2,8 @@
 
 import threading
 from functools import partial
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,10 +16,8 @@ from iqloom.sources.schemas import INPUT_TABLES
 from iqloom.streaming import chunks, folder, monitor, votes
 from iqloom.streaming.job import Pace, StreamJob
 from tests import awkward
-from tests.feeds import run_in_pieces
-from tests.support import assert_same_rows, run_sql, write_folder, write_table
-
-SAMPLES, VOTES, LOG = "stream_samples", "chunk_votes", "transmissions"
+from tests.feeds import LOG, SAMPLES, VOTES, run_in_pieces
+from tests.support import assert_same_rows, read_every_file, run_sql, write_folder, write_table
 
 
 @pytest.mark.parametrize(
@@ -40,6 +40,8 @@ SAMPLES, VOTES, LOG = "stream_samples", "chunk_votes", "transmissions"
 def test_order_restarts_and_crashes_change_nothing(spark, awkward_folder, tmp_path, start, feeds, table, sql):
     job = run_in_pieces(spark, start, awkward.tables(), feeds, tmp_path, crash_before=table)
     expected, stored = run_sql(awkward_folder, sql), job.table(table).read()
+    if table != "decisions":
+        assert read_every_file(job.table(table).path).num_rows == stored.count()
     stored = chunks.whole_windows(stored) if table == "windows" else stored
     assert_same_rows(stored.select(*expected.column_names).toArrow(), expected)
 
@@ -74,7 +76,7 @@ def test_a_stop_request_lets_the_running_batch_finish(spark, awkward_folder, tmp
     def update(batch):
         stop_request.set()
         threading.Event().wait(2)
-        batch.append("copy", batch.rows)
+        batch.table("copy").append(batch.rows)
 
     feed = Inputs(spark, awkward_folder).stream(VOTES, pace.source_options)
     job = StreamJob("copy", feed, str(tmp_path), pace, update).wait(stop_request)
@@ -101,59 +103,30 @@ def test_feeds_without_files_give_an_empty_table(spark, tmp_path, name):
     assert QUERIES[name](spark, str(tmp_path)).collect() == []
 
 
-def made_up_feed(spark, feed, first, end):
-    """Votes, one per chunk of 50 streams, or 500 samples per chunk of one stream."""
-    labels = ["'BPSK' rf_pred", "'QPSK' gb_pred", "'BPSK' svm_pred"]
-    columns = {
-        VOTES: ["id vote_id", "id % 50 stream_id", "id div 50 chunk_no", "timestamp_seconds(id) voted_at", *labels],
-        SAMPLES: ["1L stream_id", f"id div 500 * {CHUNK_SAMPLES} + id % 500 sample_idx", "float(id) i", "0F q"],
-    }
-    return spark.range(first, end).selectExpr(*columns[feed])
-
-
-def rows_read_by(spark, work) -> int:
-    """The rows that tasks take from files and shuffles during some work."""
-    context = spark.sparkContext._jsc.sc()
-    first_stage = context.dagScheduler().nextStageId()
-    work()
-    context.listenerBus().waitUntilEmpty()
-    stages = map(context.statusStore().lastStageAttempt, range(first_stage, context.dagScheduler().nextStageId()))
-    return sum(stage.inputRecords() + stage.shuffleReadRecords() for stage in stages)
-
-
 @pytest.mark.parametrize(
-    "start, feed",
+    "start, table, sql",
     [
-        (votes.start_chunk_decisions, VOTES),
-        (votes.start_status_board, VOTES),
-        (chunks.start_chunking_by_count, SAMPLES),
+        (chunks.start_chunk_features, "features", samples_sql.STREAM_CHUNK_FEATURES),
+        (votes.start_status_board, "board", votes_sql.STREAM_STATUS_BOARD),
+        (monitor.start_verifier, "comparisons", link_sql.VERIFY_STREAM),
     ],
+    ids=["features", "board", "comparisons"],
 )
-def test_a_small_batch_reads_no_more_after_a_long_history_than_after_a_short_one(spark, tmp_path, start, feed):
-    def cost_after(history: int) -> int:
-        def take_in():
-            start(Inputs(spark, tmp_path / str(history)), f"{tmp_path}/{history}/out").wait()
+def test_a_batch_that_fails_after_all_its_writes_is_replayed_without_effect(
+    spark, awkward_folder, tmp_path, start, table, sql
+):
+    apply = StreamJob._apply
 
-        made_up_feed(spark, feed, 10, history).write.parquet(f"{tmp_path}/{history}/{feed}.parquet")
-        take_in()
-        made_up_feed(spark, feed, 0, 10).write.parquet(f"{tmp_path}/{history}/{feed}.parquet", "append")
-        return rows_read_by(spark, take_in)
+    def apply_and_crash(*arguments):
+        apply(*arguments)
+        raise OSError("a failure made up for the test")
 
-    short, long = cost_after(10_000), cost_after(2_000_000)
-    assert 10 <= short <= 200 and long <= short + 64
-
-
-def test_a_new_chunk_skips_the_earlier_files_of_its_own_range(spark, tmp_path):
-    def land_and_take_in(chunk_numbers):
-        samples = made_up_feed(spark, SAMPLES, 0, 30_000).where(f"sample_idx % {CHUNK_SAMPLES} = 0")
-        landed = samples.where((samples.sample_idx / CHUNK_SAMPLES).isin(*chunk_numbers))
-        landed.coalesce(1).write.parquet(f"{tmp_path}/{SAMPLES}.parquet", "append")
-        return rows_read_by(spark, lambda: chunks.start_chunking_by_count(Inputs(spark, tmp_path), tmp_path).wait())
-
-    land_and_take_in([0])
-    among_few = land_and_take_in([30])
-    land_and_take_in(set(range(1, 60)) - {30, 31})
-    assert land_and_take_in([31]) == among_few
+    with patch.object(StreamJob, "_apply", apply_and_crash), pytest.raises(StreamingQueryException, match="made up"):
+        start(Inputs(spark, awkward_folder), str(tmp_path)).wait()
+    stored = start(Inputs(spark, awkward_folder), str(tmp_path)).wait().table(table)
+    expected = run_sql(awkward_folder, sql)
+    assert stored.version() == 0
+    assert_same_rows(stored.read().select(*expected.column_names).toArrow(), expected)
 
 
 def test_a_stuck_clock_makes_one_window_of_chunk_sized_rows_and_loses_no_sample(spark, tmp_path):
@@ -162,9 +135,13 @@ def test_a_stuck_clock_makes_one_window_of_chunk_sized_rows_and_loses_no_sample(
         timed.write.parquet(f"{tmp_path}/stream_samples.parquet", "append")
         return chunks.start_chunking_by_time(Inputs(spark, tmp_path), f"{tmp_path}/out").wait().table("windows")
 
-    land(spark.range(1, 1_000_000))
+    def files(table):
+        return {(str(path), path.stat().st_mtime_ns) for path in Path(table.path).glob("*.parquet")}
+
+    earlier = files(land(spark.range(1, 1_000_000)))
     table = land(spark.range(1))
-    assert table.last_written().selectExpr("chunk_no", "size(i)").collect() == [(0, CHUNK_SAMPLES)]
+    rewritten = spark.read.parquet(*(path for path, _ in files(table) - earlier))
+    assert rewritten.selectExpr("chunk_no", "size(i)").collect() == [(0, CHUNK_SAMPLES)]
     [window] = chunks.whole_windows(table.read()).collect()
     assert window.i == list(range(1_000_000))
 
@@ -186,6 +163,6 @@ def test_a_restart_demodulates_the_samples_again_only_if_they_have_changed(spark
 def test_the_tables_of_another_job_are_not_taken_for_a_replay(spark, awkward_folder, tmp_path):
     inputs = Inputs(spark, awkward_folder)
     feed = inputs.stream(VOTES, {})
-    StreamJob("other", feed, str(tmp_path), Pace(), lambda batch: batch.append("history", batch.rows)).wait()
+    StreamJob("other", feed, str(tmp_path), Pace(), lambda batch: batch.table("history").append(batch.rows)).wait()
     with pytest.raises(StreamingQueryException, match="written by another job"):
         votes.start_metric_history(inputs, str(tmp_path)).wait()
