@@ -26,7 +26,7 @@ from iqloom.streaming import chunks as chunk_streams
 from iqloom.streaming import votes as vote_streams
 from iqloom.streaming.folder import start_folder_watch
 from iqloom.streaming.job import Pace
-from iqloom.streaming.monitor import start_monitor, start_verifier
+from iqloom.streaming.monitor import MONITOR_TABLES, start_monitor, start_verifier
 
 QUERIES = {
     name: query
@@ -100,7 +100,7 @@ def _bit_features(inputs: Inputs, args: Namespace) -> None:
 
 def _shaped_features(inputs: Inputs, args: Namespace) -> None:
     """Write the bit-profile training CSV of recordings that bring their own receiver settings."""
-    features.extract_shaped_features(inputs.read("shaped_captures"), inputs.catalogue, args.output)
+    features.extract_shaped_features(inputs.read("shaped_captures"), inputs.catalogue, args.output, args.synchronise)
 
 
 def _iq_features(inputs: Inputs, args: Namespace) -> None:
@@ -138,7 +138,8 @@ def _stream(inputs: Inputs, args: Namespace) -> None:
     """Run or resume a streaming job. An interrupt or termination signal stops it after the running batch."""
     pace = Pace(args.every, args.max_files)
     if args.job in MODEL_STREAMS:
-        job = MODEL_STREAMS[args.job](inputs, _ensemble(inputs, args), args.output, pace)
+        paths = {name: getattr(args, name) for name in MONITOR_TABLES if args.job == "monitor"}
+        job = MODEL_STREAMS[args.job](inputs, _ensemble(inputs, args), args.output, pace, **paths)
     else:
         job = STREAMS[args.job](inputs, args.output, pace)
     stop_request = threading.Event()
@@ -184,6 +185,9 @@ def _parser() -> ArgumentParser:
         "--pulse-symbols": {"type": int, "default": 11, "help": "length of an rrc pulse (default: %(default)s)"},
         "--offset": {"type": int, "default": 0, "help": "the sample at which the first symbol or pulse starts"},
         "--differential": {"action": "store_true", "help": "read each symbol from the step between two points"},
+        "--synchronise": {"action": "store_true", "help": "recover each recording's clock, gain and carrier first"},
+        "--history": {"help": "the folder of the monitor's history (default: OUTPUT/history)"},
+        "--reports": {"help": "the folder of the monitor's reports (default: OUTPUT/reports)"},
         "job": {"choices": [*STREAMS, *MODEL_STREAMS]},
         "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     }
@@ -207,11 +211,12 @@ def _parser() -> ArgumentParser:
     add("archive", _archive)
     add("export-metadata", _export_metadata)
     add("bit-features", _bit_features, "--strict", *receiver)
-    add("shaped-features", _shaped_features)
+    add("shaped-features", _shaped_features, "--synchronise")
     add("iq-features", _iq_features, *receiver)
     add("export-features", _export_features)
     add("train", _train, "--profile", "--folds", folds=N_FOLDS)
     add("score", _score, "--models", "--any-profile", "--format")
-    add("stream", _stream, "job", "--models", "--any-profile", "--every", "--max-files", *receiver)
+    pace = "--every", "--max-files"
+    add("stream", _stream, "job", "--models", "--any-profile", "--history", "--reports", *pace, *receiver)
     add("query", _query, "name", "--format")
     return parser

@@ -1,6 +1,7 @@
 """Nearest-point decisions on synchronised samples, and the errors that they make."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -99,11 +100,11 @@ class Receiver:
         return try_offsets(i, q, truth, scheme)
 
     def receive_with(
-        self, settings: tuple[str, str, str], i: ColumnLike, q: ColumnLike, truth: str, scheme: str, n_bits: int
+        self, settings: Sequence[ColumnLike], i: ColumnLike, q: ColumnLike, truth: str, scheme: str, n_bits: int | None
     ) -> Column:
-        """A struct of `bits`, cut or zero-padded to `n_bits`, and the `ber`, where each row has its own receiver.
+        """A struct of `bits`, cut or zero-padded to `n_bits` if given, and the `ber`, by each row's own receiver.
 
-        `settings` names the columns of its taps, its offset and whether it is differential.
+        `settings` are the columns of its taps, its offset and whether it is differential.
         Only symbols whose pulse lies wholly within the recording are decided. Null for null samples.
         """
 
@@ -116,7 +117,8 @@ class Receiver:
             samples = self._scaled(filter_ahead(i, taps)[whole], filter_ahead(q, taps)[whole])
             bits = _unpack(used.symbols[own._decide(samples, used)], used)
             wanted = None if sent is None else _unpack(sent, used)
-            return _resized(bits, n_bits), None if sent is None else np.mean(wanted != _resized(bits, len(wanted)))
+            ber = None if sent is None else np.mean(wanted != _resized(bits, len(wanted)))
+            return bits if n_bits is None else _resized(bits, n_bits), ber
 
         return receive_pulses(*settings, i, q, self._valid(truth, scheme), scheme)
 

@@ -20,4 +20,4 @@ def root_raised_cosine(roll_off: float = 0.35, n_symbols: int = 10) -> tuple[flo
 
 def filter_ahead(values: np.ndarray, taps: tuple[float, ...]) -> np.ndarray:
     """Task side: the weighted sum of each value and those after it, with zeros past the end."""
-    return np.correlate(np.concatenate([values, np.zeros(len(taps) - 1)]), taps)
+    return np.correlate(np.concatenate([values, np.zeros(len(taps))]), taps)[:-1]

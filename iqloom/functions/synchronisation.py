@@ -23,6 +23,9 @@ GAIN_SPAN = 256
 PHASE_SPAN = 64
 FREQUENCY_SPAN = 256
 
+# A receiver's clock is searched for within this share of its nominal rate.
+MAX_CLOCK_ERROR = 0.0025
+
 
 def refine_phase(i: ColumnLike, q: ColumnLike, scheme: ColumnLike, receiver: Receiver, iterations: int) -> Column:
     """A constant `phase_rad` fitted to a row's own decisions, and its symbols `i`, `q` turned back by it."""
@@ -71,6 +74,35 @@ def recover_timing(i: ColumnLike, q: ColumnLike, taps: tuple[float, ...] = MATCH
     return follow_symbol_clock(i, q)
 
 
+def recover_pulse_timing(i: ColumnLike, q: ColumnLike, taps: ColumnLike, offset: ColumnLike) -> Column:
+    """One unit-power value per pulse (`i`, `q`) for rows with their own `taps`; none for null samples.
+
+    The first pulse starts `delay_samples` after the row's `offset`, from half a sample early to nearly a symbol
+    late, and the pulses are further apart than nominal by the share `clock_error`. Both come from the phase and the
+    frequency of the tone in the matched filter's power. The filter is then read between its samples.
+    """
+    step = SAMPLES_PER_SYMBOL
+
+    @array_udf("struct<delay_samples:double, clock_error:double, i:array<double>, q:array<double>>")
+    def follow_pulses(i, q, taps, offset):
+        if i is None or (starts := len(i) - len(taps) + 1 - offset) <= 0:
+            return None, None, [], []
+        filtered = as_complex(filter_ahead(i, taps), filter_ahead(q, taps))
+        power = np.abs(filtered[offset : offset + starts]) ** 2
+        size = 16 << starts.bit_length()
+        spectrum, reach = np.fft.rfft(power - power.mean(), size), int(size / step * MAX_CLOCK_ERROR)
+        tones = size // step + np.array(sorted(range(-reach, reach + 1), key=abs))
+        tone = tones[np.abs(spectrum[tones]).argmax()]
+        period = size / tone
+        delay = (0.5 - np.angle(spectrum[tone]) / (2 * np.pi) * period) % period - 0.5
+        received = _between_samples(filtered, offset + delay + period * np.arange((starts + 1 - delay) // period + 1))
+        gain = np.sqrt(_smooth(np.abs(received) ** 2, GAIN_SPAN))
+        symbols = received / np.where(gain > 0, gain, 1.0)
+        return delay, period / step - 1, symbols.real.copy(), symbols.imag.copy()
+
+    return follow_pulses(i, q, taps, offset)
+
+
 def recover_carrier(i: ColumnLike, q: ColumnLike, label: ColumnLike, catalogue: Catalogue) -> Column:
     """Unit-power symbols (`i`, `q`) with the carrier taken out, its mean `frequency_hz` and first `phase_rad`.
 
@@ -83,6 +115,8 @@ def recover_carrier(i: ColumnLike, q: ColumnLike, label: ColumnLike, catalogue:
 
     @array_udf(f"struct<scheme:string, {carrier}, i:array<double>, q:array<double>>")
     def follow_carrier(i, q, name):
+        if not len(i):
+            return name, None, None, None, i, q
         symbols, price = as_complex(i, q), np.log(len(i) + 1) / len(i)
         fits = (
             (_misfit(symbols * np.exp(-1j * track), scheme.points) + freedom * price, scheme.name, track)
@@ -135,6 +169,13 @@ def _misfit(symbols: np.ndarray, points: np.ndarray) -> float:
     return np.log(noise) + np.mean(least / noise - np.log(np.exp((least - distances) / noise).mean(axis=0)))
 
 
+def _between_samples(values: np.ndarray, instants: np.ndarray) -> np.ndarray:
+    """The values at fractional positions, each by the cubic through its four nearest samples."""
+    whole, nodes = np.floor(instants).astype(int), np.arange(-1, 3)
+    weights = np.vander(instants - whole, 4) @ np.linalg.inv(np.vander(nodes))
+    return (weights * values.take(whole[:, None] + nodes, mode="clip")).sum(axis=1)
+
+
 def _smooth(values: np.ndarray, span: int) -> np.ndarray:
     """A centred moving average, which is shorter at both ends."""
     totals = np.concatenate([[0], np.cumsum(values)])

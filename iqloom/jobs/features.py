@@ -28,12 +28,14 @@ def extract_bit_features(files: CaptureFolder, receiver: Receiver, output: str,
     return table.replace(features, "csv", properties={"profile": BIT_PROFILE})
 
 
-def extract_shaped_features(recordings: DataFrame, catalogue: Catalogue, output: str) -> DataFrame:
+def extract_shaped_features(
+    recordings: DataFrame, catalogue: Catalogue, output: str, synchronise: bool = False
+) -> DataFrame:
     """Export the bit-profile `features` of pulse-shaped recordings, and publish the skipped ones in `quarantine`.
 
     Gives the feature rows with their `recording_id`, which the twelve columns of the export leave out.
     """
-    outcomes = materialize(shaped_features(recordings, catalogue))
+    outcomes = materialize(shaped_features(recordings, catalogue, synchronise))
     skipped = outcomes.where("reason IS NOT NULL").select("recording_id", "reason")
     Table(recordings.sparkSession, f"{output}/quarantine").replace(skipped)
     features = outcomes.where("reason IS NULL").drop("reason")

@@ -1,34 +1,32 @@
 """Recordings of band-limited pulses, each with the settings of its own receiver."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from iqloom.catalogue import Catalogue
 from iqloom.constants import FEATURE_WINDOW, LABEL
 from iqloom.functions.arrays import wholly_finite
+from iqloom.functions.arrow import computed_once
 from iqloom.functions.demodulation import Receiver
-from iqloom.functions.numeric import finite_or
+from iqloom.functions.numeric import finite_or, is_finite, snr_band
 from iqloom.functions.spectrum import signal_features
+from iqloom.functions.synchronisation import recover_carrier, recover_pulse_timing
 from iqloom.operators.captures import is_intact
 
+SETTINGS = ("taps", "sample_offset", "differential")
 
-def shaped_features(recordings: DataFrame, catalogue: Catalogue) -> DataFrame:
+
+def shaped_features(recordings: DataFrame, catalogue: Catalogue, synchronise: bool = False) -> DataFrame:
     """One row per recording: its bit-profile feature row, or else the first `reason` why it can't be demodulated.
 
+    Pulses are read where they are due, unless the receiver is to `synchronise` as in `recover_shaped`.
     Samples are read once and never shuffled. Those of a skipped recording don't leave the JVM.
     """
-    needs = {
-        "bad_samples": is_intact(),
-        "unknown_scheme": catalogue.contains(LABEL),
-        "bad_taps": wholly_finite("taps"),
-        "bad_offset": F.col("sample_offset") >= 0,
-        "unknown_coding": F.col("differential").isNotNull(),
-    }
-    reason = F.coalesce(*(F.when(~met.eqNullSafe(True), name) for name, met in needs.items()))
-    i, q = (F.when(F.col("reason").isNull(), F.col(name)) for name in "iq")
-    settings = "taps", "sample_offset", "differential"
-    reception = Receiver(catalogue).receive_with(settings, i, q, "truth", LABEL, n_bits=FEATURE_WINDOW)
-    received = recordings.withColumn("reason", reason).withColumn("received", reception)
+    screened = _screened(recordings, catalogue)
+    if synchronise:
+        received = _synchronised(screened, catalogue, FEATURE_WINDOW)
+    else:
+        received = screened.withColumn("received", _as_due(catalogue, FEATURE_WINDOW))
     described = received.withColumn("features", signal_features("received.bits")).select(
         "recording_id",
         "features.*",
@@ -39,3 +37,70 @@ def shaped_features(recordings: DataFrame, catalogue: Catalogue) -> DataFrame:
         "reason",
     )
     return described.dropDuplicates(["recording_id"])
+
+
+def recover_shaped(recordings: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """One row per recording: its bits after recovering clock, gain and carrier, or the `reason` why it has none.
+
+    `delay_samples`, `clock_error`, `frequency_hz` and `phase_rad` say how far the receiver was off; they are null if
+    not one pulse fits into the recording. `ber` scores the bits where the transmitted symbols are known, and
+    `plain_ber` those read without synchronising. The symbols play no part in getting either. Without differential
+    coding, the first symbol must be turned by less than half of the constellation's angle of symmetry.
+    """
+    screened = _screened(recordings, catalogue).withColumn("plain", _as_due(catalogue, 0))
+    recovered = _synchronised(screened, catalogue, None).select(
+        "recording_id",
+        LABEL,
+        finite_or("snr_db").alias("snr_db"),
+        "reason",
+        "timed.delay_samples",
+        "timed.clock_error",
+        "fit.frequency_hz",
+        "fit.phase_rad",
+        F.array_size("received.bits").alias("n_bits"),
+        "received.bits",
+        F.col("plain.ber").alias("plain_ber"),
+        "received.ber",
+    )
+    return recovered.dropDuplicates(["recording_id"])
+
+
+def recovery_by_snr(recordings: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Per scheme and 5 dB band of true SNR: the error rates of the verifiable recordings, plain and recovered."""
+    recovered = recover_shaped(recordings.where(is_finite("snr_db") & catalogue.accepts(LABEL, "truth")), catalogue)
+    bands = recovered.where("reason IS NULL").groupBy(LABEL, snr_band("snr_db").alias("snr_band"))
+    return bands.agg(
+        F.count("*").alias("n_recordings"),
+        F.avg("plain_ber").alias("mean_plain_ber"),
+        F.avg("ber").alias("mean_ber"),
+        F.max("ber").alias("max_ber"),
+    )
+
+
+def _screened(recordings: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Add the first `reason` why a recording can't be demodulated, and make its samples null if it has one."""
+    needs = {
+        "bad_samples": is_intact(),
+        "unknown_scheme": catalogue.contains(LABEL),
+        "bad_taps": wholly_finite("taps"),
+        "bad_offset": F.col("sample_offset") >= 0,
+        "unknown_coding": F.col("differential").isNotNull(),
+    }
+    reason = F.coalesce(*(F.when(~met.eqNullSafe(True), name) for name, met in needs.items()))
+    samples = {name: F.when(F.col("reason").isNull(), F.col(name)) for name in "iq"}
+    return recordings.withColumn("reason", reason).withColumns(samples)
+
+
+def _as_due(catalogue: Catalogue, n_bits: int) -> Column:
+    return Receiver(catalogue).receive_with(SETTINGS, "i", "q", "truth", LABEL, n_bits)
+
+
+def _synchronised(screened: DataFrame, catalogue: Catalogue, n_bits: int | None) -> DataFrame:
+    """Add the symbols once they are `timed`, the carrier's `fit` to them, and what is then `received`."""
+    unfiltered, decider = (F.array(F.lit(1.0)), F.lit(0), "differential"), Receiver(catalogue, samples_per_symbol=1)
+    i, q = (F.when(F.col("reason").isNull(), F.col("fit")[name]) for name in "iq")
+    return (
+        screened.withColumn("timed", computed_once(recover_pulse_timing("i", "q", "taps", "sample_offset")))
+        .withColumn("fit", computed_once(recover_carrier("timed.i", "timed.q", LABEL, catalogue)))
+        .withColumn("received", decider.receive_with(unfiltered, i, q, "truth", LABEL, n_bits))
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from iqloom.functions.demodulation import Receiver
 from iqloom.ml import constellations
-from iqloom.operators import demodulation, link
+from iqloom.operators import demodulation, link, shaped
 from iqloom.sources.inputs import Inputs
 
 
@@ -49,6 +49,18 @@ def demodulate_unsynchronised(spark: SparkSession, folder: str) -> DataFrame:
     return demodulation.demodulate_unsynchronised(inputs.read("captures"), inputs.catalogue)
 
 
+def recover_shaped_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """The bits of every pulse-shaped recording, synchronised or not, and how far its receiver was off."""
+    inputs = Inputs(spark, folder)
+    return shaped.recover_shaped(inputs.read("shaped_captures"), inputs.catalogue)
+
+
+def shaped_recovery_by_snr(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scheme's error curve on the pulse-shaped recordings, without and with synchronising."""
+    inputs = Inputs(spark, folder)
+    return shaped.recovery_by_snr(inputs.read("shaped_captures"), inputs.catalogue)
+
+
 def ber_by_snr(spark: SparkSession, folder: str) -> DataFrame:
     """The error curve of each scheme: pooled bit error rate per 5 dB band of true SNR."""
     return demodulation.ber_by_snr(*_captures_and_receiver(spark, folder))
