@@ -1,4 +1,4 @@
-"""Looking at the previous row of a stream that may be too long for one task."""
+"""Previous rows and running totals in sequences that may be too long for one task."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from iqloom.sources.workspace import materialize
+
 # Positions are grouped by all but their lowest 21 bits, then all but 42, and last by the key alone.
 LEVEL_BITS = (21, 42)
 
@@ -33,3 +35,24 @@ def with_previous(rows: DataFrame, keys: Sequence[str], position: str, values: S
     in_key = Window.partitionBy(*keys).orderBy(position)
     settled.append(pending.withColumn("previous", F.lag("_tail").over(in_key)))
     return reduce(DataFrame.unionByName, settled).drop("_tail")
+
+
+def in_ordered_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Add `range`, a number that never falls along the order, for parts of about equal size.
+
+    Spark draws the bounds anew each time that it runs such a plan, so the result is stored.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+
+
+def with_running_total(ranged: DataFrame, keys: Sequence[str], position: str, value: str) -> DataFrame:
+    """Add `running_VALUE`, the sum over the rows of the same keys up to each position, and their whole sum `n_VALUE`.
+
+    The rows are `in_ordered_ranges`. Each range is summed up on its own, and then raised by the ranges before it.
+    """
+    in_key, in_range = Window.partitionBy(*keys), Window.partitionBy(*keys, "range").orderBy(position)
+    sums = ranged.groupBy(*keys, "range").agg(F.sum(value).alias("sum"))
+    before = F.sum("sum").over(in_key.orderBy("range")) - F.col("sum")
+    offsets = sums.select(*keys, "range", before.alias("_before"), F.sum("sum").over(in_key).alias(f"n_{value}"))
+    running = F.col("_before") + F.sum(value).over(in_range)
+    return ranged.join(offsets, [*keys, "range"]).withColumn(f"running_{value}", running).drop("_before")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from iqloom.constants import CHUNK_KEY
-from iqloom.operators import chunks, profiles, samples
+from iqloom.ml.dataset import is_usable
+from iqloom.operators import chunks, drift, profiles, samples
 from iqloom.sources.inputs import Inputs
 from iqloom.sources.workspace import new_run_folder
 from iqloom.streaming.chunks import start_chunk_features, start_chunking_by_count, start_chunking_by_time, whole_windows
@@ -39,6 +40,13 @@ def sample_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.delay_quantiles(Inputs(spark, folder).read("stream_samples"))
 
 
+def live_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and model input, how far the live chunks lie from the training table: a sign that it is outdated."""
+    inputs = Inputs(spark, folder)
+    live, train = drift.monthly_features(inputs.read("stream_samples")), inputs.read("feature_rows").where(is_usable())
+    return drift.feature_drift(live, train, "month")
+
+
 def chunk_stream_by_count(spark: SparkSession, folder: str) -> DataFrame:
     """The sample stream cut into chunks of 480,000 positions, each one ordered row."""
     job = start_chunking_by_count(Inputs(spark, folder), new_run_folder(spark, "chunks")).wait()

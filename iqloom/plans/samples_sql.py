@@ -19,6 +19,30 @@ SELECT stream_id, chunk_no, n_samples::INTEGER AS n_used, {MODEL_INPUTS}
 FROM {features("first_samples", "stream_id, chunk_no")}
 """
 
+LIVE_FEATURE_DRIFT = f"""
+WITH {USABLE_SAMPLES},
+months AS (
+    SELECT stream_id, chunk_no, strftime(timezone('UTC', min(received_at)), '%Y-%m') AS month FROM usable GROUP BY ALL
+),
+chunks AS (SELECT month, {MODEL_INPUTS} FROM ({STREAM_CHUNK_FEATURES}) JOIN months USING (stream_id, chunk_no)),
+examples AS (
+    SELECT month, true AS is_live, {MODEL_INPUTS} FROM chunks
+    UNION ALL
+    SELECT month, false, {MODEL_INPUTS} FROM feature_rows, (SELECT DISTINCT month FROM chunks)
+    WHERE modulation_type IN ('BPSK', 'QPSK', '16-QAM')
+),
+counted AS (
+    SELECT month, feature, count(*) FILTER (is_live) OVER whole AS n_live,
+        count(*) FILTER (NOT is_live) OVER whole AS n_train,
+        count(*) FILTER (is_live) OVER up_to / nullif(n_live, 0)
+            - count(*) FILTER (NOT is_live) OVER up_to / nullif(n_train, 0) AS gap
+    FROM (FROM examples WHERE len([x FOR x IN [{MODEL_INPUTS}] IF isfinite(x)]) = 9)
+        UNPIVOT (x FOR feature IN ({MODEL_INPUTS}))
+    WINDOW whole AS (PARTITION BY month, feature), up_to AS (whole ORDER BY x)
+)
+SELECT month, feature, n_live, n_train, max(abs(gap)) AS ks_distance FROM counted WHERE n_live > 0 GROUP BY ALL
+"""
+
 FILTER_STREAM_SAMPLES = f"""
 WITH {USABLE_SAMPLES}
 SELECT stream_id, sample_idx, sum(i) OVER ahead / 4 AS filtered_i, sum(q) OVER ahead / 4 AS filtered_q,

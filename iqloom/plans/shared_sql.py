@@ -18,7 +18,7 @@ capture_samples AS (
 
 USABLE_SAMPLES = """
 usable AS (
-    SELECT stream_id, sample_idx, ts, i::DOUBLE AS i, q::DOUBLE AS q,
+    SELECT stream_id, sample_idx, ts, received_at, i::DOUBLE AS i, q::DOUBLE AS q,
         (sample_idx % 480000 + 480000) % 480000 AS place,
         (sample_idx - place) // 480000 AS chunk_no,
         row_number() OVER (PARTITION BY stream_id, chunk_no ORDER BY sample_idx) - 1 AS n
