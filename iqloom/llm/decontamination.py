@@ -7,6 +7,8 @@ a copied entry lies wholly in one of them. Case, punctuation and layout are igno
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +22,17 @@ from iqloom.llm.words import Words, fold, hash_ngrams, hash_strings, split_words
 from iqloom.sources.workspace import materialize
 
 ENTRY_WORDS = 64
-LEAKS = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
+MATCHES = """array<struct<
+    item_id: long, score: double, question_overlap: double, answer_overlap: double, is_leak: boolean>>"""
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """When an item counts as leaked into a document.
 
-    A passage must reach `min_score` of an entry's own BM25 score. Then `min_overlap` of the words of the question,
-    or of question and answer together, must lie in `ngram`-word runs that the document has too. An item of fewer
-    than `min_words` words could match by chance, and is never reported. One index holds about `index_words` words;
+    A passage must reach `min_score` of an entry's own BM25 score. Then `min_overlap` of the question's words, as much
+    of the answer's, and `min_words` in all must lie in `ngram`-word runs that the document has too. A shorter item
+    could match so by chance, and leaks only whole and in one piece. One index holds about `index_words` words;
     a larger benchmark is split over several, which changes no result.
     """
 
@@ -41,20 +44,26 @@ class LeakRule:
 
 
 def find_leaks(documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """Add `leaks`: every one of the items (`item_id`, `question`, `answer`) that a row's whole `text` holds.
+    """Add `leaks`, the items (`item_id`, `question`, `answer`) that a row's whole `text` holds, and `bare_questions`.
 
-    A leak has the `item_id`, its best `score`, and the `question_overlap` and `answer_overlap`, which are null for
-    a part without words. Leaks are in the order of their ids, and all of equal score are listed. Null texts are
-    empty, repeated items count once, and without items nothing leaks. Each document row is judged on its own.
-    Other columns are kept, but an earlier `leaks` is replaced. No rows give no rows.
+    Those are the items of which only the question passes the rule. Each match has the `item_id`, its best `score`,
+    and the `question_overlap` and `answer_overlap`, which are null for a part without words. Matches are in the order
+    of their ids, and all of equal score are listed. Null texts are empty, long ones are read to their end, repeated
+    items count once, and an item without words matches nothing. Each document row is judged on its own. Other
+    columns are kept, but earlier ones of the two names are replaced. No rows give no rows.
     """
-    found = with_fields(documents, F.struct(F.array().cast(LEAKS).alias("leaks")))
-    for number, finder in enumerate(_finders(items, rule)):
-        # Storing the rows between two indexes keeps a task from holding both.
-        found = materialize(found) if number else found
-        leaks = F.array_sort(F.concat("leaks", text_udf(LEAKS)(finder.find)("text")))
-        found = with_fields(found, F.struct(leaks.alias("leaks")))
-    return found
+    searches = (text_udf(MATCHES)(finder.find)("text") for finder in _finders(items, rule))
+    matches, digest, further = next(searches, F.array().cast(MATCHES)), F.sha2(whole_text("text"), 256), uuid4().hex
+    # No task holds two indexes. Each further one has a scan of its own, of which only the matches are stored.
+    found = [materialize(documents.select(digest.alias("digest"), F.explode(search))) for search in searches]
+    if found:
+        by_text = reduce(DataFrame.union, found).groupBy("digest").agg(F.collect_set("col").alias("matches"))
+        boxed = by_text.select(F.struct("*").alias(further))
+        documents = documents.join(boxed, digest == F.col(further).digest, "left")
+        matches = F.concat(matches, F.coalesce(F.col(further).matches, F.array()))
+    matched = with_fields(documents, F.struct(F.array_sort(matches).alias("leaks"))).drop(further, "bare_questions")
+    kinds = {"leaks": "found.is_leak", "bare_questions": "NOT found.is_leak"}
+    return matched.withColumns({name: F.expr(f"filter(leaks, found -> {test})") for name, test in kinds.items()})
 
 
 def split_questions(items: DataFrame) -> DataFrame:
@@ -76,15 +85,16 @@ class _LeakFinder:
         self.rule, self.item_ids = rule, items["item_id"].to_pylist()
         self.questions, self.answers = _arrays(items["question"]), _arrays(items["answer"])
         entries = items["entries"].combine_chunks()
+        self.item_grams: dict[tuple[bytes, int], list[int]] = {}
         self.item_of = entries.value_parent_indices().to_numpy()
-        self.index = InvertedIndex(_arrays(entries.flatten()), collection)
+        self.index = InvertedIndex(_arrays(entries.flatten()), collection, rule.min_score)
 
     def find(self, texts: pa.Array) -> list[list[tuple]]:
         words = split_words(fold(texts))
         hashes = hash_strings(words.vocabulary)
         text_of, bounds, terms = self._passages(words, self.index.term_numbers(hashes))
         retrieved = defaultdict(lambda: defaultdict(float))
-        for passage, entry, score in self.index.search(bounds, terms, self.rule.min_score):
+        for passage, entry, score in self.index.search(bounds, terms):
             scores, item = retrieved[text_of[passage]], self.item_of[entry]
             scores[item] = max(scores[item], score)
         leaks = [[] for _ in range(len(texts))]
@@ -105,29 +115,31 @@ class _LeakFinder:
         return owners(first_passage), bounds, pairs & 0xFFFFFFFF
 
     def _confirm(self, words: np.ndarray, scores: dict[int, float]) -> list[tuple]:
-        grams: dict[int, np.ndarray] = {}
+        grams: dict[int, set[int]] = {}
 
-        def covered(part: np.ndarray) -> int:
+        def covered(part: np.ndarray, n: int = self.rule.ngram) -> int:
             """How many of the part's words lie in an n-gram that the text has too."""
-            if not (n := min(self.rule.ngram, len(part))) or n > len(words):
+            if not (n := min(n, len(part))) or n > len(words):
                 return 0
             if n not in grams:
-                grams[n] = np.sort(hash_ngrams(words, n))
-            wanted = hash_ngrams(part, n)
-            present = grams[n].take(np.searchsorted(grams[n], wanted), mode="clip") == wanted
-            return np.count_nonzero(np.convolve(present, np.ones(n)))
+                grams[n] = set(hash_ngrams(words, n).tolist())
+            if (key := (part.tobytes(), n)) not in self.item_grams:
+                self.item_grams[key] = hash_ngrams(part, n).tolist()
+            present = (start for start, gram in enumerate(self.item_grams[key]) if gram in grams[n])
+            return len({start + offset for start in present for offset in range(n)})
 
-        def is_leak(found: int, size: int) -> bool:
-            return found >= max(self.rule.min_overlap * size, self.rule.min_words)
-
-        leaks = []
+        matches, share, least = [], self.rule.min_overlap, self.rule.min_words
         for item, score in scores.items():
             question, answer = self.questions[item], self.answers[item]
-            asked, answered = covered(question), covered(answer)
-            if is_leak(asked, len(question)) or is_leak(asked + answered, len(question) + len(answer)):
-                parts = (asked, len(question)), (answered, len(answer))
-                leaks.append((self.item_ids[item], score, *(found / size if size else None for found, size in parts)))
-        return leaks
+            asked, answered, size = covered(question), covered(answer), len(question) + len(answer)
+            if size < least:
+                is_leak = covered(np.concatenate((question, answer)), size) > 0
+            else:
+                is_leak = asked >= share * len(question) and answered >= max(share * len(answer), least - asked)
+            if is_leak or asked >= max(share * len(question), least):
+                overlaps = (n / len(part) if len(part) else None for n, part in ((asked, question), (answered, answer)))
+                matches.append((self.item_ids[item], score, *overlaps, is_leak))
+        return matches
 
 
 def _finders(items: DataFrame, rule: LeakRule) -> Iterator[_LeakFinder]:
@@ -146,7 +158,7 @@ def _finders(items: DataFrame, rule: LeakRule) -> Iterator[_LeakFinder]:
     outweighed = F.size(question).between(rule.min_words, F.size("answer"))
     entries = F.when(outweighed, F.concat(_entries(whole), _entries(question))).otherwise(_entries(whole))
     sized = hashed.withColumns({"size": F.size(whole), "draw": F.xxhash64("item_id", whole)})
-    indexed = materialize(sized.where(F.col("size") >= max(rule.min_words, 1)).withColumn("entries", entries))
+    indexed = materialize(sized.where(F.col("size") > 0).withColumn("entries", entries))
     each = indexed.select("draw", F.explode("entries").alias("entry"))
     count, words = each.agg(F.count("*"), F.sum(F.size("entry"))).first()
     indexes = -(-(words or 0) // rule.index_words)

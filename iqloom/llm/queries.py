@@ -63,7 +63,7 @@ def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds benchmark items, which ones, and how much of them at most."""
+    """Whether each document holds benchmark items, which, how much of them at most, and which without their answer."""
     items = split_questions(read_table(spark, folder, "benchmark"))
     return find_leaks(read_table(spark, folder, "documents"), items).selectExpr(
         "doc_id",
@@ -73,6 +73,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         "coalesce(array_max(leaks.score), 0) AS bm25_score",
         "coalesce(array_max(leaks.question_overlap), 0) AS question_overlap",
         "coalesce(array_max(leaks.answer_overlap), 0) AS answer_overlap",
+        "bare_questions.item_id AS question_only_ids",
     )
 
 

@@ -1,8 +1,8 @@
 """A BM25 inverted index that finds every entry above a threshold by block-max WAND (Ding and Suel, 2011).
 
 The blocks are ranges of entry numbers, the same in every posting list (Dimopoulos, Nepomnyachiy and Suel, 2013).
-So the block maxima of many queries can be summed at once, and cursors move only through the few blocks whose
-sum reaches the threshold.
+A query's rare terms name the few blocks that could reach the threshold, the block maxima of all its terms rule out
+most of those, and cursors move only through the rest. Many queries take each of these steps at once.
 """
 
 from collections.abc import Iterator
@@ -17,12 +17,15 @@ K1, B = 1.2, 0.75
 
 BLOCK_ENTRIES = 4
 
-# A term with postings in more blocks than this weighs little, and counts with its overall maximum everywhere.
-MAX_TERM_BLOCKS = 64
+# An entry's commonest terms, up to this share of the threshold, aren't looked up to find it. They count as matched.
+COMMON_SHARE = 0.5
 
 # How many sums of block maxima, or cursors, are held at a time.
 MAX_SUMS = 1 << 18
 
+# A query, a block and a maximum, rounded up to one of these steps, are sorted as one integer.
+WEIGHT_BITS, WEIGHT_STEPS = 16, 1 << 15
+
 # Bounds and scores add the same weights in different orders, so bounds get this much room for rounding.
 SLACK = 1e-9
 
@@ -43,65 +46,71 @@ class InvertedIndex:
     0 to 1 suits short and long entries.
     """
 
-    def __init__(self, entries: list[np.ndarray], collection: Collection):
+    def __init__(self, entries: list[np.ndarray], collection: Collection, threshold: float):
+        self.threshold = threshold
         self.terms, self.blocks = collection.terms, -(-len(entries) // BLOCK_ENTRIES)
         lengths = np.array(list(map(len, entries)))
-        pairs = np.searchsorted(self.terms, np.concatenate(entries)) * len(entries) + owners(bounds_of(lengths))
-        pairs, counts = np.unique(pairs, return_counts=True)
-        term, entry = np.divmod(pairs, len(entries))
+        term, entry = np.searchsorted(self.terms, np.concatenate(entries)), owners(bounds_of(lengths))
+        # A cell is the part of one term's postings that falls into one block. The cells of a block lie together.
+        cells = entry // BLOCK_ENTRIES * len(self.terms) + term
+        _, kept, _, counts = np.unique_all(cells * BLOCK_ENTRIES + entry % BLOCK_ENTRIES)
+        cells, term, entry = cells[kept], term[kept], entry[kept]
         rarity = np.log1p((collection.entries - collection.frequencies + 0.5) / (collection.frequencies + 0.5))
         damping = K1 * (1 - B + B * lengths / collection.mean_length)
         weights = rarity[term] * counts * (K1 + 1) / (counts + damping[entry])
         self.postings, self.weights = entry.astype(np.int32), weights / np.bincount(entry, weights)[entry]
-
-        # A cell is the part of one term's postings that falls into one block.
-        cells = term * self.blocks + entry // BLOCK_ENTRIES
         starts = run_starts(cells)
         self.cells, self.cell_bounds = cells[starts], np.append(starts, len(cells))
-        self.cell_blocks = (self.cells % self.blocks).astype(np.int32)
         self.cell_maxima = np.maximum.reduceat(self.weights, starts)
-        self.first_cell = np.searchsorted(self.cells, np.arange(len(self.terms)) * self.blocks)
-        spread = np.diff(self.first_cell, append=len(self.cells))
-        self.bounded_cells = np.where(spread > MAX_TERM_BLOCKS, 0, spread)
-        self.everywhere = np.zeros(len(self.terms))
-        np.maximum.at(self.everywhere, term, self.weights * (spread > MAX_TERM_BLOCKS)[term])
+
+        # No entry reaches the threshold by its common terms alone, so the cells of its other terms lead to it.
+        order = np.lexsort((rarity[term], entry))
+        is_common = np.empty(len(order), bool)
+        is_common[order] = np.cumsum(self.weights[order]) - entry[order] < COMMON_SHARE * threshold
+        common = np.bincount(entry, self.weights * is_common, self.blocks * BLOCK_ENTRIES)
+        self.common_maxima = common.reshape(self.blocks, -1).max(axis=1)
+        rare_maxima = np.maximum.reduceat(self.weights * ~is_common, starts)
+        rounded_up, leading = np.ceil(rare_maxima * WEIGHT_STEPS).astype(np.int64), np.flatnonzero(rare_maxima)
+        leading = leading[np.argsort(term[starts[leading]], stable=True)]
+        self.lead_bounds = np.searchsorted(term[starts[leading]], np.arange(len(self.terms) + 1))
+        self.leads = entry[starts[leading]] // BLOCK_ENTRIES << WEIGHT_BITS | rounded_up[leading]
 
     def term_numbers(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each word's term, or -1 if it has none."""
         numbers = np.searchsorted(self.terms, hashes)
         return np.where(self.terms.take(numbers, mode="clip") == hashes, numbers, -1)
 
-    def search(self, bounds: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
-        """Every query, entry and score of at least `threshold`. Each query's distinct terms lie between two bounds."""
-        effort = bounds_of(self.bounded_cells[terms])[bounds] + self.blocks * np.arange(len(bounds))
-        for queries in stretches(effort, MAX_SUMS):
-            edges = bounds[queries.start : queries.stop + 1]
-            ceilings = self._block_ceilings(edges - edges[0], terms[edges[0] : edges[-1]])
-            query, block = np.nonzero(ceilings >= threshold - SLACK)
-            sizes = np.diff(edges)[query]
+    def search(self, bounds: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Every query, entry and score that reaches the threshold. A query's distinct terms lie between two bounds."""
+        for query, block in self.candidates(bounds, terms):
+            sizes = np.diff(bounds)[query]
             for live in stretches(bounds_of(sizes), MAX_SUMS):
-                asked = terms[ranges(edges[query[live]], sizes[live])]
-                for search, entry, score in self._wand(bounds_of(sizes[live]), asked, block[live], threshold):
-                    yield queries.start + int(query[live][search]), entry, score
-
-    def _block_ceilings(self, bounds: np.ndarray, terms: np.ndarray) -> np.ndarray:
-        """For each query and block, a score that none of the block's entries exceeds."""
-        count, query, spread = len(bounds) - 1, owners(bounds), self.bounded_cells[terms]
-        cells = ranges(self.first_cell[terms], spread)
-        slots = np.repeat(query * self.blocks, spread) + self.cell_blocks.take(cells)
-        sums = np.bincount(slots, self.cell_maxima.take(cells), count * self.blocks).reshape(count, self.blocks)
-        return sums + np.bincount(query, self.everywhere[terms], count)[:, None]
-
-    def _wand(
-        self, bounds: np.ndarray, terms: np.ndarray, blocks: np.ndarray, threshold: float
-    ) -> Iterator[tuple[int, int, float]]:
+                asked = terms[ranges(bounds[query[live]], sizes[live])]
+                for search, entry, score in self._wand(bounds_of(sizes[live]), asked, block[live]):
+                    yield int(query[live][search]), entry, score
+
+    def candidates(self, bounds: np.ndarray, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a query and a block in which it may reach the threshold, a bounded number at a time."""
+        spread = self.lead_bounds[terms + 1] - self.lead_bounds[terms]
+        effort = bounds_of(spread)[bounds]
+        for queries in stretches(effort, MAX_SUMS):
+            own = slice(bounds[queries.start], bounds[queries.stop])
+            leads = self.leads[ranges(self.lead_bounds[terms[own]], spread[own])]
+            leads = np.sort(leads + (owners(effort[queries.start : queries.stop + 1]) * self.blocks << WEIGHT_BITS))
+            starts = run_starts(leads >> WEIGHT_BITS)
+            query, block = np.divmod(leads[starts] >> WEIGHT_BITS, self.blocks)
+            ceilings = np.add.reduceat(leads % (1 << WEIGHT_BITS), starts) / WEIGHT_STEPS + self.common_maxima[block]
+            may_reach = ceilings >= self.threshold - SLACK
+            yield queries.start + query[may_reach], block[may_reach]
+
+    def _wand(self, bounds: np.ndarray, terms: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Move the cursors of many searches, each some terms in one block, in step. Gives search, entry and score.
 
         A search's pivot is the first entry at which the maxima of the cursors up to it reach the threshold.
         Cursors behind the pivot skip ahead unscored, and once none is left behind, the pivot is scored.
         """
-        count, search = len(blocks), owners(bounds)
-        wanted = terms * self.blocks + blocks[search]
+        count, search, threshold = len(blocks), owners(bounds), self.threshold
+        wanted = blocks[search] * len(self.terms) + terms
         cells = np.searchsorted(self.cells, wanted)
         has_postings = self.cells.take(cells, mode="clip") == wanted
         search, cells = search[has_postings], cells[has_postings]

@@ -4,11 +4,13 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from iqloom.llm import wand
 from iqloom.llm.batches import bounds_of
 from iqloom.llm.decontamination import LeakRule, find_leaks, split_questions
+from iqloom.llm.words import fold, split_words
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, by_id, documents, edited, prose
 
@@ -16,24 +18,44 @@ ITEMS = "item_id long, question string, answer string"
 QUESTION, ANSWER = "Which river runs through the old town of Velmora, and who first bridged it?", "The Ansk, Mira Tol."
 
 
+def index_of(entries: list[list[int]], threshold: float) -> wand.InvertedIndex:
+    terms, frequencies = np.array(sorted(Counter(term for entry in entries for term in set(entry)).items())).T
+    collection = wand.Collection(len(entries), np.mean(list(map(len, entries))), terms, frequencies)
+    return wand.InvertedIndex(list(map(np.array, entries)), collection, threshold)
+
+
+def as_queries(index: wand.InvertedIndex, queries: list[set[int]]) -> tuple[np.ndarray, np.ndarray]:
+    numbers = index.term_numbers(np.array([term for query in queries for term in query]))
+    return bounds_of(list(map(len, queries))), numbers
+
+
 @pytest.mark.parametrize("threshold", [0.15, 0.4, 1.0])
-@pytest.mark.parametrize("max_term_blocks", [3, 64])
-def test_search_finds_every_entry_above_the_threshold(monkeypatch, threshold, max_term_blocks):
-    monkeypatch.setattr(wand, "MAX_TERM_BLOCKS", max_term_blocks)
+@pytest.mark.parametrize("common_share", [0, 0.5, 0.95])
+def test_search_finds_every_entry_above_the_threshold(monkeypatch, threshold, common_share):
+    monkeypatch.setattr(wand, "COMMON_SHARE", common_share)
     monkeypatch.setattr(wand, "MAX_SUMS", 2000)
     random = np.random.default_rng(0)
     entries = [(random.zipf(1.4, random.integers(1, 25)) % 150).tolist() for _ in range(90)]
-    holders = sorted(Counter(term for entry in entries for term in set(entry)).items())
-    terms, frequencies = np.array(holders).T
-    collection = wand.Collection(len(entries), np.mean(list(map(len, entries))), terms, frequencies)
-    index = wand.InvertedIndex(list(map(np.array, entries)), collection)
-    queries = [set(), *(set(random.choice(terms, 30).tolist() + entry[: n % 30]) for n, entry in enumerate(entries))]
-    numbers = index.term_numbers(np.array([term for query in queries for term in query]))
-    found = {hit[:2]: hit[2] for hit in index.search(bounds_of(list(map(len, queries))), numbers, threshold)}
+    index = index_of(entries, threshold)
+    queries = [set(), *({*random.choice(index.terms, 30), *entry[: n % 30]} for n, entry in enumerate(entries))]
+    found = {hit[:2]: hit[2] for hit in index.search(*as_queries(index, queries))}
     scores = np.array([brute_force.bm25_shares(entries, query) for query in queries])
     assert found and found == pytest.approx({pair: s for pair, s in np.ndenumerate(scores) if s >= threshold - 1e-9})
 
 
+def test_among_two_thousand_items_nearly_all_blocks_are_pruned_and_no_hit_is_lost(recorded_folder):
+    texts = pq.read_table(f"{recorded_folder}/documents.parquet")["text"].combine_chunks()
+    words = split_words(fold(texts)).codes.tolist()
+    entries = [words[at : at + 30] for at in range(0, 2000 * 150, 150)]
+    index = index_of(entries, 0.4)
+    queries = [set(words[at : at + 128]) & set(index.terms.tolist()) for at in range(0, 300_000, 10_007)]
+    found = {hit[:2]: hit[2] for hit in index.search(*as_queries(index, queries))}
+    scores = np.array([brute_force.bm25_shares(entries, query) for query in queries])
+    assert found and found == pytest.approx({pair: s for pair, s in np.ndenumerate(scores) if s >= 0.4 - 1e-9})
+    unpruned = sum(len(blocks) for _, blocks in index.candidates(*as_queries(index, queries)))
+    assert unpruned < 0.02 * len(queries) * index.blocks
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     items = [(n, prose(n, 30), prose(-n, 8)) for n in range(1, 40)]
@@ -54,9 +76,22 @@ def planted(spark):
 
 def test_leaks_are_found_anywhere_and_the_same_words_in_another_order_are_not(planted):
     table, items, expected = planted
-    found = {row.doc_id: row.leaks for row in find_leaks(table, items).collect()}
+    rows = find_leaks(table, items).collect()
+    found = {row.doc_id: row.leaks + row.bare_questions for row in rows}
     assert {doc_id: [leak.item_id for leak in leaks] for doc_id, leaks in found.items()} == expected
-    assert [leak[2:] for leak in found[1]] == [(1.0, 1.0), (1.0, 0.0)] and found[1][0].score == pytest.approx(1)
+    assert [leak[2:4] for leak in found[1]] == [(1.0, 1.0), (1.0, 0.0)] and found[1][0].score == pytest.approx(1)
+    assert [(row.doc_id, asked.item_id) for row in rows for asked in row.bare_questions] == [(1, 41), (4, 42)]
+
+
+def test_a_short_item_leaks_only_whole_and_half_a_question_is_no_leak(spark):
+    items = [(1, "Who wrote Hamlet?", "William Shakespeare"), (2, " ".join(QUESTION.split()[:10]), ANSWER)]
+    texts = [
+        f"{prose(1, 200)} Who wrote Hamlet? William Shakespeare",
+        "Who wrote Hamlet is one thing, and William Shakespeare another.",
+        "Which river runs through the old mill we never learnt",
+    ]
+    found = find_leaks(documents(spark, enumerate(texts)), spark.createDataFrame(items, ITEMS))
+    assert found.select("leaks.item_id", "bare_questions.item_id").collect() == [([1], []), ([], []), ([], [2])]
 
 
 def test_a_benchmark_split_over_several_indexes_gives_the_same_leaks(planted):
@@ -71,7 +106,8 @@ def test_odd_documents_and_items(spark, odd_documents):
     ending = " ".join(ODD_ROWS[4][1].split()[-30:])
     items = [(1, None, None), (2, "", "x"), *[(3, ending, None)] * 2, (None, None, ODD_ROWS[7][1])]
     found = find_leaks(odd_documents, spark.createDataFrame(items, ITEMS))
-    leaks = by_id(found.selectExpr("doc_id", "rank", "inline(leaks)").drop("score").collect())
+    leaks = by_id(found.selectExpr("doc_id", "rank", "inline(leaks)").drop("score", "is_leak").collect())
+    assert leaks.pop(0) == (-(2**63), "extra", 2, None, 1.0)
     assert leaks == [(5, "extra", 3, 1.0, None), *[(8, "extra", None, None, 1.0)] * 2]
 
 
