@@ -7,7 +7,8 @@ It needs no file type, so it also reads snippets in prose. It knows these forms:
     setName(value)      call("name", value)                     <name>value</name>
     key="name" value="value"                                    "host=h;name=value"
 
-A value is a quoted string, a bare word or a name, or several of them concatenated.
+A value is a quoted string, a bare word or a name, or several of them concatenated. After a colon it may also
+stand indented on the next line, or be a block of such lines, as in YAML.
 """
 
 import re
@@ -15,6 +16,8 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+from iqloom.llm.value_traits import Traits
+
 STRING = r"""(?<![\w\\])[bfruBFRU@]{0,2}(?P<quote>"{3}|'{3}|["'`])
     (?P<body>(?:(?<="{3})|(?<='{3}))[\s\S]*?|(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)"""
 TOKEN = re.compile(
@@ -23,13 +26,16 @@ TOKEN = re.compile(
     re.VERBOSE,
 )
 
-# A sign within a bare value may begin an assignment of its own. A value takes in only a few such signs and ends
-# after them, so that no stretch of text is read more than a few times.
+# A sign within a bare value may begin an assignment of its own, whose value is the rest. So a bare value is read
+# from sign to sign, and all the assignments that end together share their rests, which keeps the work linear.
 BARE = r"""(?:\$\{[\w.-]++\}|[^\s"'`,;&<>(){}\[\]:=])"""
-OPERAND = re.compile(
-    rf"[ \t]*+(?:\(\s*+)?(?:(?P<string>{STRING})|(?P<bare>{BARE}++(?P<signs>(?:[:=]{BARE}*+){{0,4}}+))(?![(\[]))",
-    re.VERBOSE,
-)
+OPERAND = re.compile(rf"[ \t]*+(?:\(\s*+)?(?:(?P<string>{STRING})|(?P<bare>{BARE}++)(?![(\[]))", re.VERBOSE)
+SIGNED_PART = re.compile(rf"[:=]{BARE}*+")
+
+# What leads from a colon to a value on the next line: perhaps the mark of a block, and the indentation.
+NEXT_LINE = re.compile(r"[ \t]*+(?P<block>[|>][-+\d]{0,2})?(?:[ \t\r]*+\n)++(?P<indent>[ \t]++)")
+NESTED_ENTRY = re.compile(r"[-#]\s|\S+?:(?!\S)")
+BLOCK = re.compile(r"([ \t]++)(?P<body>[^\r\n]*+(?:(?:[ \t\r]*+\n)++\1[^\r\n]++)*+)")
 CONCATENATION = re.compile(r"""\s*+(?:\+|\|\||\.\.?(?=\s))\s*+|(?<=["'])[ \t]*+(?:\\\n\s*+)?(?=["'])""")
 INTERPOLATION = re.compile(r"[$#]?\{([\w.-]+)\}|\$([A-Za-z_]\w*)")
 SETTER = re.compile(r"(?:^|\.)(?:set|with)(?=[A-Z_])")
@@ -39,11 +45,12 @@ TYPE_NAMES = frozenset({"string", "str", "text", "bytes"})
 
 
 class Operand(NamedTuple):
-    """A value's text without its quotes, and where that starts."""
+    """A value's text without its quotes, and where that starts. A bare one goes on beyond it if it `has_rest`."""
 
     text: str
     start: int
     quoted: bool
+    has_rest: bool = False
 
 
 class Assignment(NamedTuple):
@@ -53,13 +60,10 @@ class Assignment(NamedTuple):
 
 
 class Constant(NamedTuple):
-    """An assignment with its names resolved: its own literals, and the numbers of the constants that it uses.
-
-    `value` is the beginning of what it comes to, which is enough to judge it by and keeps `a = a + a` small.
-    """
+    """An assignment with its names resolved: its own literals, and the numbers of the constants that it uses."""
 
     name: str
-    value: str
+    value: Traits
     quoted: bool
     literals: list[Operand]
     sources: list[int]
@@ -76,37 +80,56 @@ def assignments(text: str, start: int = 0, end: int | None = None) -> Iterator[A
             if "=" in word or ":" in word:
                 yield from assignments(text, *token.span("body"))
         elif kind != "name" and (name := _target(kind, word, recent)):
-            if operands := _operands(text, token.end(), end):
+            below = _value_below(text, token.end(), end) if word == ":" else []
+            if operands := below or _operands(text, token.end(), end):
                 yield Assignment(announced if announced and name.lower() == "value" else name, operands, word == "+=")
                 announced = operands[0].text if name.lower() in ("key", "name") else None
         recent.append((kind, word))
 
 
-def constants(text: str, value_length: int = 256) -> list[Constant]:
-    """Propagate constants: each name in a value, bare or interpolated, stands for its latest assignment."""
+def constants(text: str) -> list[Constant]:
+    """Propagate constants: each name in a value, bare or interpolated, stands for its latest assignment.
+
+    The rest of a bare value, from each of its signs on, is a constant without a name.
+    """
     found: list[Constant] = []
     latest: dict[str, int] = {}
-    for name, operands, appends in assignments(text):
-        sources = [latest[_variable(name)]] if appends and _variable(name) in latest else []
-        parts, literals = [found[source].value for source in sources], []
-
-        def resolve(variable: str) -> str:
-            if (source := latest.get(_variable(variable))) is None:
-                return ""
-            sources.append(source)
-            return found[source].value
+    rests: dict[int, int] = {}
 
+    def define(name: str, operands: list[Operand], parts: list[int | str]) -> int:
+        """Add a constant. Its parts are texts and the numbers of other constants."""
+        literals = []
         for operand in operands:
-            if not operand.quoted and _variable(operand.text) in latest:
-                parts.append(resolve(operand.text))
-            elif INTERPOLATION.sub("", operand.text):
-                literals.append(operand)
-                parts.append(INTERPOLATION.sub(lambda used: resolve(used[1] or used[2]) or used[0], operand.text))
-            else:
-                parts.append(INTERPOLATION.sub(lambda used: resolve(used[1] or used[2]), operand.text))
+            if not (operand.quoted or operand.has_rest) and _variable(operand.text) in latest:
+                parts.append(latest[_variable(operand.text)])
+                continue
+            is_literal, position = bool(INTERPOLATION.sub("", operand.text)), 0
+            literals += [operand] * is_literal
+            for used in INTERPOLATION.finditer(operand.text):
+                parts.append(operand.text[position : used.start()])
+                parts.append(latest.get(_variable(used[1] or used[2]), used[0] * (is_literal or operand.has_rest)))
+                position = used.end()
+            parts.append(operand.text[position:])
+            if operand.has_rest:
+                parts.append(rest_from(operand.start + len(operand.text)))
+        sources = [part for part in parts if isinstance(part, int)]
+        value = Traits.joined(found[part].value if isinstance(part, int) else Traits.of(part) for part in parts)
         quoted = any(part.quoted for part in (*literals, *(found[source] for source in sources)))
-        latest[_variable(name)] = len(found)
-        found.append(Constant(name, "".join(parts)[:value_length], quoted, literals, sources))
+        found.append(Constant(name, value, quoted, literals, sources))
+        return len(found) - 1
+
+    def rest_from(sign: int) -> int:
+        unread, position = [], sign
+        while position not in rests and (part := SIGNED_PART.match(text, position)):
+            unread.append(part)
+            position = part.end()
+        for part in reversed(unread):
+            rests[part.start()] = define("", [Operand(part[0], part.start(), False, part.end() in rests)], [])
+        return rests[sign]
+
+    for name, operands, appends in assignments(text):
+        variable = _variable(name)
+        latest[variable] = define(name, operands, [latest[variable]] if appends and variable in latest else [])
     return found
 
 
@@ -136,12 +159,25 @@ def _operands(text: str, position: int, end: int) -> list[Operand]:
     operands = []
     while operand := OPERAND.match(text, position, end):
         group = "bare" if operand["bare"] else "body"
-        operands.append(Operand(operand[group], operand.start(group), group == "body"))
-        if operand["signs"] or not (joint := CONCATENATION.match(text, operand.end(), end)):
+        has_rest = group == "bare" and text.startswith((":", "="), operand.end(), end)
+        operands.append(Operand(operand[group], operand.start(group), group == "body", has_rest))
+        if has_rest or not (joint := CONCATENATION.match(text, operand.end(), end)):
             break
         position = joint.end()
     return operands
 
 
+def _value_below(text: str, position: int, end: int) -> list[Operand]:
+    """The value on the following lines, if they are indented further and aren't entries of their own."""
+    if not (below := NEXT_LINE.match(text, position, end)):
+        return []
+    line = text[text.rfind("\n", 0, position) + 1 : position]
+    if len(below["indent"]) <= len(line) - len(line.lstrip(" \t-")):
+        return []
+    if not below["block"]:
+        return [] if NESTED_ENTRY.match(text, below.end(), end) else _operands(text, below.end(), end)
+    return [Operand(BLOCK.match(text, below.start("indent"), end)["body"], below.end(), True)]
+
+
 def _variable(name: str) -> str:
     return name.lstrip("$@").removeprefix("self.").removeprefix("this.")

@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -40,13 +40,6 @@ DESCRIPTIONS = frozenset(
     "pattern policy prefix prompt size timeout type uri url user username".split()
 )
 
-# Values that stand in for a credential.
-PLACEHOLDER = re.compile(
-    r"true|false|null|none|nil|undefined|string|required|optional|todo|(.)\1*|[<\[{%].*[>\]}%]|\$[{(].*"
-    r"|.*(?:change_?me|example|placeholder|redacted|your[_ -]).*",
-    re.IGNORECASE,
-)
-
 # Every finding needs one of these in its text, so other texts are passed over at the speed of one automaton.
 WORTH_READING = f"(?i:{'|'.join([*SENSITIVE_WORDS, 'key'])})|AKIA|[0-9a-f]{{24}}"
 
@@ -78,7 +71,10 @@ def find_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
 
 
 def redact_secrets(documents: DataFrame, mask: str = "[SECRET]", min_score: float = 0.5) -> DataFrame:
-    """The same rows with `mask` in place of every stretch of `text` that findings cover. Null texts stay null."""
+    """The same rows with `mask` in place of every stretch of `text` that findings cover.
+
+    Null texts stay null and long ones are read to their end. Each row is read on its own, and keeps its other columns.
+    """
 
     @text_udf("string")
     def redacted(texts: pa.Array) -> list[str | None]:
@@ -96,7 +92,8 @@ def scan(text: str, min_score: float = 0.5) -> list[Secret]:
         if len(match[1]) >= least
     ]
     known = {(secret.start, secret.end) for secret in found}
-    found += [secret for secret in _literals(text, min_score) if (secret.start, secret.end) not in known]
+    literals = _whole_values(_literals(text, min_score))
+    found += [secret for secret in literals if (secret.start, secret.end) not in known]
     return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
 
 
@@ -111,15 +108,25 @@ def sensitivity(name: str) -> float:
 
 
 def plausibility(constant: Constant) -> float:
-    """How much a value looks like a real credential, from 0 to 1. It grows with the entropy of its characters."""
+    """How much a whole value looks like a real credential, from 0 to 1. It grows with its variety of characters."""
     value = constant.value
-    if len(value) < 4 or PLACEHOLDER.fullmatch(value):
+    if value.is_stand_in:
         return 0.0
     # Words with spaces between them are a message, and a bare word is a variable or prose.
-    if re.fullmatch(r"(?:[^\W\d]|[ .,:!?'-])+", value) and (" " in value or not constant.quoted):
+    if value.words_only and (value.has_space or not constant.quoted):
         return 0.3
-    entropy = -sum(count / len(value) * math.log2(count / len(value)) for count in Counter(value).values())
-    return min(1.0, 0.4 + 0.15 * entropy)
+    return min(1.0, 0.4 + 0.15 * math.log2(value.variety))
+
+
+def _whole_values(parts: Iterator[Secret]) -> list[Secret]:
+    """Join the findings that touch: the parts of a bare value between its signs."""
+    by_end: dict[int, list[Secret]] = defaultdict(list)
+    for part in sorted(parts):
+        if begun := by_end[part.start]:
+            first = begun.pop()
+            part = first._replace(end=part.end, score=max(first.score, part.score))
+        by_end[part.end].append(part)
+    return [value for values in by_end.values() for value in values]
 
 
 def _literals(text: str, min_score: float) -> Iterator[Secret]:

@@ -14,6 +14,7 @@ from iqloom.llm import queries
 from iqloom.llm.__main__ import main
 from iqloom.llm.corpus import read_table
 from tests.llm import brute_force
+from tests.llm.samples import documents
 
 
 def column(folder: str, table: str, name: str) -> dict:
@@ -96,6 +97,14 @@ def test_secret_spans_through_the_command_line(spark, recorded_folder, texts, tm
     assert sorted(spark.read.parquet(str(tmp_path)).collect()) == expected and any(row[1] for row in expected)
 
 
+def test_secret_spans_list_what_only_the_lexer_finds_beside_the_rest(spark, tmp_path):
+    # Both credentials are made up for the test.
+    text = 'part = "q7#Lm2"\ntoken=made0up\ndb_pass = part'
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    [found] = queries.secret_spans(spark, str(tmp_path)).collect()
+    assert found == (1, 1, 0, 0, brute_force.sha256("assign:22:29"), "literal:8:14,assign:22:29", 1)
+
+
 def test_document_languages_match_the_held_out_labels(spark, recorded_folder):
     languages, found = column(recorded_folder, "documents", "lang"), queries.document_languages(spark, recorded_folder)
     held_out = {row.doc_id: row.lang_pred for row in found.where("held_out").collect()}

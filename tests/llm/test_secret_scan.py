@@ -33,6 +33,9 @@ def test_the_lexer_only_adds_to_what_shapes_find(text):
         ("export SIGNING_KEY=%s\n", "SIGNING_KEY"),
         ('{"user": "kim", "clientSecret": "%s"}', "clientSecret"),
         ("database:\n  passphrase: %s\n", "passphrase"),
+        ("private_key:\n  %s\nuser: kim", "private_key"),
+        ("- db_pass:\r\n    '%s'", "db_pass"),
+        ("settings: |\n  password: >-\n\n    %s\n  port: 1\n", "password"),
         ('pwd: str = r"""%s"""', "pwd"),
         ("var authToken string = `%s`", "authToken"),
         ('privateKey := "%s"', "privateKey"),
@@ -50,6 +53,21 @@ def test_each_syntax_gives_its_name_and_literal(source, target):
     assert literals(source % VALUE) == [(target, VALUE)]
 
 
+@pytest.mark.parametrize(
+    "source, value",
+    [
+        ("pwd = %s", "a1:b2:c3:d4:e5:f6:g7:h8TAIL"),
+        ("a=b=c=d=e=f=pwd=%s;", "x1=" * 5000),
+        ('pwd = "%s"', "a" * 5000 + VALUE),
+        ('pwd = "%s"', "many plain words " * 300 + VALUE),
+        ("pwd: |\n  %s\nuser: kim", "first/line+1\n\n    second/line+2"),
+    ],
+    ids=["signs", "late among signs", "monotonous start", "wordy start", "block"],
+)
+def test_a_value_is_judged_and_reported_whole(source, value):
+    assert literals(source % value) == [("pwd", value)]
+
+
 def test_constants_are_followed_to_the_name_that_they_reach():
     source = """
         head = "old-value-1"
@@ -75,6 +93,9 @@ def test_constants_are_followed_to_the_name_that_they_reach():
         "pwd = settings.value",
         'pwd_error = "That is not the right one."',
         f'if pwd_hash == "{VALUE}": compass = "{VALUE}"',
+        "auth:\n  mode2: on\ntoken:\n  - scope1\npwd:\nnext1",
+        "pwd = ${USER}:${WORD}",
+        'pwd = "q7#" + "exam" + "ple"',
         "The secret: a pass, and a key: patience.",
     ],
 )
@@ -83,7 +104,9 @@ def test_descriptions_placeholders_and_prose_are_left_alone(text):
 
 
 @pytest.mark.parametrize(
-    "piece", ["pwd=", 'pwd = "\\"', "a = a + a\npwd = a\n", "pwd = 'x' + ", '"""pwd:', "pwd=x+", "pwd:${"]
+    "piece",
+    ["pwd=", 'pwd = "\\"', "a = a + a\npwd = a\n", "pwd = 'x' + ", '"""pwd:', "pwd=x+", "pwd:${"]
+    + ["pwd: |\n x1\n", " pwd: |\n", "pwd:\n\n", "pwd=$a:"],
 )
 def test_hostile_text_takes_linear_time(piece):
     start = time.process_time()
