@@ -1,11 +1,12 @@
 """A bidirectional LSTM in NumPy that gives every element of a sequence a probability."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from iqloom.llm.batches import bounds_of, owners
+from iqloom.llm.exact_products import EXACT_BITS
 
 Weights = dict[str, np.ndarray]
 
@@ -71,10 +72,11 @@ def gradients(
     weights: Weights, inputs: np.ndarray, lengths: np.ndarray, labels: np.ndarray, importance: np.ndarray
 ) -> Weights:
     """The gradient of the cross-entropy, averaged by each row's `importance`, by back-propagation through time."""
-    schedule, embedded = _Schedule.of(lengths), _embed(weights, inputs)
+    schedule, embedded = _Schedule.of(lengths), _embed(weights, inputs, _product)
     trace = zip(*_recur(weights, embedded, schedule))
     states, earlier_states, earlier_cells, squashed, gates = (np.concatenate(part, axis=1) for part in trace)
-    errors = (_combine(weights, (states @ weights["read"])[..., 0], schedule) - labels) * importance / importance.sum()
+    votes = (states * weights["read"].mT).sum(axis=2)
+    errors = (_combine(weights, votes, schedule) - labels) * importance / importance.sum()
     read_errors = errors.astype(states.dtype)[schedule.rows, None]
 
     enter, forget, show, proposal = np.split(gates, 4, axis=2)
@@ -99,16 +101,16 @@ def gradients(
         later_cell[:, alive] = cell * forget[:, step]
 
     embedding_errors = np.zeros_like(embedded)
-    for rows, by_direction in zip(schedule.rows, gate_errors @ weights["gate_input"].mT):
+    for rows, by_direction in zip(schedule.rows, _product(gate_errors, weights["gate_input"].mT)):
         embedding_errors[rows] += by_direction
     embedding_errors *= embedded > 0
     return {
-        "embed": inputs.T @ embedding_errors,
+        "embed": _product(inputs.T, embedding_errors),
         "embed_bias": embedding_errors.sum(axis=0),
-        "gate_input": embedded[schedule.rows].mT @ gate_errors,
-        "gate_state": earlier_states.mT @ gate_errors,
+        "gate_input": _product(embedded[schedule.rows].mT, gate_errors),
+        "gate_state": _product(earlier_states.mT, gate_errors),
         "gate_bias": gate_errors.sum(axis=1, keepdims=True),
-        "read": states.mT @ read_errors,
+        "read": _product(states.mT, read_errors),
         "read_bias": errors.sum(keepdims=True),
     }
 
@@ -130,8 +132,22 @@ def fit(examples: list[Example], hidden: int, steps: int, random: np.random.Gene
     return weights
 
 
-def _embed(weights: Weights, inputs: np.ndarray) -> np.ndarray:
-    return np.maximum(inputs @ weights["embed"] + weights["embed_bias"], 0)
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A product over all rows of a batch, which BLAS may split among threads, with the same result for any split.
+
+    Both sides are rounded to some twenty bits, so that doubles hold every sum exactly, in whatever order it is taken.
+    """
+    bits = (EXACT_BITS - left.shape[-1].bit_length()) // 2
+
+    def rounded(values: np.ndarray) -> np.ndarray:
+        scale = 2.0 ** (bits - int(np.frexp(np.abs(values).max())[1]))
+        return np.rint(np.multiply(values, scale, dtype=np.float64)) / scale
+
+    return (rounded(left) @ rounded(right)).astype(right.dtype)
+
+
+def _embed(weights: Weights, inputs: np.ndarray, product: Callable = np.matmul) -> np.ndarray:
+    return np.maximum(product(inputs, weights["embed"]) + weights["embed_bias"], 0)
 
 
 def _recur(weights: Weights, embedded: np.ndarray, schedule: _Schedule) -> Iterator[tuple[np.ndarray, ...]]:

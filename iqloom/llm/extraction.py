@@ -90,8 +90,8 @@ def extract_main_text(pages: DataFrame, labeller: bilstm.Weights) -> DataFrame:
 
 
 def block_vectors(pages: list[list[Block]]) -> np.ndarray:
-    """One row per block: the steps on its path, its own element's, its share of each word bucket, and its shape."""
-    paths = np.array([pair for blocks in pages for pair in _paths(blocks)], "<u8").reshape(-1, 2, 1)
+    """One row per block: the steps of its path, element and page, its share of each word bucket, and its shape."""
+    paths = np.array([sets for blocks in pages for sets in _paths(blocks)], "<u8").reshape(-1, 3, 1)
     steps = np.unpackbits(paths.view(np.uint8), axis=2, count=len(PATH_STEPS), bitorder="little")
     words = split_words(pc.ascii_lower(pa.array([block.text for blocks in pages for block in blocks], pa.string())))
     buckets = (hash_strings(words.vocabulary) % WORD_BUCKETS).astype(np.int64)[words.codes]
@@ -99,7 +99,7 @@ def block_vectors(pages: list[list[Block]]) -> np.ndarray:
     sizes = np.diff(words.bounds)[:, None]
     shapes = np.array([shape for blocks in pages for shape in _shapes(blocks)]).reshape(-1, SHARES + COUNTS)
     parts = (
-        steps.reshape(-1, 2 * len(PATH_STEPS)),
+        steps.reshape(-1, 3 * len(PATH_STEPS)),
         np.divide(counts.reshape(-1, WORD_BUCKETS), sizes + 2, dtype=np.float32),
         np.log1p(sizes) / 3,
         shapes[:, :SHARES],
@@ -108,11 +108,10 @@ def block_vectors(pages: list[list[Block]]) -> np.ndarray:
     return np.concatenate(parts, axis=1, dtype=np.float32)
 
 
-def _paths(blocks: list[Block]) -> list[tuple[int, int]]:
-    """A form or a "sidebar" wrapper around a whole page of some size says nothing about any one block."""
+def _paths(blocks: list[Block]) -> list[tuple[int, int, int]]:
+    """A form or a "sidebar" wrapper around a whole page says little about any one block, so it is told apart."""
     around_all = reduce(and_, (block.element.path for block in blocks), FURNITURE | HEADERS)
-    ignored = around_all if sum(len(block.text) - block.linked for block in blocks) > 300 and len(blocks) > 2 else 0
-    return [(block.element.path & ~ignored, block.element.own) for block in blocks]
+    return [(block.element.path & ~around_all, block.element.own, around_all) for block in blocks]
 
 
 def _shapes(blocks: list[Block]) -> list[tuple[float, ...]]:
@@ -123,7 +122,7 @@ def _shapes(blocks: list[Block]) -> list[tuple[float, ...]]:
         (
             linked / len(text),
             text[-1] in ".!?",
-            STOCK_WORDS.search(text, 0, 60) is not None,
+            _stock_wording(text),
             element.prose / prose,
             element.parent.prose / prose,
             element.parent.parent.prose / prose,
@@ -139,6 +138,12 @@ def _shapes(blocks: list[Block]) -> list[tuple[float, ...]]:
     ]
 
 
+def _stock_wording(text: str) -> float:
+    """1 if the text opens with a word that is typical of a page's furniture, less the later one comes, 0 for none."""
+    found = STOCK_WORDS.search(text.lower())
+    return 1 / (1 + found.start() / 100) if found else 0.0
+
+
 def _headings(blocks: list[Block]) -> Iterator[list[bool]]:
     """For each block and each of the three highest headings, whether the element around an earlier one is open."""
     open_since: dict[str, int] = {}

@@ -49,6 +49,9 @@ STEP_BITS = {step: 1 << number for number, step in enumerate(PATH_STEPS)}
 TAG_BITS = {tag: STEP_BITS[tag] for tag in BLOCK_TAGS}
 NAME_BITS = {word: STEP_BITS[part] for part, words in PART_NAMES.items() for word in words.split()}
 
+# An inline element with one of these names is a block of its own, such as an advert at the end of a paragraph.
+INTRUDERS = sum(STEP_BITS[part] for part in PART_NAMES if part != "content")
+
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)
@@ -58,6 +61,7 @@ MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+TELLING = re.compile("class|id|role|itemprop|style", re.IGNORECASE)
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A class such as "has-sidebar" or "comments-open" says something about an element, but not what part it is.
@@ -120,9 +124,6 @@ class _Reader:
         self.blocks: list[Block] = []
         self.pieces: list[str] = []
         self.in_link, self.linked, self.fork = False, 0, 0
-        # An inline element that opens the block, and how many pieces it holds. If that is all, it is on the path.
-        self.opener: Element | None = None
-        self.opener_end = 0
 
     def read_text(self, raw: str) -> None:
         if not self.element.hidden:
@@ -140,20 +141,19 @@ class _Reader:
             self._end_block()
         elif tag == "br":
             self.read_text(" ")
-        elif tag not in VOID_TAGS and (self.open_tags[tag] or _hides(attributes)):
-            self._enter(tag, attributes)
-        else:
+        elif tag not in VOID_TAGS:
+            names, hidden = _read_attributes(attributes) if TELLING.search(attributes) else (0, False)
+            if names & INTRUDERS and not hidden:
+                self._end_block()
+            if names & INTRUDERS or hidden or self.open_tags[tag]:
+                self._enter(tag, attributes)
             self.in_link = "href" in attributes.lower() if tag == "a" else self.in_link
-            if "class" in attributes and not self.opener and all(map(str.isspace, reversed(self.pieces))):
-                self.opener, self.opener_end = Element(tag, attributes, self.element), 0
 
     def end(self, tag: str) -> None:
         if tag in TAG_BITS:
             self._end_block()
         if tag == "a" or tag in TAG_BITS:
             self.in_link = False
-        if self.opener and self.opener.tag == tag:
-            self.opener_end = self.opener_end or len(self.pieces)
         if self.open_tags[tag]:
             while self._leave() != tag:
                 pass
@@ -169,6 +169,8 @@ class _Reader:
         self.open_tags[tag] += 1
 
     def _leave(self) -> str:
+        if self.element.own & INTRUDERS and not self.element.hidden:
+            self._end_block()
         left, self.element = self.element, self.element.parent
         self.element.prose += left.prose
         self.element.blocks += left.blocks
@@ -177,17 +179,13 @@ class _Reader:
         return left.tag
 
     def _end_block(self) -> None:
-        opener, self.opener = self.opener, None
         if not self.pieces:
             return
         if text := " ".join("".join(self.pieces).split()):
             linked = min(self.linked, len(text))
-            is_wrapped = opener and opener.own and not "".join(self.pieces[self.opener_end :]).strip()
-            holders = (opener, self.element) if is_wrapped else (self.element,)
-            self.blocks.append(Block(text, linked, holders[0], self.fork))
-            for holder in holders:
-                holder.prose += len(text) - linked
-                holder.blocks += 1
+            self.blocks.append(Block(text, linked, self.element, self.fork))
+            self.element.prose += len(text) - linked
+            self.element.blocks += 1
             self.fork = self.element.depth
         self.pieces, self.linked = [], 0
 
@@ -197,10 +195,6 @@ def _decode(raw: str) -> str:
     return html.unescape(re.sub(r"&#\d{100,};?", "\ufffd", raw))
 
 
-def _hides(attributes: str) -> bool:
-    return ("hidden" in attributes or "none" in attributes) and _read_attributes(attributes)[1]
-
-
 def _read_attributes(attributes: str) -> tuple[int, bool]:
     """The bits of the part names in an element's attributes, and whether they hide it."""
     names, hidden = 0, False

@@ -37,7 +37,7 @@ STOCK_PHRASES = {
 }
 
 # The words of those phrases that seldom open a paragraph of an article.
-STOCK_WORDS = re.compile(r"©|copyright|cookies|privacy policy|advertisement|sponsored|newsletter|comments", re.I)
+STOCK_WORDS = re.compile(r"©|copyright|cookies|privacy policy|advertisement|sponsored|newsletter|comments")
 
 # A private-use character that tells the article's blocks from the others until a composed page is parsed.
 MAIN = "\ue000"
@@ -58,7 +58,10 @@ def self_labelled(blocks: list[Block]) -> Labelled | None:
         path = block.element.path
         return bool(path & ARTICLE and not path & FURNITURE and (path & HEADLINE or not path & HEADERS))
 
-    labels = [is_main(block) and block.linked < 0.8 * len(block.text) for block in blocks]
+    def is_link_list(block: Block) -> bool:
+        return block.linked >= 0.8 * len(block.text) and block.element.tag not in ("p", "h1")
+
+    labels = [is_main(block) and not is_link_list(block) for block in blocks]
     unmarked = sum(len(block.text) for block in blocks if not block.element.path & (ARTICLE | FURNITURE | HEADERS))
     is_explained = unmarked <= 0.1 * sum(len(block.text) for block in blocks)
     return (blocks, labels) if is_explained and len(set(map(article_of, compress(blocks, labels)))) == 1 else None
@@ -90,7 +93,12 @@ class Composer:
             page = re.sub('<td>(<div class="">)+', "<td>", page) if self._chance(0.7) else self._nested(page)
         else:
             page = self._nested(top + self._nested("".join(columns)) + bottom)
-        page = self._article() if self._chance(0.05) else page
+        is_alone = self._chance(0.1)
+        page = self._article() if is_alone else page
+        if self._chance(0.4 if is_alone else 0.04):
+            page = self._wrap("form", page) if self._chance(0.7) else self._part("sidebar", page, "div")
+        elif self._chance(0.03) and self.uses_names == 1:
+            page = self.random.choice([self._menu, self._colophon, self._notice, self._signup, self._comments])()
         blocks = parse_blocks(f"<body>{page}" if self._chance(0.8) else page)
         labels = [MAIN in block.text for block in blocks]
         return [block._replace(text=block.text.replace(MAIN, "")) for block in blocks], labels
@@ -191,6 +199,10 @@ class Composer:
     def _main(self, tag: str = "p", most: int = 400) -> str:
         link = f" {self._link(4)} {self._words(30)}" if most > 20 and self._chance(0.2) else ""
         quoted = self.random.choice(STOCK_PHRASES["notice"]) * self._chance(0.02)
+        if tag in ("p", "h1") and self._chance(0.04):
+            return self._wrap(tag, MAIN + self._link(min(most, self.random.choice([6, 20, 60]))))
+        if tag == "p" and self.uses_names == 1 and self._chance(0.04):
+            link += self._part("advert", self._words(20), "span") + (MAIN + self._words(60)) * self._chance(0.4)
         return self._wrap(tag, MAIN + quoted + self._words(most) + link)
 
     def _heading(self, part: str) -> str:
