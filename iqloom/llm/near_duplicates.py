@@ -68,8 +68,9 @@ def near_duplicate_components(documents: DataFrame, likeness: Likeness = Likenes
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The documents with the smallest id of their component, each id once, with all their columns.
+    """The documents with the smallest id of their component, with all their columns.
 
+    Rows that share an id share its fate, and where it stays, so does one row for each of its different texts.
     While the ids to drop measure few, no text is shuffled for that.
     """
     rows = near_duplicate_components(documents, likeness).where("doc_id IS NOT NULL").groupBy("doc_id")
@@ -78,7 +79,8 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     repeated = special.where("kept").select("doc_id")
     if not repeated.count():
         return plain
-    return plain.unionByName(documents.join(broadcast_if_few(repeated), "doc_id", "semi").dropDuplicates(["doc_id"]))
+    shared = documents.join(broadcast_if_few(repeated), "doc_id", "semi")
+    return plain.unionByName(shared.dropDuplicates(["doc_id", "text"]))
 
 
 def _sketch(texts: DataFrame, likeness: Likeness) -> Column:

@@ -97,5 +97,10 @@ def test_odd_documents(odd_documents):
     assert by_id(near_duplicate_components(odd_documents).collect()) == by_id(expected)
 
 
+def test_unrelated_texts_that_share_an_id_both_stay(spark):
+    rows = [(1, prose(1, 50), None), (1, prose(2, 50), None)]
+    assert sorted(drop_near_duplicates(documents(spark, rows * 2)).collect()) == sorted(rows)
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
