@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All but the last
-return the columns that they were given, whatever those are called, and an empty table stays empty. Unless the session
-limits the bytes of an Arrow batch itself, the stages set such a limit; no result depends on it.
+return the columns that they were given, whatever those are called. Texts are read to their end, however long, and an
+empty table stays empty. No stage changes a setting of the session that it is given.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +30,12 @@ BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 <<
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble no language in `lang`, such as null texts and those without letters.
 
-    A document without a `lang` is judged by its text like any other, and repeated rows share their fate.
+    A document without a `lang` is judged by its text like any other, and repeated rows share their fate. If no
+    document has one, there is nothing to judge by, and all that have a letter stay.
     """
-    _limit_batches(spark)
+    docs = _in_small_batches(docs)
+    if docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_languages(_boxed(docs), fit_language_profiles(docs))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE)
     return identified.where(known).select("row.*")
@@ -41,21 +46,20 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Of repeated rows one stays. Null and blank texts are copies of nothing, and rows without an id go.
     """
-    _limit_batches(spark)
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(_in_small_batches(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds an item of the folder's benchmark. Null and empty texts hold none."""
-    _limit_batches(spark)
+    """Drop every row whose text holds a benchmark item, question and answer. Null and empty texts hold none."""
     items = split_questions(read_table(spark, sf_dir, "benchmark"))
-    return find_leaks(_boxed(docs), items).where("size(leaks) = 0").select("row.*")
+    return find_leaks(_boxed(_in_small_batches(docs)), items).where("size(leaks) = 0").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in every row's text and count its characters anew. Null texts stay as they are."""
-    _limit_batches(spark)
-    return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Mask the credentials in every row's text, and count its `n_chars` anew if it has them. Null texts stay null."""
+    masked = redact_secrets(_in_small_batches(docs))
+    n_chars = F.coalesce(F.length("text").cast("long"), "n_chars")
+    return masked.withColumn("n_chars", n_chars) if "n_chars" in docs.columns else masked
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +67,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is one end mark. `assemble_sequences` turns the result into one row per sequence.
     """
-    _limit_batches(spark)
-    pieces = cut_into_pieces(docs, tokenizer_file(PACKING_VOCABULARY), SEQUENCE_TOKENS, END_ID)
+    pieces = cut_into_pieces(_in_small_batches(docs), tokenizer_file(PACKING_VOCABULARY), SEQUENCE_TOKENS, END_ID)
     return pack_pieces(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -80,22 +83,26 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored in the shared folder and read from there."""
     output, docs = new_run_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
-    was_unlimited = _limit_batches(spark)
-    try:
-        for name, stage in STAGES:
-            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-            docs = spark.read.parquet(f"{output}/{name}")
-    finally:
-        if was_unlimited:
-            spark.conf.unset(BATCH_SETTING)
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
 
 
-def _limit_batches(spark: SparkSession) -> bool:
-    """Set the limit if the session has none, and say whether that was so."""
-    if is_unlimited := spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    return is_unlimited
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows in a copy of their session that limits an Arrow batch, unless that has a limit of its own."""
+    spark, view = docs.sparkSession, f"documents_{uuid.uuid4().hex}"
+    if spark.conf.get(BATCH_SETTING, None) is not None:
+        return docs
+    limited = spark.newSession()
+    for setting, value in {*spark.conf.getAll.items(), (BATCH_SETTING, BATCH_BYTES)} - limited.conf.getAll.items():
+        limited.conf.set(setting, value)
+    # Dropping a view of the rows themselves would also drop them from the cache.
+    docs.where(F.lit(view).isNotNull()).createGlobalTempView(view)
+    try:
+        return limited.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
