@@ -1,8 +1,8 @@
 """What tasks do to find repeated windows of words through fixed blocks: probe, look up, and extend the hits."""
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -10,14 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from iqloom.llm.batches import bounds_and_bytes, bounds_of, from_bytes, owners, ranges, run_starts
+from iqloom.llm.batches import bounds_and_bytes, covered, from_bytes, owners, ranges, run_starts, true_spans
 from iqloom.llm.words import GOLDEN, Words, hash_strings, split_words
 
 # Keys and counts travel as packed arrays. A key is the number of its shard of the index, followed by 32 more bits.
 PROBES = "parcel long, shard long, blocks binary, keys binary, counts binary"
 HITS = "parcel long, shard long, keys binary, counts binary"
-EXCERPTS = "anchor long, lead long, text string, parcel long, starts array<long>"
 SPANS = "parcel long, start long, end long"
+EXCERPTS = f"{SPANS}, anchor long, lead long, text string"
 
 # Hits are extended this many at a time.
 HIT_STEP = 4096
@@ -68,10 +68,11 @@ class BlockSearch:
         return pa.table({"parcel": probes["parcel"], "shard": probes["shard"], **packed}).filter(np.diff(bounds) > 0)
 
     def excerpts(self, parcel: int, words: Words, hits: pa.Table) -> pa.Table:
-        """The hits that need extending, each within its words and `lead` words into them. Equal ones share a row.
+        """The hits that need extending, each `lead` words into the `text` around it.
 
         A window can repeat only if its own block was hit. It may hold several hits, and one is enough, as long as
-        equal windows choose the same. Neighbouring windows mostly do too, and then share an excerpt.
+        equal windows choose the same. Neighbouring windows mostly do too, and then share an excerpt. Excerpts that
+        are equal within the parcel are repeats already: one travels on, and their spans follow without a text.
         """
         keys, windows = self._keys(words), self._starts(words, self.window)
         counts = _counts_of(keys, hits)
@@ -80,15 +81,19 @@ class BlockSearch:
         firsts = run_starts(anchors)
         starts, anchors = windows[firsts], anchors[firsts]
         ends = windows[firsts + np.diff(firsts, append=len(windows)) - 1] + self.window
-        spaced = pc.binary_join_element_wise(words.vocabulary, "", " ").take(words.codes)
-        offsets, data = bounds_and_bytes(spaced)
-        places = defaultdict(list)
-        columns = keys[anchors], anchors - starts, offsets[starts], offsets[ends] - 1, starts
-        for anchor, lead, begin, end, start in zip(*(column.tolist() for column in columns)):
-            places[anchor, lead, data[begin:end].tobytes()].append(start)
-        kinds = {"anchor": pa.int64(), "lead": pa.int64(), "text": pa.string(), "parcel": pa.int64()}
-        rows = [(*excerpt, parcel, found) for excerpt, found in places.items()]
-        return pa.Table.from_struct_array(pa.array(rows, pa.struct(kinds | {"starts": pa.list_(pa.int64())})))
+        offsets, data = bounds_and_bytes(pc.binary_join_element_wise(words.vocabulary, "", " ").take(words.codes))
+        texts = (data[begin:end].tobytes() for begin, end in zip(offsets[starts], offsets[ends] - 1))
+        distinct: dict[bytes, int] = {}
+        originals = np.fromiter((distinct.setdefault(text, number) for number, text in enumerate(texts)), np.int64)
+        sent, settled = np.fromiter(distinct.values(), np.int64), np.bincount(originals)[originals] > 1
+        quoted = {"start": starts, "end": ends, "anchor": keys[anchors], "lead": anchors - starts}
+        starts, ends = true_spans(covered(len(words.codes), starts[settled], ends[settled]))
+        parts = (
+            pa.table(quoted).take(sent).append_column("text", pa.array(list(distinct), pa.string())),
+            pa.table({"start": starts, "end": ends, "anchor": ~(parcel << 32 | starts)}),
+        )
+        rows = pa.concat_tables(parts, promote_options="default")
+        return rows.add_column(0, "parcel", [np.full(len(rows), parcel)])
 
     def extend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The repeated span around each hit that has one. Excerpts come in the order of their anchors.
@@ -97,12 +102,13 @@ class BlockSearch:
         """
         held = []
         for batch in batches:
-            for start in range(0, len(batch), HIT_STEP):
-                excerpts = pa.concat_tables([*held, pa.table(batch.slice(start, HIT_STEP))]).combine_chunks()
+            yield batch.filter(batch["text"].is_null()).select(["parcel", "start", "end"])
+            quoted = pa.table(batch.drop_null())
+            for start in range(0, len(quoted), HIT_STEP):
+                excerpts = pa.concat_tables([*held, quoted.slice(start, HIT_STEP)]).combine_chunks()
                 yield self._repeated_spans(excerpts)
-                last = excerpts.filter(pc.field("anchor") == excerpts["anchor"][-1])
-                numbered = last.append_column("row", [np.arange(len(last))])
-                held = [last.take(numbered.group_by(["lead", "text"]).aggregate([("row", "min")])["row_min"])]
+                last = excerpts.filter(pc.equal(excerpts["anchor"], excerpts["anchor"][-1]))
+                held = [last.take(pc.index_in(last["text"].unique(), last["text"]))]
 
     def _repeated_spans(self, excerpts: pa.Table) -> pa.RecordBatch:
         """Extend all hits at once, word by word to either side, in classes of those that still agree.
@@ -110,23 +116,20 @@ class BlockSearch:
         No pairs are formed. A hit grows into a window if another is in its class on both sides at that width.
         """
         words, leads = split_words(excerpts["text"].combine_chunks()), excerpts["lead"].to_numpy()
-        starts, rows = excerpts["starts"].combine_chunks(), np.arange(len(excerpts))
         # Each hit is a column with the block in the middle. Beyond its words lies a letter that no other has.
-        grid = np.tile(len(words.vocabulary) + rows, (self.window + self.reach, 1))
+        grid = np.tile(len(words.vocabulary) + np.arange(len(excerpts)), (self.window + self.reach, 1))
         grid[ranges(self.reach - leads, np.diff(words.bounds)), owners(words.bounds)] = words.codes
-        *_, same_block = accumulate(grid[self.reach : self.window], _refined)
+        same_block = reduce(_refined, grid[self.reach : self.window])
         leftwards = accumulate(grid[: self.reach][::-1], _refined, initial=same_block)
         rightwards = list(accumulate(grid[self.window :], _refined, initial=same_block))
-        copies, repeats = starts.value_lengths().to_numpy(), []
-        for left, (before, after) in enumerate(zip(leftwards, reversed(rightwards))):
-            classes = _refined(before, after)
-            is_whole = (left <= leads) & (leads - left + self.window <= np.diff(words.bounds))
-            repeats.append(is_whole & (np.bincount(classes, copies)[classes] > 1))
-        repeats = np.array(repeats)
-        begins, ends = leads - self.reach + repeats[::-1].argmax(axis=0), leads + self.window - repeats.argmax(axis=0)
-        row, start = np.repeat(rows, copies), starts.flatten().to_numpy()
-        spans = {"parcel": excerpts["parcel"].to_numpy()[row], "start": start + begins[row], "end": start + ends[row]}
-        return pa.record_batch(spans).filter(repeats.any(axis=0)[row])
+        repeats = np.array([np.bincount(both)[both] > 1 for both in map(_refined, leftwards, reversed(rightwards))])
+        blocks = excerpts["start"].to_numpy() + leads
+        spans = {
+            "parcel": excerpts["parcel"].to_numpy(),
+            "start": blocks - self.reach + repeats[::-1].argmax(axis=0),
+            "end": blocks + self.window - repeats.argmax(axis=0),
+        }
+        return pa.record_batch(spans).filter(repeats.any(axis=0))
 
     def _anchors(self, keys: np.ndarray, counts: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The position at which each window meets its equals, chosen by content alone.

@@ -7,7 +7,7 @@
    a window's length overlap those of the next hits, and so join into maximal repeats.
 
 Hashes only decide what meets. That a passage repeats is always decided by comparing its words. Documents are
-dealt once into parcels of a few megabytes, and a parcel sends each distinct probe or hit once, with its count.
+dealt once into parcels of a few megabytes, and a parcel sends each distinct probe and hit only once.
 """
 
 import numpy as np

@@ -5,7 +5,6 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pytest
 
 from iqloom.llm.block_search import BlockSearch, rolling_hashes
@@ -86,7 +85,7 @@ def test_the_hits_on_boilerplate_do_not_all_meet_in_one_place(lead):
     search, words = BlockSearch(window=35, shards=1, crowd=64), split_words(pa.array(texts))
     excerpts = search.excerpts(0, words, search.look_up(search.probes(0, words)))
     assert max(Counter(excerpts["anchor"].to_pylist()).values()) <= search.crowd
-    assert pc.max(pc.list_value_length(excerpts["starts"])).as_py() > len(texts) // 2
+    assert max(Counter(excerpts["text"].drop_null().to_pylist()).values()) == 1
 
 
 def test_the_texts_are_shuffled_once(spark, recorded_folder, capsys):
