@@ -63,7 +63,7 @@ def test_repeated_spans(spark, recorded_folder, texts):
         (doc_id, len(text.encode()), sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
         for (doc_id, text), (spans, kept) in zip(texts.items(), results)
     ]
-    assert sorted(queries.repeated_spans(spark, recorded_folder).collect()) == expected
+    assert sorted(queries.repeated_spans(spark, recorded_folder).collect()) == [(*row, row[2] > 0) for row in expected]
 
 
 def test_benchmark_leaks_are_the_items_that_a_text_contains(spark, recorded_folder, texts):
