@@ -10,6 +10,8 @@ is ever made:
    Members that reach the pivot are connected to each other and need no further comparison.
 4. The others meet all blocks of their circle, unless so many of their shingles are theirs alone that no link is
    possible. That rules out the documents that only share boilerplate, and the copies with too many new words.
+5. They meet a few blocks first and then ever more, and stop as soon as any chain of links leads them to the pivot.
+   Pages of one template, which link to a few others each, thus meet only a small part of a large circle.
 """
 
 from dataclasses import dataclass
@@ -27,6 +29,10 @@ from iqloom.llm.frames import text_udf, whole_text, with_fields, with_group_tota
 from iqloom.operators.joins import broadcast_if_few
 from iqloom.sources.workspace import materialize
 
+# How many blocks of its circle a member meets at first, and by what factor that grows from pass to pass.
+FIRST_BLOCKS = 4
+BLOCK_GROWTH = 16
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -111,8 +117,29 @@ def _confirmed_links(originals: DataFrame, all_texts: DataFrame, likeness: Liken
     split = within_blocks.where("split")
     if not split.count():
         return within_blocks
-    texts = _texts_of(split, texts)
-    return within_blocks.union(_compare(_tiles_of_stragglers(split, texts, likeness), texts, likeness))
+    return _with_links_of_stragglers(within_blocks.select("node", "root"), split, _texts_of(split, texts), likeness)
+
+
+def _with_links_of_stragglers(links: DataFrame, split: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Compare the members that aren't connected to their pivot with their circle, until they are or have met it all.
+
+    Circles with the same pivot are mostly the same documents, so they become one.
+    """
+    members = split.groupBy("pivot", "node", "n_shingles").agg(F.bool_and(F.expr("root != pivot")).alias("straggles"))
+    members, blocks = _linkable(members, texts, likeness), range(FIRST_BLOCKS)
+    totals = [_block_count(likeness, "straggles").alias("rows"), _block_count(likeness).alias("columns")]
+    widest = members.groupBy("pivot").agg(*totals).where("rows > 0").agg(F.max("columns")).first()[0] or 0
+    while True:
+        grid = with_group_totals(members, "pivot", totals, "node", having=f"rows > 0 AND columns > {blocks.start}")
+        links = links.union(_compare(_tiles_of_stragglers(grid, blocks), texts, likeness).select("node", "root"))
+        if widest <= blocks.stop:
+            return links
+        links, blocks = connected_components(links), range(blocks.stop, blocks.stop * BLOCK_GROWTH)
+        rooted = members.join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        # A pivot that can have no link is no longer among the members, and the smallest takes its place.
+        hub = F.expr("min_by(root, struct(node != pivot, node)) AS hub")
+        judged = with_group_totals(rooted, "pivot", [hub], "node").withColumn("straggles", F.expr("root != hub"))
+        members = materialize(judged.select("pivot", "node", "n_shingles", "straggles"))
 
 
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -139,19 +166,15 @@ def _blocks_with_pivot(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _tiles_of_stragglers(split: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Seat each block of the members that didn't reach the pivot opposite each block of their whole circle.
-
-    Circles with the same pivot are mostly the same documents, so they become one.
-    """
-    members = split.groupBy("pivot", "node", "n_shingles").agg(F.bool_and(F.expr("root != pivot")).alias("straggles"))
-    totals = [_block_count(likeness, "straggles").alias("rows"), _block_count(likeness).alias("columns")]
-    grid = with_group_totals(_linkable(members, texts, likeness), "pivot", totals, spread_by="node", having="rows > 0")
-    asking = """transform(sequence(0, columns - 1), column ->
-        struct(pmod(xxhash64(node), rows) * columns + column AS tile, true AS asks, false AS answers))"""
-    answering = """transform(sequence(0, rows - 1), row ->
-        struct(row * columns + pmod(xxhash64(node), columns) AS tile, false AS asks, true AS answers))"""
-    seats = f"if(straggles, concat({asking}, {answering}), {answering}) AS seats"
+def _tiles_of_stragglers(grid: DataFrame, blocks: range) -> DataFrame:
+    """Seat each of the `rows` blocks of a circle's stragglers opposite some of the `columns` blocks of all members."""
+    own_row, own_column = "pmod(xxhash64(node), rows)", "pmod(xxhash64(node), columns)"
+    asking = f"""transform(sequence({blocks.start}, least(columns, {blocks.stop}) - 1), column ->
+        struct({own_row} * columns + column AS tile, true AS asks, false AS answers))"""
+    answering = f"""transform(sequence(0, rows - 1), row ->
+        struct(row * columns + {own_column} AS tile, false AS asks, true AS answers))"""
+    answers = f"{own_column} BETWEEN {blocks.start} AND {blocks.stop - 1}"
+    seats = f"concat(if(straggles, {asking}, array()), if({answers}, {answering}, array())) AS seats"
     return grid.selectExpr("pivot AS circle", "pivot", "true AS split", "node", seats)
 
 

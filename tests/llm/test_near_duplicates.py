@@ -5,6 +5,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from iqloom.llm import minhash, near_duplicates
 from iqloom.llm.components import connected_components
@@ -82,6 +83,29 @@ def test_a_crowd_of_near_misses_costs_no_comparison_of_all_with_all(spark):
     assert seats[1] <= len(texts)
 
 
+def test_four_times_the_pages_of_a_template_cost_at_most_six_times_the_work(spark):
+    def work_for(count: int) -> np.ndarray:
+        """Each page fills eight fields, and is linked with those that have the same in three of them."""
+        fields = np.random.default_rng(count).integers(30, size=(count, 8))
+        texts = [" ".join(f"w{n}-{row[n // 25]}" if n % 25 == 9 else f"w{n}" for n in range(200)) for row in fields]
+        links = ((a, b) for a, row in enumerate(fields) for b in np.flatnonzero((fields[:a] == row).sum(axis=1) >= 3))
+        work, compare = [], near_duplicates._compare
+
+        def counting_work(seating, *others):
+            tiles = seating.selectExpr("circle", "inline(seats)").groupBy("circle", "tile")
+            sizes = tiles.agg(F.count("*").alias("texts"), (F.count_if("asks") * F.count_if("answers")).alias("pairs"))
+            work.append(sizes.selectExpr("coalesce(sum(texts), 0)", "coalesce(sum(pairs), 0)").first())
+            return compare(seating, *others)
+
+        with patch.object(near_duplicates, "_compare", counting_work):
+            found = near_duplicate_components(documents(spark, enumerate(texts)).repartition(8), Likeness(3, 85))
+        roots = brute_force.smallest_linked(range(count), links)
+        assert dict(found.select("doc_id", "component_id").collect()) == roots
+        return np.sum(work, axis=0)
+
+    assert (work_for(10_000) <= 6 * work_for(2_500)).all()
+
+
 def test_components_are_joined_across_tasks(spark):
     nodes = Random(1).sample(range(-500, 500), 200)
     links = [*zip(nodes[:60], nodes[1:61]), *((nodes[61], leaf) for leaf in nodes[62:190]), (nodes[199], nodes[199])]
