@@ -1,9 +1,11 @@
 """Learning from a few confirmed examples. The insults are nonsense words made up for the test."""
 
+import re
 from random import Random
 
 import numpy as np
 import pytest
+import xxhash
 
 from iqloom.llm.frames import sample_texts
 from iqloom.llm.toxicity import fit_toxicity, risk_gradient, score_toxicity
@@ -63,3 +65,12 @@ def test_the_training_sample_is_bounded_and_ignores_the_partitioning(spark):
     rows = spark.range(5000).selectExpr("id", "string(id) AS body")
     drawn = sorted(sample_texts(rows, "id", "body", 40).collect())
     assert len(drawn) == 40 and drawn == sorted(sample_texts(rows.repartition(3), "id", "body", 40).collect())
+
+
+def test_a_score_is_the_logistic_sum_over_the_distinct_words_of_the_whole_text(spark, model):
+    weights = dict(zip(model.words.view(np.uint64).tolist(), model.weights))
+    rows = [*map(labelled_text, range(3000, 3100)), (0, f"{prose(0, 50_000)} GRUBNIK, grubnik!")]
+    words = ({xxhash.xxh3_64_intdigest(word.encode()) for word in re.findall(r"\w+", text.lower())} for _, text in rows)
+    margins = np.array([model.bias + sum(weights.get(word, 0) for word in distinct) for distinct in words])
+    scores = [row.toxicity for row in score_toxicity(documents(spark, rows), model).collect()]
+    assert scores == pytest.approx(1 / (1 + np.exp(-margins)))
