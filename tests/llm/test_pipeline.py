@@ -58,6 +58,13 @@ def test_filters_pass_odd_rows_on_unchanged(spark, folder, odd_documents, stage,
     assert [row.doc_id for row in by_id((before - after).elements())] == [n for (n,) in by_id(zip(dropped))]
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
+def test_filters_need_neither_labels_nor_counts_and_leave_the_session_as_it_was(spark, folder, name, stage):
+    rows, settings = [(n, text, None) for n, text, _ in CLEAN], spark.conf.getAll
+    assert sorted(stage(spark, documents(spark, rows), folder).collect()) == rows
+    assert spark.conf.getAll == settings
+
+
 def test_odd_rows_are_all_packed(spark, folder, odd_documents):
     assert corpus_pipeline.pack_sequences(spark, odd_documents, folder).where("piece = 0").count() == 12
 
