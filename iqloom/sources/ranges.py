@@ -50,7 +50,7 @@ class KeySet(NamedTuple):
         else:
             ends = list(map(literal, keys.agg(*(end(name) for name in plain for end in (F.min, F.max))).first()))
             marked, tests = broadcast_if_few(keys), map("{} BETWEEN {} AND {}".format, plain, ends[::2], ends[1::2])
-        return cls(marked, " AND ".join(tests), not few)
+        return cls(marked, " AND ".join(tests) or "true", not few)
 
     def among(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have one of the keys."""

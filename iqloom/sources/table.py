@@ -120,6 +120,8 @@ class Table:
         if not (records := self._next_records(rows, ())):
             return
         record, earlier = records
+        if record["partition_by"]:
+            raise ValueError(f"{self.path} is partitioned, and a merge lays files out by key alone")
         written, outdated = in_key_ranges(rows if remove is None else rows.where(~remove.eqNullSafe(True)), key), []
         if earlier:
             keys, files, stored = touched or self.touched_by(rows.select(*key))
@@ -188,6 +190,8 @@ class Table:
             if writer != self.batch[0]:
                 raise FileExistsError(f"{self.path} was written by another job")
             if written >= self.batch[1]:
+                # A stream saves its state only as a batch's rows are computed, and fails if they never are.
+                rows.write.format("noop").mode("append").save()
                 return None
         record = _describe(rows, *_layout(earlier), key, properties or earlier["properties"], earlier["version"] + 1)
         if _columns(earlier) != _columns(record):
@@ -248,7 +252,8 @@ class Table:
         if not (names := filesystem.matches(self.spark, self.path, _RECORDS)):
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         records = (json.loads(filesystem.read_bytes(self.spark, f"{self.path}/{name}")) for name in names)
-        return max(records, key=lambda stored: stored["serial"])
+        # Records from before version 0.4 lack these two entries.
+        return {"attempt": 0, "blank": []} | max(records, key=lambda stored: stored["serial"])
 
     def _record(self) -> dict:
         record = self._latest_record()

@@ -108,9 +108,10 @@ def test_feeds_without_files_give_an_empty_table(spark, tmp_path, name):
     [
         (chunks.start_chunk_features, "features", samples_sql.STREAM_CHUNK_FEATURES),
         (votes.start_status_board, "board", votes_sql.STREAM_STATUS_BOARD),
+        (votes.start_chunk_decisions, "decisions", votes_sql.UPSERT_CHUNK_DECISIONS),
         (monitor.start_verifier, "comparisons", link_sql.VERIFY_STREAM),
     ],
-    ids=["features", "board", "comparisons"],
+    ids=["features", "board", "decisions", "comparisons"],
 )
 def test_a_batch_that_fails_after_all_its_writes_is_replayed_without_effect(
     spark, awkward_folder, tmp_path, start, table, sql
