@@ -18,6 +18,7 @@ from iqloom.operators.chunks import chunks_as_captures
 from iqloom.operators.samples import unusable
 from iqloom.sources.capture_files import CaptureFolder
 from iqloom.sources.table import Table
+from iqloom.sources.workspace import materialize
 
 
 class MissingFileError(FileNotFoundError):
@@ -36,10 +37,7 @@ def screen_folder(files: CaptureFolder, catalogue: Catalogue, output: str, stric
     Bad files stop nothing, unless `strict` is set and a sound signal lacks one of its two companions.
     """
     inspected = inspect_signals(files, catalogue)
-    quarantine = Table(inspected.sparkSession, f"{output}/quarantine")
-    rejected = quarantine.replace(rejected_files(audit_folder(files, inspected)))
-    if strict and (incomplete := rejected.where(F.col("reason").isin(*INCOMPLETE)).first()):
-        raise MissingFileError(f"{incomplete.file_path}: {incomplete.reason}; see {quarantine.path} for all")
+    _quarantine(files, inspected, output, strict)
     return accepted_captures(inspected)
 
 
@@ -58,16 +56,16 @@ def store_captures(captures: DataFrame, output: str) -> DataFrame:
 def merge_folder(files: CaptureFolder, catalogue: Catalogue, output: str) -> DataFrame:
     """Upsert the folder's accepted captures into `captures`, and publish `quarantine`.
 
-    Only the new captures are written. The result sums up every stored capture, with its `outcome`:
-    `inserted`, `updated` or `kept`.
+    The folder is read once, and only the stored files that hold a capture recorded again are rewritten. The result
+    sums up every stored capture, with its `outcome`: `inserted`, `updated` or `kept`.
     """
-    accepted = screen_folder(files, catalogue, output)
-    table = Table(accepted.sparkSession, f"{output}/captures")
+    inspected = materialize(inspect_signals(files, catalogue))
+    _quarantine(files, inspected, output)
+    accepted, table = accepted_captures(inspected), Table(inspected.sparkSession, f"{output}/captures")
     before = (table.read() if table.exists() else accepted.limit(0)).select("capture_id", F.lit(True).alias("known"))
-    table.upsert(accepted, ["capture_id"])
-    outcomes = table.last_written().join(before, "capture_id", "left").select(
-        "capture_id", F.when(F.col("known"), "updated").otherwise("inserted").alias("outcome")
-    )
+    outcome = F.when(F.col("known"), "updated").otherwise("inserted").alias("outcome")
+    outcomes = materialize(accepted.join(before, "capture_id", "left").select("capture_id", outcome))
+    table.merge(accepted, ["capture_id"])
     sizes = table.read().withColumn("n_symbols", F.array_size("truth"))
     return sizes.join(outcomes, "capture_id", "left").select(
         "capture_id", F.coalesce("outcome", F.lit("kept")).alias("outcome"), LABEL, "snr_db", "n_samples", "n_symbols"
@@ -84,3 +82,10 @@ def archive_chunks(samples: DataFrame, transmissions: DataFrame, output: str) ->
     spark = samples.sparkSession
     Table(spark, f"{output}/quarantine").replace(unusable(samples))
     return Table(spark, f"{output}/captures").replace(chunks_as_captures(samples, transmissions))
+
+
+def _quarantine(files: CaptureFolder, inspected: DataFrame, output: str, strict: bool = False) -> None:
+    quarantine = Table(inspected.sparkSession, f"{output}/quarantine")
+    rejected = quarantine.replace(rejected_files(audit_folder(files, inspected)))
+    if strict and (incomplete := rejected.where(F.col("reason").isin(*INCOMPLETE)).first()):
+        raise MissingFileError(f"{incomplete.file_path}: {incomplete.reason}; see {quarantine.path} for all")

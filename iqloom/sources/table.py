@@ -9,11 +9,10 @@ from posixpath import dirname
 from threading import Event
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from iqloom.operators.joins import broadcast_if_few
 from iqloom.sources import filesystem
 from iqloom.sources.filesystem import Staging
 from iqloom.sources.ranges import KeySet, bloom_filter_options, in_key_ranges
@@ -34,7 +33,6 @@ PACK_EVERY = 16
 
 # The record is written to two files in turn, so the latest is intact even where overwriting isn't atomic.
 _RECORDS = "_table-[01].json"
-_REMOVED = "_removed"
 
 
 class Touched(NamedTuple):
@@ -83,7 +81,7 @@ class Table:
 
         The folder holds one copy however often a job runs. Files in it that aren't the table's aren't touched.
         """
-        record = _describe(rows, file_format, partition_by, (), properties, version=0)
+        record = _describe(rows, file_format, partition_by, properties, version=0)
         earlier = self._record() if self.exists() else None
         if earlier and _layout(earlier) != _layout(record):
             raise ValueError(f"{self.path} has the format and partitions {_layout(earlier)}, not {_layout(record)}")
@@ -93,39 +91,36 @@ class Table:
 
     def append(self, rows: DataFrame, properties: Mapping | None = None) -> None:
         """Add rows."""
-        self._extend(rows, (), properties)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], remove: Column | None = None) -> None:
-        """Add rows, one per key, that `read` gives in place of those stored under their keys. Nothing is read.
-
-        The superseded rows stay in the files, so this suits keys that seldom change. A row for which `remove` is
-        true takes its key out of the table instead.
-        """
-        self._extend(rows if remove is None else rows.withColumn(_REMOVED, remove), key, None)
+        if records := self._next_records(rows, properties):
+            with self._publishing(*records) as folder:
+                _write(rows, records[0], folder)
 
     def merge(
         self,
         rows: DataFrame,
         key: Sequence[str],
         remove: Column | None = None,
+        recurring: Column | None = None,
         touched: Touched | None = None,
         not_before: Event | None = None,
     ) -> None:
-        """Like `upsert`, but the files that hold these keys are rewritten, so any reader finds each key once.
+        """Add rows, one per key, in place of those stored under their keys, so that any reader finds each key once.
 
-        The new rows go into files of their own, by key range, as they are the likeliest to change again. They are
-        read several times and should be cached. No key may be null. `touched` spares a second `touched_by`,
-        and the old files stay until `not_before` is set.
+        Only the files that hold these keys are rewritten, in whichever partition. The new rows go into files of their
+        own, by key range, as they are the likeliest to change again. They are read several times and should be
+        cached. No key may be null. A row for which `remove` is true takes its key out of the table instead.
+
+        If only the rows for which `recurring` is true can be stored already, the others aren't looked for.
+        `touched` spares a second `touched_by`, and the old files stay until `not_before` is set.
         """
-        if not (records := self._next_records(rows, ())):
+        if not (records := self._next_records(rows)):
             return
         record, earlier = records
-        if record["partition_by"]:
-            raise ValueError(f"{self.path} is partitioned, and a merge lays files out by key alone")
         written, outdated = in_key_ranges(rows if remove is None else rows.where(~remove.eqNullSafe(True)), key), []
         if earlier:
-            keys, files, stored = touched or self.touched_by(rows.select(*key))
-            if keys.is_empty:
+            sought = rows if recurring is None else rows.where(recurring)
+            keys, files, stored = touched or self.touched_by(sought.select(*key))
+            if keys.is_empty and (recurring is None or rows.isEmpty()):
                 return
             if outdated := sorted(files):
                 copied = keys.besides(stored).coalesce(math.ceil(sum(files.values()) / FILE_BYTES))
@@ -138,52 +133,32 @@ class Table:
     def touched_by(self, keys: DataFrame) -> Touched:
         """Find the files that hold any of the keys. That reads only key columns, of the files that could."""
         record, wanted = self._record(), KeySet.of(keys)
-        located = self._load(record, self.path).select(*keys.columns, "_metadata.file_name", "_metadata.file_size")
+        located = self._load(record, self.path).select(*keys.columns, _file_name(record), "_metadata.file_size")
         found = wanted.among(located)
         if (record["version"] + 1) % PACK_EVERY == 0:
             found = found.union(located.where(F.col("file_size") < SMALL_FILE_BYTES))
         files = dict(found.select("file_name", "file_size").distinct().collect())
-        return Touched(wanted, files, self._load(record, [f"{self.path}/{name}" for name in files]))
+        paths = [f"{self.path}/{name}" for name in files]
+        return Touched(wanted, files, self._load(record, paths, basePath=self.path))
 
     def read(self) -> DataFrame:
         record = self._record()
-        rows, key = self._load(record, self.path), record["key"]
-        if record["batch"]:
-            rows = self._whole_batches(rows, record)
-        if key and record["version"]:
-            # The first version is often most of the table. While the changes are few, it isn't shuffled.
-            changes = rows.where(~_in_version(0)).withColumn("_file", F.col("_metadata.file_name"))
-            unchanged = rows.where(_in_version(0)).join(broadcast_if_few(changes.select(*key)), key, "left_anti")
-            recency = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_file")))
-            rows = changes.withColumn("_recency", recency).where("_recency = 1").select(*rows.columns)
-            rows = rows.unionByName(unchanged)
-        return rows.where(~F.col(_REMOVED).eqNullSafe(True)).drop(_REMOVED) if _REMOVED in rows.columns else rows
-
-    def last_written(self) -> DataFrame:
-        """The rows of the latest `append` or `upsert`."""
-        record = self._record()
-        return self._load(record, self.path).where(_in_version(record["version"]))
+        rows = self._load(record, self.path)
+        return self._whole_batches(rows, record) if record["batch"] else rows
 
     def _whole_batches(self, rows: DataFrame, record: dict) -> DataFrame:
         """A half-moved batch is left out if it only adds files, and else completed from its hidden folder."""
-        is_staged, name = self._is_staged(record), F.col("_metadata.file_name")
+        is_staged = self._is_staged(record)
         if not (is_staged and record["overwrites"]):
-            return rows.where(name < _file_prefix(record["version"] + (not is_staged)))
+            return rows.where(F.col("_metadata.file_name") < _file_prefix(record["version"] + (not is_staged)))
         folder = Staging(self.spark, self.path, record["attempt"]).folder
         waiting = filesystem.matches(self.spark, folder, _own_files(record))
-        return rows.where(~name.isin(waiting)).union(self._load(record, folder))
-
-    def _extend(self, rows: DataFrame, key: Sequence[str], properties: Mapping | None) -> None:
-        if records := self._next_records(rows, key, properties):
-            with self._publishing(*records) as folder:
-                _write(rows, records[0], folder)
+        return rows.where(~_file_name(record).isin(waiting)).union(self._load(record, folder))
 
-    def _next_records(
-        self, rows: DataFrame, key: Sequence[str], properties: Mapping | None = None
-    ) -> tuple[dict, dict | None] | None:
+    def _next_records(self, rows: DataFrame, properties: Mapping | None = None) -> tuple[dict, dict | None] | None:
         """The record of a further write and the one before it, unless this batch has been written."""
         if not self.exists():
-            return _describe(rows, "parquet", (), key, properties, version=0), None
+            return _describe(rows, "parquet", (), properties, version=0), None
         earlier = self._record()
         if self.batch:
             writer, written = earlier["batch"] or (None, None)
@@ -193,11 +168,9 @@ class Table:
                 # A stream saves its state only as a batch's rows are computed, and fails if they never are.
                 rows.write.format("noop").mode("append").save()
                 return None
-        record = _describe(rows, *_layout(earlier), key, properties or earlier["properties"], earlier["version"] + 1)
+        record = _describe(rows, *_layout(earlier), properties or earlier["properties"], earlier["version"] + 1)
         if _columns(earlier) != _columns(record):
             raise ValueError(f"{self.path} has the columns {_columns(earlier)}, not {_columns(record)}")
-        if earlier["key"] not in ([], record["key"]):
-            raise ValueError(f"{self.path} holds superseded rows, and takes only upserts by {earlier['key']}")
         return record, earlier
 
     @contextmanager
@@ -257,14 +230,16 @@ class Table:
 
     def _record(self) -> dict:
         record = self._latest_record()
+        if record.get("key") and record["version"]:
+            raise ValueError(f"{self.path} holds superseded rows; rewrite it with the version of iqloom that made it")
         if (self.batch or not record["batch"]) and self._is_staged(record):
             Staging(self.spark, self.path, record["attempt"]).move_in()
         return record
 
-    def _load(self, record: dict, paths: str | list[str]) -> DataFrame:
+    def _load(self, record: dict, paths: str | list[str], **options) -> DataFrame:
         schema, file_format = StructType.fromJson(record["schema"]), record["format"]
         reader = self.spark.read.format(file_format).options(**READ_OPTIONS.get(file_format, {})).schema(schema)
-        return reader.load(paths, pathGlobFilter=_file_pattern(file_format)).select(*schema.names)
+        return reader.load(paths, pathGlobFilter=_file_pattern(file_format), **options).select(*schema.names)
 
 
 def _write(rows: DataFrame, record: dict, folder: str, **options) -> None:
@@ -278,18 +253,12 @@ def _write(rows: DataFrame, record: dict, folder: str, **options) -> None:
 
 
 def _describe(
-    rows: DataFrame,
-    file_format: str,
-    partition_by: Sequence[str],
-    key: Sequence[str],
-    properties: Mapping | None,
-    version: int,
+    rows: DataFrame, file_format: str, partition_by: Sequence[str], properties: Mapping | None, version: int
 ) -> dict:
     return {
         "format": file_format,
         "partition_by": list(partition_by),
         "schema": rows.schema.jsonValue(),
-        "key": list(key),
         "properties": dict(properties or {}),
         "version": version,
     }
@@ -315,5 +284,7 @@ def _own_files(record: dict) -> str:
     return "*=*/" * len(record["partition_by"]) + _file_pattern(record["format"])
 
 
-def _in_version(version: int) -> Column:
-    return F.col("_metadata.file_name").startswith(_file_prefix(version))
+def _file_name(record: dict) -> Column:
+    """The name of a row's file, with the folders of its partition."""
+    address = F.substring_index("_metadata.file_path", "/", -1 - len(record["partition_by"]))
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))).alias("file_name")

@@ -21,7 +21,7 @@ from iqloom.streaming.sweeps import Sweeps
 def start_chunk_decisions(inputs: Inputs, output: str, pace: Pace = Pace()) -> StreamJob:
     """Keep `decisions`: each chunk's newest vote row, its selection, and how often the chunk was classified.
 
-    Few chunks are classified twice, so the table takes upserts: it never holds more rows than there are votes.
+    Only a chunk that was classified twice can be stored already, so a batch of first votes reads no stored row.
     """
     votes = vote_feed(inputs, pace).dropDuplicates(["vote_id"])
     chunks = votes.groupBy(*CHUNK_KEY).agg(newest_vote().alias("vote"), F.count("*").alias("n_versions"))
@@ -29,7 +29,7 @@ def start_chunk_decisions(inputs: Inputs, output: str, pace: Pace = Pace()) -> S
     decisions = decided.select(*CHUNK_KEY, "vote_id", "voted_at", *VOTE_COLUMNS, SELECTION, "n_versions")
 
     def update(batch: Batch) -> None:
-        batch.table("decisions").upsert(batch.rows, CHUNK_KEY)
+        batch.table("decisions").merge(_kept_results(batch, CHUNK_KEY), CHUNK_KEY, recurring=F.col("n_versions") > 1)
 
     return StreamJob("decisions", decisions, output, pace, update)
 

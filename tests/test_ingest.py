@@ -74,6 +74,18 @@ def test_merging_replaces_whole_captures_and_a_second_merge_changes_nothing(spar
     assert_same_rows(Table(spark, tmp_path / "captures").read().toArrow(), merged.toArrow())
 
 
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_repeated_merges_leave_each_capture_once_for_any_reader(spark, inputs, catalogue, tmp_path, partitioned):
+    if partitioned:
+        ingest.ingest_folder(inputs.capture_folder(), catalogue, tmp_path)
+    else:
+        ingest.store_captures(inputs.read("captures"), tmp_path)
+    for _ in range(2):
+        merged = ingest.merge_folder(inputs.capture_folder(), catalogue, tmp_path).select("capture_id").collect()
+        plainly = spark.read.parquet(f"{tmp_path}/captures").select("capture_id").collect()
+        assert sorted(plainly) == sorted(set(merged))
+
+
 def test_the_output_folder_of_one_job_is_the_input_of_the_next(spark, inputs, catalogue, tmp_path):
     n_captures = ingest.ingest_folder(inputs.capture_folder(), catalogue, tmp_path).count()
     assert ingest.merge_folder(inputs.capture_folder(), catalogue, tmp_path).count() == n_captures
