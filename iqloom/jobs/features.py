@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from iqloom.catalogue import Catalogue
-from iqloom.constants import BIT_PROFILE, IQ_PROFILE, MODEL_INPUTS
+from iqloom.constants import BIT_PROFILE, IQ_PROFILE, LABEL, MODEL_INPUTS
 from iqloom.functions.demodulation import Receiver
 from iqloom.jobs.ingest import screen_folder
 from iqloom.ml.dataset import has_inputs
@@ -23,9 +23,13 @@ from iqloom.sources.workspace import materialize
 
 def extract_bit_features(files: CaptureFolder, receiver: Receiver, output: str, strict: bool = False) -> DataFrame:
     """Publish the bit-profile `features` of a capture folder as CSV, and `quarantine`."""
-    features = bit_feature_table(screen_folder(files, receiver.catalogue, output, strict), receiver)
-    table = Table(features.sparkSession, f"{output}/features")
-    return table.replace(features, "csv", properties={"profile": BIT_PROFILE})
+
+    def describe(captures: DataFrame) -> DataFrame:
+        # Rejected signals have neither a label nor samples, so any scheme will do for them.
+        return bit_feature_table(captures.fillna(receiver.catalogue.names[0], LABEL), receiver, "status")
+
+    layout = {"file_format": "csv", "properties": {"profile": BIT_PROFILE}}
+    return screen_folder(files, receiver.catalogue, output, "features", strict, describe, **layout)
 
 
 def extract_shaped_features(

@@ -1,14 +1,19 @@
 """Bringing capture files and stream samples into capture tables, and exporting their metadata."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from iqloom.catalogue import Catalogue
 from iqloom.constants import LABEL
+from iqloom.functions.names import SIGNAL_FILE
 from iqloom.operators.audit import (
+    ACCEPTED,
     CAPTURE_COLUMNS,
     INCOMPLETE,
     accepted_captures,
+    as_captures,
     audit_folder,
     inspect_signals,
     rejected_files,
@@ -31,20 +36,32 @@ def validate_folder(files: CaptureFolder, catalogue: Catalogue, output: str) ->
     return Table(audit.sparkSession, f"{output}/audit").replace(audit)
 
 
-def screen_folder(files: CaptureFolder, catalogue: Catalogue, output: str, strict: bool = False) -> DataFrame:
-    """Publish `quarantine`, the rejected and orphan files with their reason, and give the accepted captures.
-
-    Bad files stop nothing, unless `strict` is set and a sound signal lacks one of its two companions.
+def screen_folder(
+    files: CaptureFolder,
+    catalogue: Catalogue,
+    output: str,
+    name: str,
+    strict: bool = False,
+    derive: Callable[[DataFrame], DataFrame] = lambda captures: captures,
+    **layout,
+) -> DataFrame:
+    """Publish the accepted captures as the table `name`, and the rejected and orphan files as `quarantine`.
+
+    The signals are read once for both. `derive` may turn each capture's row into another that keeps its `capture_id`
+    and `status`, and `layout` is that of `Table.replace`. Bad files stop nothing, unless `strict` is set and a sound
+    signal lacks one of its two companions. Then only `quarantine` changes.
     """
-    inspected = inspect_signals(files, catalogue)
-    _quarantine(files, inspected, output, strict)
-    return accepted_captures(inspected)
+    rows = derive(as_captures(inspect_signals(files, catalogue), "status"))
+    table = Table(rows.sparkSession, f"{output}/{name}")
+    with table.replace_where(rows, "status", ACCEPTED, **layout) as written:
+        rejected = written.where(F.col("status") != ACCEPTED).withColumn("file_path", SIGNAL_FILE.path_of("capture_id"))
+        _quarantine(files, rejected, output, strict)
+    return table.read()
 
 
 def ingest_folder(files: CaptureFolder, catalogue: Catalogue, output: str, strict: bool = False) -> DataFrame:
     """Publish the folder's accepted `captures`, partitioned by scheme, and `quarantine`."""
-    accepted = screen_folder(files, catalogue, output, strict)
-    return Table(accepted.sparkSession, f"{output}/captures").replace(accepted, partition_by=[LABEL])
+    return screen_folder(files, catalogue, output, "captures", strict, partition_by=[LABEL])
 
 
 def store_captures(captures: DataFrame, output: str) -> DataFrame:

@@ -67,15 +67,21 @@ def inspect_signals(folder: CaptureFolder, catalogue: Catalogue) -> DataFrame:
     return attach_labels(list_signals(folder.signal_files), sidecars, truths, catalogue)
 
 
-def accepted_captures(inspected: DataFrame, *keep: str) -> DataFrame:
-    """Decode the signals whose status is `ok`."""
-    accepted = inspected.where(F.col("status") == ACCEPTED).withColumn("decoded", decode_samples("file_bytes"))
+def as_captures(inspected: DataFrame, *keep: str) -> DataFrame:
+    """Decode the signals whose status is `ok`. The others keep their rows, but have no label, samples or truth."""
+    bare = {name: F.when(F.col("status") == ACCEPTED, F.col(name)) for name in (LABEL, "file_bytes", "truth")}
+    decoded = inspected.withColumns(bare).withColumn("decoded", decode_samples("file_bytes"))
     captured_at = F.when(F.col("epoch_ms").between(*TIMESTAMP_RANGE_MS), F.timestamp_millis("epoch_ms"))
-    return accepted.select("*", "decoded.*", captured_at.alias("captured_at")).select(*CAPTURE_COLUMNS, *keep)
+    return decoded.select("*", "decoded.*", captured_at.alias("captured_at")).select(*CAPTURE_COLUMNS, *keep)
+
+
+def accepted_captures(inspected: DataFrame, *keep: str) -> DataFrame:
+    """Only the signals whose status is `ok`, decoded."""
+    return as_captures(inspected.where(F.col("status") == ACCEPTED), *keep)
 
 
 def audit_folder(folder: CaptureFolder, inspected: DataFrame) -> DataFrame:
-    """The `kind` and `status` of every file, given the folder's `inspect_signals`.
+    """The `kind` and `status` of every file, given the `file_path` and `status` of the folder's `inspect_signals`.
 
     A sidecar is `linked` if a signal has its stem, and a truth file if a linked sidecar names it; otherwise
     they are `orphan`. Signals and sidecars whose names don't fit the folder's layout are `ignored`.

@@ -38,8 +38,8 @@ def bit_features(captures: DataFrame, receiver: Receiver, *keep: str) -> DataFra
     return once_each(described.select("capture_id", "features.*", *keep))
 
 
-def bit_feature_table(captures: DataFrame, receiver: Receiver) -> DataFrame:
-    """The bit-profile feature table of distinct labelled captures, each taken at the standard length."""
+def bit_feature_table(captures: DataFrame, receiver: Receiver, *keep: str) -> DataFrame:
+    """The bit-profile feature table of distinct labelled captures, each taken at the standard length, and `keep`."""
     errors = receiver.errors(*_standard_samples(receiver), f"slice(truth, 1, {CAPTURE_SYMBOLS})", LABEL)
     return captures.withColumns({"features": bit_profile(receiver), "errors": errors}).select(
         "capture_id",
@@ -49,6 +49,7 @@ def bit_feature_table(captures: DataFrame, receiver: Receiver) -> DataFrame:
         "errors.ber",
         receiver.catalogue.throughput_of(LABEL).alias("throughput"),
         "errors.raw_ber",
+        *keep,
     )
 
 

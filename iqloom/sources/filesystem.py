@@ -2,7 +2,7 @@
 
 import secrets
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -41,8 +41,12 @@ def modified_at(spark: SparkSession, path: str) -> datetime:
 
 def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern, relative to it and in order."""
-    depth = pattern.count("/") + 1
-    return ["/".join(found.getPath().toString().split("/")[-depth:]) for found in _glob(spark, folder, pattern)]
+    if not (found := _glob(spark, folder, pattern)):
+        return []
+    # The paths leave the JVM as one string, and not in several calls each. None holds a NUL.
+    paths, depth = _hadoop(spark, "fs.FileUtil").stat2Paths(found), pattern.count("/") + 1
+    joined = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+    return ["/".join(path.split("/")[-depth:]) for path in joined.split("\0")]
 
 
 def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
@@ -83,16 +87,30 @@ def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool
         raise OSError(f"{path} couldn't be put in place")
 
 
-def rename_all(spark: SparkSession, folder: str, names: Mapping[str, str]) -> None:
-    """Give files below a folder other names there, which must be free."""
-    filesystem, as_path = _resolve(spark, folder)[0], _hadoop(spark, "fs.Path")
+def rename_all(spark: SparkSession, paths: Mapping[str, str]) -> None:
+    """Give files or folders of one file system other paths there, which must be free."""
+    if not paths:
+        return
+    filesystem, as_path = _resolve(spark, next(iter(paths)))[0], _hadoop(spark, "fs.Path")
 
     def rename(old: str, new: str) -> None:
-        if not filesystem.rename(as_path(f"{folder}/{old}"), as_path(f"{folder}/{new}")):
-            raise OSError(f"{old} in {folder} couldn't be renamed to {new}")
+        if not filesystem.rename(as_path(old), as_path(new)):
+            raise OSError(f"{old} couldn't be renamed to {new}")
 
     with ThreadPoolExecutor(RENAMING_THREADS) as pool:
-        list(pool.map(rename, names, names.values()))
+        list(pool.map(rename, paths, paths.values()))
+
+
+def copy_to_all(spark: SparkSession, source: str, targets: Iterable[str]) -> None:
+    """Copy a small file to several paths of its file system."""
+    filesystem, original = _resolve(spark, source)
+    copy, as_path, settings = _hadoop(spark, "fs.FileUtil").copy, _hadoop(spark, "fs.Path"), filesystem.getConf()
+
+    def copy_to(target: str) -> None:
+        copy(filesystem, original, filesystem, as_path(target), False, settings)
+
+    with ThreadPoolExecutor(RENAMING_THREADS) as pool:
+        list(pool.map(copy_to, targets))
 
 
 @dataclass(frozen=True)
@@ -123,6 +141,9 @@ class Staging:
         """A folder beside it that the committer passes over."""
         return f"{self.target}/_temporary/{self.attempt}/_temporary"
 
+    def file(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
     def move_in(self) -> None:
         """Merge the folder into the target in one call, over files of the same names. A repeat moves what is left."""
         settings = _hadoop(self.spark, "conf.Configuration")(self.spark._jsc.hadoopConfiguration())

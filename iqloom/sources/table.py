@@ -4,7 +4,7 @@ import json
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from posixpath import dirname
 from threading import Event
 from typing import NamedTuple
@@ -82,18 +82,41 @@ class Table:
         The folder holds one copy however often a job runs. Files in it that aren't the table's aren't touched.
         """
         record = _describe(rows, file_format, partition_by, properties, version=0)
-        earlier = self._record() if self.exists() else None
-        if earlier and _layout(earlier) != _layout(record):
-            raise ValueError(f"{self.path} has the format and partitions {_layout(earlier)}, not {_layout(record)}")
-        with self._publishing(record, earlier, filesystem.matches(self.spark, self.path, _own_files(record))) as folder:
-            _write(rows, record, folder)
+        with self._replacing(record) as staging:
+            _write(rows, record, staging.folder)
         return self._load(record, self.path)
 
+    @contextmanager
+    def replace_where(
+        self,
+        rows: DataFrame,
+        column: str,
+        wanted: str,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        properties: Mapping | None = None,
+    ) -> Iterator[DataFrame]:
+        """Like `replace`, for the rows whose `column`, one of a few plain words, is `wanted`. The table leaves it out.
+
+        The rows are computed once, and the `with` block gets all of them as read back, for instance to report the
+        others. The table changes only if the block succeeds.
+        """
+        record = _describe(rows.drop(column), file_format, partition_by, properties, version=0)
+        sorted_out = _describe(rows, file_format, [column, *partition_by], properties, version=0)
+        with self._replacing(record) as staging:
+            folder = f"{staging.scratch}/sorted"
+            _write(rows, sorted_out, folder)
+            yield self._load(sorted_out, folder)
+            if filesystem.exists(self.spark, kept := f"{folder}/{column}={wanted}"):
+                filesystem.rename_all(self.spark, {kept: staging.folder})
+            else:
+                _write(self._load(record, []), record, staging.folder)
+
     def append(self, rows: DataFrame, properties: Mapping | None = None) -> None:
         """Add rows."""
         if records := self._next_records(rows, properties):
-            with self._publishing(*records) as folder:
-                _write(rows, records[0], folder)
+            with self._publishing(*records) as staging:
+                _write(rows, records[0], staging.folder)
 
     def merge(
         self,
@@ -125,8 +148,8 @@ class Table:
             if outdated := sorted(files):
                 copied = keys.besides(stored).coalesce(math.ceil(sum(files.values()) / FILE_BYTES))
                 written = written.unionByName(copied.sortWithinPartitions(*key))
-        with self._publishing(record, earlier, outdated, earlier["blank"] if earlier else ()) as folder:
-            _write(written, record, folder, **bloom_filter_options(key))
+        with self._publishing(record, earlier, outdated, earlier["blank"] if earlier else ()) as staging:
+            _write(written, record, staging.folder, **bloom_filter_options(key))
             if not_before:
                 not_before.wait()
 
@@ -173,16 +196,22 @@ class Table:
             raise ValueError(f"{self.path} has the columns {_columns(earlier)}, not {_columns(record)}")
         return record, earlier
 
+    def _replacing(self, record: dict) -> AbstractContextManager[Staging]:
+        earlier = self._record() if self.exists() else None
+        if earlier and _layout(earlier) != _layout(record):
+            raise ValueError(f"{self.path} has the format and partitions {_layout(earlier)}, not {_layout(record)}")
+        return self._publishing(record, earlier, filesystem.matches(self.spark, self.path, _own_files(record)))
+
     @contextmanager
     def _publishing(
         self, record: dict, earlier: dict | None, outdated: Sequence[str] = (), blank: Sequence[str] = ()
-    ) -> Iterator[str]:
+    ) -> Iterator[Staging]:
         """A folder to write to. If the `with` block succeeds, its files join the table in place of the outdated."""
         staging = Staging.create(self.spark, self.path)
         serial = earlier["serial"] + 1 if earlier else 0
         record = {**record, "serial": serial, "batch": self.batch, "attempt": staging.attempt}
         try:
-            yield staging.folder
+            yield staging
             names = {"overwrites": bool(outdated or blank), "blank": self._take_over(staging, record, outdated, blank)}
             self._commit(record | names)
         except Exception:
@@ -203,14 +232,12 @@ class Table:
         for name in filesystem.matches(self.spark, staging.folder, _own_files(record)):
             staged[dirname(name)].append(name)
         names = {staged[dirname(name)].pop(): name for name in (*outdated, *blank) if staged[dirname(name)]}
-        filesystem.rename_all(self.spark, staging.folder, names)
+        filesystem.rename_all(self.spark, {staging.file(old): staging.file(new) for old, new in names.items()})
         if surplus := sorted(set(outdated) - set(names.values())):
             nothing = self._load(record, []).drop(*record["partition_by"])
-            _write(nothing, {**record, "partition_by": []}, staging.scratch)
-            [first] = filesystem.matches(self.spark, staging.scratch, _file_pattern(record["format"]))
-            content = filesystem.read_bytes(self.spark, f"{staging.scratch}/{first}")
-            for name in surplus:
-                filesystem.write_bytes(self.spark, f"{staging.folder}/{name}", content)
+            _write(nothing, {**record, "partition_by": []}, folder := f"{staging.scratch}/blank")
+            [first] = filesystem.matches(self.spark, folder, _file_pattern(record["format"]))
+            filesystem.copy_to_all(self.spark, f"{folder}/{first}", map(staging.file, surplus))
         return sorted({*outdated, *blank} - set(names.values()))
 
     def _commit(self, record: dict) -> None:

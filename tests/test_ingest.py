@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from iqloom.constants import FEATURE_TABLE_COLUMNS, SCHEME_NAMES
 from iqloom.jobs import features, ingest
@@ -44,6 +45,26 @@ def test_ingest_partitions_by_scheme_quarantines_and_can_be_repeated(spark, inpu
     assert len(quarantine["reason"].unique()) == 7
 
 
+@pytest.mark.parametrize("job", [ingest.ingest_folder, ingest.merge_folder, features.extract_bit_features])
+def test_the_bytes_of_each_signal_are_read_once(spark, inputs, tmp_path, job):
+    folder, reads = inputs.capture_folder(), spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(content):
+        reads.add(1)
+        return content
+
+    signals = folder.signal_files.where("file_path LIKE 'signals/_%.dat'")
+    folder = folder._replace(signal_files=signals.withColumn("file_bytes", counted("file_bytes")))
+    job(folder, inputs.receiver if job is features.extract_bit_features else inputs.catalogue, tmp_path)
+    assert reads.value == signals.count() > 0
+    rejected = f"""
+        SELECT kind, file_path, status AS reason FROM ({files_sql.VALIDATE_CAPTURE_FOLDER})
+        WHERE status NOT IN ('ok', 'linked', 'ignored')
+    """
+    assert_same_rows(Table(spark, tmp_path / "quarantine").read().toArrow(), run_sql(inputs.folder, rejected))
+
+
 def test_strict_ingest_fails_before_publishing_captures(spark, inputs, catalogue, tmp_path):
     with pytest.raises(ingest.MissingFileError, match="no_sidecar|no_truth"):
         ingest.ingest_folder(inputs.capture_folder(), catalogue, tmp_path, strict=True)
