@@ -11,7 +11,7 @@ from iqloom.catalogue import Catalogue
 from iqloom.functions.demodulation import Receiver
 from iqloom.sources import filesystem
 from iqloom.sources.capture_files import FILE_PLACES, CaptureFolder, as_file_table
-from iqloom.sources.listing import read_folder, watch_folder
+from iqloom.sources.listing import look_again, read_folder, watch_folder
 from iqloom.sources.schemas import INPUT_TABLES
 from iqloom.sources.table import Table
 
@@ -69,6 +69,12 @@ class Inputs:
         place, pattern = FILE_PLACES[table]
         return as_file_table(watch_folder(self.spark, f"{self.folder}/{place}", pattern, options, copies), table)
 
+    def look_again(self, table: str, copies: str) -> None:
+        """Keep a running `watch` of the files themselves complete."""
+        if not self.has(table):
+            place, pattern = FILE_PLACES[table]
+            look_again(self.spark, f"{self.folder}/{place}", pattern, copies)
+
     @cached_property
     def catalogue(self) -> Catalogue:
         """The folder's `schemes` table, or the standard schemes if it has none."""

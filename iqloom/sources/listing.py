@@ -52,7 +52,8 @@ def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 def watch_folder(spark: SparkSession, folder: str, pattern: str, options: Mapping[str, str], copies: str) -> DataFrame:
     """The same files as a stream, each once. They must land whole, as a rename or an upload makes them.
 
-    On a store that isn't mounted, the overlooked files are copied to the folder `copies` whenever the stream starts.
+    On a store that isn't mounted, the overlooked files are copied to the folder `copies`: now, and whenever
+    `look_again` is called.
     """
     ordinary = _ordinary_files(spark.readStream.options(**options), folder, pattern)
     if not (mounted := _mount_point(spark, folder)):
@@ -64,6 +65,12 @@ def watch_folder(spark: SparkSession, folder: str, pattern: str, options: Mappin
     return ordinary.union(_with_content(listings.dropDuplicates(["entry"]), mounted))
 
 
+def look_again(spark: SparkSession, folder: str, pattern: str, copies: str) -> None:
+    """Let a running `watch_folder` see the overlooked files that have landed since. A mounted folder needs no help."""
+    if not _mount_point(spark, folder):
+        _copy_overlooked(spark, folder, pattern, copies)
+
+
 def scan(folder: str, pattern: str, share: int = 0, shares: int = 1) -> Iterator[os.DirEntry]:
     """One share of the matching files of a mounted folder, one at a time. Hadoop's checksum files don't count."""
     with os.scandir(folder) as entries:

@@ -32,6 +32,11 @@ def start_folder_watch(inputs: Inputs, output: str, pace: Pace = Pace()) -> Stre
     fate is decided. Truth files are small and all kept, as any later sidecar may name them.
     """
     incomplete = F.col("status").isin(*INCOMPLETE)
+    copies = {name: f"{output}/overlooked/{name}" for name in CaptureFolder._fields}
+
+    def look_again() -> None:
+        for name, folder in copies.items():
+            inputs.look_again(name, folder)
 
     def update(batch: Batch) -> None:
         parts = batch.rows.withColumns({name: F.from_json(name, fields, _JSON) for name, fields in _FIELDS.items()})
@@ -43,12 +48,12 @@ def start_folder_watch(inputs: Inputs, output: str, pace: Pace = Pace()) -> Stre
         batch.table("waiting").merge(inspected.select("capture_id", "file_path", "status"), ["capture_id"], ~incomplete)
 
     held = ", ".join(map(" ".join, _HELD.items()))
-    feeds = (inputs.watch(name, pace.source_options, f"{output}/overlooked/{name}") for name in CaptureFolder._fields)
+    feeds = (inputs.watch(name, pace.source_options, folder) for name, folder in copies.items())
     captures = _landed_files(CaptureFolder(*feeds), inputs.catalogue).groupBy("capture_id")
     feed = captures.applyInPandasWithState(
         _hold_until_decided, f"capture_id string, {held}", held, "append", GroupStateTimeout.NoTimeout
     )
-    return StreamJob("folder", feed, output, pace, update, mode="append")
+    return StreamJob("folder", feed, output, pace, update, mode="append", upkeep=look_again)
 
 
 def _landed_files(folder: CaptureFolder, catalogue: Catalogue) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from iqloom.functions.sql import literal
 from iqloom.sources.filesystem import Staging
 from iqloom.sources.table import Table
 from iqloom.sources.workspace import cached
@@ -114,7 +115,8 @@ class StreamJob:
     """A running stream. Its checkpoint lies beside its tables, so starting it on the same folder resumes it.
 
     In `update` mode, a batch's rows are the results of the feed's aggregation that have changed. Its tables lie in
-    `output` under their names, unless `paths` gives them another place.
+    `output` under their names, unless `paths` gives them another place. If the pace has an interval, `upkeep` is
+    called after each, whether or not it brought a batch, and the job fails if that does.
     """
 
     def __init__(
@@ -126,6 +128,7 @@ class StreamJob:
         update: Callable[[Batch], None],
         mode: str = "update",
         paths: Mapping[str, str | None] | None = None,
+        upkeep: Callable[[], None] | None = None,
     ):
         self.spark = feed.sparkSession
         self.name = name
@@ -135,9 +138,14 @@ class StreamJob:
         self._update = update
         self._busy = threading.Lock()
         self._last_begun = -1
+        self._keeper: threading.Thread | None = None
+        self._upkeep_failure: Exception | None = None
         writer = feed.writeStream.option("checkpointLocation", f"{output}/checkpoints/{name}").trigger(**pace.trigger)
         with self._busy, _stream_settings(self.spark):
             self.query = writer.outputMode(mode).foreachBatch(self._run_batch).start()
+        if upkeep and pace.interval:
+            self._keeper = threading.Thread(target=self._keep_up, args=(upkeep, pace.interval), daemon=True)
+            self._keeper.start()
 
     def table(self, name: str) -> Table:
         return Table(self.spark, self._paths.get(name) or f"{self.output}/{name}")
@@ -147,6 +155,7 @@ class StreamJob:
         while not self.query.awaitTermination(1):
             if stop_request is not None and stop_request.is_set():
                 self.stop()
+        self._finish_upkeep()
         if self._last_begun < 0:
             # No file came. An empty batch before the first makes the missing tables, and the others skip it.
             self._apply(self.spark.createDataFrame([], self._schema).limit(0), -1)
@@ -154,6 +163,25 @@ class StreamJob:
 
     def stop(self) -> None:
         """Let the running batch commit, then stop. A batch that begins just then is replayed on the next start."""
+        self._stop_query()
+        self._finish_upkeep()
+
+    def _keep_up(self, upkeep: Callable[[], None], interval: str) -> None:
+        try:
+            seconds = self.spark.sql(f"SELECT INTERVAL {literal(interval)}").first()[0].total_seconds()
+            while not self.query.awaitTermination(max(seconds, 1)):
+                upkeep()
+        except Exception as failure:
+            self._upkeep_failure = failure
+            self._stop_query()
+
+    def _finish_upkeep(self) -> None:
+        if self._keeper:
+            self._keeper.join()
+        if self._upkeep_failure:
+            raise self._upkeep_failure
+
+    def _stop_query(self) -> None:
         running = self._last_begun
         while self.query.isActive and self._last_committed() < running:
             time.sleep(0.05)

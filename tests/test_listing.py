@@ -1,6 +1,7 @@
 """A folder's files all get a row, whatever they are called and wherever they lie."""
 
 import os
+import time
 import tracemalloc
 import uuid
 from pathlib import Path
@@ -93,6 +94,24 @@ def test_watching_stores_and_quarantines_what_ingesting_does(spark, catalogue, t
     assert sorted(rejected["reason"].to_pylist()) == ["bad_signal", "bad_truth"]
 
 
+@pytest.mark.parametrize("address", ["only through Hadoop"], indirect=True)
+def test_a_running_watch_notices_hidden_and_empty_files_on_any_store(spark, tmp_path, address):
+    def stored(table: str, column: str) -> list[str]:
+        return sorted(row[column] for row in job.table(table).read().collect())
+
+    land_capture(tmp_path, "one")
+    job, deadline = start_folder_watch(Inputs(spark, address), f"{tmp_path}/out", Pace("1 second")), time.time() + 120
+    try:
+        job.query.processAllAvailable()
+        land_capture(tmp_path, "_under")
+        land_capture(tmp_path, "empty", signal=b"")
+        while len(stored("captures", "capture_id") + stored("quarantine", "reason")) < 3 and time.time() < deadline:
+            job.query.processAllAvailable()
+    finally:
+        job.stop()
+    assert stored("captures", "capture_id") == ["_under", "one"] and stored("quarantine", "reason") == ["bad_signal"]
+
+
 def test_a_running_watch_notices_a_capture_whose_files_are_all_hidden(spark, tmp_path):
     land_capture(tmp_path, "one")
     job = start_folder_watch(Inputs(spark, tmp_path), f"{tmp_path}/out", Pace(interval="1 second"))

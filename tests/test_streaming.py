@@ -84,6 +84,18 @@ def test_a_stop_request_lets_the_running_batch_finish(spark, awkward_folder, tmp
     assert job.table("copy").read().count() == len(awkward.tables()[VOTES])
 
 
+def test_a_failing_upkeep_ends_even_an_idle_job_with_its_error(spark, tmp_path):
+    def upkeep():
+        raise OSError("a failure made up for the test")
+
+    (tmp_path / f"{VOTES}.parquet").mkdir()
+    feed = Inputs(spark, tmp_path).stream(VOTES, {})
+    job = StreamJob("idle", feed, f"{tmp_path}/out", Pace("500 milliseconds"), lambda batch: None, upkeep=upkeep)
+    with pytest.raises(OSError, match="made up"):
+        job.wait()
+    assert not job.query.isActive
+
+
 def test_an_idle_job_stops_at_once(spark, tmp_path):
     (tmp_path / f"{VOTES}.parquet").mkdir()
     job = votes.start_status_board(Inputs(spark, tmp_path), f"{tmp_path}/out", Pace(interval="1 second"))
