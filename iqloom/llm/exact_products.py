@@ -1,9 +1,17 @@
 """Exact products of integer matrices at the speed of floating-point BLAS."""
 
+import math
+
 import numpy as np
 
 # A double holds every integer up to 2^53, so sums that stay within it are exact in any order.
 EXACT_BITS = 53
+MAX_LONG = 2**63 - 1
+
+
+def as_integers(values: np.ndarray) -> np.ndarray:
+    """Whole numbers as 64-bit integers, or as Python's unbounded ones if any comes near that limit."""
+    return values.astype(np.int64) if np.abs(values).max(initial=0) < 2**62 else np.frompyfunc(int, 1, 1)(values)
 
 
 def split_into_limbs(values: np.ndarray, bits: int) -> list[np.ndarray]:
@@ -15,17 +23,39 @@ def split_into_limbs(values: np.ndarray, bits: int) -> list[np.ndarray]:
 
 
 def dot_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each row of `left` times each row of `right`, exact wherever that fits into 64 bits."""
-    bits = (EXACT_BITS - left.shape[1].bit_length()) // 2
-    products, right_limbs = np.zeros((len(left), len(right)), np.int64), split_into_limbs(right, bits)
+    """Each row of `left` times each row of `right`: exact wherever that fits into 64 bits, or if they are unbounded."""
+    bits, kind = (EXACT_BITS - left.shape[1].bit_length()) // 2, np.result_type(left, right, np.int64)
+    products, right_limbs = np.zeros((len(left), len(right)), kind), split_into_limbs(right, bits)
     for left_place, left_limb in enumerate(split_into_limbs(left, bits)):
         for right_place, right_limb in enumerate(right_limbs):
-            products += (left_limb @ right_limb.T).astype(np.int64) << bits * (left_place + right_place)
+            partial = (left_limb @ right_limb.T).astype(np.int64)
+            products += partial.astype(kind, copy=False) << bits * (left_place + right_place)
     return products
 
 
 def nearest_entries(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each point, the first of the entries nearest to it, and the squared distance."""
-    distances = (points**2).sum(axis=1)[:, None] + (entries**2).sum(axis=1) - 2 * dot_products(points, entries)
-    nearest = distances.argmin(axis=1)
-    return nearest, distances[np.arange(len(points)), nearest]
+    """For each point, the first of the entries nearest to it, and the squared distance, whatever their size.
+
+    Limbs are recombined in 64 bits. Only pairs with an outlier, whose distance could overflow, take unbounded integers.
+    """
+    limit = math.isqrt(MAX_LONG // max(4 * points.shape[1], 1))
+    far_points, far_entries = (np.abs(vectors).max(axis=1, initial=0) > limit for vectors in (points, entries))
+    nearest, least = np.zeros(len(points), np.int64), np.full(len(points), math.inf, object)
+    blocks = (
+        (~far_points, ~far_entries, np.int64),
+        (~far_points, far_entries, object),
+        (far_points, np.ones_like(far_entries), object),
+    )
+    for some_points, some_entries, kind in blocks:
+        rows, columns = np.flatnonzero(some_points), np.flatnonzero(some_entries)
+        if len(rows) and len(columns):
+            distances = _squared_distances(points[rows].astype(kind), entries[columns].astype(kind))
+            places = distances.argmin(axis=1)
+            index, distance = columns[places], distances[np.arange(len(rows)), places]
+            wins = (distance < least[rows]) | (distance == least[rows]) & (index < nearest[rows])
+            nearest[rows[wins]], least[rows[wins]] = index[wins], distance[wins]
+    return nearest, least
+
+
+def _squared_distances(points: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    return (points**2).sum(axis=1)[:, None] + (entries**2).sum(axis=1) - 2 * dot_products(points, entries)

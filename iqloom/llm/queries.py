@@ -132,11 +132,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every finite embedding as four bytes, with what that loses for it and for all vectors of its label."""
+    """Every finite embedding as four bytes, with what that loses for it and for all vectors of its label.
+
+    A loss beyond 64 bits is null.
+    """
     vectors = read_table(spark, folder, "embeddings")
     codebooks = fit_codebooks(vectors)
     # Within a struct, a null label equals another.
     codes = encode_vectors(vectors, codebooks).select("vec_id", "code", "error", F.struct("label").alias("label"))
-    totalled = with_group_totals(materialize(codes), "label", [F.sum("error").alias("label_error")], "vec_id")
+    loss = F.expr("if(count(error) = count(*), try_sum(error), NULL) AS label_error")
+    totalled = with_group_totals(materialize(codes), "label", [loss], "vec_id")
     digest = F.lit(codebooks.digest()).alias("codebooks_sha256")
     return totalled.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest)

@@ -4,7 +4,6 @@ All arithmetic is on integers and exact, so neither the partitioning nor the BLA
 """
 
 import hashlib
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from iqloom.llm.batches import from_bytes
-from iqloom.llm.exact_products import nearest_entries
+from iqloom.llm.exact_products import EXACT_BITS, MAX_LONG, as_integers, nearest_entries, split_into_limbs
 from iqloom.llm.frames import with_fields
 
 # Tasks compare this many vectors at a time with a codebook, which keeps their distances in the CPU's cache.
@@ -41,11 +40,9 @@ class Codebooks:
             components = np.floor(some.flatten().to_numpy().astype(np.float64) * self.scale)
             if present.sum() < len(components):
                 raise ValueError(f"the codebooks take vectors of at most {parts * width} components")
-            if np.abs(components).max(initial=0) > math.isqrt((2**63 - 1) // max(4 * parts * width, 1)):
-                raise OverflowError(f"at a scale of {self.scale}, squared distances may not fit into 64 bits")
-            padded = np.zeros(present.shape, np.int64)
+            padded = np.zeros(present.shape)
             padded[present] = components
-            yield padded.reshape(len(some), parts, width).swapaxes(0, 1)
+            yield as_integers(padded).reshape(len(some), parts, width).swapaxes(0, 1)
 
     def assign(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Task side: the index of the nearest entry and the squared distance to it, by part and vector."""
@@ -85,8 +82,8 @@ def encode_vectors(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
     """The `usable_vectors` with their `code`, a byte per part, and `error`, the squared distance to what it stands for.
 
     Of equally near entries the first is taken. Each row is encoded on its own, repeated or not. Other columns are
-    kept, but earlier ones of the two names are replaced. No rows give no rows. A vector that is longer than the
-    codebooks, or so large that its distances could overflow, is refused with an error and never encoded wrongly.
+    kept, but earlier ones of the two names are replaced. No rows give no rows. Codes are exact however large the
+    components are, but an `error` beyond 64 bits is null. A vector that is longer than the codebooks is refused.
     """
 
     @F.arrow_udf("struct<code: binary, error: long>")
@@ -94,7 +91,8 @@ def encode_vectors(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
         for batch in batches:
             for indexes, distances in map(codebooks.assign, codebooks.cut(batch)):
                 codes = from_bytes(np.arange(0, indexes.size + 1, len(indexes)), indexes.T.astype(np.uint8).tobytes())
-                yield pa.StructArray.from_arrays([codes, distances.sum(axis=0)], ["code", "error"])
+                errors = pa.array([error if error <= MAX_LONG else None for error in distances.sum(axis=0)], pa.int64())
+                yield pa.StructArray.from_arrays([codes, errors], ["code", "error"])
 
     return with_fields(usable_vectors(vectors), encode("embedding"))
 
@@ -117,17 +115,24 @@ def _refine(embeddings: DataFrame, codebooks: Codebooks) -> Codebooks:
     shape = parts, size, width + 1
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape, np.int64)
+        # Fewer than 2^32 components below 2^31 can't overflow. Outliers are summed apart, and totals travel as limbs.
+        small, large = np.zeros(shape, np.int64), np.zeros(shape, object)
         for batch in batches:
             for pieces in codebooks.cut(batch["embedding"]):
-                counted = np.pad(pieces, ((0, 0), (0, 0), (0, 1)), constant_values=1)
-                np.add.at(sums, (np.arange(parts)[:, None], codebooks.assign(pieces)[0]), counted)
-        yield pa.record_batch({"slot": np.flatnonzero(sums), "total": sums[sums != 0]})
-
-    slots = embeddings.mapInArrow(add_up, "slot long, total long").groupBy("slot")
+                counted = np.concatenate((pieces, np.ones((*pieces.shape[:2], 1), pieces.dtype)), axis=2)
+                sums = small if np.abs(pieces).max() < 2**31 else large
+                entries = np.arange(parts)[:, None] * size + codebooks.assign(pieces)[0]
+                slots = entries[..., None] * (width + 1) + np.arange(width + 1)
+                np.add.at(sums.ravel(), slots.ravel(), counted.ravel().astype(sums.dtype, copy=False))
+        for place, limb in enumerate(split_into_limbs((small + large).ravel(), EXACT_BITS)):
+            slots = np.flatnonzero(limb)
+            columns = {"slot": slots, "place": np.full(len(slots), place), "total": limb[slots].astype(np.int64)}
+            yield pa.record_batch(columns)
+
+    limbs = embeddings.mapInArrow(add_up, "slot long, place long, total long").groupBy("slot", "place")
     totals = np.zeros(shape, object)
-    for slot, total in slots.agg(F.sum(F.col("total").cast("decimal(38, 0)"))).collect():
-        totals.flat[slot] = int(total)
+    for slot, place, total in limbs.agg(F.sum(F.col("total").cast("decimal(38, 0)"))).collect():
+        totals.flat[slot] += int(total) << EXACT_BITS * place
     sums, counts = totals[..., :-1], totals[..., -1:]
-    means = (sums // np.maximum(counts, 1)).astype(np.int64)
-    return replace(codebooks, entries=np.where(counts > 0, means, codebooks.entries))
+    means = np.where(counts > 0, sums // np.maximum(counts, 1), codebooks.entries)
+    return replace(codebooks, entries=as_integers(means))

@@ -67,9 +67,34 @@ def test_null_labels_share_one_total(spark, tmp_path):
     assert [row.label_error for row in found] == totals * 100 and all(totals)
 
 
-def test_vectors_whose_distances_could_overflow_are_refused(spark):
-    with pytest.raises(OverflowError, match="64 bits"):
-        fit_codebooks(embeddings(spark, [(1, [1e30] * 4)]))
+def test_outliers_among_points_and_entries_keep_distances_exact_and_ties_in_order():
+    far = 2**31
+    entries = np.array([[far + 2], [2], [-(2**100)], [2], [0]], object)
+    points = np.array([[far // 2 + 2], [1], [far], [-(2**99)], [-(2**99) + 1], [2**62]], object)
+    distances = (points - entries.T) ** 2
+    nearest, least = nearest_entries(points, entries)
+    assert nearest.tolist() == distances.argmin(axis=1).tolist() == [0, 1, 0, 2, 4, 0]
+    assert least.tolist() == distances.min(axis=1).tolist()
+
+
+@pytest.mark.parametrize("outlier", [2e6, 1e15, 3e38])
+def test_huge_components_stop_nothing_and_only_errors_beyond_64_bits_are_null(spark, outlier):
+    vectors = np.random.default_rng(3).normal(size=(1200, 8)).astype(np.float32)
+    vectors[[2, 700, 701, 702, 1100], [0, 0, 0, 5, 5]] = np.array([1, 0.7, 0.9, -1, 1]) * outlier
+    codes, errors, entries = brute_force.product_codes(vectors.tolist(), 4, 6, 3)
+    table = embeddings(spark, enumerate(vectors.tolist())).coalesce(2)
+    codebooks = fit_codebooks(table, size=6, rounds=3)
+    assert codebooks.entries.tolist() == entries and (max(errors) >= 2**63) == (outlier > 2e6)
+    found = encode_vectors(table, codebooks).select("vec_id", "code", "error")
+    assert sorted(found.collect()) == [(n, codes[n], e if e < 2**63 else None) for n, e in enumerate(errors)]
+
+
+def test_a_label_has_no_total_if_one_of_its_errors_is_beyond_64_bits(spark, tmp_path):
+    rows = [(n, [n / 8] * 4, n % 2) for n in range(256)] + [(256, [1e30] * 4, 1), (257, [2e30] * 4, 1)]
+    embeddings(spark, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = sorted(queries.vector_codes(spark, str(tmp_path)).collect())
+    assert [row.vec_id for row in found if row.error is None] == [256, 257]
+    assert [row.label_error for row in found[:2]] == [sum(row.error for row in found[:256:2]), None]
 
 
 @pytest.mark.parametrize("rows, codes", [([], []), ([(1, None)], []), ([(1, [])], [(bytes(4), 0)])])
