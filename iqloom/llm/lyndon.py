@@ -46,13 +46,20 @@ def lyndon_array(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def maximal_runs(letters: np.ndarray, min_exponent: int = 2) -> np.ndarray:
-    """A row of start, period and length for every run of at least `min_exponent` periods, in that order."""
+    """A row of start, period and length for every run of at least `min_exponent` periods, in that order.
+
+    Such a run holds at least `min_exponent` - 1 whole roots in a row, which their groups show without reading them.
+    From an exponent of 3 on, only true repetitions are thus extended, and that takes O(n log n) comparisons in all.
+    """
     size, found = len(letters), []
     for ordered in (letters, -letters):
         periods, groups = lyndon_array(ordered)
         # Of equal roots in a row only the first is extended, so that a long run is measured once.
         earlier = np.arange(size) - periods
         roots = np.flatnonzero((earlier < 0) | (groups[np.maximum(earlier, 0)] != groups))
+        for copy in range(1, min_exponent - 1):
+            later = roots + copy * periods[roots]
+            roots = roots[(later < size) & (groups[np.minimum(later, size - 1)] == groups[roots])]
         periods = periods[roots]
         ahead = match_lengths(letters, roots, roots + periods)
         behind = match_lengths(letters[::-1], size - roots, size - roots - periods)

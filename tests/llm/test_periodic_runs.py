@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from iqloom.llm.lyndon import lyndon_array, maximal_runs
 from iqloom.llm.periodic_runs import collapse_runs, summarise_runs
+from iqloom.llm.suffix_array import match_lengths
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashes
 
@@ -40,6 +41,19 @@ def test_roots_extend_into_all_runs(letters, min_exponent):
     assert found == brute_force.periodic_runs(letters, 0, min_exponent)
 
 
+def test_a_loop_within_a_loop_is_extended_once_per_run(monkeypatch):
+    def measured(*arguments):
+        lengths = match_lengths(*arguments)
+        compared.append(lengths.sum())
+        return lengths
+
+    compared, letters = [], np.array(([0] * 5000 + [1]) * 4)
+    monkeypatch.setattr("iqloom.llm.lyndon.match_lengths", measured)
+    inner = [[start, 1, 5000] for start in range(0, len(letters), 5001)]
+    assert maximal_runs(letters, 4).tolist() == sorted([*inner, [0, 5001, len(letters)]])
+    assert sum(compared) < 4 * len(letters)
+
+
 @pytest.mark.parametrize(
     "letters",
     [[7] * 200_000, range(200_000), [*range(500)] * 400, fibonacci_word(200_000)],
