@@ -6,7 +6,7 @@ at its position, under the order of the letters or under its reverse (Bannai et
 
 import numpy as np
 
-from iqloom.llm.suffix_array import match_lengths
+from iqloom.llm.extensions import CommonExtensions
 
 
 def lyndon_array(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,9 +49,9 @@ def maximal_runs(letters: np.ndarray, min_exponent: int = 2) -> np.ndarray:
     """A row of start, period and length for every run of at least `min_exponent` periods, in that order.
 
     Such a run holds at least `min_exponent` - 1 whole roots in a row, which their groups show without reading them.
-    From an exponent of 3 on, only true repetitions are thus extended, and that takes O(n log n) comparisons in all.
+    The remaining roots are extended to both sides, which takes O(n log n) steps in all, however the runs nest.
     """
-    size, found = len(letters), []
+    size, extensions, found = len(letters), CommonExtensions(letters), []
     for ordered in (letters, -letters):
         periods, groups = lyndon_array(ordered)
         # Of equal roots in a row only the first is extended, so that a long run is measured once.
@@ -61,8 +61,8 @@ def maximal_runs(letters: np.ndarray, min_exponent: int = 2) -> np.ndarray:
             later = roots + copy * periods[roots]
             roots = roots[(later < size) & (groups[np.minimum(later, size - 1)] == groups[roots])]
         periods = periods[roots]
-        ahead = match_lengths(letters, roots, roots + periods)
-        behind = match_lengths(letters[::-1], size - roots, size - roots - periods)
+        ahead = extensions.measure(roots, roots + periods)
+        behind = extensions.measure(roots, roots + periods, backwards=True)
         lengths = behind + periods + ahead
         found.append(np.column_stack((roots - behind, periods, lengths))[lengths >= min_exponent * periods])
     return np.unique(np.concatenate(found), axis=0)

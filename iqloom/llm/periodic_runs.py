@@ -22,8 +22,8 @@ def collapse_runs(documents: DataFrame, min_words: int = 6, min_exponent: int =
     no run holds after its first period.
 
     A null or blank text has no runs and collapses to an empty one. A long text is read to its end, in memory
-    proportional to it. Each row is read on its own, repeated or not. Other columns are kept, but earlier ones of
-    the two names are replaced. No rows give no rows.
+    nearly proportional to it. Each row is read on its own, repeated or not. Other columns are kept, but earlier ones
+    of the two names are replaced. No rows give no rows.
     """
     if min_exponent < 2:
         raise ValueError("a run has at least two periods")

@@ -1,6 +1,7 @@
 """Lyndon roots give exactly the runs that trying every period gives."""
 
 import time
+from os.path import commonprefix
 from random import Random
 
 import numpy as np
@@ -8,9 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from iqloom.llm.extensions import CommonExtensions
 from iqloom.llm.lyndon import lyndon_array, maximal_runs
 from iqloom.llm.periodic_runs import collapse_runs, summarise_runs
-from iqloom.llm.suffix_array import match_lengths
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashes
 
@@ -34,6 +35,16 @@ def test_grouping_finds_the_longest_lyndon_words_and_which_are_equal(letters):
     assert len(set(words)) == len(set(groups)) == len(set(zip(words, groups)))
 
 
+@settings(deadline=None, max_examples=200)
+@given(SEQUENCES)
+def test_extensions_equal_comparing_letter_by_letter(letters):
+    extensions, (left, right) = CommonExtensions(np.array(letters, int)), np.triu_indices(len(letters) + 1, 1)
+    ahead = [len(commonprefix([letters[a:], letters[b:]])) for a, b in zip(left, right)]
+    behind = [len(commonprefix([letters[:a][::-1], letters[:b][::-1]])) for a, b in zip(left, right)]
+    assert extensions.measure(left, right).tolist() == ahead
+    assert extensions.measure(left, right, backwards=True).tolist() == behind
+
+
 @settings(deadline=None, max_examples=500)
 @given(SEQUENCES | st.integers(0, 200).map(fibonacci_word), st.integers(2, 4))
 def test_roots_extend_into_all_runs(letters, min_exponent):
@@ -42,13 +53,13 @@ def test_roots_extend_into_all_runs(letters, min_exponent):
 
 
 def test_a_loop_within_a_loop_is_extended_once_per_run(monkeypatch):
-    def measured(*arguments):
-        lengths = match_lengths(*arguments)
+    def measured(*arguments, **options):
+        lengths = measure(*arguments, **options)
         compared.append(lengths.sum())
         return lengths
 
-    compared, letters = [], np.array(([0] * 5000 + [1]) * 4)
-    monkeypatch.setattr("iqloom.llm.lyndon.match_lengths", measured)
+    compared, letters, measure = [], np.array(([0] * 5000 + [1]) * 4), CommonExtensions.measure
+    monkeypatch.setattr(CommonExtensions, "measure", measured)
     inner = [[start, 1, 5000] for start in range(0, len(letters), 5001)]
     assert maximal_runs(letters, 4).tolist() == sorted([*inner, [0, 5001, len(letters)]])
     assert sum(compared) < 4 * len(letters)
@@ -56,8 +67,8 @@ def test_a_loop_within_a_loop_is_extended_once_per_run(monkeypatch):
 
 @pytest.mark.parametrize(
     "letters",
-    [[7] * 200_000, range(200_000), [*range(500)] * 400, fibonacci_word(200_000)],
-    ids=["one letter", "rising", "long period", "most runs"],
+    [[7] * 200_000, range(200_000), [*range(500)] * 400, fibonacci_word(200_000), ([0] * 99_999 + [1]) * 3],
+    ids=["one letter", "rising", "long period", "most runs", "a loop within a loop"],
 )
 def test_no_kind_of_sequence_takes_quadratic_time(letters):
     start = time.process_time()
