@@ -117,20 +117,20 @@ def copy_to_all(spark: SparkSession, source: str, targets: Iterable[str]) -> Non
 class Staging:
     """A hidden folder for files on their way into `target`, in the place where Hadoop's committer looks for them.
 
-    `own` is the folder that this run made for it, and the only thing that the library ever removes.
+    It is the only thing that the library ever removes, along with `_temporary` if it made that and leaves it empty.
     """
 
     spark: SparkSession
     target: str
     attempt: int
-    own: str | None = None
+    made_parent: bool = False
 
     @classmethod
     def create(cls, spark: SparkSession, target: str) -> "Staging":
         attempt, parent = 1 + secrets.randbelow(2**31 - 1), f"{target}/_temporary"
-        own = f"{parent}/{attempt}" if exists(spark, parent) else parent
-        make_folder(spark, own)
-        return cls(spark, target, attempt, own)
+        staging = cls(spark, target, attempt, made_parent=not exists(spark, parent))
+        make_folder(spark, f"{parent}/{attempt}")
+        return staging
 
     @property
     def folder(self) -> str:
@@ -157,8 +157,10 @@ class Staging:
         committer(_hadoop(self.spark, "fs.Path")(self.target), context).commitJob(context)
 
     def remove(self) -> None:
-        filesystem, folder = _resolve(self.spark, self.own)
+        filesystem, folder = _resolve(self.spark, f"{self.target}/_temporary/{self.attempt}")
         filesystem.delete(folder, True)
+        if self.made_parent and not has_match(self.spark, self.target, "_temporary/*"):
+            filesystem.delete(folder.getParent(), False)
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str):

@@ -96,7 +96,7 @@ class Batch:
 
         Unlike a cache, the files outlive an executor, and tasks that read them don't carry the models along.
         """
-        staging = Staging.create(rows.sparkSession, str(self.job.output))
+        staging = Staging.create(rows.sparkSession, self.job.checkpoint)
         self.cleanup.callback(staging.remove)
         rows.write.parquet(staging.folder)
         return rows.sparkSession.read.schema(rows.schema).parquet(staging.folder)
@@ -116,7 +116,8 @@ class StreamJob:
 
     In `update` mode, a batch's rows are the results of the feed's aggregation that have changed. Its tables lie in
     `output` under their names, unless `paths` gives them another place. If the pace has an interval, `upkeep` is
-    called after each, whether or not it brought a batch, and the job fails if that does.
+    called after each, whether or not it brought a batch, and the job fails if that does. Jobs of different names
+    may run side by side in one folder, as long as their tables differ.
     """
 
     def __init__(
@@ -133,6 +134,7 @@ class StreamJob:
         self.spark = feed.sparkSession
         self.name = name
         self.output = output
+        self.checkpoint = f"{output}/checkpoints/{name}"
         self._paths = paths or {}
         self._schema = feed.schema
         self._update = update
@@ -140,7 +142,7 @@ class StreamJob:
         self._last_begun = -1
         self._keeper: threading.Thread | None = None
         self._upkeep_failure: Exception | None = None
-        writer = feed.writeStream.option("checkpointLocation", f"{output}/checkpoints/{name}").trigger(**pace.trigger)
+        writer = feed.writeStream.option("checkpointLocation", self.checkpoint).trigger(**pace.trigger)
         with self._busy, _stream_settings(self.spark):
             self.query = writer.outputMode(mode).foreachBatch(self._run_batch).start()
         if upkeep and pace.interval:
