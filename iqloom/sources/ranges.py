@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from iqloom.functions.sql import literal
@@ -12,6 +12,10 @@ from iqloom.operators.joins import broadcast_if_few
 # Up to this many keys are named to a scan. With more, a Bloom filter would let every file through anyway.
 MAX_NAMED_KEYS = 1_000
 
+# More values of a column are sorted in this many parts, and named as this many ranges. Each part takes up two.
+SORTED_PARTS = 16
+MAX_RANGES = 96
+
 
 def in_key_ranges(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows in key order, one range per partition and so per file.
@@ -45,11 +49,9 @@ class KeySet(NamedTuple):
     def of(cls, keys: DataFrame) -> "KeySet":
         plain = [name for name, kind in keys.dtypes if kind in ("int", "bigint", "string")]
         if len(few := keys.take(MAX_NAMED_KEYS + 1)) <= MAX_NAMED_KEYS:
-            lists = (", ".join(map(literal, {row[name] for row in few} or [None])) for name in plain)
-            marked, tests = F.broadcast(keys), map("{} IN ({})".format, plain, lists)
+            marked, tests = F.broadcast(keys), [_one_of(name, {row[name] for row in few}) for name in plain]
         else:
-            ends = list(map(literal, keys.agg(*(end(name) for name in plain for end in (F.min, F.max))).first()))
-            marked, tests = broadcast_if_few(keys), map("{} BETWEEN {} AND {}".format, plain, ends[::2], ends[1::2])
+            marked, tests = broadcast_if_few(keys), [_around_values(keys, name) for name in plain]
         return cls(marked, " AND ".join(tests) or "true", not few)
 
     def among(self, stored: DataFrame) -> DataFrame:
@@ -59,3 +61,34 @@ class KeySet(NamedTuple):
     def besides(self, stored: DataFrame) -> DataFrame:
         """The other stored rows."""
         return stored.join(self.keys, self.keys.columns, "left_anti")
+
+
+def _one_of(name: str, values: set) -> str:
+    return f"{name} IN ({', '.join(map(literal, values or [None]))})"
+
+
+def _around_values(keys: DataFrame, name: str) -> str:
+    """A condition that all values of a column meet: their list if they are few, and else ranges around them.
+
+    The ranges leave out the widest gaps, so a late key among many new ones doesn't open all the files in between.
+    """
+    values = keys.select(F.col(name).alias("value")).distinct().repartitionByRange(SORTED_PARTS, "value")
+    # How far apart two texts are is judged by their first eight bytes.
+    is_text = dict(keys.dtypes)[name] == "string"
+    place = F.expr("conv(rpad(hex(value), 16, '0'), 16, 10)" if is_text else "value").cast("decimal(20, 0)")
+    in_part = Window.partitionBy("part").orderBy("value")
+    steps = values.withColumn("part", F.spark_partition_id()).select(
+        "value",
+        F.lag("value").over(in_part).alias("before"),
+        F.lead("value").over(in_part).isNull().alias("is_last"),
+        (place - F.lag(place).over(in_part)).alias("gap"),
+    )
+    enough = max(MAX_NAMED_KEYS + 1, MAX_RANGES)
+    cuts = steps.orderBy(F.desc(F.isnull("before") | F.col("is_last")), F.desc("gap")).take(enough)
+    if len(cuts) <= MAX_NAMED_KEYS:
+        return _one_of(name, {cut.value for cut in cuts})
+    cuts = cuts[:MAX_RANGES]
+    starts = sorted(cut.value for cut in cuts)
+    ends = sorted([cut.before for cut in cuts if cut.before is not None] + [cut.value for cut in cuts if cut.is_last])
+    spans = (f"{name} BETWEEN {literal(start)} AND {literal(end)}" for start, end in zip(starts, ends, strict=True))
+    return f"({' OR '.join(spans)})"
