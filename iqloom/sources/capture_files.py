@@ -32,6 +32,9 @@ FILE_PLACES = {
     "symbol_files": ("metadata", "*.npy"),
 }
 
+# Only an audit reports stray files. A watch passes over them, and thus over uploads under a temporary ending.
+WATCHED_PLACES = FILE_PLACES | {"signal_files": ("signals", "*.dat")}
+
 
 class CaptureFolder(NamedTuple):
     """The folder as three tables with one row per file: `file_path`, `modified_at` and the content."""

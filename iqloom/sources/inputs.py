@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from iqloom.catalogue import Catalogue
 from iqloom.functions.demodulation import Receiver
 from iqloom.sources import filesystem
-from iqloom.sources.capture_files import FILE_PLACES, CaptureFolder, as_file_table
+from iqloom.sources.capture_files import FILE_PLACES, WATCHED_PLACES, CaptureFolder, as_file_table
 from iqloom.sources.listing import look_again, read_folder, watch_folder
 from iqloom.sources.schemas import INPUT_TABLES
 from iqloom.sources.table import Table
@@ -66,13 +66,13 @@ class Inputs:
         """One of the three file tables as a stream, or else the files themselves. See `watch_folder` for `copies`."""
         if self.has(table):
             return self.stream(table, options)
-        place, pattern = FILE_PLACES[table]
+        place, pattern = WATCHED_PLACES[table]
         return as_file_table(watch_folder(self.spark, f"{self.folder}/{place}", pattern, options, copies), table)
 
     def look_again(self, table: str, copies: str) -> None:
         """Keep a running `watch` of the files themselves complete."""
         if not self.has(table):
-            place, pattern = FILE_PLACES[table]
+            place, pattern = WATCHED_PLACES[table]
             look_again(self.spark, f"{self.folder}/{place}", pattern, copies)
 
     @cached_property

@@ -3,16 +3,22 @@
 Spark's own reader overlooks empty files and those whose names start with `_` or `.`, and a capture may be either.
 A folder that is mounted on all executors is therefore listed by tasks. Any other store is reached only through
 Spark's JVM: there its reader takes the ordinary files, and the few others are copied into Parquet, which it can read.
+
+The folder may be in use. A file that goes while it is being listed doesn't count, and a hidden one that goes before it
+is read is taken for an upload that has got its final name. Any other file that is listed and then gone is an error.
 """
 
 import os
+import stat
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 from fnmatch import fnmatchcase
 from itertools import batched
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -34,7 +40,10 @@ _FILES = "name string, modified_at timestamp, content binary"
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files that match a glob pattern. Which they are is settled now, and contents are read only where used."""
+    """The files that match a glob pattern. Which they are is settled now, and contents are read only where used.
+
+    A hidden file that is gone by then has a null content.
+    """
     if not (mounted := _mount_point(spark, folder)):
         copies = _copy_overlooked(spark, folder, pattern, new_run_folder(spark, "overlooked"))
         return _ordinary_files(spark.read, folder, pattern).union(spark.read.schema(_FILES).parquet(copies))
@@ -62,7 +71,9 @@ def watch_folder(spark: SparkSession, folder: str, pattern: str, options: Mappin
     spark.dataSource.register(OverlookedFiles)
     shares = min(spark.sparkContext.defaultParallelism, MAX_SHARES)
     listings = spark.readStream.format(OverlookedFiles.name()).load(folder=mounted, pattern=pattern, shares=shares)
-    return ordinary.union(_with_content(listings.dropDuplicates(["entry"]), mounted))
+    overlooked = _with_content(listings.dropDuplicates(["entry"]), mounted)
+    # Unlike a filter, this drops the files that are gone without reading the others twice.
+    return ordinary.union(overlooked.withColumn("content", F.explode(F.array_compact(F.array("content")))))
 
 
 def look_again(spark: SparkSession, folder: str, pattern: str, copies: str) -> None:
@@ -72,10 +83,13 @@ def look_again(spark: SparkSession, folder: str, pattern: str, copies: str) -> N
 
 
 def scan(folder: str, pattern: str, share: int = 0, shares: int = 1) -> Iterator[os.DirEntry]:
-    """One share of the matching files of a mounted folder, one at a time. Hadoop's checksum files don't count."""
+    """One share of the matching files of a mounted folder, one at a time. Hadoop's checksum files don't count.
+
+    Each entry remembers its `stat`, so asking for that can't fail.
+    """
     with os.scandir(folder) as entries:
         for entry in entries:
-            if zlib.crc32(os.fsencode(entry.name)) % shares == share and _fits(entry.name, pattern) and entry.is_file():
+            if zlib.crc32(os.fsencode(entry.name)) % shares == share and _fits(entry.name, pattern) and _is_file(entry):
                 yield entry
 
 
@@ -117,7 +131,7 @@ class _OverlookedFileReader(DataSourceStreamReader):
 
     def _overlooked(self, share: int, shares: int) -> Iterator[os.DirEntry]:
         entries = scan(self.folder, self.pattern, share, shares)
-        return (entry for entry in entries if entry.name.startswith(("_", ".")) or not entry.stat().st_size)
+        return (entry for entry in entries if _is_hidden(entry.name) or not entry.stat().st_size)
 
 
 def _mount_point(spark: SparkSession, folder: str) -> str | None:
@@ -131,6 +145,16 @@ def _fits(name: str, pattern: str) -> bool:
     return fnmatchcase(name, pattern) and not fnmatchcase(name, ".*.crc")
 
 
+def _is_hidden(name: str) -> bool:
+    return name.startswith(("_", "."))
+
+
+def _is_file(entry: os.DirEntry) -> bool:
+    with suppress(FileNotFoundError):
+        return stat.S_ISREG(entry.stat().st_mode)
+    return False
+
+
 def _as_batches(entries: Iterable[os.DirEntry]) -> Iterator[pa.RecordBatch]:
     for some in batched(entries, NAME_STEP):
         times = [entry.stat().st_mtime_ns // 10**6 for entry in some]
@@ -146,15 +170,36 @@ def _with_content(entries: DataFrame, folder: str) -> DataFrame:
                 if size >= READ_BYTES:
                     yield pa.array(contents, pa.binary())
                     contents, size = [], 0
-                with open(os.path.join(os.fsencode(folder), name), "rb") as source:
-                    contents.append(source.read())
-                size += len(contents[-1])
+                contents.append(_read_mounted(folder, os.fsdecode(name)))
+                size += len(contents[-1] or b"")
             yield pa.array(contents, pa.binary())
 
     name, modified_at = F.make_valid_utf8(F.col("entry").cast("string")), F.timestamp_millis("modified_ms")
     return entries.select(name.alias("name"), modified_at.alias("modified_at"), read_files("entry").alias("content"))
 
 
+def _read_mounted(folder: str, name: str) -> bytes | None:
+    try:
+        with open(os.path.join(folder, name), "rb") as source:
+            return source.read()
+    except FileNotFoundError:
+        if _is_hidden(name) and os.path.isdir(folder):
+            return None
+        raise
+
+
+def _read_through_hadoop(spark: SparkSession, folder: str, name: str) -> tuple | None:
+    """A file's row, or nothing for a folder and for a hidden file that is gone."""
+    if filesystem.is_folder(spark, path := f"{folder}/{name}"):
+        return None
+    try:
+        return name, filesystem.modified_at(spark, path), filesystem.read_bytes(spark, path)
+    except Py4JJavaError:
+        if _is_hidden(name) and not filesystem.exists(spark, path):
+            return None
+        raise
+
+
 def _ordinary_files(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
     reader = reader.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
     files = reader.option("pathGlobFilter", pattern).load(folder)
@@ -174,10 +219,6 @@ def _copy_overlooked(spark: SparkSession, folder: str, pattern: str, copies: str
     known = ordinary.select("name").union(spark.read.schema(_FILES).parquet(copies).select("name"))
     missing = names.union(spark.createDataFrame(hidden, "name string")).subtract(known)
     for some in batched(missing.toLocalIterator(), COPY_STEP):
-        rows = [
-            (name, filesystem.modified_at(spark, path), filesystem.read_bytes(spark, path))
-            for (name,) in some
-            if not filesystem.is_folder(spark, path := f"{folder}/{name}")
-        ]
-        spark.createDataFrame(rows, _FILES).coalesce(1).write.parquet(copies, "append")
+        if rows := [row for (name,) in some if (row := _read_through_hadoop(spark, folder, name))]:
+            spark.createDataFrame(rows, _FILES).coalesce(1).write.parquet(copies, "append")
     return copies

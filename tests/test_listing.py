@@ -4,16 +4,22 @@ import os
 import time
 import tracemalloc
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
+from itertools import count
 from pathlib import Path
+from threading import Event
 
 import pytest
 
 from iqloom.jobs.ingest import ingest_folder
+from iqloom.sources import filesystem, listing
 from iqloom.sources.inputs import Inputs
-from iqloom.sources.listing import read_folder, scan
+from iqloom.sources.listing import read_folder, scan, watch_folder
 from iqloom.sources.table import Table
 from iqloom.streaming.folder import start_folder_watch
-from iqloom.streaming.job import Pace
+from iqloom.streaming.job import Pace, StreamJob
 from tests.awkward import SIDECAR_HEADER
 from tests.support import assert_same_rows, modulate, npy_bytes
 
@@ -60,10 +66,10 @@ def test_the_shares_of_a_listing_are_even_and_none_holds_the_folder(tmp_path):
     shares = [[entry.name for entry in scan(str(tmp_path), "*", share, 8)] for share in range(8)]
     assert sorted(sum(shares, [])) == names and max(map(len, shares)) < 1200
     tracemalloc.start()
-    count = sum(1 for _ in scan(str(tmp_path), "*", 0, 8))
+    listed = sum(1 for _ in scan(str(tmp_path), "*", 0, 8))
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    assert count == len(shares[0]) and peak < sum(map(len, names)) / 50
+    assert listed == len(shares[0]) and peak < sum(map(len, names)) / 50
 
 
 def test_names_are_listed_without_opening_the_files(spark, tmp_path, capsys):
@@ -72,6 +78,99 @@ def test_names_are_listed_without_opening_the_files(spark, tmp_path, capsys):
     assert "read_files" not in capsys.readouterr().out
 
 
+def test_files_that_go_during_a_listing_do_not_count(tmp_path):
+    for name in "abc":
+        land(tmp_path, f"files/{name}", b"1")
+    entries = scan(f"{tmp_path}/files", "*")
+    first = next(entries)
+    for name in "abc":
+        (tmp_path / "files" / name).rename(tmp_path / name)
+    assert first.stat().st_size == 1 and list(entries) == []
+
+
+def test_only_a_hidden_file_may_go_between_listing_and_reading(spark, tmp_path):
+    for name in (".upload.dat", "a.dat"):
+        land(tmp_path, f"files/{name}", b"1")
+    found = read_folder(spark, f"{tmp_path}/files", "*").select("name", "content")
+    (tmp_path / "files/.upload.dat").rename(tmp_path / "files/upload.dat")
+    assert sorted(found.collect()) == [(".upload.dat", None), ("a.dat", b"1")]
+    (tmp_path / "files/a.dat").rename(tmp_path / "a.dat")
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        found.collect()
+
+
+@pytest.mark.parametrize("address", ["only through Hadoop"], indirect=True)
+def test_a_hidden_file_may_go_before_it_is_copied(spark, tmp_path, address, monkeypatch):
+    land(tmp_path, "files/_kept.dat", b"1")
+    monkeypatch.setattr(filesystem, "matches", lambda *_: [".gone.dat", "_kept.dat"])
+    assert read_folder(spark, f"{address}/files", "*").select("name").collect() == [("_kept.dat",)]
+
+
+@contextmanager
+def uploading(folder: Path, *names: str):
+    """Keep a file under each form of name, and give it another number every few milliseconds."""
+
+    def keep_renaming() -> None:
+        for number in count():
+            for name in names:
+                (folder / name.format(number)).rename(folder / name.format(number + 1))
+            if done.wait(0.002):
+                return
+
+    for name in names:
+        land(folder, name.format(0), SIGNAL)
+    done = Event()
+    with ThreadPoolExecutor(1) as pool:
+        renaming = pool.submit(keep_renaming)
+        try:
+            yield
+        finally:
+            done.set()
+    renaming.result()
+
+
+def test_a_watch_is_not_disturbed_by_uploads_under_temporary_names(spark, tmp_path):
+    land_capture(tmp_path, "one")
+    land_capture(tmp_path, "_under")
+    with uploading(tmp_path, "signals/{}.dat.tmp", "signals/.two.dat.{}"):
+        job = start_folder_watch(Inputs(spark, tmp_path), f"{tmp_path}/out").wait()
+    assert sorted(row.capture_id for row in job.table("captures").read().collect()) == ["_under", "one"]
+    assert job.table("quarantine").read().isEmpty() and job.table("waiting").read().isEmpty()
+
+
+def test_a_watch_takes_no_file_with_a_temporary_ending(spark, tmp_path, address):
+    for name in ("_one.dat", "two.dat.tmp", ".three.dat.Xy12"):
+        land(tmp_path, f"signals/{name}", SIGNAL)
+    files = Inputs(spark, address).watch("signal_files", Pace().source_options, f"{tmp_path}/copies")
+    job = StreamJob("files", files, f"{tmp_path}/out", Pace(), lambda new: new.table("files").append(new.rows))
+    assert job.wait().table("files").read().select("file_path").collect() == [("signals/_one.dat",)]
+
+
+def test_a_stream_leaves_out_a_hidden_file_that_goes_before_it_is_read(spark, tmp_path, monkeypatch):
+    def list_then_finish_upload(read, partition):
+        batches = list(read(partition))
+        if any(b".two.dat" in batch["entry"].to_pylist() for batch in batches):
+            (tmp_path / "files/.two.dat").rename(tmp_path / "files/two.dat")
+        return iter(batches)
+
+    def watch() -> list[str]:
+        files = watch_folder(spark, f"{tmp_path}/files", "*.dat", Pace().source_options, f"{tmp_path}/copies")
+        job = StreamJob("files", files, f"{tmp_path}/out", Pace(), lambda new: new.table("files").append(new.rows))
+        return sorted(row.name for row in job.wait().table("files").read().collect())
+
+    class Source(listing.OverlookedFiles):
+        def streamReader(self, schema):
+            reader = super().streamReader(schema)
+            reader.read = partial(list_then_finish_upload, reader.read)
+            return reader
+
+    monkeypatch.setattr(listing, "OverlookedFiles", Source)
+    for name in ("_one.dat", ".two.dat"):
+        land(tmp_path, f"files/{name}", b"1")
+    assert watch() == ["_one.dat"]
+    assert watch() == ["_one.dat", "two.dat"]
+
+
 def test_a_missing_folder_says_so(spark, address):
     with pytest.raises(FileNotFoundError):
         read_folder(spark, f"{address}/nowhere", "*")
