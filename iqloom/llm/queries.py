@@ -13,7 +13,7 @@ from iqloom.llm.packing import cut_into_pieces, pack_pieces
 from iqloom.llm.passages import remove_repeated_passages
 from iqloom.llm.periodic_runs import collapse_runs, summarise_runs
 from iqloom.llm.repeats import remove_repeats
-from iqloom.llm.secret_scan import LITERAL, SHAPES, find_secrets
+from iqloom.llm.secret_scan import KINDS, LITERAL, SHAPES, find_secrets
 from iqloom.llm.token_shards import write_token_shards
 from iqloom.llm.tokens import tokenizer_file
 from iqloom.llm.toxicity import fit_toxicity, score_toxicity
@@ -91,13 +91,21 @@ def duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those that their shape gives away, and the spans of all."""
+    """Each document's secrets: counts and a digest of those that their shape gives away, and the spans of all.
+
+    The span of a shape is its whole match, so that of an assignment starts at the telling word.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def whole_match(secret: Column) -> Column:
+        start, rank = secret["start"] - secret["lead"], F.array_position(F.lit(list(KINDS)), secret["kind"])
+        return F.struct(start.alias("start"), rank, secret["end"].alias("end"), secret["kind"].alias("kind"))
+
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        matches = F.sort_array(F.transform(secrets, whole_match))
+        return F.array_join(F.transform(matches, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return find_secrets(read_table(spark, folder, "documents")).select(
         "doc_id",

@@ -43,7 +43,7 @@ DESCRIPTIONS = frozenset(
 # Every finding needs one of these in its text, so other texts are passed over at the speed of one automaton.
 WORTH_READING = f"(?i:{'|'.join([*SENSITIVE_WORDS, 'key'])})|AKIA|[0-9a-f]{{24}}"
 
-SECRETS = "array<struct<kind: string, start: long, end: long, target: string, score: double>>"
+SECRETS = "array<struct<kind: string, start: long, end: long, target: string, score: double, lead: long>>"
 
 
 class Secret(NamedTuple):
@@ -52,6 +52,7 @@ class Secret(NamedTuple):
     end: int
     target: str | None = None
     score: float = 1.0
+    lead: int = 0
 
 
 def find_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -61,6 +62,8 @@ def find_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
     reaches a sensitive name, its `target`, directly or through other constants; it is listed if it scores
     `min_score` and no shape has found the same span. Null and empty texts have no findings. Each row is read on its
     own, repeated or not. Other columns are kept, but an earlier `secrets` is replaced. No rows give no rows.
+
+    A span holds the secret alone. The match of an `assign` begins `lead` code points earlier, at its telling word.
     """
 
     @text_udf(SECRETS)
@@ -86,7 +89,7 @@ def redact_secrets(documents: DataFrame, mask: str = "[SECRET]", min_score: floa
 def scan(text: str, min_score: float = 0.5) -> list[Secret]:
     """The findings in one text."""
     found = [
-        Secret(kind, *match.span(1))
+        Secret(kind, *match.span(1), lead=match.start(1) - match.start())
         for kind, (pattern, least) in SHAPES.items()
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least

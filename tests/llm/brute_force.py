@@ -116,11 +116,11 @@ def winnow(hashes: list[int], window: int) -> list[tuple[int, int]]:
     return [(hashes[at], at) for at in sorted({min(places, key=lambda at: (hashes[at], -at)) for places in windows})]
 
 
-def shaped_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def shaped_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     assigned = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", f"(?ai){assigned}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

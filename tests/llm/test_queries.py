@@ -90,7 +90,8 @@ def test_duplicate_components(spark, recorded_folder, texts):
 def test_secret_spans_through_the_command_line(spark, recorded_folder, texts, tmp_path):
     main(["secret_spans", recorded_folder, str(tmp_path)], spark)
     expected = []
-    for doc_id, secrets in zip(texts, map(brute_force.shaped_secrets, texts.values())):
+    for doc_id, text in texts.items():
+        secrets = brute_force.shaped_secrets(text, whole_matches=True)
         listed = ",".join(":".join(map(str, secret)) for secret in secrets)
         counts = map(listed.count, ("assign", "access", "hex"))
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0))
@@ -102,7 +103,16 @@ def test_secret_spans_list_what_only_the_lexer_finds_beside_the_rest(spark, tmp_
     text = 'part = "q7#Lm2"\ntoken=made0up\ndb_pass = part'
     documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
     [found] = queries.secret_spans(spark, str(tmp_path)).collect()
-    assert found == (1, 1, 0, 0, brute_force.sha256("assign:22:29"), "literal:8:14,assign:22:29", 1)
+    assert found == (1, 1, 0, 0, brute_force.sha256("assign:16:29"), "literal:8:14,assign:16:29", 1)
+
+
+def test_secret_spans_are_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    # All credentials are made up for the test.
+    text = f'😀 "API_Key" : "{"ab12" * 6}" token=short Secret=AKIA{"TEST" * 4}'
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    [found] = queries.secret_spans(spark, str(tmp_path)).collect()
+    spans = "assign:3:39,hex:15:39,assign:53:80,access:60:80"
+    assert found == (1, 2, 1, 1, brute_force.sha256(spans), spans, 0)
 
 
 def test_document_languages_match_the_held_out_labels(spark, recorded_folder):
