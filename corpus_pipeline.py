@@ -5,8 +5,6 @@ return the columns that they were given, whatever those are called. Texts are re
 empty table stays empty. No stage changes a setting of the session that it is given.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +16,12 @@ from iqloom.llm.packing import cut_into_pieces, pack_pieces
 from iqloom.llm.queries import END_ID, PACKING_VOCABULARY, SEQUENCE_TOKENS
 from iqloom.llm.secret_scan import redact_secrets
 from iqloom.llm.tokens import tokenizer_file
+from iqloom.session import in_small_batches
 from iqloom.sources.workspace import new_run_folder
 
 # Below this score, three quarters of a document's frequent n-grams are foreign to every known language.
 MIN_LANGUAGE_SCORE = 0.25
 
-# An executor holds several copies of each Arrow batch outside its heap, and keeps that memory from stage to stage.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble no language in `lang`, such as null texts and those without letters.
@@ -33,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A document without a `lang` is judged by its text like any other, and repeated rows share their fate. If no
     document has one, there is nothing to judge by, and all that have a letter stay.
     """
-    docs = _in_small_batches(docs)
+    docs = in_small_batches(docs)
     if docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_languages(_boxed(docs), fit_language_profiles(docs))
@@ -46,18 +42,18 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Of repeated rows one stays. Null and blank texts are copies of nothing, and rows without an id go.
     """
-    return drop_near_duplicates(_in_small_batches(docs))
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds a benchmark item, question and answer. Null and empty texts hold none."""
     items = split_questions(read_table(spark, sf_dir, "benchmark"))
-    return find_leaks(_boxed(_in_small_batches(docs)), items).where("size(leaks) = 0").select("row.*")
+    return find_leaks(_boxed(in_small_batches(docs)), items).where("size(leaks) = 0").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials in every row's text, and count its `n_chars` anew if it has them. Null texts stay null."""
-    masked = redact_secrets(_in_small_batches(docs))
+    masked = redact_secrets(in_small_batches(docs))
     n_chars = F.coalesce(F.length("text").cast("long"), "n_chars")
     return masked.withColumn("n_chars", n_chars) if "n_chars" in docs.columns else masked
 
@@ -67,7 +63,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is one end mark. `assemble_sequences` turns the result into one row per sequence.
     """
-    pieces = cut_into_pieces(_in_small_batches(docs), tokenizer_file(PACKING_VOCABULARY), SEQUENCE_TOKENS, END_ID)
+    pieces = cut_into_pieces(in_small_batches(docs), tokenizer_file(PACKING_VOCABULARY), SEQUENCE_TOKENS, END_ID)
     return pack_pieces(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -89,22 +85,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _in_small_batches(docs: DataFrame) -> DataFrame:
-    """The same rows in a copy of their session that limits an Arrow batch, unless that has a limit of its own."""
-    spark, view = docs.sparkSession, f"documents_{uuid.uuid4().hex}"
-    if spark.conf.get(BATCH_SETTING, None) is not None:
-        return docs
-    limited = spark.newSession()
-    for setting, value in {*spark.conf.getAll.items(), (BATCH_SETTING, BATCH_BYTES)} - limited.conf.getAll.items():
-        limited.conf.set(setting, value)
-    # Dropping a view of the rows themselves would also drop them from the cache.
-    docs.where(F.lit(view).isNotNull()).createGlobalTempView(view)
-    try:
-        return limited.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
-
-
 def _boxed(docs: DataFrame) -> DataFrame:
     """The text beside the whole `row`, whose columns no operator's output can then replace."""
     return docs.select("text", F.struct("*").alias("row"))
