@@ -18,8 +18,9 @@ from iqloom.sources.workspace import cached, materialize
 # A pass over n rows is therefore quickest with sqrt(n / TASK_COST_ROWS) tasks.
 TASK_COST_ROWS = 6_000
 
-# In kernel space a row takes 4 kB, and a task's rows have to fit in memory.
+# A task's rows have to fit in memory. In kernel space a row takes 4 kB, so there a task gets fewer.
 MAX_TASK_ROWS = 100_000
+KERNEL_TASK_ROWS = 25_000
 
 
 def has_inputs() -> Column:
@@ -61,6 +62,12 @@ def task_count(rows: DataFrame) -> int:
     return max(1, math.ceil(math.sqrt(n_rows / TASK_COST_ROWS)), math.ceil(n_rows / MAX_TASK_ROWS))
 
 
+def in_kernel_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The rows in parts that take about 100 MB at most in kernel space. They are dealt out while still narrow."""
+    tasks = math.ceil(n_rows / KERNEL_TASK_ROWS)
+    return rows.repartition(tasks) if tasks > 1 and tasks > rows.rdd.getNumPartitions() else rows
+
+
 @contextmanager
 def laid_out(rows: DataFrame, key: Sequence[str], *keep: str) -> Iterator[DataFrame]:
     """The inputs and label of training rows, spread evenly by key, checkpointed and cached.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from iqloom.constants import LABEL, MODEL_COLUMNS, MODEL_INPUTS, SEED
 from iqloom.functions.arrays import place_among
 from iqloom.functions.numeric import finite_or
-from iqloom.ml.dataset import has_inputs
+from iqloom.ml.dataset import has_inputs, in_kernel_tasks
 from iqloom.ml.parallel import side_by_side
 from iqloom.ml.scaling import KERNEL_SIZE, KernelMap
 
@@ -91,11 +91,11 @@ class Learner(ABC):
         def fit_step(step: int) -> ClassificationModel:
             target, n_classes = (place == step, 2) if self.binary else (place, len(labels))
             classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-            examples = rows.where(place >= step).select(
+            left, n_left = rows.where(place >= step), sum(counts[label] for label in labels[step:])
+            examples = (in_kernel_tasks(left, n_left) if kernel else left).select(
                 input_vector(kernel).alias(VECTOR), target.cast("double").alias(_TARGET, metadata=classes)
             )
-            classifier = self.classifier(sum(counts[label] for label in labels[step:]))
-            return _wired(classifier, f"_answer{step}").fit(examples)
+            return _wired(self.classifier(n_left), f"_answer{step}").fit(examples)
 
         n_steps = len(labels) - 1 if self.binary else int(len(labels) > 1)
         models = side_by_side(rows.sparkSession, (partial(fit_step, step) for step in range(n_steps)))

@@ -24,6 +24,7 @@ from iqloom.operators.captures import head_samples, labelled, once_each
 from iqloom.operators.evaluation import accuracy_columns, by_model, with_empty_groups
 from iqloom.operators.features import with_iq_features
 from iqloom.operators.sampling import assign_folds
+from iqloom.session import in_small_batches
 from iqloom.sources.workspace import materialize
 
 N_FOLDS = 5
@@ -105,7 +106,7 @@ def noise_robustness(
     """The vote's accuracy on all labelled captures after adding noise at each SNR."""
     # The features read only the leading samples, and the noise on those doesn't depend on the rest.
     clean = once_each(head_samples(labelled(captures, catalogue), FEATURE_WINDOW).select("capture_id", LABEL, "i", "q"))
-    levels = clean.withColumn("added_snr_db", F.explode(F.lit(list(levels_db))))
+    levels = in_small_batches(clean).withColumn("added_snr_db", F.explode(F.lit(list(levels_db))))
     noisy = levels.withColumn("noisy", with_gaussian_noise("i", "q", "added_snr_db", "capture_id"))
     features = with_iq_features(noisy.select("added_snr_db", LABEL, "noisy.*"))
     scored = ensemble.score(features.select("added_snr_db", LABEL, *MODEL_INPUTS), IQ_PROFILE)

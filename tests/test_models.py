@@ -8,7 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import functions as F
 
 from iqloom.constants import FEATURE_TABLE_COLUMNS, LABEL, MODEL_COLUMNS, MODEL_INPUTS, SCHEME_NAMES, VOTE_COLUMNS
@@ -16,7 +16,7 @@ from iqloom.jobs import features
 from iqloom.jobs.training import Training, train_and_evaluate
 from iqloom.ml.dataset import has_inputs, in_split, is_usable, with_split
 from iqloom.ml.ensemble import PREDICTION, Ensemble, ProfileMismatchError
-from iqloom.ml.learners import GradientBoosting, Learner, RandomForest
+from iqloom.ml.learners import GradientBoosting, KernelSvm, Learner, RandomForest
 from iqloom.ml.scaling import KernelMap, Scaling
 from iqloom.ml.store import IncompleteStoreError, ModelStore
 from iqloom.ml.validation import boosting_stage_curve, cross_validate
@@ -165,3 +165,15 @@ def test_any_mllib_classifier_can_vote(spark, rows, tmp_path):
     learners = [Logistic(), RandomForest(n_trees=5)]
     ensemble = ModelStore(spark, tmp_path).load_or_train(lambda: Ensemble.fit(usable, KEY, "iq", learners))
     assert ensemble.score(usable, "iq").agg(*accuracy_columns("logistic_pred")).first().accuracy >= 0.95
+
+
+def test_no_task_holds_more_than_100_mb_in_kernel_space(spark, monkeypatch):
+    sizes = []
+
+    def count_by_task(classifier, examples):
+        sizes.extend(size for _, size in examples.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(LinearSVC, "fit", count_by_task)
+    inputs = (f"hash(id, '{name}') / 1e9 AS {name}" for name in MODEL_INPUTS)
+    KernelSvm().fit(spark.range(90_000, numPartitions=1).selectExpr(*inputs, f"string(id % 2) AS {LABEL}"))
+    assert sum(sizes) == 90_000 and max(sizes) * 512 * 8 <= 100 << 20
