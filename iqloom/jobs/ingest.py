@@ -78,7 +78,7 @@ def merge_folder(files: CaptureFolder, catalogue: Catalogue, output: str) -> Dat
     """
     inspected = materialize(inspect_signals(files, catalogue))
     _quarantine(files, inspected, output)
-    accepted, table = accepted_captures(inspected), Table(inspected.sparkSession, f"{output}/captures")
+    accepted, table = accepted_captures(inspected), Table(files.signal_files.sparkSession, f"{output}/captures")
     before = (table.read() if table.exists() else accepted.limit(0)).select("capture_id", F.lit(True).alias("known"))
     outcome = F.when(F.col("known"), "updated").otherwise("inserted").alias("outcome")
     outcomes = materialize(accepted.join(before, "capture_id", "left").select("capture_id", outcome))

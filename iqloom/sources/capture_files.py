@@ -12,6 +12,7 @@ from iqloom.functions.arrow import array_udf
 from iqloom.functions.names import SIDECAR_FILE, SIGNAL_FILE
 from iqloom.functions.sql import ColumnLike
 from iqloom.functions.text import ANY_FIELD, csv_fields, parse_decimal, parse_integer
+from iqloom.session import in_small_batches
 
 # A signal file has no header: it holds little-endian 32-bit floats, I then Q.
 SAMPLE_TYPE = "<c8"
@@ -62,7 +63,7 @@ def list_signals(signal_files: DataFrame) -> DataFrame:
         return np.count_nonzero(~np.isfinite(_whole_samples(content)))
 
     n_bytes = "coalesce(octet_length(file_bytes), 0)"
-    named = signal_files.withColumn("capture_id", SIGNAL_FILE.stem_of("file_path"))
+    named = in_small_batches(signal_files).withColumn("capture_id", SIGNAL_FILE.stem_of("file_path"))
     return named.where(F.col("capture_id").isNotNull()).withColumns(
         {
             "n_samples": F.expr(f"int({n_bytes} div {SAMPLE_BYTES})"),
@@ -120,7 +121,7 @@ def read_truth_symbols(symbol_files: DataFrame) -> DataFrame:
 
     The header is matched as text. Nothing in a file is evaluated or unpickled.
     """
-    decoded = symbol_files.withColumn("truth", array_udf("array<bigint>")(_npy_vector)("file_bytes"))
+    decoded = in_small_batches(symbol_files).withColumn("truth", array_udf("array<bigint>")(_npy_vector)("file_bytes"))
     return decoded.select(
         "file_path",
         F.col("truth").isNotNull().alias("readable"),

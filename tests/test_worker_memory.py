@@ -44,3 +44,24 @@ def test_a_stream_passes_its_samples_in_small_batches(spark, captures, receiver,
 
     StreamJob("sweep", feed, str(tmp_path), Pace(), update).wait()
     assert len(sweeps) == 100
+
+
+@pytest.fixture
+def folder(spark):
+    """A capture folder with 8 MB of signals in one task."""
+
+    def listing(path, content):
+        files = spark.range(100, numPartitions=1)
+        return files.selectExpr(f"format_string('{path}', id) file_path", "now() modified_at", content)
+
+    return CaptureFolder(
+        listing("signals/%d.dat", "unhex(repeat('0000803F00000040', 10000 + int(id))) file_bytes"),
+        listing("metadata/%d.csv", f"'{SIDECAR_HEADER}\\nBPSK,1,1,1,x,' || id || '.npy' file_text"),
+        listing("%d.npy", f"X'{npy_bytes([1]).hex()}' file_bytes"),
+    )
+
+
+def test_a_merge_decodes_signals_in_small_batches(spark, folder, catalogue, tmp_path):
+    merged = ingest.merge_folder(folder, catalogue, str(tmp_path))
+    assert merged.where("outcome = 'inserted' AND n_samples = 10000 + int(capture_id)").count() == 100
+    assert merged.sparkSession is spark
