@@ -65,3 +65,12 @@ def test_a_merge_decodes_signals_in_small_batches(spark, folder, catalogue, tmp_
     merged = ingest.merge_folder(folder, catalogue, str(tmp_path))
     assert merged.where("outcome = 'inserted' AND n_samples = 10000 + int(capture_id)").count() == 100
     assert merged.sparkSession is spark
+
+
+def test_long_chunks_are_verified_in_small_batches(spark, receiver):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    samples = session.range(12 * 120_000).selectExpr("1L stream_id", "4 * id sample_idx", "1F i", "0F q")
+    log = session.range(12).selectExpr("1L stream_id", "id chunk_no", f"'BPSK' {LABEL}", "array(0) truth")
+    voters = [Member(name, f"{name}_pred", ["BPSK"], [], False, None) for name in ("rf", "gb", "svm")]
+    assert len(scoring.classify_and_verify(samples, log, receiver, Ensemble(voters, "iq")).collect()) == 12 * 3
