@@ -110,15 +110,7 @@ class Receiver:
 
         @array_udf("struct<bits:array<int>, ber:double>")
         def receive_pulses(taps, offset, differential, i, q, sent, name):
-            if i is None:
-                return None
-            own, used = replace(self, differential=differential), self.catalogue[name]
-            whole = slice(offset, max(len(i) - len(taps) + 1, 0), self.samples_per_symbol)
-            samples = self._scaled(filter_ahead(i, taps)[whole], filter_ahead(q, taps)[whole])
-            bits = _unpack(used.symbols[own._decide(samples, used)], used)
-            wanted = None if sent is None else _unpack(sent, used)
-            ber = None if sent is None else np.mean(wanted != _resized(bits, len(wanted)))
-            return bits if n_bits is None else _resized(bits, n_bits), ber
+            return None if i is None else self.read_pulses(taps, offset, differential, i, q, sent, name, n_bits)
 
         return receive_pulses(*settings, i, q, self._valid(truth, scheme), scheme)
 
@@ -141,6 +133,26 @@ class Receiver:
 
         return try_schemes(i, q, self._valid(truth, scheme), scheme, *(layout.columns if layout else ()))
 
+    def read_pulses(
+        self,
+        taps: np.ndarray,
+        offset: int,
+        differential: bool,
+        i: np.ndarray,
+        q: np.ndarray,
+        sent: np.ndarray | None,
+        name: str,
+        n_bits: int | None,
+    ) -> tuple[np.ndarray, float | None]:
+        """Task side: the bits and the bit error rate of one row of `receive_with`."""
+        own, used = replace(self, differential=differential), self.catalogue[name]
+        whole = slice(offset, max(len(i) - len(taps) + 1, 0), self.samples_per_symbol)
+        samples = self._scaled(filter_ahead(i, taps)[whole], filter_ahead(q, taps)[whole])
+        bits = _unpack(used.symbols[own._decide(samples, used)], used)
+        wanted = None if sent is None else _unpack(sent, used)
+        ber = None if sent is None else np.mean(wanted != _resized(bits, len(wanted)))
+        return bits if n_bits is None else _resized(bits, n_bits), ber
+
     def symbol_samples(self, i: np.ndarray, q: np.ndarray) -> np.ndarray:
         """Task side: one complex value per symbol of a row."""
         if self.taps:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from iqloom.catalogue import Catalogue
 from iqloom.constants import FEATURE_WINDOW, LABEL
 from iqloom.functions.arrays import wholly_finite
-from iqloom.functions.arrow import computed_once
 from iqloom.functions.demodulation import Receiver
 from iqloom.functions.numeric import finite_or, is_finite, snr_band
 from iqloom.functions.spectrum import signal_features
-from iqloom.functions.synchronisation import recover_carrier, recover_pulse_timing
+from iqloom.functions.synchronisation import receive_synchronised
 from iqloom.operators.captures import is_intact
+from iqloom.session import in_small_batches
 
 SETTINGS = ("taps", "sample_offset", "differential")
 
@@ -22,11 +22,8 @@ def shaped_features(recordings: DataFrame, catalogue: Catalogue, synchronise: bo
     Pulses are read where they are due, unless the receiver is to `synchronise` as in `recover_shaped`.
     Samples are read once and never shuffled. Those of a skipped recording don't leave the JVM.
     """
-    screened = _screened(recordings, catalogue)
-    if synchronise:
-        received = _synchronised(screened, catalogue, FEATURE_WINDOW)
-    else:
-        received = screened.withColumn("received", _as_due(catalogue, FEATURE_WINDOW))
+    receive = _synchronised if synchronise else _as_due
+    received = _screened(recordings, catalogue).withColumn("received", receive(catalogue, FEATURE_WINDOW))
     described = received.withColumn("features", signal_features("received.bits")).select(
         "recording_id",
         "features.*",
@@ -48,15 +45,15 @@ def recover_shaped(recordings: DataFrame, catalogue: Catalogue) -> DataFrame:
     coding, the first symbol must be turned by less than half of the constellation's angle of symmetry.
     """
     screened = _screened(recordings, catalogue).withColumn("plain", _as_due(catalogue, 0))
-    recovered = _synchronised(screened, catalogue, None).select(
+    recovered = screened.withColumn("received", _synchronised(catalogue, None)).select(
         "recording_id",
         LABEL,
         finite_or("snr_db").alias("snr_db"),
         "reason",
-        "timed.delay_samples",
-        "timed.clock_error",
-        "fit.frequency_hz",
-        "fit.phase_rad",
+        "received.delay_samples",
+        "received.clock_error",
+        "received.frequency_hz",
+        "received.phase_rad",
         F.array_size("received.bits").alias("n_bits"),
         "received.bits",
         F.col("plain.ber").alias("plain_ber"),
@@ -88,19 +85,12 @@ def _screened(recordings: DataFrame, catalogue: Catalogue) -> DataFrame:
     }
     reason = F.coalesce(*(F.when(~met.eqNullSafe(True), name) for name, met in needs.items()))
     samples = {name: F.when(F.col("reason").isNull(), F.col(name)) for name in "iq"}
-    return recordings.withColumn("reason", reason).withColumns(samples)
+    return in_small_batches(recordings).withColumn("reason", reason).withColumns(samples)
 
 
 def _as_due(catalogue: Catalogue, n_bits: int) -> Column:
     return Receiver(catalogue).receive_with(SETTINGS, "i", "q", "truth", LABEL, n_bits)
 
 
-def _synchronised(screened: DataFrame, catalogue: Catalogue, n_bits: int | None) -> DataFrame:
-    """Add the symbols once they are `timed`, the carrier's `fit` to them, and what is then `received`."""
-    unfiltered, decider = (F.array(F.lit(1.0)), F.lit(0), "differential"), Receiver(catalogue, samples_per_symbol=1)
-    i, q = (F.when(F.col("reason").isNull(), F.col("fit")[name]) for name in "iq")
-    return (
-        screened.withColumn("timed", computed_once(recover_pulse_timing("i", "q", "taps", "sample_offset")))
-        .withColumn("fit", computed_once(recover_carrier("timed.i", "timed.q", LABEL, catalogue)))
-        .withColumn("received", decider.receive_with(unfiltered, i, q, "truth", LABEL, n_bits))
-    )
+def _synchronised(catalogue: Catalogue, n_bits: int | None) -> Column:
+    return receive_synchronised(SETTINGS, "i", "q", "truth", LABEL, catalogue, n_bits)

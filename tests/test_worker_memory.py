@@ -74,3 +74,16 @@ def test_long_chunks_are_verified_in_small_batches(spark, receiver):
     log = session.range(12).selectExpr("1L stream_id", "id chunk_no", f"'BPSK' {LABEL}", "array(0) truth")
     voters = [Member(name, f"{name}_pred", ["BPSK"], [], False, None) for name in ("rf", "gb", "svm")]
     assert len(scoring.classify_and_verify(samples, log, receiver, Ensemble(voters, "iq")).collect()) == 12 * 3
+
+
+@pytest.fixture
+def recordings(captures):
+    settings = ("array(1D) taps", "0 sample_offset", "false differential")
+    return captures.selectExpr("*", "bigint(capture_id) recording_id", "20D snr_db", *settings)
+
+
+def test_recordings_are_recovered_in_small_batches_by_one_worker(recordings, catalogue, capsys):
+    recovered = shaped.recover_shaped(recordings, catalogue)
+    recovered.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [row.ber == row.plain_ber is not None for row in recovered.collect()] == [True] * 100
