@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from iqloom.functions.sql import literal
 
 KERNEL_SIZE = 512
 
+# Mapping makes a row over fifty times as large, so a batch is mapped this many rows at a time.
+SLICE_ROWS = 500
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -64,12 +69,17 @@ class KernelMap:
 
     def apply(self, inputs: Column) -> Column:
         """Map an array of finite inputs in model order."""
-        means, deviations = np.array(self.scaling.means), np.array(self.scaling.deviations)
-        frequencies = np.array(self.frequencies) / np.where(deviations > 0, deviations, np.inf)[:, None]
 
-        def fourier_features(batch):
-            # Unlike a BLAS product, this sums in one order for all rows, so equal inputs give equal vectors.
-            angles = np.einsum("ri,if->rf", as_matrix(batch) - means, frequencies)
-            return as_list_array(np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1]))
+        def fourier_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                yield from map(as_list_array, self._mapped(batch))
 
         return F.arrow_udf(fourier_features, "array<double>")(inputs)
+
+    def _mapped(self, batch: pa.ListArray) -> Iterator[np.ndarray]:
+        means, deviations = np.array(self.scaling.means), np.array(self.scaling.deviations)
+        frequencies = np.array(self.frequencies) / np.where(deviations > 0, deviations, np.inf)[:, None]
+        for start in range(0, len(batch), SLICE_ROWS):
+            # Unlike a BLAS product, this sums in one order for all rows, so equal inputs give equal vectors.
+            angles = np.einsum("ri,if->rf", as_matrix(batch.slice(start, SLICE_ROWS)) - means, frequencies)
+            yield np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])

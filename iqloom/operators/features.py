@@ -14,6 +14,7 @@ from iqloom.functions.arrays import energy, head
 from iqloom.functions.demodulation import Receiver
 from iqloom.functions.spectrum import bin_frequency, estimate_snr, magnitude_spectrum, segment_spectra, signal_features
 from iqloom.operators.captures import head_samples, intact, labelled, once_each
+from iqloom.session import in_small_batches
 
 
 def with_iq_features(rows: DataFrame, window: int = FEATURE_WINDOW) -> DataFrame:
@@ -55,7 +56,7 @@ def bit_feature_table(captures: DataFrame, receiver: Receiver, *keep: str) -> Da
 
 def iq_feature_table(captures: DataFrame, receiver: Receiver) -> DataFrame:
     """The I/Q-profile feature table of the intact captures. Link metrics are null without a known scheme."""
-    checked = intact(captures).withColumn("errors", receiver.errors("i", "q", "truth", LABEL))
+    checked = intact(in_small_batches(captures)).withColumn("errors", receiver.errors("i", "q", "truth", LABEL))
     metrics = {"ber": F.col("errors.ber"), "throughput": receiver.catalogue.throughput_of(LABEL)}
     return once_each(with_iq_features(checked).withColumns(metrics).select("capture_id", *FEATURE_TABLE_COLUMNS))
 

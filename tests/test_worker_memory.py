@@ -87,3 +87,9 @@ def test_recordings_are_recovered_in_small_batches_by_one_worker(recordings, cat
     recovered.explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
     assert [row.ber == row.plain_ber is not None for row in recovered.collect()] == [True] * 100
+
+
+def test_stored_captures_are_described_in_small_batches(spark, captures, receiver, tmp_path):
+    described = features.build_iq_features(captures, receiver, str(tmp_path))
+    assert described.where("mean = 1 AND ber IS NOT NULL").count() == 100
+    assert described.sparkSession is spark
