@@ -33,7 +33,7 @@ class MissingFileError(FileNotFoundError):
 def validate_folder(files: CaptureFolder, catalogue: Catalogue, output: str) -> DataFrame:
     """Publish `audit`, the status of every file."""
     audit = audit_folder(files, inspect_signals(files, catalogue))
-    return Table(audit.sparkSession, f"{output}/audit").replace(audit)
+    return Table(files.signal_files.sparkSession, f"{output}/audit").replace(audit)
 
 
 def screen_folder(
@@ -52,7 +52,7 @@ def screen_folder(
     signal lacks one of its two companions. Then only `quarantine` changes.
     """
     rows = derive(as_captures(inspect_signals(files, catalogue), "status"))
-    table = Table(rows.sparkSession, f"{output}/{name}")
+    table = Table(files.signal_files.sparkSession, f"{output}/{name}")
     with table.replace_where(rows, "status", ACCEPTED, **layout) as written:
         rejected = written.where(F.col("status") != ACCEPTED).withColumn("file_path", SIGNAL_FILE.path_of("capture_id"))
         _quarantine(files, rejected, output, strict)

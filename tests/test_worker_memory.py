@@ -93,3 +93,9 @@ def test_stored_captures_are_described_in_small_batches(spark, captures, receive
     described = features.build_iq_features(captures, receiver, str(tmp_path))
     assert described.where("mean = 1 AND ber IS NOT NULL").count() == 100
     assert described.sparkSession is spark
+
+
+def test_an_ingest_decodes_signals_in_small_batches(spark, folder, catalogue, tmp_path):
+    stored = ingest.ingest_folder(folder, catalogue, str(tmp_path))
+    assert stored.where("size(i) = 10000 + int(capture_id)").count() == 100
+    assert stored.sparkSession is spark
