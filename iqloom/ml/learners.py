@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
 
+import numpy as np
 from pyspark.ml.classification import (
     ClassificationModel,
     Classifier,
     GBTClassifier,
     LinearSVC,
+    LinearSVCModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector
@@ -29,6 +31,7 @@ MAX_LABELS = 64
 
 VECTOR = "_vector"
 _TARGET = "_target"
+_ABOVE = "_above"
 
 
 @dataclass(frozen=True)
@@ -48,15 +51,24 @@ class Member:
 
     def vote(self, rows: DataFrame) -> DataFrame:
         """Add this member's column. It is null where an input isn't finite, or if no label was ever seen."""
-        answered = rows.withColumn(VECTOR, input_vector(self.kernel))
-        for model in self.models:
-            answered = model.transform(answered)
-        answers = [F.col(model.getPredictionCol()).cast("int") for model in self.models]
+        answered, answers = self._answer(rows)
         if self.chained:
             answers = [F.when(answer == 1, place) for place, answer in enumerate(answers)]
         label = F.get(F.lit(self.labels).cast("array<string>"), F.coalesce(*answers, F.lit(len(self.labels) - 1)))
         return answered.select(*rows.columns, F.when(has_inputs(), label).alias(self.column))
 
+    def _answer(self, rows: DataFrame) -> tuple[DataFrame, list[Column]]:
+        """The rows with what the models make of them, and each model's answer there as an integer."""
+        if self.kernel and {type(model) for model in self.models} == {LinearSVCModel}:
+            weights = np.array([model.coefficients.toArray() for model in self.models])
+            limits = np.array([model.getThreshold() - model.intercept for model in self.models])
+            answered = rows.withColumn(_ABOVE, self.kernel.above_planes(_input_array(), weights, limits))
+            return answered, [F.col(_ABOVE)[step].cast("int") for step in range(len(self.models))]
+        answered = rows.withColumn(VECTOR, input_vector(self.kernel))
+        for model in self.models:
+            answered = model.transform(answered)
+        return answered, [F.col(model.getPredictionCol()).cast("int") for model in self.models]
+
 
 class Learner(ABC):
     """The settings of one kind of voter. Subclass it to let any MLlib classifier vote."""
@@ -166,8 +178,11 @@ DEFAULT_LEARNERS = (RandomForest(), GradientBoosting(), KernelSvm())
 
 def input_vector(kernel: KernelMap | None = None) -> Column:
     """The model inputs as an MLlib vector. Zeros stand in for missing inputs, so no row stops a job."""
-    inputs = F.array(*(finite_or(name, 0.0) for name in MODEL_INPUTS))
-    return array_to_vector(kernel.apply(inputs) if kernel else inputs)
+    return array_to_vector(kernel.apply(_input_array()) if kernel else _input_array())
+
+
+def _input_array() -> Column:
+    return F.array(*(finite_or(name, 0.0) for name in MODEL_INPUTS))
 
 
 def _wired(classifier: Classifier, answer: str) -> Classifier:

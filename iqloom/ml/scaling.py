@@ -76,6 +76,18 @@ class KernelMap:
 
         return F.arrow_udf(fourier_features, "array<double>")(inputs)
 
+    def above_planes(self, inputs: Column, weights: np.ndarray, limits: np.ndarray) -> Column:
+        """An array that says, for each row of `weights`, whether its product with the mapped inputs exceeds its limit.
+
+        The mapped values never leave the worker that computes them.
+        """
+
+        def compare_margins(batch):
+            margins = [np.einsum("rf,pf->rp", mapped, weights) for mapped in self._mapped(batch)]
+            return as_list_array(np.vstack(margins) > limits)
+
+        return F.arrow_udf(compare_margins, "array<boolean>")(inputs)
+
     def _mapped(self, batch: pa.ListArray) -> Iterator[np.ndarray]:
         means, deviations = np.array(self.scaling.means), np.array(self.scaling.deviations)
         frequencies = np.array(self.frequencies) / np.where(deviations > 0, deviations, np.inf)[:, None]

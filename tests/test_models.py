@@ -16,7 +16,7 @@ from iqloom.jobs import features
 from iqloom.jobs.training import Training, train_and_evaluate
 from iqloom.ml.dataset import has_inputs, in_split, is_usable, with_split
 from iqloom.ml.ensemble import PREDICTION, Ensemble, ProfileMismatchError
-from iqloom.ml.learners import GradientBoosting, KernelSvm, Learner, RandomForest
+from iqloom.ml.learners import VECTOR, GradientBoosting, KernelSvm, Learner, RandomForest, input_vector
 from iqloom.ml.scaling import KernelMap, Scaling
 from iqloom.ml.store import IncompleteStoreError, ModelStore
 from iqloom.ml.validation import boosting_stage_curve, cross_validate
@@ -177,3 +177,18 @@ def test_no_task_holds_more_than_100_mb_in_kernel_space(spark, monkeypatch):
     inputs = (f"hash(id, '{name}') / 1e9 AS {name}" for name in MODEL_INPUTS)
     KernelSvm().fit(spark.range(90_000, numPartitions=1).selectExpr(*inputs, f"string(id % 2) AS {LABEL}"))
     assert sum(sizes) == 90_000 and max(sizes) * 512 * 8 <= 100 << 20
+
+
+def test_an_svm_votes_like_its_mllib_models_without_sending_mapped_rows_back(mislabelled, capsys):
+    usable = in_split(mislabelled, "train", "test")
+    member = KernelSvm(kernel_size=128).fit(usable)
+    many = usable.withColumn("mean", F.explode(F.expr("array(mean, mean + 0.1, mean - 0.2, 1e308)"))).coalesce(1)
+    voted = member.vote(many)
+    voted.explain()
+    assert "fourier_features" not in capsys.readouterr().out
+    answered = voted.withColumn(VECTOR, input_vector(member.kernel))
+    for model in member.models:
+        answered = model.transform(answered)
+    found = answered.select("svm_pred", "_answer0", "_answer1").collect()
+    assert [row.svm_pred for row in found] == [member.labels[[*row[1:], 1].index(1)] for row in found]
+    assert {row.svm_pred for row in found} == set(SCHEME_NAMES)
