@@ -89,6 +89,13 @@ def test_recordings_are_recovered_in_small_batches_by_one_worker(recordings, cat
     assert [row.ber == row.plain_ber is not None for row in recovered.collect()] == [True] * 100
 
 
+def test_the_recovery_curve_takes_small_batches_and_one_worker(recordings, catalogue, capsys):
+    curve = shaped.recovery_by_snr(recordings, catalogue)
+    curve.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [row[:3] for row in curve.collect()] == [("BPSK", 20, 100)]
+
+
 def test_stored_captures_are_described_in_small_batches(spark, captures, receiver, tmp_path):
     described = features.build_iq_features(captures, receiver, str(tmp_path))
     assert described.where("mean = 1 AND ber IS NOT NULL").count() == 100
