@@ -106,3 +106,9 @@ def test_an_ingest_decodes_signals_in_small_batches(spark, folder, catalogue, tm
     stored = ingest.ingest_folder(folder, catalogue, str(tmp_path))
     assert stored.where("size(i) = 10000 + int(capture_id)").count() == 100
     assert stored.sparkSession is spark
+
+
+def test_features_are_extracted_in_small_batches(spark, folder, receiver, tmp_path):
+    extracted = features.extract_bit_features(folder, receiver, str(tmp_path))
+    assert extracted.where("ber IS NOT NULL").count() == 100
+    assert extracted.sparkSession is spark
