@@ -23,12 +23,16 @@ from pyspark.sql import functions as F
 from iqloom.constants import LABEL, MODEL_COLUMNS, MODEL_INPUTS, SEED
 from iqloom.functions.arrays import place_among
 from iqloom.functions.numeric import finite_or
+from iqloom.ml import boosting, svm
 from iqloom.ml.dataset import has_inputs, in_kernel_tasks
 from iqloom.ml.parallel import side_by_side
 from iqloom.ml.scaling import KERNEL_SIZE, KernelMap
 
 MAX_LABELS = 64
 
+# A pass over blocks takes longer to start than one of MLlib's, and far less time a row. It pays beyond so many rows.
+MANY_ROWS = 100_000
+
 VECTOR = "_vector"
 _TARGET = "_target"
 _ABOVE = "_above"
@@ -91,6 +95,16 @@ class Learner(ABC):
         """The map that inputs pass through first, if any."""
         return None
 
+    def uses_blocks(self, n_rows: int) -> bool:
+        """Whether so many rows are learnt by `fit_blocks`, which caches no more of a row than its inputs."""
+        return False
+
+    def fit_blocks(
+        self, classifier: Classifier, examples: DataFrame, n_rows: int, kernel: KernelMap | None
+    ) -> ClassificationModel:
+        """The model that a binary classifier would fit to rows of unmapped `inputs` and a boolean `target`."""
+        raise NotImplementedError
+
     def fit(self, rows: DataFrame) -> Member:
         """Learn from rows that all have finite inputs and a label."""
         counts = dict(rows.groupBy(LABEL).count().take(MAX_LABELS + 1))
@@ -104,10 +118,14 @@ class Learner(ABC):
             target, n_classes = (place == step, 2) if self.binary else (place, len(labels))
             classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
             left, n_left = rows.where(place >= step), sum(counts[label] for label in labels[step:])
+            classifier = _wired(self.classifier(n_left), f"_answer{step}")
+            if self.uses_blocks(sum(counts.values())):
+                examples = left.select(_input_array().alias("inputs"), target.alias("target"))
+                return self.fit_blocks(classifier, examples, n_left, kernel)
             examples = (in_kernel_tasks(left, n_left) if kernel else left).select(
                 input_vector(kernel).alias(VECTOR), target.cast("double").alias(_TARGET, metadata=classes)
             )
-            return _wired(self.classifier(n_left), f"_answer{step}").fit(examples)
+            return classifier.fit(examples)
 
         n_steps = len(labels) - 1 if self.binary else int(len(labels) > 1)
         models = side_by_side(rows.sparkSession, (partial(fit_step, step) for step in range(n_steps)))
@@ -124,12 +142,14 @@ class RandomForest(Learner):
     seed: int = SEED
 
     def classifier(self, n_rows: int) -> Classifier:
+        # With cached nodes, a pass doesn't walk every row down from the root of every tree again.
         return RandomForestClassifier(
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
             seed=self.seed,
+            cacheNodeIds=True,
         )
 
 
@@ -153,6 +173,15 @@ class GradientBoosting(Learner):
             checkpointInterval=5,
         )
 
+    def uses_blocks(self, n_rows: int) -> bool:
+        return n_rows > MANY_ROWS and boosting.can_fit(self.classifier(n_rows))
+
+    def fit_blocks(
+        self, classifier: Classifier, examples: DataFrame, n_rows: int, kernel: KernelMap | None
+    ) -> ClassificationModel:
+        mapped = examples.withColumn("inputs", kernel.apply(F.col("inputs"))) if kernel else examples
+        return boosting.fit(classifier, mapped, n_rows)
+
 
 @dataclass(frozen=True)
 class KernelSvm(Learner):
@@ -172,6 +201,14 @@ class KernelSvm(Learner):
     def kernel(self, rows: DataFrame) -> KernelMap:
         return KernelMap.fit(rows, self.kernel_size, seed=self.seed)
 
+    def uses_blocks(self, n_rows: int) -> bool:
+        return n_rows > MANY_ROWS and svm.can_fit(self.classifier(n_rows))
+
+    def fit_blocks(
+        self, classifier: Classifier, examples: DataFrame, n_rows: int, kernel: KernelMap | None
+    ) -> ClassificationModel:
+        return svm.fit(classifier, examples, n_rows, kernel)
+
 
 DEFAULT_LEARNERS = (RandomForest(), GradientBoosting(), KernelSvm())
 

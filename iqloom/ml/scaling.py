@@ -88,10 +88,43 @@ class KernelMap:
 
         return F.arrow_udf(compare_margins, "array<boolean>")(inputs)
 
-    def _mapped(self, batch: pa.ListArray) -> Iterator[np.ndarray]:
-        means, deviations = np.array(self.scaling.means), np.array(self.scaling.deviations)
-        frequencies = np.array(self.frequencies) / np.where(deviations > 0, deviations, np.inf)[:, None]
-        for start in range(0, len(batch), SLICE_ROWS):
+    def map_slices(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
+        """Task side: the mapped rows of a matrix of inputs, `SLICE_ROWS` at a time."""
+        means, frequencies = np.array(self.scaling.means), np.array(self.frequencies) / self._divisors()[:, None]
+        for start in range(0, len(inputs), SLICE_ROWS):
             # Unlike a BLAS product, this sums in one order for all rows, so equal inputs give equal vectors.
-            angles = np.einsum("ri,if->rf", as_matrix(batch.slice(start, SLICE_ROWS)) - means, frequencies)
-            yield np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])
+            angles = np.einsum("ri,if->rf", inputs[start : start + SLICE_ROWS] - means, frequencies)
+            mapped = np.empty((len(angles), 2, angles.shape[1]))
+            np.cos(angles, out=mapped[:, 0])
+            np.sin(angles, out=mapped[:, 1])
+            mapped /= np.sqrt(angles.shape[1])
+            yield mapped.reshape(len(angles), -1)
+
+    def estimate_products(self, inputs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Task side: each mapped row's product with `weights` in single precision, and a bound on its error.
+
+        A weighted cosine and sine of one angle add up to a single shifted cosine, which halves the work.
+        An estimate is NaN where single precision overflows.
+        """
+        of_cosines, of_sines = np.split(weights, 2)
+        amplitudes = np.hypot(of_cosines, of_sines) / np.sqrt(len(of_sines))
+        standard = np.column_stack([(inputs - self.scaling.means) / self._divisors(), np.ones(len(inputs))])
+        waves = np.vstack([self.frequencies, -np.arctan2(of_sines, of_cosines)])
+        # A sum of n terms is off by less than n roundings of their absolute sum; the rest covers casts and cosines.
+        in_angles = (len(waves) + 4) * (np.abs(standard) @ (np.abs(waves) @ amplitudes))
+        error = np.finfo(np.float32).eps * (in_angles + (len(amplitudes) + 8) * amplitudes.sum())
+        estimate = np.empty(len(inputs))
+        with np.errstate(over="ignore", invalid="ignore"):
+            standard, waves, amplitudes = (values.astype(np.float32) for values in (standard, waves, amplitudes))
+            for start in range(0, len(inputs), SLICE_ROWS):
+                angles = standard[start : start + SLICE_ROWS] @ waves
+                estimate[start : start + SLICE_ROWS] = np.cos(angles, out=angles) @ amplitudes
+        return estimate, error
+
+    def _divisors(self) -> np.ndarray:
+        deviations = np.array(self.scaling.deviations)
+        return np.where(deviations > 0, deviations, np.inf)
+
+    def _mapped(self, batch: pa.ListArray) -> Iterator[np.ndarray]:
+        if len(batch):
+            yield from self.map_slices(as_matrix(batch))
