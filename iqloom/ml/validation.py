@@ -17,8 +17,8 @@ from iqloom.functions.arrow import as_list_array, as_matrix
 from iqloom.functions.draws import with_gaussian_noise
 from iqloom.functions.names import scheme_column
 from iqloom.ml.dataset import in_split, laid_out, task_count
-from iqloom.ml.ensemble import PREDICTION, Ensemble, fit_members, with_votes
-from iqloom.ml.learners import DEFAULT_LEARNERS, VECTOR, GradientBoosting, Learner, input_vector
+from iqloom.ml.ensemble import PREDICTION, Ensemble, with_votes
+from iqloom.ml.learners import DEFAULT_LEARNERS, VECTOR, GradientBoosting, Learner, Member, input_vector
 from iqloom.ml.parallel import side_by_side
 from iqloom.operators.captures import head_samples, labelled, once_each
 from iqloom.operators.evaluation import accuracy_columns, by_model, with_empty_groups
@@ -29,6 +29,9 @@ from iqloom.sources.workspace import materialize
 
 N_FOLDS = 5
 
+# A fit on blocks caches little and mostly waits for its next pass, so it takes several to keep a cluster busy.
+BLOCK_FITS_AT_ONCE = 5
+
 
 def cross_validate(
     train: DataFrame,
@@ -46,8 +49,11 @@ def cross_validate(
     models = {learner.name: learner.column for learner in learners}
     label_counts = [F.count_if(F.col(LABEL) == label).alias(scheme_column("n", label)) for label in labels]
 
-    def score_fold(rows: DataFrame, fold: int) -> DataFrame:
-        members = fit_members(rows.where(F.col("fold") != fold), learners)
+    def fit_folds(rows: DataFrame, learner: Learner, n_rows: int, at_once: int) -> list[Member]:
+        fits = (partial(learner.fit, rows.where(F.col("fold") != fold)) for fold in range(n_folds))
+        return side_by_side(spark, fits, max(at_once, BLOCK_FITS_AT_ONCE) if learner.uses_blocks(n_rows) else at_once)
+
+    def score_fold(rows: DataFrame, fold: int, members: Sequence[Member]) -> DataFrame:
         votes = by_model(with_votes(rows.where(F.col("fold") == fold), members), models, LABEL)
         groups = with_empty_groups(votes, {"model": models}).groupBy("model", F.lit(fold).alias("fold"))
         return materialize(groups.agg(*label_counts, *accuracy_columns("prediction")).drop("n_rows"))
@@ -55,7 +61,10 @@ def cross_validate(
     with laid_out(assign_folds(train, key, labels, n_folds), key, "fold") as rows:
         # Each running fold caches its own copies of the rows, so only as many run as fill the cluster.
         at_once = max(1, 2 * spark.sparkContext.defaultParallelism // task_count(rows))
-        folds = side_by_side(spark, (partial(score_fold, rows, fold) for fold in range(n_folds)), at_once)
+        n_rows = rows.where(F.col("fold") != 0).count()
+        fitted = side_by_side(spark, (partial(fit_folds, rows, learner, n_rows, at_once) for learner in learners))
+        scores = (partial(score_fold, rows, fold, members) for fold, members in enumerate(zip(*fitted)))
+        folds = side_by_side(spark, scores, at_once)
     of_model = Window.partitionBy("model")
     return reduce(DataFrame.union, folds).withColumns(
         {"mean_accuracy": F.avg("accuracy").over(of_model), "std_accuracy": F.stddev_pop("accuracy").over(of_model)}

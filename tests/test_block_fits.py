@@ -1,6 +1,7 @@
 """Many rows are learnt in blocks, and give the models that MLlib fits. All rows are made up."""
 
 from dataclasses import dataclass
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier, LinearSVC
 from pyspark.sql import functions as F
 
 from iqloom.constants import LABEL, MODEL_INPUTS
-from iqloom.ml import boosting, learners
+from iqloom.ml import boosting, learners, validation
 from iqloom.ml.ensemble import Ensemble, fit_members, with_votes
 from iqloom.ml.learners import GradientBoosting, KernelSvm, RandomForest
 from iqloom.ml.scaling import KernelMap, Scaling
@@ -93,3 +94,20 @@ def test_cached_nodes_change_no_tree_of_the_forest(spark):
     cached, uncached = (forest.models[0] for forest in forests)
     assert cached.getCacheNodeIds()
     assert cached.toDebugString.splitlines()[1:] == uncached.toDebugString.splitlines()[1:]
+
+
+def test_large_folds_are_fitted_side_by_side_and_score_as_before(spark, monkeypatch):
+    def scores():
+        voters = [GradientBoosting(n_stages=2, max_depth=2)]
+        return sorted(row[:-2] for row in validation.cross_validate(rows, ["id"], voters, 3, ["a", "b"]).collect())
+
+    def fit_with_the_others(*arguments):
+        all_folds.wait()
+        return fit(*arguments)
+
+    rows, fit, met = noisy_rows(spark, 1_500).where(F.col(LABEL) != "c"), boosting.fit, []
+    expected, all_folds = scores(), Barrier(3, lambda: met.append(True), timeout=120)
+    monkeypatch.setattr(learners, "MANY_ROWS", 0)
+    monkeypatch.setattr(validation, "task_count", lambda _: 10_000)
+    monkeypatch.setattr(boosting, "fit", fit_with_the_others)
+    assert scores() == expected and met == [True]
