@@ -14,6 +14,9 @@ from iqloom.ml.ensemble import Ensemble, fit_members, with_votes
 from iqloom.ml.learners import GradientBoosting, KernelSvm, RandomForest
 from iqloom.ml.scaling import KernelMap, Scaling
 from iqloom.ml.store import ModelStore
+from iqloom.plans import serving
+from tests import learnable
+from tests.support import write_folder
 
 
 def noisy_rows(spark, n_rows, partitions=3):
@@ -111,3 +114,14 @@ def test_large_folds_are_fitted_side_by_side_and_score_as_before(spark, monkeypa
     monkeypatch.setattr(validation, "task_count", lambda _: 10_000)
     monkeypatch.setattr(boosting, "fit", fit_with_the_others)
     assert scores() == expected and met == [True]
+
+
+def test_a_monitor_without_saved_models_trains_them_in_blocks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(learners, "MANY_ROWS", 0)
+    for classifier in (GBTClassifier, LinearSVC):
+        monkeypatch.setattr(classifier, "fit", lambda *_: pytest.fail("fitted row by row"))
+    history = serving.monitor_live_streams(spark, write_folder(tmp_path, learnable.tables()))
+    logged = history.where(F.col(LABEL).isNotNull()).collect()
+    assert len(logged) == 29
+    for vote in ("gb_pred", "svm_pred", "selected_scheme"):
+        assert np.mean([row[vote] == row[LABEL] for row in logged]) >= 0.95
