@@ -51,7 +51,7 @@ def screen_folder(
     and `status`, and `layout` is that of `Table.replace`. Bad files stop nothing, unless `strict` is set and a sound
     signal lacks one of its two companions. Then only `quarantine` changes.
     """
-    rows = derive(as_captures(inspect_signals(files, catalogue), "status"))
+    rows = derive(as_captures(inspect_signals(files, catalogue, decode=True), "status"))
     table = Table(files.signal_files.sparkSession, f"{output}/{name}")
     with table.replace_where(rows, "status", ACCEPTED, **layout) as written:
         rejected = written.where(F.col("status") != ACCEPTED).withColumn("file_path", SIGNAL_FILE.path_of("capture_id"))

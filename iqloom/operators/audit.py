@@ -31,8 +31,7 @@ def attach_labels(signals: DataFrame, sidecars: DataFrame, truths: DataFrame, ca
     """Every signal with its sidecar's fields, its truth, its `status` and when it was `ready_at`.
 
     The status is the first problem found, or `ok`. The two small files are joined first, so the signal
-    is shuffled once, on its unique stem and still as bytes. If many sidecars name one truth file, adaptive
-    execution splits that key.
+    is shuffled once, on its unique stem. If many sidecars name one truth file, adaptive execution splits that key.
     """
     sidecars = sidecars.withColumnsRenamed({"readable": "sidecar_readable", "modified_at": "sidecar_at"})
     truths = truths.selectExpr(
@@ -61,16 +60,32 @@ def with_status(signals: DataFrame) -> DataFrame:
     return signals.withColumns({"status": status, "ready_at": F.greatest("modified_at", "sidecar_at", "truth_at")})
 
 
-def inspect_signals(folder: CaptureFolder, catalogue: Catalogue) -> DataFrame:
-    """Read a folder's three kinds of file and `attach_labels`."""
+def inspect_signals(folder: CaptureFolder, catalogue: Catalogue, decode: bool = False) -> DataFrame:
+    """Read a folder's three kinds of file and `attach_labels`.
+
+    With `decode`, the Python worker that checks a signal's bytes also replaces them by its `decoded` samples, so
+    that `as_captures` needs no worker beside that of the step after it.
+    """
     sidecars, truths = read_sidecars(folder.sidecar_files), read_truth_symbols(folder.symbol_files)
-    return attach_labels(list_signals(folder.signal_files), sidecars, truths, catalogue)
+    signals = list_signals(folder.signal_files)
+    if decode:
+        decoded = signals.withColumn("decoded", decode_samples("file_bytes")).drop("file_bytes")
+        # The join reuses this shuffle. It keeps the two workers in separate tasks even if the labels are broadcast.
+        signals = decoded.repartition("capture_id")
+    return attach_labels(signals, sidecars, truths, catalogue)
 
 
 def as_captures(inspected: DataFrame, *keep: str) -> DataFrame:
     """Decode the signals whose status is `ok`. The others keep their rows, but have no label, samples or truth."""
-    bare = {name: F.when(F.col("status") == ACCEPTED, F.col(name)) for name in (LABEL, "file_bytes", "truth")}
-    decoded = inspected.withColumns(bare).withColumn("decoded", decode_samples("file_bytes"))
+
+    def if_accepted(name: str) -> Column:
+        return F.when(F.col("status") == ACCEPTED, F.col(name))
+
+    if "decoded" in inspected.columns:
+        samples = if_accepted("decoded").otherwise(F.expr("struct(array() AS i, array() AS q)"))
+    else:
+        samples = decode_samples(if_accepted("file_bytes"))
+    decoded = inspected.withColumns({LABEL: if_accepted(LABEL), "truth": if_accepted("truth"), "decoded": samples})
     captured_at = F.when(F.col("epoch_ms").between(*TIMESTAMP_RANGE_MS), F.timestamp_millis("epoch_ms"))
     return decoded.select("*", "decoded.*", captured_at.alias("captured_at")).select(*CAPTURE_COLUMNS, *keep)
 

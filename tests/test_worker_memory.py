@@ -1,5 +1,7 @@
 """A Python worker holds a few megabytes of samples at a time, however many its task has. All signals are made up."""
 
+import re
+
 import pytest
 
 from iqloom.constants import LABEL
@@ -112,3 +114,17 @@ def test_features_are_extracted_in_small_batches(spark, folder, receiver, tmp_pa
     extracted = features.extract_bit_features(folder, receiver, str(tmp_path))
     assert extracted.where("ber IS NOT NULL").count() == 100
     assert extracted.sparkSession is spark
+
+
+def test_features_are_extracted_by_one_worker_a_task(folder, receiver, tmp_path, monkeypatch, capsys):
+    describe = features.bit_feature_table
+
+    def explained(*arguments):
+        described = describe(*arguments)
+        described.explain()
+        return described
+
+    monkeypatch.setattr(features, "bit_feature_table", explained)
+    assert features.extract_bit_features(folder, receiver, str(tmp_path)).count() == 100
+    stages = re.split(r"\bExchange|BroadcastExchange", capsys.readouterr().out)
+    assert max(stage.count("ArrowEvalPython") for stage in stages) == 1
