@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from iqloom.constants import CHUNK_KEY, CHUNK_SAMPLES
 from iqloom.operators.joins import salted_join
 from iqloom.sources.inputs import Inputs
-from iqloom.streaming import chunks
+from iqloom.streaming import chunks, monitor
 from iqloom.streaming.job import Pace, StreamJob
 from iqloom.streaming.sweeps import Sweeps
 from tests.batch_costs import JOBS
@@ -101,3 +101,15 @@ def test_a_truth_file_that_most_sidecars_name_is_joined_in_all_tasks(spark, tmp_
     joined = land_and_join("sidecars", sidecars.where("id >= 10000")).table("joined").read()
     assert sorted(joined.collect()) == [(n, 0 if n % 10 else -n) for n in range(20_000)]
     assert len(shares) == 16 and max(shares) < 1.5 * 10_000 / 8
+
+
+def test_notes_are_sorted_with_the_keys_of_chunks_and_not_with_every_sample(spark, monkeypatch):
+    samples = spark.range(100_000, numPartitions=2).selectExpr("id % 2 stream_id", "id div 50000 chunk_no")
+    notes = spark.range(1, 4).selectExpr("0L stream_id", "id chunk_no", "struct(id) sent")
+    group, grouped = type(samples).groupBy, []
+    monkeypatch.setattr(type(samples), "groupBy", lambda rows, *keys: grouped.append(rows) or group(rows, *keys))
+    feed = monitor._with_notes(samples, notes)
+    found = feed.where("notes IS NOT NULL").select("notes.stream_id", "notes.chunk_no", "notes.sent.id").collect()
+    assert sorted(found) == [(0, 0, None), (0, 1, 1), (1, 0, None), (1, 1, None)]
+    assert feed.where("samples IS NOT NULL").count() == 100_000
+    assert [rows.count() for rows in grouped if "sent" in rows.columns] == [4 + 3]
