@@ -1,6 +1,7 @@
 """Anchors: short labels that equal byte strings are sure to share, wherever they occur.
 
-A window is a string of a fixed length. Its anchor is the smallest hash among its substrings of half that length.
+A window is a string of a fixed length, or a shorter one that already reaches a given number of words. Its anchor is
+the smallest hash among its substrings of one size, which fits into every window.
 Neighbouring windows mostly have the same anchor, so a text falls into few segments of windows.
 """
 
@@ -15,19 +16,44 @@ CHUNK_WINDOWS = 1 << 16
 POSITION_MASK = np.uint64((1 << 20) - 1)
 
 
-def segments(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of each segment of a text's windows, and the start of each segment's first window.
+def is_space(text: np.ndarray) -> np.ndarray:
+    """Which bytes separate words."""
+    return (text == 0x20) | (text >= 0x09) & (text <= 0x0D)
+
+
+def window_sizes(text: np.ndarray, length: int, words: int | None) -> np.ndarray:
+    """The size of the window at each position, as far as windows fit into the text.
+
+    A window ends after `length` bytes, or as soon as `words - 1` words have begun behind its first byte. So its own
+    bytes decide where it ends, and a string that is a window in one place is one wherever it occurs.
+    """
+    ends = np.zeros(0, np.int64)
+    if words:
+        space = is_space(text)
+        starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
+        lasts = starts[words - 2 :]
+        ends = np.repeat(lasts + 1, np.diff(starts[: len(lasts)], prepend=0))
+    sizes = np.full(max(len(ends), len(text) - length + 1), length)
+    sizes[: len(ends)] = np.minimum(ends - np.arange(len(ends)), length)
+    return sizes
+
+
+def segments(text: np.ndarray, length: int, words: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of each segment of a text's windows, and where each segment starts and the last one ends.
 
     Two equal windows always lie in two segments with the same anchor, or in a segment whose anchor the one
     before it has too. So a window whose anchor labels a single segment occurs nowhere else.
     """
-    anchors, firsts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    gram = (length + 1) // 2
-    for start in range(0, len(text) - length + 1, CHUNK_WINDOWS):
-        hashes = substring_hashes(text[start : start + CHUNK_WINDOWS + length - 1], gram)
-        smallest = hashes & ~POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
-        for step in _doubling_steps(1, length - gram + 1):
-            smallest = np.minimum(smallest[:-step], smallest[step:])
+    anchors, firsts, end = [np.zeros(0, np.uint64)], [], 0
+    # A word takes two bytes or more, so even among the shortest words many windows share a substring of this size.
+    gram = min((length + 1) // 2, 3 * (words - 1) // 2 if words else length)
+    for start in range(0, len(text), CHUNK_WINDOWS):
+        chunk = text[start : start + CHUNK_WINDOWS + length - 1]
+        sizes = window_sizes(chunk, length, words)[:CHUNK_WINDOWS]
+        if not len(sizes):
+            break
+        hashes, end = substring_hashes(chunk, gram), start + len(sizes)
+        smallest = _minima(hashes & ~POSITION_MASK | np.arange(len(hashes), dtype=np.uint64), sizes - gram + 1)
         changes = run_starts(smallest)
         found = hashes[smallest[changes] & POSITION_MASK]
         # Periodic text meets the same anchor again and again. Two segments are enough to show that.
@@ -35,7 +61,7 @@ def segments(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         needed[2:] = (found[2:] != found[1:-1]) | (found[2:] != found[:-2])
         anchors.append(found[needed])
         firsts.append(start + changes[needed])
-    return np.concatenate(anchors).view(np.int64), np.concatenate(firsts)
+    return np.concatenate(anchors).view(np.int64), np.concatenate([*firsts, [end]])
 
 
 def substring_hashes(text: np.ndarray, length: int) -> np.ndarray:
@@ -48,6 +74,17 @@ def substring_hashes(text: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def _minima(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The smallest of `counts` values from each position on, from two overlapping stretches of a power of two."""
+    minima, width, fewest, most = np.empty(len(counts), values.dtype), 1, counts.min(), counts.max()
+    while width <= most:
+        if 2 * width > fewest:
+            at = np.flatnonzero((width <= counts) & (counts < 2 * width))
+            minima[at] = np.minimum(values[at], values[at + counts[at] - width])
+        values, width = np.minimum(values[:-width], values[width:]), 2 * width
+    return minima
+
+
 def _doubling_steps(covered: int, wanted: int) -> list[int]:
     """The distances at which to combine a result with itself, so that it comes to cover `wanted` positions."""
     steps = []

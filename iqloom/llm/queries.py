@@ -52,14 +52,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses when every string of 400 bytes that occurs twice is removed."""
-    return remove_repeats(read_table(spark, folder, "documents"), min_bytes=400).selectExpr(
+    """What each document loses when every string of 400 bytes that occurs twice is removed.
+
+    `has_duplicates` also tells of a repeated string of over 50 words that has fewer bytes, and so stays.
+    """
+    return remove_repeats(read_table(spark, folder, "documents"), min_bytes=400, flag_words=51).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
-        "size(removed) > 0 AS has_duplicates",
+        "has_duplicates",
     )
 
 

@@ -39,9 +39,12 @@ REGIONS = (
     "anchors array<long>, windows array<int>, frequencies array<long>"
 )
 SPANS = "document binary, start int, end int"
+RUNS_AND_SPANS = f"group long, run binary, {SPANS}"
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 18) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 18, flag_words: int | None = None
+) -> DataFrame:
     """Remove each byte of a `text` that lies in a string of `min_bytes` bytes that also starts somewhere else.
 
     Gives `doc_id`, `n_bytes`, `removed` (the maximal spans, as byte offsets `start` and `end`) and `kept` (the
@@ -49,33 +52,41 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, shard_bytes: int
     one document or in two; no match crosses a document's end. A null text is empty. Every row is a document,
     with or without an id, so a repeated row is a copy. Other columns are ignored, and no rows give no rows.
     `shard_bytes` changes only the speed.
+
+    A passage of many short words can stay below `min_bytes`. With `flag_words`, the same search also gives
+    `has_duplicates`: whether the document loses bytes, or holds a string of that many words that also starts
+    somewhere else. White space separates words, and a word cut by the string's end counts. No more is removed for it.
     """
     if not 2 <= min_bytes <= CHUNK_WINDOWS or 2 * (shard_bytes + CHUNK_WINDOWS) > MAX_BYTES:
         raise ValueError(f"min_bytes must be from 2 to {CHUNK_WINDOWS}, and shard_bytes at most 900,000")
+    if flag_words is not None and flag_words < 2:
+        raise ValueError("flag_words must be at least 2")
     texts = documents.select("doc_id", whole_text("text").alias("text"))
     key = F.unhex(F.md5(F.concat_ws(":", "doc_id", F.xxhash64("text"))))
     # A key that can't be null adds no filter to a join, so both joins below read the same shuffle of the texts.
     texts = texts.withColumn("document", F.coalesce(key, F.lit(b"")))
-    suspects = texts.join(_shared_segments(texts, min_bytes).hint("merge"), "document")
+    suspects = texts.join(_shared_segments(texts, min_bytes, flag_words).hint("merge"), "document")
     regions = _map_rows(suspects, lambda rows: _cut_regions(rows, min_bytes), REGIONS)
     heaps = regions.repartition("heap").sortWithinPartitions("heap", "document", "start")
-    found = _map_rows(heaps, lambda rows: _search(rows, min_bytes, shard_bytes), f"group long, run binary, {SPANS}")
+    found = _map_rows(heaps, lambda rows: _search(rows, min_bytes, flag_words, shard_bytes), RUNS_AND_SPANS)
     groups = found.repartition("group").sortWithinPartitions("group", "run")
     spans = _map_rows(groups, lambda rows: _merge(rows, min_bytes), SPANS)
     per_document = spans.groupBy("document").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     result = f"doc_id {id_type}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return _map_rows(texts.join(per_document.hint("merge"), "document", "left"), _cut_out, result)
+    with_spans = texts.join(per_document.hint("merge"), "document", "left")
+    cut = _map_rows(with_spans, _cut_out, f"{result}, has_duplicates boolean")
+    return cut if flag_words else cut.drop("has_duplicates")
 
 
-def _shared_segments(texts: DataFrame, length: int) -> DataFrame:
+def _shared_segments(texts: DataFrame, length: int, words: int | None) -> DataFrame:
     """Per document, in order, the segments whose anchor labels more than one segment of the corpus."""
 
     @text_udf("struct<anchors: array<long>, bounds: array<int>>")
     def anchor_segments(some: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         bounds, data = bounds_and_bytes(some)
-        found = ((segments(text, length), len(text) - length + 1) for text in np.split(data, bounds[1:-1]))
-        return [(anchors, np.append(firsts, end).astype(np.int32)) for (anchors, firsts), end in found]
+        found = (segments(text, length, words) for text in np.split(data, bounds[1:-1]))
+        return [(anchors, borders.astype(np.int32)) for anchors, borders in found]
 
     anchored = materialize(with_fields(texts, anchor_segments("text")).select("document", "anchors", "bounds"))
     each = anchored.select("document", "bounds", F.posexplode("anchors").alias("n", "anchor"))
@@ -101,10 +112,10 @@ def _cut_regions(documents: Iterable[tuple], length: int) -> Iterator[tuple]:
                 begin = end
 
 
-def _search(regions: Iterable[tuple], length: int, shard_bytes: int) -> Iterator[tuple]:
+def _search(regions: Iterable[tuple], length: int, words: int | None, shard_bytes: int) -> Iterator[tuple]:
     """Search one shard after the other. Finished spans pass through the merge, so that shards are built once."""
     for shard in _fill_shards(regions, shard_bytes):
-        spans, runs = search_shard(shard, length)
+        spans, runs = search_shard(shard, length, words)
         yield from ((int.from_bytes(span[0][:7]), None, *span) for span in spans)
         yield from ((group, run.pack(), None, None, None) for group, run in runs)
 
@@ -134,11 +145,13 @@ def _cut_out(documents: Iterable[tuple]) -> Iterator[tuple]:
     for _, doc_id, text, spans in documents:
         data, removed, kept, position = text.encode(), [], [], 0
         for span in spans or ():
+            if span["start"] == span["end"]:
+                continue
             if not removed or span["start"] > position:
                 kept.append(data[position : span["start"]])
                 removed.append(span)
             removed[-1]["end"] = position = max(position, span["end"])
-        yield doc_id, len(data), removed, b"".join([*kept, data[position:]])
+        yield doc_id, len(data), removed, b"".join([*kept, data[position:]]), bool(spans)
 
 
 def _map_rows(rows: DataFrame, step, columns: str) -> DataFrame:

@@ -5,8 +5,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from iqloom.llm.anchors import substring_hashes
+from iqloom.llm.anchors import is_space, substring_hashes, window_sizes
 from iqloom.llm.batches import bounds_of, ranges, run_starts
 from iqloom.llm.suffix_array import common_prefixes, suffix_array
 
@@ -19,6 +20,10 @@ REPORTED = -1
 # The windows of an anchor are merged in one group per this many segments, told apart by their content.
 GROUP_SEGMENTS = 256
 
+# In a run, a window that has enough words before it has enough bytes is filled up with a byte that UTF-8 never uses.
+FILLER = 0xFF
+
+# A document and the bytes to remove from it. An empty span marks a repeat that is too short to be removed.
 Span = tuple[bytes, int, int]
 
 
@@ -52,7 +57,7 @@ class Run(NamedTuple):
         return cls(windows, np.frombuffer(body, PLACE, count).copy())
 
 
-def search_shard(regions: list[Region], length: int) -> tuple[list[Span], Iterator[tuple[int, Run]]]:
+def search_shard(regions: list[Region], length: int, words: int | None) -> tuple[list[Span], Iterator[tuple[int, Run]]]:
     """The spans that repeat within the shard, and its runs to be merged with other shards', each with its group.
 
     Only the windows whose anchor also labels a segment elsewhere go into runs.
@@ -62,17 +67,19 @@ def search_shard(regions: list[Region], length: int) -> tuple[list[Span], Iterat
     anchors, windows, frequencies = (np.concatenate(column) for column in list(zip(*regions))[3:])
     anchors, first_segment, anchor_numbers, held_here = np.unique(anchors, True, True, True)
     anchor_at = np.full(len(text), -1, np.int32)
-    anchor_at[ranges(bounds[:-1], np.diff(bounds) - length + 1)] = np.repeat(anchor_numbers, windows)
+    anchor_at[ranges(bounds[:-1], [sum(region.windows) for region in regions])] = np.repeat(anchor_numbers, windows)
 
-    order = suffix_array(text)
-    content = np.cumsum(common_prefixes(text, order) < length)
     # A suffix too near its region's end starts no window, so nothing matches across documents.
-    is_window = anchor_at[order] >= 0
-    order, content = order[is_window], content[is_window]
-    distinct = run_starts(content)
-    copies = np.diff(distinct, append=len(order))
-    repeats = np.zeros(len(text), bool)
-    repeats[order] = np.repeat(copies > 1, copies)
+    is_full, is_short = np.zeros((2, len(text)), bool)
+    is_full[ranges(bounds[:-1], np.maximum(np.diff(bounds) - length + 1, 0))] = True
+    # Every string of enough words holds a window that starts with the last byte of its first word.
+    sizes, space = window_sizes(text, length, words), is_space(text)
+    is_short[: len(sizes)] = (sizes < length) & (~space[:-1] & space[1:] & (anchor_at[:-1] >= 0))[: len(sizes)]
+
+    order = suffix_array(text)
+    shared = common_prefixes(text, order)
+    full, repeats = _distinct_windows(order, shared < length, is_full)
+    short, short_repeats = _distinct_windows(order, shared < sizes.take(order, mode="clip"), is_short)
 
     origins = np.zeros(len(regions), PLACE)
     origins["document"] = np.frombuffer(b"".join(region.document for region in regions), "<u8").reshape(-1, 2)
@@ -84,21 +91,43 @@ def search_shard(regions: list[Region], length: int) -> tuple[list[Span], Iterat
         return found
 
     def runs() -> Iterator[tuple[int, Run]]:
-        frequency, positions = frequencies[first_segment], order[distinct]
-        positions = positions[(held_here < frequency)[anchor_at[positions]]]
-        draws = (substring_hashes(text, length)[positions] >> 32).astype(np.int64)
+        frequency, ranks = frequencies[first_segment], np.concatenate((full, short))
+        filled = np.arange(len(ranks)) >= len(full)
+        leaving = (held_here < frequency)[anchor_at[order[ranks]]]
+        ranks, filled = ranks[leaving], filled[leaving]
+        positions = order[ranks]
+        draws = _draws(text, positions, np.where(filled, sizes[positions], length), min(8, length, words or length))
         groups = anchors[anchor_at[positions]] ^ draws % -(-frequency // GROUP_SEGMENTS)[anchor_at[positions]]
-        by_group = np.argsort(groups, kind="stable")
-        positions, groups = positions[by_group], groups[by_group]
+        # A filled window sorts behind all the suffixes that begin with it.
+        by_group = np.lexsort((2 * ranks + filled, groups))
+        positions, filled, groups = positions[by_group], filled[by_group], groups[by_group]
         sent = places(positions)
-        sent["start"][repeats[positions]] = REPORTED
-        all_windows = np.ndarray(len(text) - length + 1, f"S{length}", text, strides=1)
-        starts = run_starts(groups).tolist()
+        sent["start"][np.where(filled, short_repeats[positions], repeats[positions])] = REPORTED
+        all_windows = sliding_window_view(np.pad(text, (0, length)), length)
+        fillings = sliding_window_view(np.repeat(np.uint8([0, FILLER]), length), length)
+        missing, starts = filled * (length - sizes[positions]), run_starts(groups).tolist()
         for start, end in zip(starts, [*starts[1:], len(groups)]):
-            yield int(groups[start]), Run(all_windows[positions[start:end]], sent[start:end])
+            contents = all_windows[positions[start:end]] | fillings[missing[start:end]]
+            yield int(groups[start]), Run(contents.view(f"S{length}").ravel(), sent[start:end])
 
     firsts, ends = np.flatnonzero(np.diff(repeats, prepend=False, append=False)).reshape(-1, 2).T
-    return _spans(places(firsts), ends - firsts, length), runs()
+    return _spans(places(firsts), ends - firsts, length) + _marks(places(np.flatnonzero(short_repeats))), runs()
+
+
+def _distinct_windows(order: np.ndarray, differs: np.ndarray, is_window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The last rank in `order` of each distinct window, and at which positions a window starts that repeats."""
+    ranks = np.flatnonzero(is_window[order])
+    distinct = run_starts(np.cumsum(differs)[ranks])
+    copies = np.diff(distinct, append=len(ranks))
+    repeats = np.zeros(len(order), bool)
+    repeats[order[ranks]] = np.repeat(copies > 1, copies)
+    return ranks[distinct + copies - 1], repeats
+
+
+def _draws(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, gram: int) -> np.ndarray:
+    """A 32-bit hash of each of these strings, from the sum over its substrings of `gram` bytes."""
+    sums = np.cumsum(np.pad(substring_hashes(text, gram), (1, 0)))
+    return (sums[starts + sizes - gram + 1] - sums[starts] >> 32).astype(np.int64)
 
 
 def merge_runs(runs: Iterable[Run], length: int) -> Iterator[Span]:
@@ -124,14 +153,22 @@ def _merge_last_two(stack: list[Run], length: int) -> list[Span]:
     old.places["start"][slots[met]] = REPORTED
     stack.append(old if met.all() else Run(*(np.insert(a, slots[~met], b[~met]) for a, b in zip(old, new))))
 
-    found = found[found["start"] != REPORTED]
-    if not len(found):
+    fresh = found["start"] != REPORTED
+    if not fresh.any():
         return []
+    filled = np.tile(new.windows.view(np.uint8)[length - 1 :: length][met] == FILLER, 2)
+    marks, found = _marks(found[fresh & filled]), found[fresh & ~filled]
     found = found[np.lexsort((found["start"], *found["document"].T))]
     shifted = found.copy()
     shifted["start"] -= np.arange(len(found))
     firsts = run_starts(shifted.view(f"S{PLACE.itemsize}"))
-    return _spans(found[firsts], np.diff(firsts, append=len(found)), length)
+    return _spans(found[firsts], np.diff(firsts, append=len(found)), length) + marks
+
+
+def _marks(places: np.ndarray) -> list[Span]:
+    """One empty span for each document among the places."""
+    documents = np.ascontiguousarray(places["document"]).view("V16").ravel()
+    return [(document, 0, 0) for document in dict.fromkeys(documents.tolist())]
 
 
 def _spans(firsts: np.ndarray, counts: np.ndarray, length: int) -> list[Span]:

@@ -37,6 +37,14 @@ def without_repeats(texts: list[str | None], length: int) -> list[tuple[list[tup
     return results
 
 
+def repeat_words(texts: list[str | None], words: int) -> list[bool]:
+    """For each text, whether it holds a string of so many words, whole or cut, that also starts elsewhere."""
+    shortest = re.compile(rb"(?=(\S(?:\s+\S+){%d}\s+\S))" % (words - 2))
+    strings = [shortest.findall((text or "").encode()) for text in texts]
+    seen = Counter(string for own in strings for string in own)
+    return [any(seen[string] > 1 for string in own) for own in strings]
+
+
 def shingles(text: str | None, size: int) -> set[tuple[bytes, ...]]:
     words = (text or "").encode().lower().split()
     return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))}

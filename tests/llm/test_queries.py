@@ -14,7 +14,7 @@ from iqloom.llm import queries
 from iqloom.llm.__main__ import main
 from iqloom.llm.corpus import read_table
 from tests.llm import brute_force
-from tests.llm.samples import documents
+from tests.llm.samples import documents, prose
 
 
 def column(folder: str, table: str, name: str) -> dict:
@@ -63,7 +63,17 @@ def test_repeated_spans(spark, recorded_folder, texts):
         (doc_id, len(text.encode()), sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
         for (doc_id, text), (spans, kept) in zip(texts.items(), results)
     ]
-    assert sorted(queries.repeated_spans(spark, recorded_folder).collect()) == [(*row, row[2] > 0) for row in expected]
+    wordy = brute_force.repeat_words(list(texts.values()), 51)
+    expected = [(*row, row[2] > 0 or repeats) for row, repeats in zip(expected, wordy)]
+    assert sorted(queries.repeated_spans(spark, recorded_folder).collect()) == expected
+
+
+def test_repeated_spans_flag_and_keep_over_50_words_in_under_400_bytes(spark, tmp_path):
+    long, short = (" ".join(f"{letter}{n}" for n in range(size)) for letter, size in (("a", 51), ("b", 50)))
+    texts = [f"{prose(1, 90)} {long} {prose(2, 90)}", long, f"{prose(3, 90)} {short} {prose(4, 90)}", short]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(n, len(text), 0, 0, brute_force.sha256(text), long in text) for n, text in enumerate(texts)]
+    assert sorted(queries.repeated_spans(spark, str(tmp_path)).collect()) == expected
 
 
 def test_benchmark_leaks_are_the_items_that_a_text_contains(spark, recorded_folder, texts):

@@ -73,6 +73,19 @@ def test_repeats_are_found_throughout_a_text_of_many_chunks(spark):
     assert_like_brute_force(documents(spark, rows), rows, 400)
 
 
+@pytest.mark.parametrize("shard_bytes", [1, 3000, 900_000], ids=["across shards", "mixed", "within a shard"])
+def test_repeats_of_many_words_are_flagged_and_no_more_is_removed(spark, shard_bytes):
+    random = Random(shard_bytes)
+    parts = ["a ", "b ", "a\n", " ", "\0", "é\t", "abba" * 3]
+    texts = ["".join(random.choices(parts, k=random.randrange(25))) for _ in range(500)]
+    texts += [None, f"{prose(1, 20_000).replace(' ', '_')[:65_529]} 1 2 3 4 5 6 7", "1 2 3 4 5 6 7"]
+    results, wordy = brute_force.without_repeats(texts, 40), brute_force.repeat_words(texts, 7)
+    expected = [(spans, kept, bool(spans) or repeats) for (spans, kept), repeats in zip(results, wordy)]
+    found = remove_repeats(documents(spark, enumerate(texts)), 40, shard_bytes, flag_words=7)
+    assert [row[2:] for row in by_id(found.collect())] == expected
+    assert {(bool(spans), flag) for spans, _, flag in expected} == {(True, True), (False, True), (False, False)}
+
+
 def test_odd_documents(odd_documents):
     assert_like_brute_force(odd_documents, ODD_ROWS, 64)
 
